@@ -1,0 +1,52 @@
+"""The six feeds that an accounts-payable system needs."""
+
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerloom.feeds.feed import Feed
+from ledgerloom.feeds.payment_terms import PAYMENT_TERMS
+from ledgerloom.feeds.payments import PAYMENTS
+from ledgerloom.feeds.purchase_orders import PURCHASE_ORDERS
+from ledgerloom.feeds.receipts import RECEIPTS
+from ledgerloom.feeds.suppliers import SUPPLIERS
+from ledgerloom.feeds.vouchers import VOUCHERS
+from ledgerloom.functions.columns import record
+from ledgerloom.operators.joins import union_all
+from ledgerloom.operators.paging import Page, page_envelope
+from ledgerloom.parameters import choose
+from ledgerloom.sources.tables import ErpTables, Source, open_tables
+
+PAYABLES_FEEDS = {feed.name: feed for feed in (PURCHASE_ORDERS, VOUCHERS, PAYMENTS, RECEIPTS, SUPPLIERS, PAYMENT_TERMS)}
+
+
+def payables_feeds(names: Iterable[str] | None = None) -> list[Feed]:
+    """The feeds with these names, by default all."""
+    return [PAYABLES_FEEDS[name] for name in choose(names, PAYABLES_FEEDS, "feed")]
+
+
+def _source_row_count(tables: ErpTables, feed: Feed) -> DataFrame:
+    if feed is PAYMENT_TERMS:
+        return tables.setup("terms").agg(F.count_distinct("terms_id").alias("total"))
+    return feed.select(tables).agg(F.count("*").alias("total"))
+
+
+def feed_page_summary(
+    spark: SparkSession, source: Source, *, requests: Sequence[tuple[int, int]] = ((1, 0), (3, 100), (2, 5000))
+) -> DataFrame:
+    """The page envelope of every payables feed for each requested (page, limit).
+
+    This is for consumers that page through flat source rows: it counts payment rows, receipt lines and terms ids
+    as stored. ``Feed.envelope`` counts whole documents.
+    """
+    tables = open_tables(spark, source)
+    totals = union_all(_source_row_count(tables, feed).withColumn("feed", F.lit(feed.name)) for feed in payables_feeds())
+    asked = [
+        record(page=F.lit(page.number), asked_limit=F.lit(limit), page_size=F.lit(page.size))
+        for number, limit in requests
+        for page in [Page.of_payables(number, limit)]
+    ]
+    return totals.select("feed", F.inline(F.array(*asked)), "total").withColumns(
+        page_envelope(F.col("total"), F.col("page"), F.col("page_size"))
+    )
