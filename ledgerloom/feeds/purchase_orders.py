@@ -38,7 +38,7 @@ def select_orders(
     return changed_since(orders, updated_since)
 
 
-def lines_with_accounts(tables: ErpTables, orders: DataFrame) -> DataFrame:
+def lines_with_accounts(tables: ErpTables, orders: DataFrame, *header_columns: str) -> DataFrame:
     """The lines of the orders, each with the ledger account of its item at the order's location.
 
     The item is joined first, so that the lines end up partitioned by order and need no further shuffle to be
@@ -47,7 +47,7 @@ def lines_with_accounts(tables: ErpTables, orders: DataFrame) -> DataFrame:
     lines = tables["po_line"].join(tables["inv_mast"].select("inv_mast_uid", "locations"), "inv_mast_uid", "left")
     at_order_location = F.array_position("locations.location_id", F.col("location_id")).cast("int") - 1
     return (
-        lines.join(orders.select(*ORDER_KEY, "location_id"), ORDER_KEY)
+        lines.join(orders.select(*ORDER_KEY, "location_id", *header_columns), ORDER_KEY)
         .withColumn("gl_account_no", F.get("locations.gl_account_no", at_order_location))
         .drop("locations")
     )

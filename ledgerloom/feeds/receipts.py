@@ -11,6 +11,7 @@ from ledgerloom.functions.numbers import as_totals, zero_to_null
 from ledgerloom.functions.text import clean_text, id_text, trim
 from ledgerloom.operators.filters import changed_since, where_equal, within_dates
 from ledgerloom.operators.nesting import collect_in_order, first_in_order
+from ledgerloom.operators.paging import Page
 from ledgerloom.parameters import Moment
 from ledgerloom.rules import RECEIPT_LINE_KEY, invoiced_per_receipt_line, live_receipts
 from ledgerloom.sources.tables import ErpTables, Source, open_tables
@@ -118,6 +119,13 @@ def receipt_feed(spark: SparkSession, source: Source, **options) -> DataFrame:
     )
 
 
+def receipt_page(spark: SparkSession, source: Source, *, page: int = 1, limit: int | None = None, **filters) -> DataFrame:
+    """One page of full receipt documents with the page's envelope. A receipt is never split over two pages."""
+    tables, wanted = open_tables(spark, source), Page.of_payables(page, limit)
+    envelope = RECEIPTS.envelope(tables, wanted, **filters).select(F.struct("*")).scalar()
+    return RECEIPTS.documents(RECEIPTS.build(tables, wanted, **filters)).withColumn("envelope", envelope)
+
+
 def receipt_invoice_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """The invoiced quantity and the unreconciled invoice lines of each billed receipt line."""
     return invoiced_per_receipt_line(open_tables(spark, source)).select(

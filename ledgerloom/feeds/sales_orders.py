@@ -138,9 +138,17 @@ def sales_order_status_feed(spark: SparkSession, source: Source, **options) -> D
     )
 
 
+def _staged_references(tables: ErpTables) -> DataFrame:
+    return tables["staged_orders"].where(F.col("job_name") != "").select(F.col("job_name").alias("reference"))
+
+
 def sales_order_lookup(spark: SparkSession, source: Source, *, requests: DataFrame | None = None) -> DataFrame:
     """Find the order and status behind each reference, by default the job names that senders gave staged orders."""
     tables = open_tables(spark, source)
-    if requests is None:
-        requests = tables["staged_orders"].where(F.col("job_name") != "").select(F.col("job_name").alias("reference"))
-    return resolve_references(tables, requests)
+    return resolve_references(tables, _staged_references(tables) if requests is None else requests)
+
+
+def sales_order_document_lookup(spark: SparkSession, source: Source, *, requests: DataFrame | None = None) -> DataFrame:
+    """Answer each reference, by default the job names of staged orders, with the whole order and its lines."""
+    tables = open_tables(spark, source)
+    return lookup_sales_order_documents(tables, _staged_references(tables) if requests is None else requests)

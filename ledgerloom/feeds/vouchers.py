@@ -59,26 +59,30 @@ def _lump_sums(rows: DataFrame, detail_type: str, item: str, description: Column
         F.when(is_set("disputed_flag"), F.col(amount)).otherwise(zero).alias("disputed_amt"),
         zero.alias("freight_amount"),
         zero.alias("freight_amount_display"),
+        "has_account",
     )
 
 
 def detail_rows(tables: ErpTables, vouchers: DataFrame) -> DataFrame:
-    """All voucher lines, and the charges and taxes of ``vouchers``, where they post to an existing account."""
-    accounts, account_key = ledger_accounts(tables), ["account_no", "company_no"]
-    charges = vouchers.select("voucher_no", "invoice_no", F.inline("charges")).withColumnsRenamed(
-        {"purchase_acct_no": "account_no", "company_id": "company_no"}
+    """All voucher lines, and the charges and taxes of ``vouchers``, in one shape.
+
+    ``has_account`` tells whether a detail posts to an existing ledger account. Only those are published.
+    """
+    accounts, account_key = ledger_accounts(tables).withColumn("has_account", F.lit(True)), ["account_no", "company_no"]
+    lines = tables["apinv_line"].withColumnRenamed("purchase_account", "account_no").join(accounts, account_key, "left")
+    charges = (
+        vouchers.select("voucher_no", "invoice_no", F.inline("charges"))
+        .withColumnsRenamed({"purchase_acct_no": "account_no", "company_id": "company_no"})
+        .join(accounts, account_key, "left")
     )
-    charge_rows = _lump_sums(
-        children_of(charges, accounts, account_key),
-        "CHARGE",
-        "purchase_desc",
-        F.substring("invoice_no", 1, CHARGE_DESCRIPTION_LENGTH),
-        "purchase_amt",
-    )
-    taxes = vouchers.select("voucher_no", F.inline("vat")).join(posted_tax_codes(tables), "vat_code_uid")
+    tax_codes = posted_tax_codes(tables).withColumn("has_account", F.lit(True))
+    taxes = vouchers.select("voucher_no", F.inline("vat")).join(tax_codes, "vat_code_uid", "left")
+
+    invoice_start = F.substring("invoice_no", 1, CHARGE_DESCRIPTION_LENGTH)
+    charge_rows = _lump_sums(charges, "CHARGE", "purchase_desc", invoice_start, "purchase_amt")
     tax_rows = _lump_sums(taxes, "VAT", "vat_cd", F.col("description"), "tax_amt")
-    lines = children_of(tables["apinv_line"].withColumnRenamed("purchase_account", "account_no"), accounts, account_key)
-    return union_all([lines.withColumn("detail_type", F.lit("LINE")).select(*tax_rows.columns), charge_rows, tax_rows])
+    line_rows = lines.withColumn("detail_type", F.lit("LINE")).select(*tax_rows.columns)
+    return union_all([line_rows, charge_rows, tax_rows]).withColumn("has_account", F.col("has_account").isNotNull())
 
 
 def _detail() -> Column:
@@ -104,8 +108,8 @@ def assemble_vouchers(tables: ErpTables, vouchers: DataFrame) -> DataFrame:
             "total_amount_paid": sum(map(F.col, SETTLING_AMOUNTS)).cast(TOTAL),
         }
     )
-    order = ["detail_type", "item_id", "purchase_amount"]
-    return nest(measured, detail_rows(tables, vouchers), ["voucher_no"], "details", _detail(), order)
+    details = detail_rows(tables, vouchers).where("has_account")
+    return nest(measured, details, ["voucher_no"], "details", _detail(), ["detail_type", "item_id", "purchase_amount"])
 
 
 def voucher_document(source_id: str) -> Column:
@@ -188,6 +192,7 @@ def voucher_details(spark: SparkSession, source: Source, **filters) -> DataFrame
     own_lines = children_of(tables["apinv_line"], vouchers, ["voucher_no"])
     return (
         detail_rows(tables.replace(apinv_line=own_lines), vouchers)
+        .where("has_account")
         .select("voucher_no", _detail().alias("detail"))
         .select("voucher_no", "detail.*")
         .withColumnRenamed("amount", "purchase_amount")

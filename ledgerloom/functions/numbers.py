@@ -54,6 +54,13 @@ def round_money(value: Column) -> Column:
     return F.when(F.abs(shifted) < 2.0**53, F.floor(shifted)).otherwise(shifted) / 100
 
 
+def product_in_cents(amount: ColumnOrName, factor: ColumnOrName) -> Column:
+    """An amount times a 19-digit rate or share, rounded once to two places with halves away from zero."""
+    amount, factor = column(amount), column(factor)
+    # Spark rounds a product wider than 38 digits by itself first. Narrowing the amount avoids that.
+    return F.coalesce(F.round(amount.try_cast("decimal(18,4)") * factor, 2), F.round(amount * factor, 2))
+
+
 def is_numeric(trimmed: Column) -> Column:
     """Whether trimmed text is a decimal number in ASCII digits, plain or with an exponent."""
     return trimmed.rlike(_NUMERIC)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.defaults import SOURCE_ID
 from ledgerloom.feeds.feed import Feed
-from ledgerloom.feeds.payables import payables_feeds
+from ledgerloom.feeds.payables_feeds import payables_feeds
 from ledgerloom.operators.joins import union_all
 from ledgerloom.parameters import require_text
 from ledgerloom.runtime import run_together, work_folder

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.defaults import LAST_SYNC, SOURCE_ID
 from ledgerloom.feeds.feed import Feed
-from ledgerloom.feeds.payables import payables_feeds
+from ledgerloom.feeds.payables_feeds import payables_feeds
 from ledgerloom.functions.dates import moment
 from ledgerloom.functions.text import external_id
 from ledgerloom.operators.joins import union_all

@@ -74,6 +74,11 @@ def live_receipts(receipt_lines: DataFrame) -> DataFrame:
     return receipt_lines.where(F.col("delete_flag") == "N")
 
 
+def recent_receipts(tables: ErpTables) -> DataFrame:
+    """The live receipt lines within the published history."""
+    return within_dates(live_receipts(tables["receipt_line"]), "date_created", HISTORY_START)
+
+
 def with_lead_time(orders: DataFrame, tables: ErpTables) -> DataFrame:
     """Add each order's first ``delivery`` and the ``lead_days`` until then. Receipts name no company."""
     deliveries = (
