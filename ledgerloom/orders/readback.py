@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import ColumnOrName
 from ledgerloom.functions.numbers import list_total
-from ledgerloom.orders.export import HEADER_PREFIX, export_cycle, export_folder
+from ledgerloom.orders.export import export_cycle, export_folder, set_number_in
 from ledgerloom.orders.layouts import HEADER, LINE, Layout
 from ledgerloom.orders.records import read_field, split_records
 from ledgerloom.orders.staging import open_staging
@@ -49,7 +49,7 @@ def control_totals(pairs: DataFrame, folder: Folder) -> DataFrame:
     header = F.get("headers", 0)
     quantities = F.transform("lines", lambda line: read_field(line, LINE, "unit_quantity"))
     return with_file_records(pairs, folder).select(
-        F.regexp_extract("header_file", rf"(?s)\A{HEADER_PREFIX}(.*)\.txt\z", 1).alias("import_set_no"),
+        set_number_in("header_file").alias("import_set_no"),
         read_field(header, HEADER, "customer_id").alias("customer_id"),
         read_field(header, HEADER, "job_name").alias("job_name"),
         F.array_size("lines").cast("bigint").alias("line_count"),
