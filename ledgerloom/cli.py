@@ -1,7 +1,6 @@
 """The command line. Every command that returns rows can store them with ``--result``."""
 
 import argparse
-import inspect
 import json
 import sys
 from collections.abc import Callable, Sequence
@@ -15,7 +14,7 @@ from ledgerloom.feeds.payables_feeds import PAYABLES_FEEDS
 from ledgerloom.feeds.sales_orders import SALES_ORDERS
 from ledgerloom.operators.paging import Page
 from ledgerloom.orders.staging import StagingArea, open_staging
-from ledgerloom.parameters import ParameterError
+from ledgerloom.parameters import ParameterError, require_known
 from ledgerloom.plans.database_extract import pull_extracts
 from ledgerloom.plans.feed_run import payables_feed_run
 from ledgerloom.plans.order_run import carry_orders
@@ -46,18 +45,11 @@ def _setting(text: str) -> tuple[str, object]:
         return name, value
 
 
-def _checked_settings(function: Callable, settings: list[tuple[str, object]]) -> dict[str, object]:
-    try:
-        inspect.signature(function).bind_partial(**dict(settings))
-    except TypeError as error:
-        raise ParameterError(f"{function.__name__} {error}") from None
-    return dict(settings)
-
-
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run any job by name."""
-    job = jobs()[arguments.job]
-    return job(spark, arguments.input, **_checked_settings(job, arguments.set))
+    job, options = jobs()[arguments.job], dict(arguments.set)
+    require_known(job, options)
+    return job(spark, arguments.input, **options)
 
 
 def _publish_payables(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -70,7 +62,7 @@ def _publish_payables(spark: SparkSession, arguments: argparse.Namespace) -> Dat
 def _publish_feed(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Publish one feed: whole, one page of it, or as page files."""
     feed, tables = _FEEDS[arguments.feed], open_tables(spark, arguments.input)
-    filters = _checked_settings(feed.select, arguments.filter)
+    filters = dict(arguments.filter)
     if arguments.page_files:
         output = BatchLog(spark, arguments.output)
         return publish_pages(tables, feed, output, arguments.limit, arguments.source_id, **filters)

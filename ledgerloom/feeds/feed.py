@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from ledgerloom.defaults import SOURCE_ID
 from ledgerloom.operators.joins import children_of
 from ledgerloom.operators.paging import Page, label_pages, page_summary, take_page
+from ledgerloom.parameters import require_known
 from ledgerloom.runtime import pin
 from ledgerloom.sinks.documents import publish_documents
 from ledgerloom.sources.tables import ErpTables
@@ -37,7 +38,7 @@ class Feed:
 
     def build(self, tables: ErpTables, page: Page | None = None, **filters) -> DataFrame:
         """The assembled rows that pass the filters: all of them, or one page. A page holds whole documents."""
-        rows = self.select(tables, **filters)
+        rows = self._selected(tables, filters)
         if page is not None:
             on_page = take_page(self._one_per_document(rows), self.sort_order(), page)
             return self.assemble_few(tables, self._rows_of(rows, pin(on_page)))
@@ -52,7 +53,7 @@ class Feed:
 
     def build_pages(self, tables: ErpTables, size: int, **filters) -> DataFrame:
         """All assembled rows, each with its position, page and page envelope."""
-        rows = self.select(tables, **filters)
+        rows = self._selected(tables, filters)
         labelled = label_pages(self._one_per_document(rows), self.sort_order(), size)
         if self.grouped_by is None:
             return self.assemble(tables, labelled)
@@ -61,7 +62,7 @@ class Feed:
 
     def envelope(self, tables: ErpTables, page: Page, **filters) -> DataFrame:
         """One row with the number of documents and pages, and whether ``page`` is the last."""
-        return page_summary(self._one_per_document(self.select(tables, **filters)), page)
+        return page_summary(self._one_per_document(self._selected(tables, filters)), page)
 
     def documents(self, assembled: DataFrame, source_id: str = SOURCE_ID) -> DataFrame:
         """Assembled rows in their published shape."""
@@ -85,6 +86,10 @@ class Feed:
         """The order of the documents."""
         return [direction(name) for name, direction in self.order.items()]
 
+    def _selected(self, tables: ErpTables, filters: Mapping[str, object]) -> DataFrame:
+        require_known(self.select, filters)
+        return self.select(tables, **filters)
+
     def _one_per_document(self, rows: DataFrame) -> DataFrame:
         return rows if self.grouped_by is None else rows.select(*self.order).distinct()
 

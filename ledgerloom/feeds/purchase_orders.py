@@ -17,6 +17,7 @@ from ledgerloom.operators.paging import Page, page_envelope, take_page
 from ledgerloom.parameters import Moment
 from ledgerloom.rules import ORDER_KEY, order_amount, order_line_value, order_unit_size
 from ledgerloom.runtime import pin
+from ledgerloom.sinks.documents import document_text
 from ledgerloom.sources.tables import ErpTables, Source, open_tables
 
 
@@ -217,10 +218,10 @@ def lookup_orders(tables: ErpTables, requests: DataFrame, updated_since: Moment
 def lookup_order_documents(
     tables: ErpTables, requests: DataFrame, updated_since: Moment | None = None, source_id: str = SOURCE_ID
 ) -> DataFrame:
-    """Like ``lookup_orders``, but answer with the full ``document`` of each order found."""
+    """Like ``lookup_orders``, but answer with the full JSON ``document`` of each order found."""
     resolved = pin(_resolve_requests(tables, requests, updated_since))
     found = PURCHASE_ORDERS.assemble_few(tables, children_of(tables["po_hdr"], resolved, ORDER_KEY))
-    documents = found.select(*ORDER_KEY, order_document(source_id).alias("document"))
+    documents = found.select(*ORDER_KEY, document_text(order_document(source_id)).alias("document"))
     return resolved.join(documents, ORDER_KEY, "left").select("po_no", "asked_company", "found", "document")
 
 

@@ -13,6 +13,7 @@ from ledgerloom.operators.joins import children_of, first_per_key
 from ledgerloom.operators.nesting import nest
 from ledgerloom.rules import sales_lines, sales_order_headers
 from ledgerloom.runtime import pin
+from ledgerloom.sinks.documents import document_text
 from ledgerloom.sources.tables import ErpTables, Source, open_tables
 
 HEADER_COLUMNS = (
@@ -119,10 +120,10 @@ def resolve_references(tables: ErpTables, requests: DataFrame) -> DataFrame:
 
 
 def lookup_sales_order_documents(tables: ErpTables, requests: DataFrame) -> DataFrame:
-    """Like ``resolve_references``, but answer with the full ``document`` of each order found."""
+    """Like ``resolve_references``, but answer with the full JSON ``document`` of each order found."""
     resolved = pin(resolve_references(tables, requests))
     found = tables.replace(oe_order_line=children_of(tables["oe_order_line"], resolved, ["order_no"]))
-    documents = SALES_ORDERS.build(found).select("order_no", sales_order_document().alias("document"))
+    documents = SALES_ORDERS.build(found).select("order_no", document_text(sales_order_document()).alias("document"))
     return resolved.join(documents, "order_no", "left").select("reference", "found", "document")
 
 

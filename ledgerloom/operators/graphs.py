@@ -31,18 +31,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Beyond" (2014). The small-star step is widened to all the edges of a partition, which saves most passes. It
     also leaves a node at most one edge per partition, so the next shuffle by node has no hot key.
     """
-    forest = pin(_contract(_contract(edges).repartition("node")))
+    forest = _contract(edges)
     while not _is_settled(forest):
         lowest = forest.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("grandparent"))
         lifted = join_group_facts(forest, lowest, ["parent"], "left").select(
             "node", F.coalesce("grandparent", "parent").alias("parent")
         )
-        forest = pin(_contract(_contract(lifted).repartition("node")))
+        forest = _contract(lifted)
     return forest
 
 
 def _contract(edges: DataFrame) -> DataFrame:
-    return edges.mapInArrow(contract_edges, "node bigint, parent bigint")
+    schema = "node bigint, parent bigint"
+    by_node = edges.mapInArrow(contract_edges, schema).repartition("node").sortWithinPartitions("node")
+    return pin(by_node.mapInArrow(contract_edges, schema))
 
 
 def _is_settled(forest: DataFrame) -> bool:

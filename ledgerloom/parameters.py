@@ -1,7 +1,8 @@
 """Checks of job parameters. A bad value is refused before any data is read or written."""
 
+import inspect
 import re
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Mapping
 from datetime import UTC, date, datetime, time
 
 type Moment = str | date | datetime
@@ -40,6 +41,14 @@ def choose(names: Iterable[str] | None, known: Collection[str], what: str) -> li
     return chosen
 
 
+def require_known(function: Callable, options: Mapping[str, object]) -> None:
+    """Refuse options that the function does not take."""
+    try:
+        inspect.signature(function).bind_partial(**options)
+    except TypeError as error:
+        raise ParameterError(f"{function.__name__} {error}") from None
+
+
 def require_text(value: str, name: str) -> str:
     """Text that is not blank."""
     if not isinstance(value, str) or not value.strip():

@@ -11,7 +11,7 @@ from ledgerloom.operators.nesting import collect_in_order
 from ledgerloom.operators.paging import Page
 from ledgerloom.runtime import work_folder
 from ledgerloom.sinks.batches import BatchLog
-from ledgerloom.sinks.documents import JSON_OPTIONS
+from ledgerloom.sinks.documents import document_text
 from ledgerloom.sinks.named_files import named_file, require_written, write_bundles
 from ledgerloom.sources.tables import ErpTables, Source, open_tables
 
@@ -33,7 +33,7 @@ def publish_pages(
             F.count("*").alias("documents"),
             F.min_by(sort_key, "position").alias("first"),
             F.max_by(sort_key, "position").alias("last"),
-            collect_in_order(F.to_json(feed.document(source_id), JSON_OPTIONS), ["position"]).alias("data"),
+            collect_in_order(document_text(feed.document(source_id)), ["position"]).alias("data"),
         )
     )
     envelope = record(page="page", pageSize="page_size", total="total", totalPages="total_pages", lastPage="last_page")

@@ -11,7 +11,7 @@ from ledgerloom.parameters import Moment
 from ledgerloom.rules import ORDER_KEY, ledger_accounts, posted_tax_codes, recent_orders, sales_lines
 from ledgerloom.runtime import work_folder
 from ledgerloom.sinks.batches import BatchLog
-from ledgerloom.sinks.documents import JSON_OPTIONS
+from ledgerloom.sinks.documents import document_text
 from ledgerloom.sources.tables import ErpTables, Source, open_tables
 
 
@@ -65,7 +65,7 @@ def feed_dropped_rows(spark: SparkSession, source: Source, *, output: str | None
         return F.lit(rule).alias("rule")
 
     lost = union_all(
-        dropped.select(labelled(rule), F.to_json(F.struct("*"), JSON_OPTIONS).alias("source_row"))
+        dropped.select(labelled(rule), document_text(F.struct("*")).alias("source_row"))
         for rule, (_, dropped) in rules.items()
     )
     quarantined = BatchLog(spark, output or work_folder(spark, "dropped-rows")).append(lost)

@@ -1,17 +1,23 @@
 """Documents as JSON Lines, with null fields kept."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import ISO_PATTERN
 from ledgerloom.runtime import work_folder
 from ledgerloom.sinks.batches import BatchLog
 
-JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": ISO_PATTERN}
+_JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": ISO_PATTERN}
+
+
+def document_text(document: Column) -> Column:
+    """A struct as the JSON text that ``write_documents`` would write."""
+    return F.to_json(document, _JSON_OPTIONS)
 
 
 def write_documents(documents: DataFrame, path: str) -> None:
     """Write one JSON object per row into a new folder."""
-    documents.write.options(**JSON_OPTIONS).json(path)
+    documents.write.options(**_JSON_OPTIONS).json(path)
 
 
 def publish_documents(documents: DataFrame, name: str, output: str | None = None) -> None:
