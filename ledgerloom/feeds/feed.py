@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 
 from ledgerloom.defaults import SOURCE_ID
-from ledgerloom.operators.joins import children_of
+from ledgerloom.operators.joins import broadcast_if_small, children_of
 from ledgerloom.operators.paging import Page, label_pages, page_summary, take_page
 from ledgerloom.parameters import require_known
 from ledgerloom.runtime import pin
@@ -40,15 +40,17 @@ class Feed:
         """The assembled rows that pass the filters: all of them, or one page. A page holds whole documents."""
         rows = self._selected(tables, filters)
         if page is not None:
-            on_page = take_page(self._one_per_document(rows), self.sort_order(), page)
-            return self.assemble_few(tables, self._rows_of(rows, pin(on_page)))
+            return self.assemble_few(tables, pin(self._on_page(rows, page)))
         if any(value is not None for value in filters.values()):
             return self.assemble_few(tables, rows)
         return self.assemble(tables, rows)
 
     def assemble_few(self, tables: ErpTables, rows: DataFrame) -> DataFrame:
         """Assemble a small selection, dropping the children of other documents before any work is done on them."""
-        narrowed = {name: children_of(tables[name], rows, keys) for name, keys in self.children.items()}
+        narrowed = {
+            name: children_of(tables[name], broadcast_if_small(rows.select(*keys)), keys)
+            for name, keys in self.children.items()
+        }
         return self.assemble(tables.replace(**narrowed), rows)
 
     def build_pages(self, tables: ErpTables, size: int, **filters) -> DataFrame:
@@ -93,5 +95,8 @@ class Feed:
     def _one_per_document(self, rows: DataFrame) -> DataFrame:
         return rows if self.grouped_by is None else rows.select(*self.order).distinct()
 
-    def _rows_of(self, rows: DataFrame, documents: DataFrame) -> DataFrame:
-        return documents if self.grouped_by is None else children_of(rows, documents, [self.grouped_by])
+    def _on_page(self, rows: DataFrame, page: Page) -> DataFrame:
+        documents = take_page(self._one_per_document(rows), self.sort_order(), page)
+        if self.grouped_by is None:
+            return documents
+        return children_of(rows, broadcast_if_small(documents.select(self.grouped_by)), [self.grouped_by])

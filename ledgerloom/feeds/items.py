@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.text import trim
 from ledgerloom.operators.filters import where_equal
 from ledgerloom.operators.joins import first_per_key
-from ledgerloom.operators.paging import Page, label_pages, take_page
+from ledgerloom.operators.paging import Page, label_pages, page_footer, take_page
 from ledgerloom.sinks.documents import publish_documents
 from ledgerloom.sources.tables import ErpTables, Source, open_tables
 
@@ -55,6 +55,20 @@ def item_list(
     return take_page(items, _item_order(order), Page.of_items(page, limit)).select("position", "item_id", "item_desc")
 
 
+def item_page(
+    spark: SparkSession,
+    source: Source,
+    *,
+    inactive: bool | str | None = False,
+    order: str = "asc",
+    page: int = 1,
+    limit: int | None = None,
+) -> DataFrame:
+    """One page of full item records, with the number of items and pages that the same filter gives."""
+    items, wanted = select_items(open_tables(spark, source), inactive=inactive), Page.of_items(page, limit)
+    return take_page(items, _item_order(order), wanted).withColumns(page_footer(items, wanted))
+
+
 def item_lookup(spark: SparkSession, source: Source, *, requests: DataFrame | None = None) -> DataFrame:
     """Look up requested item ids, by default those on staged orders, which the ERP refuses if they are unknown."""
     tables = open_tables(spark, source)

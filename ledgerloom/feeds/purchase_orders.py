@@ -13,7 +13,7 @@ from ledgerloom.functions.text import clean_text, empty_to_null, external_id, id
 from ledgerloom.operators.filters import changed_since, where_equal, within_dates
 from ledgerloom.operators.joins import children_of, first_per_key, join_group_facts
 from ledgerloom.operators.nesting import nest
-from ledgerloom.operators.paging import Page, page_envelope, take_page
+from ledgerloom.operators.paging import Page, page_footer, take_page
 from ledgerloom.parameters import Moment
 from ledgerloom.rules import ORDER_KEY, order_amount, order_line_value, order_unit_size
 from ledgerloom.runtime import pin
@@ -107,7 +107,7 @@ def with_requester(orders: DataFrame, tables: ErpTables) -> DataFrame:
 def assemble_orders(tables: ErpTables, orders: DataFrame) -> DataFrame:
     """Add ``requester``, ``lines``, ``amount`` and ``comments`` to purchase-order headers."""
     nested = nest(with_requester(orders, tables), lines_with_accounts(tables, orders), ORDER_KEY, "lines", _priced_line())
-    return nested.withColumns({"amount": order_amount("lines"), "comments": _comments()})
+    return nested.withColumns({"amount": order_amount("lines"), "comments": _comments()}).drop("notes")
 
 
 def order_document(source_id: str) -> Column:
@@ -317,5 +317,5 @@ def purchase_order_page(spark: SparkSession, source: Source, *, page: int = 2, l
     return (
         with_line_count(on_page, lines)
         .select("position", *ORDER_KEY, "order_date", "line_count")
-        .withColumns(page_envelope(orders.agg(F.count("*")).scalar(), wanted.number, wanted.size))
+        .withColumns(page_footer(orders, wanted))
     )

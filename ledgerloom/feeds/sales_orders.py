@@ -9,7 +9,7 @@ from ledgerloom.functions.codes import is_set
 from ledgerloom.functions.columns import keep_fields, record
 from ledgerloom.functions.numbers import or_zero
 from ledgerloom.operators.filters import where_equal
-from ledgerloom.operators.joins import children_of, first_per_key
+from ledgerloom.operators.joins import broadcast_if_small, children_of, first_per_key, join_group_facts
 from ledgerloom.operators.nesting import nest
 from ledgerloom.rules import sales_lines, sales_order_headers
 from ledgerloom.runtime import pin
@@ -122,9 +122,10 @@ def resolve_references(tables: ErpTables, requests: DataFrame) -> DataFrame:
 def lookup_sales_order_documents(tables: ErpTables, requests: DataFrame) -> DataFrame:
     """Like ``resolve_references``, but answer with the full JSON ``document`` of each order found."""
     resolved = pin(resolve_references(tables, requests))
-    found = tables.replace(oe_order_line=children_of(tables["oe_order_line"], resolved, ["order_no"]))
+    numbers = broadcast_if_small(resolved.where("found").select("order_no"))
+    found = tables.replace(oe_order_line=children_of(tables["oe_order_line"], numbers, ["order_no"]))
     documents = SALES_ORDERS.build(found).select("order_no", document_text(sales_order_document()).alias("document"))
-    return resolved.join(documents, "order_no", "left").select("reference", "found", "document")
+    return join_group_facts(resolved, documents, ["order_no"], "left").select("reference", "found", "document")
 
 
 def sales_order_status_feed(spark: SparkSession, source: Source, **options) -> DataFrame:

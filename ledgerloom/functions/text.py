@@ -1,15 +1,15 @@
 """Cleaning of text columns."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import ColumnOrName, column
 
 # The characters with the Unicode White_Space property. Spark's own trim removes plain spaces only.
-WHITE_SPACE = "".join(
-    chr(code)
-    for code in (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F,
-                 0x3000)
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0" + "".join(
+    map(chr, [0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 )
 
 
@@ -48,6 +48,11 @@ def join_non_blank(*parts: ColumnOrName) -> Column:
     return trim_to_null(F.concat_ws(" ", *[F.when(trim(part) != "", column(part)) for part in parts]))
 
 
+def ascii_upper(text: ColumnOrName) -> Column:
+    """Put ASCII letters in upper case and leave all other characters alone."""
+    return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
+
+
 def single_line(text: ColumnOrName) -> Column:
     """Replace each tab and line end, which would break a tab-delimited record, with a space."""
     return F.regexp_replace(text, r"[\t\r\n]", " ")

@@ -12,6 +12,7 @@ from ledgerloom.functions.dates import moment
 from ledgerloom.functions.numbers import total
 from ledgerloom.functions.text import words
 from ledgerloom.models.store import ModelStore
+from ledgerloom.operators.joins import join_group_facts
 from ledgerloom.parameters import Moment
 from ledgerloom.runtime import pin
 from ledgerloom.sources.tables import ErpTables, Source, open_tables
@@ -25,10 +26,9 @@ def expense_lines(tables: ErpTables) -> DataFrame:
     vouchers = tables["apinv_hdr"].where(F.col("po_no").isNull()).select("voucher_no", "vendor_id", "date_created")
     # No word contains a space, so the vendor's token cannot be mistaken for one.
     tokens = F.array_append(or_empty(words(F.lower("description"))), F.format_string("vendor %s", "vendor_id"))
+    booked = tables["apinv_line"].where(F.col("purchase_account").isNotNull())
     return (
-        tables["apinv_line"]
-        .where(F.col("purchase_account").isNotNull())
-        .join(vouchers, "voucher_no")
+        join_group_facts(booked, vouchers, ["voucher_no"])
         .groupBy(*vouchers.columns, "description", "purchase_account")
         .agg(F.count("*").alias("lines"))
         .withColumn("tokens", tokens)

@@ -14,10 +14,10 @@ EDGES_IN_MEMORY = 2_000_000
 
 
 def contract_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace (node, parent) edges with one edge from each node to the lowest node that they connect it to.
+    """Replace sorted (node, parent) edges with one edge from each node to the lowest node that they connect it to.
 
     A large partition is taken in pieces of bounded size. That contracts less, but keeps every connection. A piece
-    ends between two nodes if it can, so that in sorted input the parents of one node always meet.
+    ends between two nodes if it can, so that the parents of one node always meet.
     """
     held: list[pa.RecordBatch] = []
     for batch in batches:

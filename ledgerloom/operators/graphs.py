@@ -42,9 +42,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _contract(edges: DataFrame) -> DataFrame:
-    schema = "node bigint, parent bigint"
-    by_node = edges.mapInArrow(contract_edges, schema).repartition("node").sortWithinPartitions("node")
-    return pin(by_node.mapInArrow(contract_edges, schema))
+    def within_partitions(part: DataFrame) -> DataFrame:
+        # Sorted, so that a retried task cuts the same pieces and emits the same edges as the attempt it replaces.
+        return part.sortWithinPartitions("node", "parent").mapInArrow(contract_edges, "node bigint, parent bigint")
+
+    return pin(within_partitions(within_partitions(edges).repartition("node")))
 
 
 def _is_settled(forest: DataFrame) -> bool:

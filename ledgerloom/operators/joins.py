@@ -7,6 +7,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import ColumnOrName
+from ledgerloom.runtime import pin
+
+LARGEST_BROADCAST_BYTES = 64 * 2**20
+_BYTES_PER_HASHED_ROW = 64
+
+
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Compute a table of keys, measure it, and mark it for broadcast if it is small. Otherwise joins shuffle it.
+
+    Adaptive execution would find out as well, but only after it has begun to shuffle the other, wide side.
+    """
+    keys = pin(keys)
+    size = keys.agg(F.sum(F.octet_length(F.concat_ws("", *keys.columns)) + _BYTES_PER_HASHED_ROW)).first()[0]
+    return F.broadcast(keys) if (size or 0) <= LARGEST_BROADCAST_BYTES else keys
 
 
 def children_of(children: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -53,10 +53,15 @@ def pages_needed(rows: Column, size: Column | int) -> Column:
 def page_envelope(total: Column, number: Column | int, size: Column | int) -> dict[str, Column]:
     """The ``total``, ``total_pages`` and ``last_page`` columns. An empty result ends on page 1."""
     total_pages = pages_needed(total, size)
-    last_page = F.when(total == 0, F.lit(number) == 1).otherwise(total_pages <= number)
+    last_page = F.when(total == 0, F.lit(number == 1)).otherwise(total_pages <= number)
     return {"total": total, "total_pages": total_pages, "last_page": last_page}
 
 
+def page_footer(rows: DataFrame, page: Page) -> dict[str, Column]:
+    """The envelope columns of one page of ``rows``, to put on each row of that page."""
+    return page_envelope(rows.agg(F.count("*")).scalar(), page.number, page.size)
+
+
 def page_summary(rows: DataFrame, page: Page) -> DataFrame:
     """One row that describes a page of ``rows``: its number, its size and its envelope."""
     counted = rows.agg(F.count("*").alias("total"))

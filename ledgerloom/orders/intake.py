@@ -13,6 +13,7 @@ from ledgerloom.orders.staging import StagingArea, open_staging
 from ledgerloom.orders.validation import check_requests
 from ledgerloom.runtime import pin, run_together, work_folder
 from ledgerloom.sinks.batches import BatchLog
+from ledgerloom.sources.inbox import read_payload_files
 from ledgerloom.sources.tables import Source, open_tables
 
 HIGHEST_SET_NUMBER = 99_999_999
@@ -102,14 +103,15 @@ def acknowledgements(sets: DataFrame) -> DataFrame:
     )
 
 
-def _take_in_inbox(spark: SparkSession, source: Source, staging: str | None) -> DataFrame:
+def _take_in_inbox(spark: SparkSession, source: Source, staging: str | None, json_files: str | None = None) -> DataFrame:
     tables = open_tables(spark, source)
-    return take_in(tables["orders_received"], open_staging(spark, tables, staging))
+    inbox = tables["orders_received"] if json_files is None else read_payload_files(spark, json_files)
+    return take_in(inbox, open_staging(spark, tables, staging))
 
 
-def order_intake(spark: SparkSession, source: Source, *, staging: str | None = None) -> DataFrame:
-    """Stage the waiting requests of the inbox and acknowledge each accepted order."""
-    return acknowledgements(_take_in_inbox(spark, source, staging))
+def order_intake(spark: SparkSession, source: Source, *, staging: str | None = None, json_files: str | None = None) -> DataFrame:
+    """Stage the waiting requests of the inbox table, or of a folder of JSON files, and acknowledge each order."""
+    return acknowledgements(_take_in_inbox(spark, source, staging, json_files))
 
 
 def order_intake_headers(spark: SparkSession, source: Source, *, staging: str | None = None) -> DataFrame:

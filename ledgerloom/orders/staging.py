@@ -36,6 +36,11 @@ def with_lines(sets: DataFrame) -> DataFrame:
     return sets.where(entry_count("order_lines") > 0)
 
 
+def spread(sets: DataFrame) -> DataFrame:
+    """Spread sets over the cluster. Pending ones lie together in the newest files, which only a few tasks read."""
+    return sets.repartition("import_set_no")
+
+
 class ExportLedger:
     """Every attempt to export a set, in one batch per export cycle. An entry without an error marks its set."""
 

@@ -11,7 +11,7 @@ from ledgerloom.orders.export import export_folder
 from ledgerloom.orders.layouts import HEADER, LINE, Layout
 from ledgerloom.orders.readback import measure_files
 from ledgerloom.orders.records import delimited, file_text
-from ledgerloom.orders.staging import open_staging, with_lines
+from ledgerloom.orders.staging import open_staging, spread, with_lines
 from ledgerloom.runtime import pin
 from ledgerloom.sinks.folders import Folder
 from ledgerloom.sinks.named_files import named_file, require_written, write_bundles
@@ -96,7 +96,7 @@ def write_template_files(sets: DataFrame, folder: Folder) -> DataFrame:
     assigned = {"Import Set Number": F.col("set_id"), "Order No": F.col("import_set_no")}
     header = F.array(_titled_record(HEADER_TITLES, HEADER, F.col, assigned))
     lines = F.transform("order_lines", lambda line: _titled_record(LINE_TITLES, LINE, line.getField, assigned))
-    named = with_set_ids(with_lines(sets)).withColumns(
+    named = spread(with_set_ids(with_lines(sets))).withColumns(
         {
             "header_file": F.format_string("order_%s_header.txt", "import_set_no"),
             "line_file": F.format_string("order_%s_lines.txt", "import_set_no"),

@@ -1,11 +1,12 @@
 """The consumer's side of a changed-since extract: folding it into a stored table. Doing so twice changes nothing."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.feeds.vouchers import select_vouchers
-from ledgerloom.functions.columns import entry_count, keep_fields, or_empty, record
 from ledgerloom.functions.numbers import TOTAL, list_total, or_zero
+from ledgerloom.operators.joins import children_of, join_group_facts, union_all
+from ledgerloom.operators.nesting import collect_in_order
 from ledgerloom.parameters import Moment
 from ledgerloom.rules import CHECK_KEY
 from ledgerloom.runtime import pin
@@ -57,26 +58,32 @@ def merge_payments(table: KeyedTable, update: DataFrame) -> DataFrame:
     Such a document lists only the changed checks, so replacing the stored document would lose the older ones.
     Instead, the update's lines for a check replace the stored lines of that check alone.
     """
+    update, check = pin(update.select("voucher_no", "payments")), ["voucher_no", *CHECK_KEY]
 
-    def untouched(payment: Column) -> Column:
-        return ~F.array_contains("updated_checks", record(**{name: payment[name] for name in CHECK_KEY}))
+    def lines_of(documents: DataFrame) -> DataFrame:
+        lines = documents.select("voucher_no", F.explode("payments").alias("payment"))
+        return lines.withColumns({name: F.col("payment")[name] for name in CHECK_KEY})
 
+    replaced = lines_of(update).select(*check).distinct().withColumn("replaced", F.lit(True))
+    stored = join_group_facts(lines_of(children_of(table.read(), update, ["voucher_no"])), replaced, check, "left")
     merged = pin(
-        update.select("voucher_no", F.col("payments").alias("updated"), keep_fields("payments", *CHECK_KEY).alias("updated_checks"))
-        .join(table.read(), "voucher_no", "left")
-        .withColumn("kept", F.filter(or_empty("payments"), untouched))
-        .select(
-            "voucher_no",
-            (entry_count("payments") - F.size("kept")).cast("bigint").alias("replaced_lines"),
-            F.size("updated").cast("bigint").alias("update_lines"),
-            F.sort_array(F.concat("kept", "updated")).alias("payments"),
+        union_all([stored, lines_of(update).withColumn("updated", F.lit(True))])
+        .groupBy("voucher_no")
+        .agg(
+            F.count("replaced").alias("replaced_lines"),
+            F.count("updated").alias("update_lines"),
+            collect_in_order("payment", where=F.col("replaced").isNull()).alias("payments"),
         )
     )
     table.upsert(merged)
-    return table.read().join(merged.drop("payments"), "voucher_no", "left").select(
-        "voucher_no",
-        (F.size("payments") - or_zero("update_lines")).alias("kept_lines"),
-        or_zero("replaced_lines").alias("replaced_lines"),
-        or_zero("update_lines").alias("update_lines"),
-        list_total("payments.amount_paid", scale=4).alias("amount_paid"),
+    return (
+        table.read()
+        .join(merged.drop("payments"), "voucher_no", "left")
+        .select(
+            "voucher_no",
+            (F.size("payments.amount_paid") - or_zero("update_lines")).alias("kept_lines"),
+            or_zero("replaced_lines").alias("replaced_lines"),
+            or_zero("update_lines").alias("update_lines"),
+            list_total("payments.amount_paid", scale=4).alias("amount_paid"),
+        )
     )

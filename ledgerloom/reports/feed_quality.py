@@ -1,15 +1,17 @@
 """What the feeds leave out without saying so."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.defaults import LAST_SYNC
 from ledgerloom.functions.dates import moment
 from ledgerloom.operators.filters import changed_since
-from ledgerloom.operators.joins import union_all
+from ledgerloom.operators.joins import broadcast_if_small, join_group_facts, union_all
 from ledgerloom.parameters import Moment
 from ledgerloom.rules import ORDER_KEY, ledger_accounts, posted_tax_codes, recent_orders, sales_lines
-from ledgerloom.runtime import work_folder
+from ledgerloom.runtime import run_together, work_folder
 from ledgerloom.sinks.batches import BatchLog
 from ledgerloom.sinks.documents import document_text
 from ledgerloom.sources.tables import ErpTables, Source, open_tables
@@ -31,47 +33,56 @@ def purchase_order_missed_changes(spark: SparkSession, source: Source, *, since:
     return unchanged.select(*ORDER_KEY, modified.alias("header_modified")).join(changes, ORDER_KEY)
 
 
-def _orphans(rows: DataFrame, names: list[str], parents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows, and those whose named columns match no row of ``parents``, column by column."""
-    return rows, rows.join(parents.toDF(*names), names, "left_anti")
+class _Link(NamedTuple):
+    """An inner join of the feeds: the named columns of ``rows`` must equal the columns of a row of ``targets``."""
+
+    rows: DataFrame
+    names: list[str]
+    targets: DataFrame
+
+    def dropped(self) -> DataFrame:
+        """The rows without a target. The few bad keys are found first, so that the wide rows need no shuffle."""
+        keys = self.rows.select(*self.names).distinct()
+        missing = keys.join(self.targets.toDF(*self.names), self.names, "left_anti")
+        return join_group_facts(self.rows, broadcast_if_small(missing), self.names, "left_semi")
 
 
-def _checked_and_dropped(tables: ErpTables) -> dict[str, tuple[DataFrame, DataFrame]]:
-    """For each inner join of the feeds, the rows that go into it and those that it loses."""
-    orders, vendors = tables["po_hdr"], tables["vendor_master"]
+def _links(tables: ErpTables) -> dict[str, _Link]:
+    orders, accounts = tables["po_hdr"], ledger_accounts(tables)
     items, vouchers = tables["inv_mast"].select("inv_mast_uid"), tables["apinv_hdr"].select("voucher_no")
     charges = tables["apinv_hdr"].select("voucher_no", F.inline("charges"))
     taxes = tables["apinv_hdr"].select("voucher_no", F.inline("vat"))
     return {
-        "po_line_order": _orphans(tables["po_line"], ORDER_KEY, orders.select(*ORDER_KEY)),
-        "receipt_order": _orphans(tables["receipt_line"], ["po_number"], orders.select("po_no")),
-        "receipt_item": _orphans(tables["receipt_line"], ["inv_mast_uid"], items),
-        "line_voucher": _orphans(tables["apinv_line"], ["voucher_no"], vouchers),
-        "line_account": _orphans(tables["apinv_line"], ["purchase_account", "company_no"], ledger_accounts(tables)),
-        "charge_account": _orphans(charges, ["purchase_acct_no", "company_id"], ledger_accounts(tables)),
-        "vat_code": _orphans(taxes, ["vat_code_uid"], posted_tax_codes(tables).select("vat_code_uid")),
-        "payment_voucher": _orphans(tables["payment_detail"], ["voucher_no"], vouchers),
-        "supplier_address": (vendors, vendors.where(F.col("address").isNull())),
-        "supplier_terms": _orphans(vendors, ["default_terms_id"], tables.setup("terms").select("terms_id")),
-        "sales_item": _orphans(sales_lines(tables), ["inv_mast_uid"], items),
+        "po_line_order": _Link(tables["po_line"], ORDER_KEY, orders.select(*ORDER_KEY)),
+        "receipt_order": _Link(tables["receipt_line"], ["po_number"], orders.select("po_no")),
+        "receipt_item": _Link(tables["receipt_line"], ["inv_mast_uid"], items),
+        "line_voucher": _Link(tables["apinv_line"], ["voucher_no"], vouchers),
+        "line_account": _Link(tables["apinv_line"], ["purchase_account", "company_no"], accounts),
+        "charge_account": _Link(charges, ["purchase_acct_no", "company_id"], accounts),
+        "vat_code": _Link(taxes, ["vat_code_uid"], posted_tax_codes(tables).select("vat_code_uid")),
+        "payment_voucher": _Link(tables["payment_detail"], ["voucher_no"], vouchers),
+        "supplier_terms": _Link(tables["vendor_master"], ["default_terms_id"], tables.setup("terms").select("terms_id")),
+        "sales_item": _Link(sales_lines(tables), ["inv_mast_uid"], items),
     }
 
 
 def feed_dropped_rows(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Quarantine the source rows that the feeds lose to a missing record, and count them per rule."""
-    rules = _checked_and_dropped(open_tables(spark, source))
-
-    def labelled(rule: str) -> Column:
-        return F.lit(rule).alias("rule")
+    tables = open_tables(spark, source)
+    links, vendors = _links(tables), tables["vendor_master"]
+    checked = {rule: link.rows for rule, link in links.items()} | {"supplier_address": vendors}
+    dropped = dict(zip(links, run_together(spark, _Link.dropped, links.values()), strict=True))
+    dropped["supplier_address"] = vendors.where(F.col("address").isNull())
 
-    lost = union_all(
-        dropped.select(labelled(rule), document_text(F.struct("*")).alias("source_row"))
-        for rule, (_, dropped) in rules.items()
+    quarantined = BatchLog(spark, output or work_folder(spark, "dropped-rows")).append(
+        union_all(
+            rows.select(F.lit(rule).alias("rule"), document_text(F.struct("*")).alias("source_row"))
+            for rule, rows in dropped.items()
+        )
     )
-    quarantined = BatchLog(spark, output or work_folder(spark, "dropped-rows")).append(lost)
-    checked = [rows.agg(labelled(rule), F.count("*").alias("rows")) for rule, (rows, _) in rules.items()]
+    totals = [rows.agg(F.lit(rule).alias("rule"), F.count("*").alias("rows")) for rule, rows in checked.items()]
     return (
-        union_all([*checked, quarantined.select("rule")])
+        union_all([*totals, quarantined.select("rule")])
         .groupBy("rule")
         .agg(F.sum("rows").alias("checked"), F.count_if(F.col("rows").isNull()).alias("dropped"))
     )

@@ -1,13 +1,12 @@
 """Records that belong together: settlements, correction chains, and suppliers or items that were keyed twice."""
 
-import string
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.numbers import as_totals, or_zero, total
-from ledgerloom.functions.text import trim_to_null, words
+from ledgerloom.functions.text import ascii_upper, trim_to_null, words
 from ledgerloom.operators.graphs import connected_components, shared_value_components, trace_roots
 from ledgerloom.operators.joins import join_group_facts
 from ledgerloom.operators.similarity import member_pairs, similar_sets
@@ -89,11 +88,11 @@ def _similar_descriptions(tables: ErpTables, threshold: float) -> tuple[DataFram
     """The links between distinct word sets, and the items of each set. Equal descriptions are compared only once."""
     if not 0 < threshold <= 1:
         raise ParameterError(f"threshold must be above 0 and at most 1, got {threshold!r}")
-    lowered = F.translate("item_desc", string.ascii_uppercase, string.ascii_lowercase)
+    word_set = F.sort_array(F.array_distinct(words(ascii_upper("item_desc"))))
     described = pin(
         tables["inv_mast"]
         .where(trim_to_null("item_desc").isNotNull())
-        .select(F.col("inv_mast_uid").alias("member"), F.sort_array(F.array_distinct(words(lowered))).alias("words"))
+        .select(F.col("inv_mast_uid").alias("member"), word_set.alias("words"))
     )
     sets = pin(described.groupBy("words").agg(F.min("member").alias("id"), F.count("*").alias("group_size")))
     members = join_group_facts(described, sets, ["words"]).drop("words")

@@ -9,6 +9,7 @@ from ledgerloom.functions.columns import decode
 from ledgerloom.functions.dates import days_between, moment
 from ledgerloom.functions.numbers import TOTAL, as_totals, or_zero, product_in_cents, total, zero_to_null
 from ledgerloom.functions.text import trim
+from ledgerloom.operators.joins import join_group_facts
 from ledgerloom.operators.ordered import scan_groups
 from ledgerloom.parameters import Moment
 from ledgerloom.rules import (
@@ -54,8 +55,7 @@ def payables_aging(spark: SparkSession, source: Source, *, report_date: Moment =
         "undated": overdue.isNull(),
     }
     return (
-        open_vouchers(tables)
-        .join(terms, _SUPPLIER, "left")
+        join_group_facts(open_vouchers(tables), terms, _SUPPLIER, "left")
         .withColumn("overdue_days", days_between("invoice_date", moment(report_date)) - or_zero("net_days").cast("bigint"))
         .groupBy("company_no", "vendor_id", "currency_id")
         .agg(

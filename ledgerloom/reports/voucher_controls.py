@@ -8,6 +8,7 @@ from ledgerloom.functions.codes import is_set, none_set
 from ledgerloom.functions.columns import record
 from ledgerloom.functions.dates import month_start
 from ledgerloom.functions.numbers import as_totals, or_zero, total
+from ledgerloom.functions.text import ascii_upper
 from ledgerloom.operators.joins import join_group_facts
 from ledgerloom.operators.nesting import collect_in_order
 from ledgerloom.operators.ordered import scan_groups
@@ -103,15 +104,16 @@ def duplicate_invoices(spark: SparkSession, source: Source) -> DataFrame:
     invoice = ["company_no", "vendor_id", "invoice_key", "invoice_amount"]
     vouchers = (
         unreversed(open_tables(spark, source)["apinv_hdr"])
-        .withColumn("invoice_key", F.upper(F.regexp_replace("invoice_no", "[^A-Za-z0-9]", "")))
-        .dropna(subset=["company_no", "vendor_id", "invoice_no", "invoice_amount"])
+        .where(F.col("invoice_no").rlike("[A-Za-z0-9]"))
+        .withColumn("invoice_key", ascii_upper(F.regexp_replace("invoice_no", "[^A-Za-z0-9]", "")))
+        .dropna(subset=["company_no", "vendor_id", "invoice_amount"])
     )
     repeated = (
         vouchers.groupBy(*invoice)
         .agg(
             F.min("voucher_no").alias("original_voucher_no"),
             F.min_by(is_set("paid_in_full"), "voucher_no").alias("original_paid"),
-            F.count_if(F.col("invoice_key") != "").alias("copies"),
+            F.count("*").alias("copies"),
         )
         .where(F.col("copies") > 1)
     )

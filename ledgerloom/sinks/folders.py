@@ -68,8 +68,10 @@ class Folder:
         Like Spark's own streaming checkpoints, this needs a file system that renames atomically.
         """
         with type(self)(self.spark, self._path.getParent().toString()).draft() as draft:
-            content = draft / "content"
+            name = f"_{uuid.uuid4().hex}"
+            content = draft / name
             yield content
             self._store.mkdirs(content._path)
-            if self.exists() or not self._store.rename(content._path, self._path):
+            # If another run gets there between the check and the rename, the content lands inside its folder.
+            if self.exists() or not self._store.rename(content._path, self._path) or (self / name).exists():
                 raise FileExistsError(f"{self.uri} was published by another run")

@@ -39,7 +39,12 @@ class ErpTables:
     @classmethod
     def from_catalog(cls, spark: SparkSession, names: Mapping[str, str] | None = None) -> Self:
         """Catalog tables or views. ``names`` lists those that are called differently there."""
-        return cls(lambda name: declared_columns(name, spark.table((names or {}).get(name, name))))
+
+        def load(name: str) -> DataFrame:
+            rows = check_schema(name, spark.table((names or {}).get(name, name)))
+            return rows.select(*StructType.fromDDL(SCHEMAS[name]).names)
+
+        return cls(load)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._load(name)
@@ -56,14 +61,14 @@ class ErpTables:
 type Source = str | ErpTables
 
 
-def declared_columns(name: str, rows: DataFrame) -> DataFrame:
-    """The declared columns of a table, after checking that they are all there in the right types."""
-    declared, found = StructType.fromDDL(SCHEMAS[name]), dict(rows.dtypes)
-    for field in declared:
+def check_schema(name: str, rows: DataFrame) -> DataFrame:
+    """Return the table if it has all its declared columns in the right types."""
+    found = dict(rows.dtypes)
+    for field in StructType.fromDDL(SCHEMAS[name]):
         expected, actual = field.dataType.simpleString(), found.get(field.name, "missing")
         if actual != expected:
             raise SchemaError(f"Column {field.name} of table {name} should be {expected} but is {actual}")
-    return rows.select(*declared.names)
+    return rows
 
 
 def table_path(folder: str, name: str) -> str:
