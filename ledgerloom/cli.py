@@ -30,7 +30,9 @@ from ledgerloom.streaming import inbox_monitors, orders, payables
 from ledgerloom.streaming.micro_batches import LARGE_STATE_SETTINGS, read_stream
 
 _FEEDS = PAYABLES_FEEDS | {SALES_ORDERS.name: SALES_ORDERS}
-_STREAMS = ("intake", "export", "intake-monitor", "resubmissions", "order-totals", "voucher-balances", "receipt-matches")
+_STREAMS = (
+    "intake", "export", "intake-monitor", "resubmissions", "order-totals", "voucher-balances", "receipt-matches"
+)
 _USAGE_ERROR = 2
 
 

@@ -41,7 +41,9 @@ def feed_page_summary(
     as stored. ``Feed.envelope`` counts whole documents.
     """
     tables = open_tables(spark, source)
-    totals = union_all(_source_row_count(tables, feed).withColumn("feed", F.lit(feed.name)) for feed in payables_feeds())
+    totals = union_all(
+        _source_row_count(tables, feed).withColumn("feed", F.lit(feed.name)) for feed in payables_feeds()
+    )
     asked = [
         record(page=F.lit(page.number), asked_limit=F.lit(limit), page_size=F.lit(page.size))
         for number, limit in requests

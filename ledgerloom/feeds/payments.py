@@ -41,7 +41,12 @@ def select_payments(
     payments = tables["payment_detail"].where(F.col("check_date").isNotNull())
     payments = changed_since(on_day(payments, "check_date", check_date), updated_since)
     vouchers = where_equal(
-        tables["apinv_hdr"], company_no=company, vendor_id=vendor, voucher_no=voucher, invoice_no=invoice_no, po_no=po_no
+        tables["apinv_hdr"],
+        company_no=company,
+        vendor_id=vendor,
+        voucher_no=voucher,
+        invoice_no=invoice_no,
+        po_no=po_no,
     ).withColumnRenamed("company_no", "voucher_company")
     return payments.join(vouchers.select(*_VOUCHER_COLUMNS), "voucher_no")
 
@@ -147,4 +152,6 @@ def payment_row_pages(spark: SparkSession, source: Source, *, limit: int | None
     columns = ["voucher_no", "invoice_date", "check_date", "check_no", "bank_no", "company_no", "amount_paid"]
     rows = select_payments(open_tables(spark, source), **filters).select(*columns)
     order = [*PAYMENTS.sort_order(), *[name for name in columns if name not in PAYMENTS.order]]
-    return label_pages(rows, order, Page.of_payables(limit=limit).size, copies=True).select("position", "page", *columns)
+    return label_pages(rows, order, Page.of_payables(limit=limit).size, copies=True).select(
+        "position", "page", *columns
+    )

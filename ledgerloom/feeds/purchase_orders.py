@@ -106,7 +106,9 @@ def with_requester(orders: DataFrame, tables: ErpTables) -> DataFrame:
 
 def assemble_orders(tables: ErpTables, orders: DataFrame) -> DataFrame:
     """Add ``requester``, ``lines``, ``amount`` and ``comments`` to purchase-order headers."""
-    nested = nest(with_requester(orders, tables), lines_with_accounts(tables, orders), ORDER_KEY, "lines", _priced_line())
+    nested = nest(
+        with_requester(orders, tables), lines_with_accounts(tables, orders), ORDER_KEY, "lines", _priced_line()
+    )
     return nested.withColumns({"amount": order_amount("lines"), "comments": _comments()}).drop("notes")
 
 
@@ -307,7 +309,9 @@ def purchase_order_search(
     )
 
 
-def purchase_order_page(spark: SparkSession, source: Source, *, page: int = 2, limit: int = 100, **filters) -> DataFrame:
+def purchase_order_page(
+    spark: SparkSession, source: Source, *, page: int = 2, limit: int = 100, **filters
+) -> DataFrame:
     """One page of the newest purchase orders, with the page footer on every row."""
     tables, wanted = open_tables(spark, source), Page.of_payables(page, limit)
     orders = select_orders(tables, **filters).select(*ORDER_KEY, "order_date")

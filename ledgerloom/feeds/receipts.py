@@ -119,7 +119,9 @@ def receipt_feed(spark: SparkSession, source: Source, **options) -> DataFrame:
     )
 
 
-def receipt_page(spark: SparkSession, source: Source, *, page: int = 1, limit: int | None = None, **filters) -> DataFrame:
+def receipt_page(
+    spark: SparkSession, source: Source, *, page: int = 1, limit: int | None = None, **filters
+) -> DataFrame:
     """One page of full receipt documents with the page's envelope. A receipt is never split over two pages."""
     tables, wanted = open_tables(spark, source), Page.of_payables(page, limit)
     envelope = RECEIPTS.envelope(tables, wanted, **filters).select(F.struct("*")).scalar()

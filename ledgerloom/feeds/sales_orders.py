@@ -106,7 +106,9 @@ def resolve_references(tables: ErpTables, requests: DataFrame) -> DataFrame:
         return record(matched_by=F.lit(kind), order_no="order_no", status="status").alias(f"by_{kind}")
 
     by_number = orders.select(F.col("order_no").alias("number"), match("number"))
-    by_name = first_per_key(orders, ["job_name"], ["order_no"]).select(F.col("job_name").alias("reference"), match("job_name"))
+    by_name = first_per_key(orders, ["job_name"], ["order_no"]).select(
+        F.col("job_name").alias("reference"), match("job_name")
+    )
     number = F.regexp_extract("reference", r"\A *([+-]?[0-9]+) *\z", 1).try_cast("bigint")
     winner = F.coalesce("by_number", "by_job_name")
     return (

@@ -20,7 +20,9 @@ _ADDRESS_COLUMNS = (
 )
 
 
-def select_suppliers(tables: ErpTables, *, company: str | None = None, updated_since: Moment | None = None) -> DataFrame:
+def select_suppliers(
+    tables: ErpTables, *, company: str | None = None, updated_since: Moment | None = None
+) -> DataFrame:
     """Each supplier that has an address, once per tier of its terms. A change to either of the two counts."""
     vendors = where_equal(tables["vendor_master"], company_id=company).where(F.col("address").isNotNull())
     tiers = tables.setup("terms").withColumnRenamed("date_last_modified", "terms_modified")

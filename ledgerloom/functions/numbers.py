@@ -34,7 +34,9 @@ def total(amount: ColumnOrName, where: Column | None = None) -> Column:
 def list_total(amounts: ColumnOrName, scale: int) -> Column:
     """The exact sum of a list of decimals with ``scale`` places, as a 38-digit decimal. Null entries are 0."""
     running = f"decimal(37,{scale})"
-    added = F.aggregate(amounts, F.lit(0).cast(running), lambda so_far, amount: (so_far + or_zero(amount)).cast(running))
+    added = F.aggregate(
+        amounts, F.lit(0).cast(running), lambda so_far, amount: (so_far + or_zero(amount)).cast(running)
+    )
     return added.cast(f"decimal(38,{scale})")
 
 

@@ -1 +1 @@
-"""Predictions. Each model learns from the past, is saved, scores later rows from the saved copy and reports its error."""
+"""Predictions. Each model learns from the past, is measured on the rows that came later, and reports its error."""

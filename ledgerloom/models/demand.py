@@ -81,7 +81,8 @@ def item_demand_forecast(
         return F.sqrt(F.avg(F.pow(F.col(guess).cast("double") - F.col("actual"), 2)))
 
     errors = forecasts.agg(
-        error_of("forecast").alias("root_mean_squared_error"), error_of("last_month").alias("baseline_root_mean_squared_error")
+        error_of("forecast").alias("root_mean_squared_error"),
+        error_of("last_month").alias("baseline_root_mean_squared_error"),
     )
     ModelStore(spark, "demand-forecast", output).report(errors.first().asDict())
     return forecasts.drop("last_month")

@@ -68,12 +68,14 @@ DISPUTES = VendorModel(_features, lambda: LogisticRegression(regParam=1e-3, tol=
 def voucher_dispute_model(
     spark: SparkSession, source: Source, *, scoring_start: Moment = SCORING_START, output: str | None = None
 ) -> DataFrame:
-    """Learn from the vouchers entered before ``scoring_start`` and score the later ones, riskiest to be reviewed first."""
+    """Learn from the vouchers entered before ``scoring_start``, and score the later ones by their risk."""
     start, store = moment(scoring_start), ModelStore(spark, "dispute-model", output)
     facts = pin(voucher_facts(open_tables(spark, source)))
-    later, disputed = facts.where(F.col("date_created") >= start), (F.col("label") == 1).alias("disputed")
+    later = facts.where(F.col("date_created") >= start)
+    disputed = (F.col("label") == 1).alias("disputed")
     if not DISPUTES.train(facts.where(F.col("date_created") < start), store):
         return later.select("voucher_no", disputed, F.lit(0.5).alias("score"))
-    scored = pin(DISPUTES.score(later, store).select("voucher_no", "label", vector_to_array(F.col("probability"))[1].alias("score")))
+    score = vector_to_array(F.col("probability"))[1]
+    scored = pin(DISPUTES.score(later, store).select("voucher_no", "label", score.alias("score")))
     store.report({"area_under_roc": BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(scored)})
     return scored.select("voucher_no", disputed, "score")

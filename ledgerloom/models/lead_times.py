@@ -19,7 +19,7 @@ LONGEST_PREDICTION_DAYS = 3650.0
 
 
 def _log_days(days: str) -> Column:
-    """Lead times have a long tail. A mean of their logarithms lies near the median, which has the least absolute error."""
+    """Lead times have a long tail. Averaging their logarithms gives nearly the median, which errs least."""
     return F.log1p(F.greatest(days, F.lit(0)))
 
 
@@ -38,7 +38,9 @@ def delivery_lead_time_model(
     spark: SparkSession, source: Source, *, scoring_start: Moment = SCORING_START, output: str | None = None
 ) -> DataFrame:
     """Learn from the orders delivered before ``scoring_start`` and predict the lead time of those placed since."""
-    start, store, tables = moment(scoring_start), ModelStore(spark, "lead-time-model", output), open_tables(spark, source)
+    start = moment(scoring_start)
+    store = ModelStore(spark, "lead-time-model", output)
+    tables = open_tables(spark, source)
     orders = pin(
         with_lead_time(tables["po_hdr"], tables).select(
             *ORDER_KEY,

@@ -22,6 +22,10 @@ def currency_indicators() -> list[Column]:
     return [F.col("currency_id") == currency_id for currency_id in CURRENCY_CODES]
 
 
+def _with_history(rows: DataFrame, version: str) -> DataFrame:
+    return rows.join(rows.sparkSession.read.schema(_HISTORY_SCHEMA).parquet(f"{version}/history"), "vendor_id", "left")
+
+
 @dataclass(frozen=True)
 class VendorModel:
     """A Spark ML model over rows with a ``vendor_id`` and, for training, a ``label``.
@@ -46,11 +50,8 @@ class VendorModel:
         with store.versions.publish() as version:
             history.write.parquet(f"{version.uri}/history")
             # A row must not see its own label in its vendor's record.
-            others = self._with_history(rows, version.uri).withColumns(
-                {
-                    "vendor_rows": F.greatest(F.col("vendor_rows") - 1, F.lit(0)),
-                    "vendor_total": F.when(F.col("vendor_rows") > 1, F.col("vendor_total") - F.col("label")).otherwise(0.0),
-                }
+            others = _with_history(rows, version.uri).withColumns(
+                {"vendor_rows": F.col("vendor_rows") - 1, "vendor_total": F.col("vendor_total") - F.col("label")}
             )
             self.estimator().fit(self._with_features(others).select("features", "label")).save(f"{version.uri}/model")
         return True
@@ -58,12 +59,8 @@ class VendorModel:
     def score(self, rows: DataFrame, store: ModelStore) -> DataFrame:
         """Add the output columns of the latest saved version."""
         version = store.versions.latest().uri
-        return self.model_type.load(f"{version}/model").transform(self._with_features(self._with_history(rows, version)))
-
-    def _with_history(self, rows: DataFrame, version: str) -> DataFrame:
-        history = rows.sparkSession.read.schema(_HISTORY_SCHEMA).parquet(f"{version}/history")
-        return rows.join(history, "vendor_id", "left").fillna(0, ["vendor_rows", "vendor_total"])
+        return self.model_type.load(f"{version}/model").transform(self._with_features(_with_history(rows, version)))
 
     def _with_features(self, rows: DataFrame) -> DataFrame:
-        values = [or_zero(feature.cast("double")) for feature in self.features()]
-        return rows.withColumn("features", array_to_vector(F.array(*values)))
+        values = F.array(*[or_zero(feature.cast("double")) for feature in self.features()])
+        return rows.fillna(0, ["vendor_rows", "vendor_total"]).withColumn("features", array_to_vector(values))

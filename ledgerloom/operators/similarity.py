@@ -57,7 +57,11 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
 def _rarest_first(sets: DataFrame) -> DataFrame:
     uses = sets.select("id", F.explode("words").alias("word"))
     counted = join_group_facts(uses, uses.groupBy("word").count(), ["word"])
-    return counted.groupBy("id").agg(collect_in_order("word", ["count"]).alias("words")).withColumn("size", F.size("words"))
+    return (
+        counted.groupBy("id")
+        .agg(collect_in_order("word", ["count"]).alias("words"))
+        .withColumn("size", F.size("words"))
+    )
 
 
 def _reaches(part: Column, whole: Column, share: Fraction) -> Column:

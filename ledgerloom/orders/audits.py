@@ -88,14 +88,17 @@ def exported_order_tracking(spark: SparkSession, source: Source, *, staging: str
     orders = (
         tables["oe_order_line"]
         .groupBy("order_no")
-        .agg(first_in_order(["customer_id", "job_name"], ["line_no"]).alias("header"), F.count("line_no").alias("lines"))
+        .agg(
+            first_in_order(["customer_id", "job_name"], ["line_no"]).alias("header"), F.count("line_no").alias("lines")
+        )
     )
     matches = orders.groupBy("header.customer_id", trim_to_null("header.job_name").alias("job_name")).agg(
         F.count("*").alias("match_count"),
         F.min("order_no").alias("order_no"),
         F.min_by("lines", "order_no").alias("booked_lines"),
     )
-    exported = open_staging(spark, tables, staging).sets().where(is_flagged_exported()).select(
+    sets = open_staging(spark, tables, staging).sets()
+    exported = sets.where(is_flagged_exported()).select(
         "import_set_no",
         "customer_id",
         trim_to_null("job_name").alias("job_name"),

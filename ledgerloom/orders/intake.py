@@ -103,13 +103,17 @@ def acknowledgements(sets: DataFrame) -> DataFrame:
     )
 
 
-def _take_in_inbox(spark: SparkSession, source: Source, staging: str | None, json_files: str | None = None) -> DataFrame:
+def _take_in_inbox(
+    spark: SparkSession, source: Source, staging: str | None, json_files: str | None = None
+) -> DataFrame:
     tables = open_tables(spark, source)
     inbox = tables["orders_received"] if json_files is None else read_payload_files(spark, json_files)
     return take_in(inbox, open_staging(spark, tables, staging))
 
 
-def order_intake(spark: SparkSession, source: Source, *, staging: str | None = None, json_files: str | None = None) -> DataFrame:
+def order_intake(
+    spark: SparkSession, source: Source, *, staging: str | None = None, json_files: str | None = None
+) -> DataFrame:
     """Stage the waiting requests of the inbox table, or of a folder of JSON files, and acknowledge each order."""
     return acknowledgements(_take_in_inbox(spark, source, staging, json_files))
 

@@ -19,8 +19,8 @@ def with_sent_orders(requests: DataFrame) -> DataFrame:
     requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark ignores text after the first JSON value. Placed in an array before a marker, such text cannot pass.
     marker = F.xxhash64("payload")
-    parsed = requests.withColumn("_json", F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(","), marker, F.lit("]"))))
-    parts = parsed.withColumns(
+    wrapped = F.concat(F.lit("["), "payload", F.lit(","), marker, F.lit("]"))
+    parts = requests.withColumn("_json", F.try_parse_json(wrapped)).withColumns(
         {
             "_whole": F.try_variant_get("_json", "$[1]", "bigint") == marker,
             "_batch": F.try_variant_get("_json", "$[0].orders", f"array<{_ORDER}>"),
@@ -35,7 +35,7 @@ def with_sent_orders(requests: DataFrame) -> DataFrame:
 
 
 def value_text(value: Column) -> Column:
-    """A JSON value as text: a number in its shortest plain form, null as ``''``. Null if it is not a scalar of those."""
+    """A JSON string as it is, a number in its shortest plain form, and null as ``''``. Other values give null."""
     kind = F.schema_of_variant(value)
     return (
         F.when(kind.isin("STRING", "BIGINT") | kind.startswith("DECIMAL"), value.try_cast("string"))

@@ -62,7 +62,9 @@ class ExportLedger:
     def record(self, attempts: DataFrame, cycle: int) -> None:
         """Store all attempts of a cycle in one step."""
         entries = attempts.withColumns({"cycle": F.lit(cycle), "recorded_at": F.current_timestamp()})
-        self.cycles.append(entries.select("import_set_no", "cycle", "header_file", "line_file", "error", "recorded_at"), cycle)
+        self.cycles.append(
+            entries.select("import_set_no", "cycle", "header_file", "line_file", "error", "recorded_at"), cycle
+        )
 
 
 class StagingArea:

@@ -54,12 +54,16 @@ def check_requests(requests: DataFrame) -> DataFrame:
     )
     found = with_orders(requests).withColumn("_finding", first_finding)
     finding = F.col("_finding")
-    verdict = record(orders=F.when(finding.isNull(), F.col("orders")), error=F.when(finding.isNotNull(), _error(finding)))
+    verdict = record(
+        orders=F.when(finding.isNull(), F.col("orders")), error=F.when(finding.isNotNull(), _error(finding))
+    )
     # Filters cannot be pushed below a generator. Otherwise each one on the verdict would parse the JSON again.
     return found.select(*requests.columns, F.inline(F.array(verdict)))
 
 
-def _finding(error: Error, order_index: Column | None = None, line_pos: Column | None = None, detail: Column | None = None) -> Column:
+def _finding(
+    error: Error, order_index: Column | None = None, line_pos: Column | None = None, detail: Column | None = None
+) -> Column:
     return record(
         error_no=F.lit(error.value),
         order_pos=F.lit(order_index).cast("int") + 1,
@@ -109,7 +113,9 @@ def _structural_finding(order: Column, index: Column) -> Column:
         .when(header.isNull(), _finding(Error.NO_HEADER, index))
         .when(missing_in_header != "", _finding(Error.INCOMPLETE_HEADER, index, detail=missing_in_header))
         .when(lines.isNull() | (F.size(lines) == 0), _finding(Error.NO_LINES, index))
-        .when(_lacks(header, "contractNumber") & (unpriced != ""), _finding(Error.UNPRICED_LINES, index, detail=unpriced))
+        .when(
+            _lacks(header, "contractNumber") & (unpriced != ""), _finding(Error.UNPRICED_LINES, index, detail=unpriced)
+        )
         .otherwise(_first(F.transform(lines, incomplete_line)))
     )
 
@@ -124,7 +130,8 @@ def _misfit_keys(values: Column, layout: Layout) -> Column:
 
     def misfits(key: Column, text: Column) -> Column:
         trimmed, width = trim(text), decode(key, widths)
-        bad_number = F.when(is_numeric(trimmed), parse_decimal(trimmed, STAGED_NUMBER).isNull()).otherwise(key.isin(required))
+        overflows = parse_decimal(trimmed, STAGED_NUMBER).isNull()
+        bad_number = F.when(is_numeric(trimmed), overflows).otherwise(key.isin(required))
         iso_date = key.isin(dates) & text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
         too_long = (F.length(text) > width) & ~iso_date
         return (

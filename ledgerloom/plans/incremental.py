@@ -34,7 +34,9 @@ def stored_mark(batches: BatchLog, initial: Moment) -> datetime:
     return parse_moment(batches.latest().read_note(_MARK_NOTE) if batches.numbers() else initial)
 
 
-def publish_changes(tables: ErpTables, feed: Feed, batches: BatchLog, initial_mark: Moment, source_id: str) -> DataFrame:
+def publish_changes(
+    tables: ErpTables, feed: Feed, batches: BatchLog, initial_mark: Moment, source_id: str
+) -> DataFrame:
     """Publish a feed's documents that changed at or after its mark, and list them.
 
     The new mark is stored inside the batch, so it moves exactly when the documents appear. A feed without changes

@@ -37,7 +37,9 @@ def publish_pages(
         )
     )
     envelope = record(page="page", pageSize="page_size", total="total", totalPages="total_pages", lastPage="last_page")
-    content = F.concat(F.lit('{"data":['), F.array_join("data", ","), F.lit("],"), F.substr(F.to_json(envelope), F.lit(2)))
+    content = F.concat(
+        F.lit('{"data":['), F.array_join("data", ","), F.lit("],"), F.substr(F.to_json(envelope), F.lit(2))
+    )
     files = F.array(named_file(F.format_string("page-%06d.json", "page"), content))
     with output.publish() as batch:
         return require_written(write_bundles(pages.withColumn("files", files).drop("data"), batch))

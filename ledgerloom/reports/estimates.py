@@ -32,7 +32,8 @@ def approx_purchasing_breadth(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     return years.groupingSets([["company_no", "order_year"], ["company_no"]], "company_no", "order_year").agg(
-        F.sum("lines").alias("line_count"), *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted]
+        F.sum("lines").alias("line_count"),
+        *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted],
     )
 
 

@@ -61,7 +61,9 @@ def _links(tables: ErpTables) -> dict[str, _Link]:
         "charge_account": _Link(charges, ["purchase_acct_no", "company_id"], accounts),
         "vat_code": _Link(taxes, ["vat_code_uid"], posted_tax_codes(tables).select("vat_code_uid")),
         "payment_voucher": _Link(tables["payment_detail"], ["voucher_no"], vouchers),
-        "supplier_terms": _Link(tables["vendor_master"], ["default_terms_id"], tables.setup("terms").select("terms_id")),
+        "supplier_terms": _Link(
+            tables["vendor_master"], ["default_terms_id"], tables.setup("terms").select("terms_id")
+        ),
         "sales_item": _Link(sales_lines(tables), ["inv_mast_uid"], items),
     }
 

@@ -26,11 +26,12 @@ def settlement_groups(spark: SparkSession, source: Source) -> DataFrame:
 
     vouchers = with_group(payments.select("voucher_no").distinct())
     # All vouchers of a check are in one group, so any of them can stand for it.
-    checks = with_group(payments.groupBy(*CHECK_KEY).agg(F.min("voucher_no").alias("voucher_no"), total("amount_paid").alias("paid")))
-    groups = vouchers.groupBy("group_id").agg(F.count("*").alias("group_vouchers")).join(
-        checks.groupBy("group_id").agg(F.count("*").alias("group_checks"), F.sum("paid").alias("group_paid")), "group_id"
+    checks = with_group(
+        payments.groupBy(*CHECK_KEY).agg(F.min("voucher_no").alias("voucher_no"), total("amount_paid").alias("paid"))
     )
-    return join_group_facts(vouchers, groups, ["group_id"]).select(
+    sizes = vouchers.groupBy("group_id").agg(F.count("*").alias("group_vouchers"))
+    sums = checks.groupBy("group_id").agg(F.count("*").alias("group_checks"), F.sum("paid").alias("group_paid"))
+    return join_group_facts(vouchers, sizes.join(sums, "group_id"), ["group_id"]).select(
         "voucher_no", "group_id", "group_vouchers", "group_checks", *as_totals("group_paid")
     )
 
@@ -57,16 +58,13 @@ def supplier_duplicate_clusters(spark: SparkSession, source: Source) -> DataFram
 def voucher_reference_chains(spark: SparkSession, source: Source) -> DataFrame:
     """Each voucher traced back through the invoices it corrects to the original, with the net of that family."""
     vouchers = open_tables(spark, source)["apinv_hdr"]
-    originals = vouchers.groupBy("company_no", "vendor_id", trim_to_null("invoice_no").alias("invoice")).agg(
-        F.min("voucher_no").alias("parent")
-    )
+    invoice = ["company_no", "vendor_id", "invoice"]
+    numbered = vouchers.withColumn("invoice", trim_to_null("invoice_no"))
+    originals = numbered.groupBy(*invoice).agg(F.min("voucher_no").alias("parent"))
+    corrections = vouchers.withColumn("invoice", trim_to_null("voucher_ref_inv_no")).dropna(subset=invoice)
     # A parent must have a lower number, which rules out cycles.
     links = pin(
-        join_group_facts(
-            vouchers.withColumn("invoice", trim_to_null("voucher_ref_inv_no")).dropna(subset=["company_no", "vendor_id", "invoice"]),
-            originals,
-            ["company_no", "vendor_id", "invoice"],
-        )
+        join_group_facts(corrections, originals, invoice)
         .where(F.col("parent") < F.col("voucher_no"))
         .select(F.col("voucher_no").alias("node"), "parent")
     )

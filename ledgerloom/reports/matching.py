@@ -27,7 +27,9 @@ _RECEIVED_LINE = ["po_no", "line_no", "inv_mast_uid"]
 
 
 def _receipts_by_order_line(tables: ErpTables) -> DataFrame:
-    return live_receipts(tables["receipt_line"]).withColumns({"po_no": F.col("po_number"), "line_no": F.col("po_line_number")})
+    return live_receipts(tables["receipt_line"]).withColumns(
+        {"po_no": F.col("po_number"), "line_no": F.col("po_line_number")}
+    )
 
 
 def three_way_match(spark: SparkSession, source: Source) -> DataFrame:

@@ -31,7 +31,11 @@ _PERIOD = ["company_no", "year_for_period", "period"]
 def open_vouchers(tables: ErpTables) -> DataFrame:
     """The vouchers with something left to pay according to their header, and that ``balance``."""
     balance = or_zero("invoice_amount") - sum(map(or_zero, SETTLING_AMOUNTS))
-    return tables["apinv_hdr"].where(none_set("reverse_flag", "paid_in_full") & (balance != 0)).withColumn("balance", balance)
+    return (
+        tables["apinv_hdr"]
+        .where(none_set("reverse_flag", "paid_in_full") & (balance != 0))
+        .withColumn("balance", balance)
+    )
 
 
 def _supplier_terms(tables: ErpTables, tiers: DataFrame, summary: Column) -> DataFrame:
@@ -56,7 +60,9 @@ def payables_aging(spark: SparkSession, source: Source, *, report_date: Moment =
     }
     return (
         join_group_facts(open_vouchers(tables), terms, _SUPPLIER, "left")
-        .withColumn("overdue_days", days_between("invoice_date", moment(report_date)) - or_zero("net_days").cast("bigint"))
+        .withColumn(
+            "overdue_days", days_between("invoice_date", moment(report_date)) - or_zero("net_days").cast("bigint")
+        )
         .groupBy("company_no", "vendor_id", "currency_id")
         .agg(
             F.count("*").alias("open_vouchers"),
@@ -155,8 +161,12 @@ def supplier_statement(spark: SparkSession, source: Source) -> DataFrame:
     ledger = entries(vouchers, "invoice_date", "invoice", or_zero("invoice_amount")).union(
         entries(payments, "check_date", "payment", -settled_amount())
     )
-    statement = scan_groups(ledger, account, order, sums={"position": F.lit(1), "balance": F.col("amount")}, copies=True)
-    return statement.select(*account, "position", "entry_date", "entry_type", "voucher_no", *as_totals("amount", "balance"))
+    statement = scan_groups(
+        ledger, account, order, sums={"position": F.lit(1), "balance": F.col("amount")}, copies=True
+    )
+    return statement.select(
+        *account, "position", "entry_date", "entry_type", "voucher_no", *as_totals("amount", "balance")
+    )
 
 
 def spend_rollup(spark: SparkSession, source: Source) -> DataFrame:
@@ -166,7 +176,10 @@ def spend_rollup(spark: SparkSession, source: Source) -> DataFrame:
     by_vendor = (
         unreversed(recent_vouchers(open_tables(spark, source)))
         .groupBy(*_PERIOD, "vendor_id")
-        .agg(F.count("*").alias("vouchers"), *[total("home_currency_amt", test).alias(name) for name, test in parts.items()])
+        .agg(
+            F.count("*").alias("vouchers"),
+            *[total("home_currency_amt", test).alias(name) for name, test in parts.items()],
+        )
     )
     levels = by_vendor.rollup(*_PERIOD).agg(
         decode(F.bit_count(F.grouping_id()), {0: "period", 1: "year", 2: "company", 3: "all"}).alias("level"),

@@ -72,7 +72,9 @@ def item_top_suppliers(spark: SparkSession, source: Source, *, places: int = 3)
         .groupBy("inv_mast_uid", "vendor_id")
         .agg(F.sum("qty_ordered").alias("quantity"), F.max("order_date").alias("last_order_date"))
     )
-    items = supplies.groupBy("inv_mast_uid").agg(F.sum("quantity").alias("item_total"), F.count("*").alias("vendor_count"))
+    items = supplies.groupBy("inv_mast_uid").agg(
+        F.sum("quantity").alias("item_total"), F.count("*").alias("vendor_count")
+    )
     leaders = top_per_key(supplies, ["inv_mast_uid"], [F.desc("quantity"), "vendor_id"], places)
     return leaders.join(items, "inv_mast_uid").select(
         "inv_mast_uid",
@@ -106,7 +108,12 @@ def item_abc_classes(spark: SparkSession, source: Source, *, a_percent: int = 80
     ahead, whole = (F.col("cumulative_spend").cast(exact) - F.col("spend")) * 100, F.col("all_spend").cast(exact)
     abc_class = F.when(ahead < whole * a_percent, "A").when(ahead < whole * b_percent, "B").otherwise("C")
     return join_group_facts(ranked, currencies, ["currency_id"]).select(
-        "currency_id", "inv_mast_uid", *as_totals("spend"), "place", *as_totals("cumulative_spend"), abc_class.alias("abc_class")
+        "currency_id",
+        "inv_mast_uid",
+        *as_totals("spend"),
+        "place",
+        *as_totals("cumulative_spend"),
+        abc_class.alias("abc_class"),
     )
 
 

@@ -13,7 +13,7 @@ from ledgerloom.operators.joins import join_group_facts
 from ledgerloom.operators.nesting import collect_in_order
 from ledgerloom.operators.ordered import scan_groups
 from ledgerloom.rules import is_effective_payment, recent_vouchers, unreversed
-from ledgerloom.sources.tables import Source, open_tables
+from ledgerloom.sources.tables import ErpTables, Source, open_tables
 
 
 def voucher_balance_check(spark: SparkSession, source: Source) -> DataFrame:
@@ -63,29 +63,34 @@ def voucher_payment_reconciliation(spark: SparkSession, source: Source) -> DataF
     )
 
 
-def voucher_period_check(spark: SparkSession, source: Source) -> DataFrame:
-    """Vouchers posted to a fiscal period other than the one that contains their invoice date."""
-    tables = open_tables(spark, source)
-    # Listing the periods under each calendar month they touch turns the range join into a join on the month.
-    calendar = (
+def _periods_by_month(tables: ErpTables) -> DataFrame:
+    """The regular periods that touch each calendar month, which turns a range join into a join on the month."""
+    first, last = F.col("beginning_date"), F.col("ending_date")
+    months = F.sequence(month_start(first), month_start(last), F.expr("INTERVAL 1 MONTH"))
+    period = record(first=first, last=last, named=record(expected_year="year_for_period", expected_period="period"))
+    return (
         tables.setup("period")
-        .where(none_set("adjustment_period_flag") & (F.col("beginning_date") <= F.col("ending_date")))
-        .withColumn("month", F.explode(F.sequence(month_start("beginning_date"), month_start("ending_date"), F.make_ym_interval(months=F.lit(1)))))
+        .where(none_set("adjustment_period_flag") & (first <= last))
+        .withColumn("month", F.explode(months))
         .groupBy("company_no", "month")
-        .agg(collect_in_order(F.struct("setup_uid", "beginning_date", "ending_date", "year_for_period", "period")).alias("periods"))
+        .agg(collect_in_order(period, ["setup_uid"]).alias("periods"))
     )
-    invoice_date = F.col("invoice_date")
-    enclosing = F.get(F.filter("periods", lambda period: invoice_date.between(period["beginning_date"], period["ending_date"])), 0)
+
+
+def voucher_period_check(spark: SparkSession, source: Source) -> DataFrame:
+    """Vouchers posted to a fiscal period other than the one that contains their invoice date."""
+    tables, invoice_date = open_tables(spark, source), F.col("invoice_date")
+    enclosing = F.filter("periods", lambda period: invoice_date.between(period["first"], period["last"]))
     compared = (
         tables["apinv_hdr"]
         .where(invoice_date.isNotNull())
         .withColumn("month", month_start(invoice_date))
-        .join(calendar, ["company_no", "month"], "left")
+        .join(_periods_by_month(tables), ["company_no", "month"], "left")
         .select(
             "voucher_no",
             F.col("year_for_period").alias("posted_year"),
             F.col("period").alias("posted_period"),
-            F.inline(F.array(record(expected_year=enclosing["year_for_period"], expected_period=enclosing["period"]))),
+            F.inline_outer(F.slice(enclosing["named"], 1, 1)),
         )
     )
     posted = record(year="posted_year", period="posted_period")
@@ -132,7 +137,9 @@ def duplicate_invoices(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def invoice_amount_outliers(spark: SparkSession, source: Source, *, smallest_group: int = 10, fence: int = 3) -> DataFrame:
+def invoice_amount_outliers(
+    spark: SparkSession, source: Source, *, smallest_group: int = 10, fence: int = 3
+) -> DataFrame:
     """Invoices more than ``fence`` interquartile ranges above the third quartile of their supplier and currency.
 
     The quartiles are exact. They are read off running counts of the distinct amounts, so no task ever holds all

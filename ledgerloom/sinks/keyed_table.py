@@ -19,7 +19,9 @@ class KeyedTable:
     ``most_changes`` such batches the next upsert writes a whole copy again, which keeps reads short.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], most_changes: int = 32) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], most_changes: int = 32
+    ) -> None:
         self._log = BatchLog(spark, path)
         self._schema = schema
         self._keys = list(keys)

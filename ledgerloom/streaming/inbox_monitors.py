@@ -51,9 +51,13 @@ def start_resubmission_alerts(inbox: DataFrame, folder: str, every: timedelta |
     Requests must arrive in id order. The state holds digests, not texts. Grouping both by text and by request
     makes a batch yield its own requests and the running totals of their texts, without reading any history.
     """
-    requests = inbox.select(F.unhex(F.sha2("payload", 256)).alias("digest"), F.col("id").alias("payload_id"), "id", "created_at")
+    requests = inbox.select(
+        F.unhex(F.sha2("payload", 256)).alias("digest"), F.col("id").alias("payload_id"), "id", "created_at"
+    )
     counts = requests.groupingSets([["digest"], ["digest", "payload_id"]], "digest", "payload_id").agg(
-        F.count("*").alias("sent"), F.min("id").alias("first_id"), F.min_by("created_at", "id").alias("first_created_at")
+        F.count("*").alias("sent"),
+        F.min("id").alias("first_id"),
+        F.min_by("created_at", "id").alias("first_created_at"),
     )
     return start_appends(counts, BatchLog(inbox.sparkSession, f"{folder}/alerts"), folder, every, _repeats, "update")
 
@@ -65,4 +69,6 @@ def _repeats(counts: DataFrame) -> DataFrame:
     )
     # The newest request of a text is attempt number "sent", so the others are counted back from it.
     placed = scan_groups(repeats, ["first_id"], [F.desc("payload_id")], sums={"from_newest": F.lit(1)})
-    return placed.select("payload_id", "first_id", (F.col("sent") - F.col("from_newest") + 1).alias("attempt"), "first_created_at")
+    return placed.select(
+        "payload_id", "first_id", (F.col("sent") - F.col("from_newest") + 1).alias("attempt"), "first_created_at"
+    )

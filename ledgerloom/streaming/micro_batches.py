@@ -13,28 +13,40 @@ from ledgerloom.sources.schemas import SCHEMAS
 
 # Late rows count however late they are, so state is never dropped. These settings keep it on disk.
 LARGE_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 type Step = Callable[[DataFrame], DataFrame]
 
 
+def interval_text(duration: timedelta) -> str:
+    """A duration the way triggers and watermarks take it."""
+    return f"{duration // timedelta(milliseconds=1)} milliseconds"
+
+
 def read_stream(spark: SparkSession, table: str, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in ``path``, oldest first, with the declared schema of ``table``."""
-    return spark.readStream.schema(SCHEMAS[table]).options(
-        **({} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch})
-    ).parquet(path)
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def start_batches(
-    stream: DataFrame, handle: Callable[[DataFrame, int], object], folder: str, every: timedelta | None, mode: str = "append"
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], object],
+    folder: str,
+    every: timedelta | None,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Call ``handle`` with each batch and its number, from 1. After a stop, the last batch may come again.
 
     The stream runs at once and then at the interval ``every``. Without one it stops when it has caught up.
     """
-    trigger = {"availableNow": True} if every is None else {"processingTime": f"{every // timedelta(milliseconds=1)} milliseconds"}
+    trigger = {"availableNow": True} if every is None else {"processingTime": interval_text(every)}
     return (
         stream.writeStream.outputMode(mode)
         .foreachBatch(lambda batch, batch_id: handle(batch, batch_id + 1))
@@ -49,11 +61,18 @@ def start_upserts(
 ) -> StreamingQuery:
     """After each batch, upsert the groups of a streaming aggregate that the batch touched."""
     # Pinning runs every partition exactly once, which Spark needs to save the state even of a repeated batch.
-    return start_batches(aggregate, lambda batch, number: table.upsert(finish(pin(batch)), number), folder, every, "update")
+    return start_batches(
+        aggregate, lambda batch, number: table.upsert(finish(pin(batch)), number), folder, every, "update"
+    )
 
 
 def start_appends(
-    stream: DataFrame, log: BatchLog, folder: str, every: timedelta | None, finish: Step = lambda rows: rows, mode: str = "append"
+    stream: DataFrame,
+    log: BatchLog,
+    folder: str,
+    every: timedelta | None,
+    finish: Step = lambda rows: rows,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Append what each batch of a stateful stream finds to ``log``."""
 

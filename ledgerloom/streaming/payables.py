@@ -23,13 +23,14 @@ from ledgerloom.rules import (
 from ledgerloom.sinks.batches import BatchLog
 from ledgerloom.sinks.keyed_table import KeyedTable
 from ledgerloom.sources.tables import ErpTables
-from ledgerloom.streaming.micro_batches import start_appends, start_upserts
+from ledgerloom.streaming.micro_batches import interval_text, start_appends, start_upserts
 
 MATCH_WINDOW = timedelta(days=30)
 
 _ORDER_SCHEMA = "po_no bigint, company_no string, line_numbers array<int>, amount double"
 _BALANCE_SCHEMA = """
-    voucher_no bigint, payment_count bigint, settled decimal(38,4), last_check_date timestamp_ntz, remaining decimal(38,4)
+    voucher_no bigint, payment_count bigint, settled decimal(38,4), last_check_date timestamp_ntz,
+    remaining decimal(38,4)
 """
 _MATCH_SCHEMA = """
     receipt_number bigint, voucher_no bigint, po_no bigint, received_at timestamp_ntz, vouchered_at timestamp_ntz
@@ -41,7 +42,9 @@ def order_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/orders", _ORDER_SCHEMA, ORDER_KEY)
 
 
-def start_order_totals(lines: DataFrame, tables: ErpTables, folder: str, every: timedelta | None = None) -> StreamingQuery:
+def start_order_totals(
+    lines: DataFrame, tables: ErpTables, folder: str, every: timedelta | None = None
+) -> StreamingQuery:
     """Keep each purchase order's line numbers and amount current. Of a line sent again, the newest version counts."""
     version = record(
         line_no="line_no", modified="date_last_modified", value=order_line_value(), is_canceled=is_set("cancel_flag")
@@ -52,8 +55,11 @@ def start_order_totals(lines: DataFrame, tables: ErpTables, folder: str, every:
         return ~line["line_no"].eqNullSafe(F.get("versions", index + 1)["line_no"])
 
     def totals(touched: DataFrame) -> DataFrame:
-        current = children_of(touched, recent_orders(tables), ORDER_KEY).withColumn("lines", F.filter("versions", is_newest))
-        return current.select(*ORDER_KEY, F.col("lines.line_no").alias("line_numbers"), order_amount("lines").alias("amount"))
+        return (
+            children_of(touched, recent_orders(tables), ORDER_KEY)
+            .withColumn("lines", F.filter("versions", is_newest))
+            .select(*ORDER_KEY, F.col("lines.line_no").alias("line_numbers"), order_amount("lines").alias("amount"))
+        )
 
     return start_upserts(seen, order_table(lines.sparkSession, folder), folder, every, totals)
 
@@ -79,7 +85,8 @@ def start_voucher_balances(
 
     def balances(touched: DataFrame) -> DataFrame:
         invoices = tables["apinv_hdr"].select("voucher_no", "invoice_amount")
-        return touched.join(invoices, "voucher_no", "left").withColumn("remaining", F.col("invoice_amount") - F.col("settled"))
+        remaining = F.col("invoice_amount") - F.col("settled")
+        return touched.join(invoices, "voucher_no", "left").withColumn("remaining", remaining)
 
     return start_upserts(paid, balance_table(payments.sparkSession, folder), folder, every, balances)
 
@@ -92,6 +99,19 @@ def receipt_voucher_matches(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _timed(rows: DataFrame, key: str, side: str, longest_delay: timedelta | None) -> DataFrame:
+    """One side of the match. Its time is also given as an instant, which watermarks need, and as a ``span``."""
+    micros = F.timestamp_diff("MICROSECOND", moment("1970-01-01"), "date_created")
+    rows = rows.select(
+        key,
+        "po_no",
+        F.col("date_created").alias(f"{side}_at"),
+        F.timestamp_micros(micros).alias(f"{side}_instant"),
+        F.call_function("div", micros, F.lit(MATCH_WINDOW // timedelta(microseconds=1))).alias("span"),
+    )
+    return rows if longest_delay is None else rows.withWatermark(f"{side}_instant", interval_text(longest_delay))
+
+
 def start_receipt_voucher_match(
     receipt_lines: DataFrame,
     vouchers: DataFrame,
@@ -103,30 +123,16 @@ def start_receipt_voucher_match(
 
     Rows wait for a partner for ever, unless ``longest_delay`` promises how late one can be at most.
     """
-
-    def timed(rows: DataFrame, side: str, *names: str) -> DataFrame:
-        micros = F.timestamp_diff("MICROSECOND", moment("1970-01-01"), "date_created")
-        rows = rows.select(
-            *names,
-            F.col("date_created").alias(f"{side}_at"),
-            F.timestamp_micros(micros).alias(f"{side}_instant"),
-            F.call_function("div", micros, F.lit(MATCH_WINDOW // timedelta(microseconds=1))).alias("span"),
-        )
-        if longest_delay is None:
-            return rows
-        return rows.withWatermark(f"{side}_instant", f"{longest_delay // timedelta(seconds=1)} seconds")
-
-    receipts = timed(live_receipts(receipt_lines).withColumnRenamed("po_number", "po_no"), "received", "receipt_number", "po_no")
+    lines = live_receipts(receipt_lines).withColumnRenamed("po_number", "po_no")
+    receipts = _timed(lines, "receipt_number", "received", longest_delay).distinct()
+    entered = _timed(unreversed(vouchers), "voucher_no", "vouchered", longest_delay)
     # Time is cut into spans as long as the window and made part of the key, which spreads a busy order over
     # many tasks. A voucher's receipts lie in its own span or the one before.
-    entered = timed(unreversed(vouchers), "vouchered", "voucher_no", "po_no").withColumn(
-        "span", F.explode(F.array(F.col("span") - 1, "span"))
-    )
-    received = F.col("received_instant")
+    searching = entered.withColumn("span", F.explode(F.array(F.col("span") - 1, "span")))
+    received, window = F.col("received_instant"), F.expr(f"INTERVAL {MATCH_WINDOW // timedelta(hours=1)} HOURS")
     pairs = (
-        receipts.distinct()
-        .join(entered, ["po_no", "span"])
-        .where(F.col("vouchered_instant").between(received, received + F.make_dt_interval(F.lit(0), F.lit(MATCH_WINDOW // timedelta(hours=1)))))
+        receipts.join(searching, ["po_no", "span"])
+        .where(F.col("vouchered_instant").between(received, received + window))
         .select("receipt_number", "voucher_no", "po_no", "received_at", "vouchered_at")
     )
     return start_appends(pairs, BatchLog(vouchers.sparkSession, f"{folder}/pairs"), folder, every)

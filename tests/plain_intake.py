@@ -106,7 +106,11 @@ def staged_sets(requests: list[dict], last_number: int) -> list[dict]:
                 for place, line in enumerate(order["lines"], 1)
             ]
             origin = {"payload_id": request["id"], "order_pos": position}
-            sets.append(_staged(order["header"], HEADER) | {"import_set_no": number, "exported": None, "order_lines": lines} | origin)
+            sets.append(
+                _staged(order["header"], HEADER)
+                | {"import_set_no": number, "exported": None, "order_lines": lines}
+                | origin
+            )
     return sets
 
 

@@ -117,7 +117,9 @@ def _roughened(value, chance: random.Random):
     if isinstance(value, list):
         return [_roughened(entry, chance) for entry in value]
     if isinstance(value, str) and draw < 0.1:
-        return chance.choice(["", " ", value.lower(), f"\t{value} ", f"\N{NO-BREAK SPACE}{value}\N{IDEOGRAPHIC SPACE}\n"])
+        return chance.choice(
+            ["", " ", value.lower(), f"\t{value} ", f"\N{NO-BREAK SPACE}{value}\N{IDEOGRAPHIC SPACE}\n"]
+        )
     if isinstance(value, Decimal) and draw < 0.08:
         return chance.choice([0 * value, -value])
     return value

@@ -28,7 +28,12 @@ def test_running_a_job_with_parameters(spark, tiny_folder, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "command", ["run payables_aging --set report_date=soon", "run payables_aging --set colour=red", "run voucher_feed --set colour=red"]
+    "command",
+    [
+        "run payables_aging --set report_date=soon",
+        "run payables_aging --set colour=red",
+        "run voucher_feed --set colour=red",
+    ],
 )
 def test_a_bad_parameter_gives_a_message_and_status_2(tiny_folder, capsys, command):
     assert run(f"{command} --input {tiny_folder}") == 2
@@ -38,7 +43,8 @@ def test_a_bad_parameter_gives_a_message_and_status_2(tiny_folder, capsys, comma
 def test_publishing_feeds(tiny_folder, tmp_path):
     assert run(f"publish-payables --input {tiny_folder} --output {tmp_path} --feeds suppliers --source-id WEST") == 0
     assert {document["erpSourceId"] for document in read_json_lines(tmp_path / "suppliers")} == {"WEST"}
-    one_feed = f"publish-feed purchase_orders --input {tiny_folder} --output {tmp_path}/orders --filter company=C1 --limit 4"
+    places = f"--input {tiny_folder} --output {tmp_path}/orders"
+    one_feed = f"publish-feed purchase_orders {places} --filter company=C1 --limit 4"
     assert run(one_feed) == run(f"{one_feed} --page-files") == 0
     assert [document["companyId"] for document in read_json_lines(tmp_path / "orders" / "batch-00000001")] == ["C1"] * 4
     assert (tmp_path / "orders" / "batch-00000002" / "page-000002.json").exists()
@@ -52,6 +58,10 @@ def test_carrying_orders_in_one_run_and_as_streams_gives_the_same_files(spark, t
         shutil.copy(f"{tiny_folder}/{table}.parquet", tmp_path / "in" / f"{table}.parquet")
     with settings(spark, LARGE_STATE_SETTINGS):
         for stream in ("intake", "export", "voucher-balances"):
-            assert run(f"stream {stream} --input {tmp_path}/in --state {tmp_path}/state --output {tmp_path}/streamed --once") == 0
-    batch, streamed = ({path.name: path.read_bytes() for path in (tmp_path / name).iterdir()} for name in ("batch", "streamed"))
+            assert run(
+                f"stream {stream} --input {tmp_path}/in --state {tmp_path}/state --output {tmp_path}/streamed --once"
+            ) == 0
+    batch, streamed = (
+        {path.name: path.read_bytes() for path in (tmp_path / name).iterdir()} for name in ("batch", "streamed")
+    )
     assert streamed == batch != {}

@@ -65,7 +65,13 @@ def test_field_formats(spark, name, shown):
 def test_file_names_and_bytes(spark, tmp_path):
     lines = [
         {"import_set_number": "15", "line_no": 10, "item_id": 'say "hi"\\', "unit_quantity": "100.00"},
-        {"import_set_number": "15", "line_no": 2, "item_id": "ITEM-9", "unit_quantity": "2.50", "unit_price": "12.5000"},
+        {
+            "import_set_number": "15",
+            "line_no": 2,
+            "item_id": "ITEM-9",
+            "unit_quantity": "2.50",
+            "unit_price": "12.5000",
+        },
     ]
     one = staged_set("15", customer_id=42, customer_name=" Dépôt\t5\r\nEast ", order_date="20240315", order_lines=lines)
     files = tmp_path / "order files %20"
@@ -74,13 +80,16 @@ def test_file_names_and_bytes(spark, tmp_path):
     header = ["0015", "42", "Dépôt 5  East", "C1", *[""] * 6, "03/15/2024", *[""] * 39]
     assert (files / "SOH15.txt").read_bytes() == ("\t".join(header) + "\n").encode()
     first, second = ["0015", "2", "ITEM-9", "2.5", "", "12.5"], ["0015", "10", 'say "hi"\\', "100", "", ""]
-    assert (files / "SOL15.txt").read_text() == "".join("\t".join(fields + [""] * 26) + "\n" for fields in (first, second))
+    assert (files / "SOL15.txt").read_text() == "".join(
+        "\t".join(fields + [""] * 26) + "\n" for fields in (first, second)
+    )
 
 
 def test_only_pending_sets_with_lines_are_exported_and_only_once(spark, tmp_path):
     flags = [None, "", " ", "N", "y", "\tY", "Y", " Y "]
     sets = [staged_set(str(number), exported=flag) for number, flag in enumerate(flags)]
-    staging, folder = staging_with(spark, tmp_path, *sets, staged_set("8", lines=0), staged_set("")), Folder(spark, f"{tmp_path}/out")
+    staging = staging_with(spark, tmp_path, *sets, staged_set("8", lines=0), staged_set(""))
+    folder = Folder(spark, f"{tmp_path}/out")
     assert numbers_of(export.export_cycle(staging, folder)) == list("012345")
     assert numbers_of(export.export_cycle(staging, folder)) == []
     assert numbers_of(staging.pending()) == ["8"]
@@ -138,7 +147,9 @@ def test_a_bulk_batch_that_was_not_marked_is_not_delivered_twice(spark, tmp_path
 def test_a_layout_can_cut_a_field(spark, tmp_path):
     staging = staging_with(spark, tmp_path, staged_set("1", customer_name=" Northern Works"))
     layout = (HEADER[0], replace(HEADER[2], cut_to=5))
-    assert export.bulk_export_cycle(staging, BatchLog(spark, f"{tmp_path}/out"), layout).first().header_record == "0001\tNorth"
+    assert export.bulk_export_cycle(
+        staging, BatchLog(spark, f"{tmp_path}/out"), layout
+    ).first().header_record == "0001\tNorth"
 
 
 def test_readback_notices_damaged_and_missing_files(spark, tmp_path):

@@ -33,7 +33,9 @@ def header(po_no=1, company_no="C1", **values):
 
 
 def order_line(line_no, price, po_no=1, company_no="C1", **values):
-    return {"po_no": po_no, "company_no": company_no, "line_no": line_no, "qty_ordered": 1, "unit_price": price} | values
+    return {
+        "po_no": po_no, "company_no": company_no, "line_no": line_no, "qty_ordered": 1, "unit_price": price
+    } | values
 
 
 def tier(terms_id, **values):
@@ -45,8 +47,15 @@ def test_purchase_order_document(published):
     (document,) = published(
         "purchase_orders",
         po_hdr=[header(vendor_id=0, location_id=20, requested_by=5, currency_id=9, po_desc=" Bolts ", notes=notes)],
-        po_line=[order_line(1, 50, inv_mast_uid=3, item_id=" B-1", qty_ordered=10, unit_quantity=12, pricing_unit_size=100)],
-        inv_mast=[{"inv_mast_uid": 3, "locations": [{"location_id": 10, "gl_account_no": "1"}, {"location_id": 20, "gl_account_no": "1300 "}]}],
+        po_line=[
+            order_line(1, 50, inv_mast_uid=3, item_id=" B-1", qty_ordered=10, unit_quantity=12, pricing_unit_size=100)
+        ],
+        inv_mast=[
+            {
+                "inv_mast_uid": 3,
+                "locations": [{"location_id": 10, "gl_account_no": "1"}, {"location_id": 20, "gl_account_no": "1300 "}],
+            }
+        ],
         erp_setup=[{"kind": "contact", "contact_id": 5, "first_name": " ", "last_name": "Orv"}],
     )
     assert document == {
@@ -89,7 +98,13 @@ def test_order_totals_skip_canceled_lines_keep_deleted_ones_and_stay_within_a_co
 
 
 def test_voucher_document(published):
-    charge = {"company_id": "C1", "purchase_acct_no": "60", "purchase_desc": "Freight", "purchase_amt": 5, "disputed_flag": "Y"}
+    charge = {
+        "company_id": "C1",
+        "purchase_acct_no": "60",
+        "purchase_desc": "Freight",
+        "purchase_amt": 5,
+        "disputed_flag": "Y",
+    }
     voucher = {
         "voucher_no": 7, "vendor_id": 0, "company_no": "C1", "branch_id": "B", "invoice_no": "N" * 31, "currency_id": 0,
         "amount_paid": 100, "date_created": DAY, "charges": [charge], "vat": [{"vat_code_uid": 99, "tax_amt": 1}],
@@ -100,7 +115,10 @@ def test_voucher_document(published):
         apinv_line=[{"voucher_no": 7, "company_no": "C2", "purchase_account": "60"}],
         erp_setup=[
             {"kind": "account", "account_no": "60", "company_no": "C1"},
-            *[{"kind": "location", "location_id": place, "company_no": "C1", "default_branch_id": "B"} for place in (30, 20)],
+            *[
+                {"kind": "location", "location_id": place, "company_no": "C1", "default_branch_id": "B"}
+                for place in (30, 20)
+            ],
         ],
     )
     assert document["header"] == {
@@ -142,13 +160,23 @@ def test_payment_document_shows_voided_checks_but_not_undated_ones(published):
 
 
 def test_receipt_document_matches_lines_against_invoices(published):
-    received = {"receipt_number": 5, "po_number": 1, "delete_flag": "N", "date_created": DAY, "inv_mast_uid": 3, "qty_received": 10}
+    received = {
+        "receipt_number": 5,
+        "po_number": 1,
+        "delete_flag": "N",
+        "date_created": DAY,
+        "inv_mast_uid": 3,
+        "qty_received": 10,
+    }
     billed = [(1, 6, "Y", 704), (1, 4, None, 704), (2, 10, "N", 704), (3, 10, "Y", 700), (4, 9, "Y", 704)]
     (document,) = published(
         "receipts",
         receipt_line=[received | {"po_line_number": number, "vouch_complete": "stored"} for number in (1, 2, 3, 4)],
         apinv_line=[
-            dict(zip(["po_line_number", "quantity_invoiced", "reconciled_flag", "row_status_flag"], row, strict=True), receipt_number=5)
+            dict(
+                zip(["po_line_number", "quantity_invoiced", "reconciled_flag", "row_status_flag"], row, strict=True),
+                receipt_number=5,
+            )
             for row in billed
         ],
         po_hdr=[header(location_id=20)],
@@ -167,8 +195,16 @@ def test_receipt_document_matches_lines_against_invoices(published):
 
 
 def test_supplier_document(published):
-    vendor = {"vendor_id": 4, "company_id": "C1", "ap_account_no": "2000", "default_terms_id": "T", "date_last_modified": "2021-01-01"}
-    address = {"mail_address1": " 1 Quay", "mail_address2": " ", "mail_city": "", "mail_state": "QX", "delete_flag": "Y"}
+    vendor = {
+        "vendor_id": 4,
+        "company_id": "C1",
+        "ap_account_no": "2000",
+        "default_terms_id": "T",
+        "date_last_modified": "2021-01-01",
+    }
+    address = {
+        "mail_address1": " 1 Quay", "mail_address2": " ", "mail_city": "", "mail_state": "QX", "delete_flag": "Y"
+    }
     assert published(
         "suppliers",
         vendor_master=[vendor | {"address": address}, vendor | {"vendor_id": 5}],
@@ -187,10 +223,16 @@ def test_supplier_document(published):
 
 
 def test_payment_terms_document(published):
-    tiers = [tier(" T", discount_pct=0.01, discount_days=20, net_days=30), tier("T", discount_pct=0.02, discount_days=10)]
-    documents = published("payment_terms", {"company": "C2"}, erp_setup=[*tiers, tier("Z", terms_day_of_month=5), tier(" ")])
+    tiers = [
+        tier(" T", discount_pct=0.01, discount_days=20, net_days=30), tier("T", discount_pct=0.02, discount_days=10)
+    ]
+    documents = published(
+        "payment_terms", {"company": "C2"}, erp_setup=[*tiers, tier("Z", terms_day_of_month=5), tier(" ")]
+    )
     tiered, plain = sorted(documents, key=lambda document: document["paymentTermId"])
-    assert [(line["cashDiscountPercentage"], line["numberOfDays"]) for line in tiered["lines"]] == [(2, 10), (1, 20), (0, 30)]
+    assert [(line["cashDiscountPercentage"], line["numberOfDays"]) for line in tiered["lines"]] == [
+        (2, 10), (1, 20), (0, 30)
+    ]
     assert tiered["startDate"] is None
     assert plain == {
         "erpSourceId": "TEST", "externalSystemId": "C2;Z", "isActive": True, "companyId": "C2", "paymentTermId": "Z",
@@ -261,8 +303,12 @@ def test_a_page_holds_whole_documents_in_feed_order(spark, tiny_folder, tmp_path
 
 
 def test_receipt_page(spark, small_folder):
-    whole = rows_of(receipts.RECEIPTS.documents(receipts.RECEIPTS.build(open_tables(spark, small_folder))), "receipt_number")
-    envelope = {"page": 2, "page_size": 40, "total": len(whole), "total_pages": -(-len(whole) // 40), "last_page": False}
+    whole = rows_of(
+        receipts.RECEIPTS.documents(receipts.RECEIPTS.build(open_tables(spark, small_folder))), "receipt_number"
+    )
+    envelope = {
+        "page": 2, "page_size": 40, "total": len(whole), "total_pages": -(-len(whole) // 40), "last_page": False
+    }
     page = rows_of(receipts.receipt_page(spark, small_folder, page=2, limit=40), "receipt_number")
     assert page == [document | {"envelope": envelope} for document in whole[40:80]]
 
@@ -270,10 +316,16 @@ def test_receipt_page(spark, small_folder):
 def test_order_lookups_answer_with_the_newest_visible_order(spark):
     tables = make_tables(
         spark,
-        po_hdr=[header(1, "C1", date_last_modified=DAY), header(1, "C2", order_date="2024-04-01"), header(2, order_date="2019-01-01")],
+        po_hdr=[
+            header(1, "C1", date_last_modified=DAY),
+            header(1, "C2", order_date="2024-04-01"),
+            header(2, order_date="2019-01-01"),
+        ],
         po_line=[order_line(1, 5), order_line(1, 5)],
     )
-    requests = spark.createDataFrame([(1, None), (1, None), (1, "C1"), (1, "C3"), (2, None)], "po_no long, company_no string")
+    requests = spark.createDataFrame(
+        [(1, None), (1, None), (1, "C1"), (1, "C3"), (2, None)], "po_no long, company_no string"
+    )
     assert tuples_of(purchase_orders.lookup_orders(tables, requests).drop("vendor_id", "order_date")) == [
         (1, None, True, "C2", 0), (1, "C1", True, "C1", 2), (1, "C3", False, None, None), (2, None, False, None, None),
     ]
@@ -297,24 +349,34 @@ def test_an_order_number_outranks_a_job_name(spark):
 def test_looked_up_sales_documents_are_those_of_the_feed(spark, folder, tmp_path):
     sales_orders.sales_order_status_feed(spark, folder, output=str(tmp_path))
     documents = {row["header"]["order_no"]: row for row in read_json_lines(tmp_path / "batch-00000001")}
-    expected = {row.reference: documents.get(row.order_no) for row in sales_orders.sales_order_lookup(spark, folder).collect()}
+    expected = {
+        row.reference: documents.get(row.order_no) for row in sales_orders.sales_order_lookup(spark, folder).collect()
+    }
     answers = sales_orders.sales_order_document_lookup(spark, folder).collect()
     assert {row.reference: json.loads(row.document) if row.found else None for row in answers} == expected
 
 
 def test_item_parameters(spark, tmp_path):
-    rows = [{"inv_mast_uid": uid, "item_id": "A" * 50 if uid < 12 else f"I{uid}", "inactive": "NY"[uid % 2]} for uid in range(16)]
+    rows = [
+        {"inv_mast_uid": uid, "item_id": "A" * 50 if uid < 12 else f"I{uid}", "inactive": "NY"[uid % 2]}
+        for uid in range(16)
+    ]
     tables = make_tables(spark, inv_mast=rows)
     assert tuples_of(items.item_list(spark, tables, inactive="FALSE", limit=2)) == [(1, "I14", None), (2, "I12", None)]
     assert tuples_of(items.item_list(spark, tables, inactive="no", order="asc", page=8, limit=1)) == [(8, "I15", None)]
     assert items.item_detail_feed(spark, tables, item_id="A" * 50, output=str(tmp_path)).count() == 10
     assert read_json_lines(tmp_path / "batch-00000001")[0]["weight"] is None
     requests = spark.createDataFrame([(" " + "A" * 60,), ("i12",)], "requested_id string")
-    assert tuples_of(items.item_lookup(spark, tables, requests=requests).select("found", "inv_mast_uid")) == [(False, None), (True, 0)]
+    assert tuples_of(items.item_lookup(spark, tables, requests=requests).select("found", "inv_mast_uid")) == [
+        (False, None), (True, 0)
+    ]
 
 
 def test_exchange_rates(spark):
-    rates = [{"kind": "exchange_rate", "from_currency_id": 3, "to_currency_id": 6, "exchange_rate": rate} for rate in (1.35, 0, 1e-9)]
+    rates = [
+        {"kind": "exchange_rate", "from_currency_id": 3, "to_currency_id": 6, "exchange_rate": rate}
+        for rate in (1.35, 0, 1e-9)
+    ]
     result = finance_setup.exchange_rates(make_tables(spark, erp_setup=rates))
     assert [tuple(map(str, row[:4])) for row in tuples_of(result)] == [
         ("USD", "None", "0.0000", "None"), ("USD", "None", "0.0000", "None"), ("USD", "None", "1.3500", "0.7407"),

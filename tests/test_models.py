@@ -64,7 +64,8 @@ def assert_same_predictions(left, right):
             "forecast",
             "forecast BETWEEN 0 AND 1e12",
             f"""SELECT inv_mast_uid, forecast_month, coalesce(quantity, 0) AS actual
-                FROM (SELECT DISTINCT inv_mast_uid, unnest(['2024-10-01', '2024-11-01', '2024-12-01'])::DATE AS forecast_month
+                FROM (SELECT DISTINCT inv_mast_uid,
+                             unnest(['2024-10-01', '2024-11-01', '2024-12-01'])::DATE AS forecast_month
                       FROM {DEMAND} d WHERE d.forecast_month < '2024-10-01')
                 LEFT JOIN {DEMAND} USING (inv_mast_uid, forecast_month)""",
         ),
@@ -98,8 +99,8 @@ def test_dispute_scores_ignore_what_happens_after_entry(spark, small_folder):
 
 def test_lead_times_beat_the_training_median(spark, large_folder, tmp_path):
     scored = delivery_lead_time_model(spark, large_folder, output=str(tmp_path)).toPandas()
-    training = f"SELECT median(actual_days) FROM {LEAD_TIMES} WHERE order_date < '2024-01-01' AND delivery < '2024-01-01'"
-    [(median,)] = connect(large_folder).sql(training).fetchall()
+    training = f"{LEAD_TIMES} WHERE order_date < '2024-01-01' AND delivery < '2024-01-01'"
+    [(median,)] = connect(large_folder).sql(f"SELECT median(actual_days) FROM {training}").fetchall()
     error, baseline = ((scored.actual_days - guess).abs().mean() for guess in (scored.predicted_days, median))
     assert error <= 0.6 * baseline
     assert list(report_in(spark, tmp_path).values()) == pytest.approx([error, baseline])
@@ -108,7 +109,9 @@ def test_lead_times_beat_the_training_median(spark, large_folder, tmp_path):
 def test_lead_times_ignore_later_receipts(spark, small_folder):
     tables = open_tables(spark, small_folder)
     altered = tables.replace(receipt_line=tables["receipt_line"].where(F.year("date_created") < 2024))
-    assert_same_predictions(*[delivery_lead_time_model(spark, source).drop("actual_days") for source in (tables, altered)])
+    assert_same_predictions(
+        *[delivery_lead_time_model(spark, source).drop("actual_days") for source in (tables, altered)]
+    )
 
 
 def test_most_suggested_accounts_are_right(spark, large_folder, tmp_path):
@@ -119,7 +122,13 @@ def test_most_suggested_accounts_are_right(spark, large_folder, tmp_path):
 
 
 def test_suggestions_ignore_the_account_of_a_scored_line(spark):
-    lines = [(1, "office rent", "6100"), (1, "parcel freight", "6200"), (2, "RENT", "9999"), (2, "RENT", "6200"), (2, "freight", "6100")]
+    lines = [
+        (1, "office rent", "6100"),
+        (1, "parcel freight", "6200"),
+        (2, "RENT", "9999"),
+        (2, "RENT", "6200"),
+        (2, "freight", "6100"),
+    ]
     tables = make_tables(
         spark,
         apinv_hdr=[{"voucher_no": 1, "date_created": "2023-12-31"}, {"voucher_no": 2, "date_created": "2024-01-01"}],
@@ -130,7 +139,9 @@ def test_suggestions_ignore_the_account_of_a_scored_line(spark):
 
 def test_the_forecast_beats_repeating_the_last_month(spark, large_folder, tmp_path):
     rows = item_demand_forecast(spark, large_folder, output=str(tmp_path)).toPandas()
-    september = connect(large_folder).sql(f"SELECT inv_mast_uid, quantity::DOUBLE FROM {DEMAND} WHERE forecast_month = '2024-09-01'")
+    september = connect(large_folder).sql(
+        f"SELECT inv_mast_uid, quantity::DOUBLE FROM {DEMAND} WHERE forecast_month = '2024-09-01'"
+    )
     actual, repeated = rows.actual.astype(float), rows.inv_mast_uid.map(dict(september.fetchall())).fillna(0)
     error, baseline = (np.sqrt(((actual - guess) ** 2).mean()) for guess in (rows.forecast, repeated))
     assert error < 0.9 * baseline

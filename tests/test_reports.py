@@ -21,7 +21,9 @@ def test_settlement_groups(spark, folder):
     for row, (voucher, check) in zip(rows, edges, strict=True):
         checks[group[voucher]].add(check)
         paid[group[voucher]] += row["amount_paid"] or 0
-    expected = [(voucher, lowest, sizes[lowest], len(checks[lowest]), paid[lowest]) for voucher, lowest in group.items()]
+    expected = [
+        (voucher, lowest, sizes[lowest], len(checks[lowest]), paid[lowest]) for voucher, lowest in group.items()
+    ]
     assert tuples_of(links.settlement_groups(spark, folder)) == sorted(expected)
 
 
@@ -42,7 +44,9 @@ def test_supplier_clusters(spark, folder):
 def test_similar_item_groups(spark, folder):
     group = lowest_reachable(pair[:2] for pair in connect(folder).sql(statement("similar_items")).fetchall())
     sizes = Counter(group.values())
-    assert tuples_of(links.similar_item_groups(spark, folder)) == sorted((uid, lowest, sizes[lowest]) for uid, lowest in group.items())
+    assert tuples_of(links.similar_item_groups(spark, folder)) == sorted(
+        (uid, lowest, sizes[lowest]) for uid, lowest in group.items()
+    )
 
 
 @pytest.fixture(params=["large_folder", "rough_folder"])
@@ -59,7 +63,9 @@ def test_purchasing_breadth_is_within_five_percent(spark, estimated_folder):
         GROUP BY GROUPING SETS ((company_no, order_year), (company_no)) ORDER BY 1, 2 NULLS FIRST
         """
     ).fetchall()
-    for estimate, truth in zip(tuples_of(estimates.approx_purchasing_breadth(spark, estimated_folder)), exact, strict=True):
+    for estimate, truth in zip(
+        tuples_of(estimates.approx_purchasing_breadth(spark, estimated_folder)), exact, strict=True
+    ):
         assert estimate[:3] == truth[:3]
         assert estimate[3:] == pytest.approx(truth[3:], rel=0.05, abs=2)
 
@@ -72,7 +78,9 @@ def test_days_to_pay_are_within_half_a_percent_of_their_rank(spark, estimated_fo
         GROUP BY ALL ORDER BY 1, 2
     """
     exact = connect(estimated_folder).sql(expand(sql)).fetchall()
-    for estimate, (*group, days) in zip(tuples_of(estimates.approx_days_to_pay(spark, estimated_folder)), exact, strict=True):
+    for estimate, (*group, days) in zip(
+        tuples_of(estimates.approx_days_to_pay(spark, estimated_folder)), exact, strict=True
+    ):
         assert estimate[:3] == (*group, len(days))
         for value, share in zip(estimate[3:], (0.5, 0.9, 0.99), strict=True):
             assert value in days
@@ -84,11 +92,15 @@ def assert_frequent_items(result, counts):
     total, reported = counts.total(), {uid: estimate for uid, estimate, _ in tuples_of(result)}
     assert {row.total_lines for row in result.collect()} == {total}
     assert {uid for uid, count in counts.items() if count * 200 >= total} <= set(reported)
-    assert all(counts[uid] * 250 >= total and abs(estimate - counts[uid]) <= total / 1000 for uid, estimate in reported.items())
+    assert all(
+        counts[uid] * 250 >= total and abs(estimate - counts[uid]) <= total / 1000 for uid, estimate in reported.items()
+    )
 
 
 def test_frequent_items(spark, estimated_folder):
-    counts = Counter(row["inv_mast_uid"] for row in read_table(estimated_folder, "po_line") if row["inv_mast_uid"] is not None)
+    counts = Counter(
+        row["inv_mast_uid"] for row in read_table(estimated_folder, "po_line") if row["inv_mast_uid"] is not None
+    )
     assert_frequent_items(estimates.frequent_purchase_items(spark, estimated_folder), counts)
 
 

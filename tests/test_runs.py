@@ -33,7 +33,9 @@ def test_a_restarted_feed_run_writes_only_what_is_missing(spark, tiny_folder, tm
         payables_feed_run(spark, tiny_folder, output=str(tmp_path))
     assert {path.name for path in tmp_path.iterdir()} == set(PAYABLES_FEEDS) - {"vouchers"}
     finished = set(tmp_path.glob("*/*.json"))
-    assert_matches_sql(payables_feed_run(spark, tiny_folder, output=str(tmp_path)), statement("payables_feed_run"), tiny_folder)
+    assert_matches_sql(
+        payables_feed_run(spark, tiny_folder, output=str(tmp_path)), statement("payables_feed_run"), tiny_folder
+    )
     assert {path.parent.name for path in set(tmp_path.glob("*/*.json")) ^ finished} == {"vouchers"}
 
 
@@ -46,7 +48,10 @@ def test_a_feed_run_refuses_malformed_parameters_before_writing(spark, tiny_fold
 
 def test_marks_move_only_with_published_changes(spark, tmp_path, monkeypatch):
     def run(*changes):
-        rows = [{"voucher_no": number, "date_created": "2024-01-01", "date_last_modified": time} for number, time in enumerate(changes, 1)]
+        rows = [
+            {"voucher_no": number, "date_created": "2024-01-01", "date_last_modified": time}
+            for number, time in enumerate(changes, 1)
+        ]
         published = incremental.incremental_feed_run(spark, make_tables(spark, apinv_hdr=rows), output=str(tmp_path))
         return [row[0] for row in tuples_of(published.select("document_id"))]
 
@@ -73,7 +78,14 @@ def test_page_files_hold_the_feed_in_order(spark, tiny_folder, tmp_path, many_pa
     count = publish_pages(tables, feed, output, limit=7).count()
     pages = [json.loads(path.read_text()) for path in sorted((tmp_path / "pages" / "batch-00000002").iterdir())]
     assert pages == [
-        {"data": whole[7 * (page - 1) : 7 * page], "page": page, "pageSize": 7, "total": len(whole), "totalPages": count, "lastPage": page == count}
+        {
+            "data": whole[7 * (page - 1) : 7 * page],
+            "page": page,
+            "pageSize": 7,
+            "total": len(whole),
+            "totalPages": count,
+            "lastPage": page == count,
+        }
         for page in range(1, -(-len(whole) // 7) + 1)
     ]
 
@@ -81,7 +93,12 @@ def test_page_files_hold_the_feed_in_order(spark, tiny_folder, tmp_path, many_pa
 def test_upserting_an_extract_twice_changes_nothing(spark, tmp_path):
     def extract(*rows):
         vouchers = [
-            {"voucher_no": number, "amount_paid": paid, "date_created": "2024-01-01", "date_last_modified": "2024-08-01"}
+            {
+                "voucher_no": number,
+                "amount_paid": paid,
+                "date_created": "2024-01-01",
+                "date_last_modified": "2024-08-01",
+            }
             for number, paid in rows
         ]
         return merges.changed_vouchers(make_tables(spark, apinv_hdr=vouchers), "2024-07-01")
@@ -100,10 +117,19 @@ def test_upserting_an_extract_twice_changes_nothing(spark, tmp_path):
 def test_merging_payments_keeps_older_checks(spark, tmp_path):
     def documents(*rows):
         payments = [
-            {"voucher_no": voucher, "check_no": "7", "bank_no": bank, "company_no": "C1", "check_date": "2024-01-01", "amount_paid": paid}
+            {
+                "voucher_no": voucher,
+                "check_no": "7",
+                "bank_no": bank,
+                "company_no": "C1",
+                "check_date": "2024-01-01",
+                "amount_paid": paid,
+            }
             for voucher, bank, paid in rows
         ]
-        return PAYMENTS.build(make_tables(spark, payment_detail=payments, apinv_hdr=[{"voucher_no": n} for n in (1, 2, 3)]))
+        return PAYMENTS.build(
+            make_tables(spark, payment_detail=payments, apinv_hdr=[{"voucher_no": n} for n in (1, 2, 3)])
+        )
 
     table = merges.payment_table(spark, str(tmp_path))
     merges.merge_payments(table, documents((1, 1, 10), (1, 2, 20), (1, 2, 20), (2, 2, 5)))
@@ -123,7 +149,9 @@ def test_a_second_load_replaces_the_first(spark, tiny_folder, tmp_path):
     assert tuples_of(loaded_tables(spark, f"{tmp_path}/out", names["target_names"])["po_line"]) == tuples_of(original)
 
 
-@pytest.mark.parametrize("damage", [lambda rows: rows.drop("bank_no"), lambda rows: rows.withColumn("bank_no", F.lit("1"))])
+@pytest.mark.parametrize(
+    "damage", [lambda rows: rows.drop("bank_no"), lambda rows: rows.withColumn("bank_no", F.lit("1"))]
+)
 def test_a_wrong_schema_stops_the_load(spark, tiny_folder, tmp_path, damage):
     damage(open_tables(spark, tiny_folder)["payment_detail"]).write.parquet(f"{tmp_path}/payment_detail.parquet")
     with pytest.raises(SchemaError, match="bank_no of table payment_detail"):

@@ -25,7 +25,9 @@ EAGER_SKEW_SPLITS = {
 
 
 def plan_of(rows) -> str:
-    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "9999", "spark.sql.debug.maxToStringFields": "999"}):
+    with settings(
+        rows.sparkSession, {"spark.sql.maxMetadataStringLength": "9999", "spark.sql.debug.maxToStringFields": "999"}
+    ):
         return rows._jdf.queryExecution().executedPlan().toString()
 
 
@@ -65,7 +67,9 @@ def test_copies_are_tagged_after_a_sort_so_that_a_retry_tags_them_alike(spark):
 
 
 def test_first_rows_are_picked_before_the_shuffle(spark):
-    assert ", Partial" in plan_of(joins.first_per_key(spark.range(9).withColumn("key", F.col("id") % 2), ["key"], ["id"]))
+    assert ", Partial" in plan_of(
+        joins.first_per_key(spark.range(9).withColumn("key", F.col("id") % 2), ["key"], ["id"])
+    )
 
 
 def test_a_hot_group_is_split_when_its_facts_are_joined_back(spark):

@@ -57,7 +57,9 @@ def test_streamed_intake_equals_one_batch(spark, tiny_folder, arrivals):
         arrivals.add("orders_received", part)
         arrivals.run(orders.start_order_intake(arrivals.stream("orders_received"), staging))
     assert tuples_of(acknowledgements(staging.taken_in())) == plain_intake.acknowledgements_from(tiny_folder)
-    assert staging.quarantine().count() == sum(bool(plain_intake.first_error(row["payload"])) for row in rows if not row["processed"])
+    assert staging.quarantine().count() == sum(
+        bool(plain_intake.first_error(row["payload"])) for row in rows if not row["processed"]
+    )
 
 
 def test_streamed_export_writes_the_same_bytes_as_the_batch_export(spark, tiny_folder, arrivals, tmp_path):
@@ -127,8 +129,12 @@ def test_a_line_sent_again_replaces_itself(spark, arrivals):
         key = {"po_no": po_no, "company_no": "C1", "line_no": number}
         return key | {"qty_ordered": 1, "unit_price": price, "date_last_modified": modified}
 
-    tables = make_tables(spark, po_hdr=[{"po_no": number, "company_no": "C1", "order_date": "2024-01-01"} for number in (1, 2)])
-    for part in [[line(3, 30), line(1, 5, po_no=404)], [line(1, 8, "2024-02-01"), line(3, 30)], [line(1, 10), line(2, 20)]]:
+    tables = make_tables(
+        spark, po_hdr=[{"po_no": number, "company_no": "C1", "order_date": "2024-01-01"} for number in (1, 2)]
+    )
+    for part in [
+        [line(3, 30), line(1, 5, po_no=404)], [line(1, 8, "2024-02-01"), line(3, 30)], [line(1, 10), line(2, 20)]
+    ]:
         arrivals.add("po_line", part)
         arrivals.run(payables.start_order_totals(arrivals.stream("po_line"), tables, arrivals.state))
     assert tuples_of(payables.order_table(spark, arrivals.state).read()) == [(1, "C1", [1, 2, 3], 58)]
@@ -137,11 +143,15 @@ def test_a_line_sent_again_replaces_itself(spark, arrivals):
 def test_repeated_payment_rows_count_but_repeated_batches_do_not(spark, arrivals):
     tables = make_tables(spark, apinv_hdr=[{"voucher_no": 1, "invoice_amount": 20}])
     paid = {"voucher_no": 1, "amount_paid": 10, "terms_amount_taken": 1, "check_date": "2024-05-01"}
-    for part in [[paid, paid | {"void": "Y"}], [paid, paid | {"voucher_no": 2}], [{"voucher_no": 1, "check_date": "2020-01-01"}]]:
+    for part in [
+        [paid, paid | {"void": "Y"}], [paid, paid | {"voucher_no": 2}], [{"voucher_no": 1, "check_date": "2020-01-01"}]
+    ]:
         arrivals.add("payment_detail", part)
         arrivals.run(payables.start_voucher_balances(arrivals.stream("payment_detail"), tables, arrivals.state))
     may = datetime(2024, 5, 1)
-    assert tuples_of(payables.balance_table(spark, arrivals.state).read()) == [(1, 3, 22, may, -2), (2, 1, 11, may, None)]
+    assert tuples_of(payables.balance_table(spark, arrivals.state).read()) == [
+        (1, 3, 22, may, -2), (2, 1, 11, may, None)
+    ]
 
 
 @pytest.mark.parametrize("longest_delay", [None, timedelta(days=365)])
@@ -156,7 +166,10 @@ def test_receipts_and_vouchers_match_whichever_comes_first(spark, arrivals, long
 
     batches = [
         ([receipt(1, 10), receipt(1, 10), receipt(3, None)], [voucher(5, 20, timedelta(0)), voucher(6, 20, -instant)]),
-        ([receipt(2, 20), receipt(1, 10)], [voucher(7, 10, window), voucher(8, 10, window + instant), voucher(9, None, instant)]),
+        (
+            [receipt(2, 20), receipt(1, 10)],
+            [voucher(7, 10, window), voucher(8, 10, window + instant), voucher(9, None, instant)],
+        ),
     ]
     for receipts, vouchers in batches:
         arrivals.add("receipt_line", receipts)
