@@ -16,6 +16,7 @@ from ledgerloom.operators.paging import Page
 from ledgerloom.orders.staging import StagingArea, open_staging
 from ledgerloom.parameters import ParameterError, require_known
 from ledgerloom.plans.database_extract import pull_extracts
+from ledgerloom.plans.extract_load import loaded_tables
 from ledgerloom.plans.feed_run import payables_feed_run
 from ledgerloom.plans.order_run import carry_orders
 from ledgerloom.plans.page_files import publish_pages
@@ -25,7 +26,7 @@ from ledgerloom.sinks.folders import Folder
 from ledgerloom.sources.database import Database
 from ledgerloom.sources.inbox import read_payload_files
 from ledgerloom.sources.schemas import SCHEMAS
-from ledgerloom.sources.tables import SchemaError, open_tables, table_path
+from ledgerloom.sources.tables import SchemaError, Source, open_tables, table_path
 from ledgerloom.streaming import inbox_monitors, orders, payables
 from ledgerloom.streaming.micro_batches import LARGE_STATE_SETTINGS, read_stream
 
@@ -47,23 +48,28 @@ def _setting(text: str) -> tuple[str, object]:
         return name, value
 
 
+def _source(spark: SparkSession, arguments: argparse.Namespace) -> Source:
+    """The input: a folder of extracts, or a folder of loads, of which the latest counts."""
+    return loaded_tables(spark, arguments.input) if BatchLog(spark, arguments.input).numbers() else arguments.input
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run any job by name."""
     job, options = jobs()[arguments.job], dict(arguments.set)
     require_known(job, options)
-    return job(spark, arguments.input, **options)
+    return job(spark, _source(spark, arguments), **options)
 
 
 def _publish_payables(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Publish the payables feeds. Repeat the command to finish a run that stopped."""
     return payables_feed_run(
-        spark, arguments.input, output=arguments.output, feeds=arguments.feeds, source_id=arguments.source_id
+        spark, _source(spark, arguments), output=arguments.output, feeds=arguments.feeds, source_id=arguments.source_id
     )
 
 
 def _publish_feed(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Publish one feed: whole, one page of it, or as page files."""
-    feed, tables = _FEEDS[arguments.feed], open_tables(spark, arguments.input)
+    feed, tables = _FEEDS[arguments.feed], open_tables(spark, _source(spark, arguments))
     filters = dict(arguments.filter)
     if arguments.page_files:
         output = BatchLog(spark, arguments.output)
@@ -88,7 +94,13 @@ def _pull_database(spark: SparkSession, arguments: argparse.Namespace) -> DataFr
     """Pull the extracts out of the ERP's database."""
     properties = json.load(arguments.properties) if arguments.properties else {}
     database = Database(spark, arguments.url, properties, dict(arguments.rename), arguments.connections)
-    return pull_extracts(database, arguments.output, tables=arguments.tables, updated_since=arguments.updated_since)
+    return pull_extracts(
+        database,
+        arguments.output,
+        tables=arguments.tables,
+        updated_since=arguments.updated_since,
+        buckets=arguments.buckets,
+    )
 
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -163,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     pull.add_argument("--connections", type=int, default=Database.connections)
     pull.add_argument("--tables", nargs="+")
     pull.add_argument("--updated-since")
+    pull.add_argument("--buckets", type=int, help="store the large tables in this many buckets of their key")
 
     stream = command("stream", _stream, "input", "state")
     stream.add_argument("stream", choices=_STREAMS)

@@ -56,9 +56,12 @@ def item_demand_forecast(
     """Forecast each item's ordered quantity for ``months`` from ``start``, using only what was ordered before."""
     first_month, age = month_start(moment(start)), F.col("age")
     demand = pin(monthly_demand(open_tables(spark, source), first_month))
-    season = seasonal_factors(demand.where(age > 0))
+    factors = seasonal_factors(demand.where(age > 0))
 
-    weighted = F.pow(MONTHLY_DECAY, age - 1) * F.col("quantity") / F.lit(season)[F.pmod(age, F.lit(12))]
+    def season_at(month_age: Column) -> Column:
+        return F.lit(factors)[F.pmod(month_age, F.lit(12))]
+
+    weighted = F.pow(MONTHLY_DECAY, age - 1) * F.col("quantity") / season_at(age)
     weights = (1 - F.pow(MONTHLY_DECAY, F.greatest(F.max(age), F.lit(SHORTEST_HISTORY_MONTHS)))) / (1 - MONTHLY_DECAY)
     items = demand.groupBy("inv_mast_uid").agg(
         (F.sum(F.when(age > 0, weighted)) / weights).alias("level"),
@@ -72,7 +75,7 @@ def item_demand_forecast(
             "inv_mast_uid",
             F.add_months(first_month, "ahead").alias("forecast_month"),
             "actual",
-            (F.col("level") * F.lit(season)[F.pmod(-F.col("ahead"), F.lit(12))]).alias("forecast"),
+            F.round(F.col("level") * season_at(-F.col("ahead")), 4).alias("forecast"),
             "last_month",
         )
     )

@@ -1,8 +1,7 @@
 """The chance that a voucher ends up disputed, from what is known when it is entered."""
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,21 +47,21 @@ def voucher_facts(tables: ErpTables) -> DataFrame:
     )
 
 
-def _features() -> list[Column]:
-    evidence = F.col("vendor_rows") + TRUSTED_AFTER_VOUCHERS
-    return [
-        F.col("vendor_total") / evidence,
-        F.col("vendor_rows") / evidence,
-        F.log1p(F.abs("amount")),
-        F.col("amount") < 0,
-        F.col("amount").isNull(),
-        F.col("entry_days") > LATE_ENTRY_DAYS,
-        *map(F.col, ["over_billed", "over_priced", "without_order", "is_correction"]),
-        *currency_indicators(),
-    ]
+def _features(vouchers: Column, disputes: Column) -> dict[str, Column]:
+    evidence = vouchers + TRUSTED_AFTER_VOUCHERS
+    return {
+        "vendor_dispute_rate": disputes / evidence,
+        "vendor_familiarity": vouchers / evidence,
+        "log_amount": F.log1p(F.abs("amount")),
+        "is_credit": F.col("amount") < 0,
+        "without_amount": F.col("amount").isNull(),
+        "entered_late": F.col("entry_days") > LATE_ENTRY_DAYS,
+        **{name: F.col(name) for name in ("over_billed", "over_priced", "without_order", "is_correction")},
+        **currency_indicators(),
+    }
 
 
-DISPUTES = VendorModel(_features, lambda: LogisticRegression(regParam=1e-3, tol=1e-4), LogisticRegressionModel)
+DISPUTES = VendorModel(_features, lambda: LogisticRegression(regParam=1e-3, tol=1e-4))
 
 
 def voucher_dispute_model(
@@ -75,7 +74,7 @@ def voucher_dispute_model(
     disputed = (F.col("label") == 1).alias("disputed")
     if not DISPUTES.train(facts.where(F.col("date_created") < start), store):
         return later.select("voucher_no", disputed, F.lit(0.5).alias("score"))
-    score = vector_to_array(F.col("probability"))[1]
+    score = 1 / (1 + F.exp(-F.col("weighted_sum")))
     scored = pin(DISPUTES.score(later, store).select("voucher_no", "label", score.alias("score")))
     store.report({"area_under_roc": BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(scored)})
     return scored.select("voucher_no", disputed, "score")

@@ -1,6 +1,6 @@
 """The days that a purchase order will take until its first delivery."""
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,15 +23,20 @@ def _log_days(days: str) -> Column:
     return F.log1p(F.greatest(days, F.lit(0)))
 
 
-def _features() -> list[Column]:
-    evidence = F.col("vendor_rows") + TRUSTED_AFTER_ORDERS
+def _features(orders: Column, summed_log_days: Column) -> dict[str, Column]:
+    evidence = orders + TRUSTED_AFTER_ORDERS
     unfamiliar = TRUSTED_AFTER_ORDERS / evidence
-    hints = [_log_days("promised_days"), F.col("promised_days").isNull(), *currency_indicators()]
+    hints = {
+        "log_promised_days": _log_days("promised_days"),
+        "without_due_date": F.col("promised_days").isNull(),
+        **currency_indicators(),
+    }
     # The less is known of a vendor, the more the promised date and the currency have to say.
-    return [F.col("vendor_total") / evidence, unfamiliar, *hints, *[unfamiliar * hint.cast("double") for hint in hints]]
+    for_new_vendors = {f"unfamiliar_{name}": unfamiliar * hint.cast("double") for name, hint in hints.items()}
+    return {"vendor_log_days": summed_log_days / evidence, "unfamiliar": unfamiliar, **hints, **for_new_vendors}
 
 
-LEAD_TIMES = VendorModel(_features, lambda: LinearRegression(solver="normal", regParam=1e-4), LinearRegressionModel)
+LEAD_TIMES = VendorModel(_features, lambda: LinearRegression(solver="normal", regParam=1e-4))
 
 
 def delivery_lead_time_model(
@@ -57,9 +62,9 @@ def delivery_lead_time_model(
     if LEAD_TIMES.train(training.withColumn("label", _log_days("actual_days")), store):
         scored = LEAD_TIMES.score(later, store)
     else:
-        scored = later.withColumn("prediction", _log_days("promised_days"))
-    days = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(LONGEST_PREDICTION_DAYS))
-    predictions = pin(scored.select(*ORDER_KEY, "actual_days", days.alias("predicted_days")))
+        scored = later.withColumn("weighted_sum", _log_days("promised_days"))
+    days = F.least(F.greatest(F.expm1("weighted_sum"), F.lit(0.0)), F.lit(LONGEST_PREDICTION_DAYS))
+    predictions = pin(scored.select(*ORDER_KEY, "actual_days", F.round(days, 2).alias("predicted_days")))
 
     training_median = training.agg(F.median("actual_days")).scalar()
     errors = predictions.agg(

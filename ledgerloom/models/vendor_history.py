@@ -1,66 +1,77 @@
-"""Models that use a vendor's track record. It is kept as a table, so the model does not grow with the vendors."""
+"""Linear models that use a vendor's track record. Records are a table, so any number of vendors is fine."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.util import MLReadable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.codes import CURRENCY_CODES
 from ledgerloom.functions.numbers import or_zero
 from ledgerloom.models.store import ModelStore
-from ledgerloom.runtime import pin
+from ledgerloom.sinks.folders import Folder
 
 _HISTORY_SCHEMA = "vendor_id bigint, vendor_rows bigint, vendor_total double"
+_WEIGHTS_NOTE = "weights.json"
 
+# Later places only reflect the order in which tasks finished. Without them, equal data gives equal scores.
+_WEIGHT_PLACES = 5
 
-def currency_indicators() -> list[Column]:
+
+def currency_indicators() -> dict[str, Column]:
     """One feature per known currency."""
-    return [F.col("currency_id") == currency_id for currency_id in CURRENCY_CODES]
+    return {f"in_{code}": F.col("currency_id") == currency_id for currency_id, code in CURRENCY_CODES.items()}
 
 
-def _with_history(rows: DataFrame, version: str) -> DataFrame:
-    return rows.join(rows.sparkSession.read.schema(_HISTORY_SCHEMA).parquet(f"{version}/history"), "vendor_id", "left")
+def _with_history(rows: DataFrame, version: Folder) -> DataFrame:
+    history = rows.sparkSession.read.schema(_HISTORY_SCHEMA).parquet(f"{version.uri}/history")
+    return rows.join(history, "vendor_id", "left")
 
 
 @dataclass(frozen=True)
 class VendorModel:
-    """A Spark ML model over rows with a ``vendor_id`` and, for training, a ``label``.
+    """A linear model over rows with a ``vendor_id`` and, for training, a ``label``.
+
+    A saved version is the vendors' records and one weight per named feature, so it can be read by a person and
+    applied as a plain column expression.
 
     Attributes:
-        features: Returns the feature columns; null counts as 0. They may read ``vendor_rows`` and ``vendor_total``,
-            the number and the summed labels of the vendor's training rows.
-        estimator: Returns the estimator to fit.
-        model_type: Loads what the estimator has fitted.
+        features: Takes the number and the summed labels of the vendor's training rows, and returns the feature
+            columns by name. Null counts as 0.
+        estimator: Returns the Spark ML estimator that finds the weights.
     """
 
-    features: Callable[[], list[Column]]
+    features: Callable[[Column, Column], dict[str, Column]]
     estimator: Callable[[], Estimator]
-    model_type: type[MLReadable]
 
     def train(self, rows: DataFrame, store: ModelStore) -> bool:
         """Fit and save a new version. Returns false, and saves nothing, if there are no rows to learn from."""
-        rows = pin(rows)
         if rows.isEmpty():
             return False
         history = rows.groupBy("vendor_id").agg(F.count("*").alias("vendor_rows"), F.sum("label").alias("vendor_total"))
+        # A row must not see its own label in its vendor's record.
+        features = self._values(F.col("vendor_rows") - 1, F.col("vendor_total") - F.col("label"))
+        vector = array_to_vector(F.array(*features.values()))
         with store.versions.publish() as version:
             history.write.parquet(f"{version.uri}/history")
-            # A row must not see its own label in its vendor's record.
-            others = _with_history(rows, version.uri).withColumns(
-                {"vendor_rows": F.col("vendor_rows") - 1, "vendor_total": F.col("vendor_total") - F.col("label")}
+            fitted = self.estimator().fit(_with_history(rows, version).select(vector.alias("features"), "label"))
+            weights = zip(["intercept", *features], [fitted.intercept, *fitted.coefficients.toArray()], strict=True)
+            version.write_note(
+                _WEIGHTS_NOTE, json.dumps({name: round(value, _WEIGHT_PLACES) for name, value in weights})
             )
-            self.estimator().fit(self._with_features(others).select("features", "label")).save(f"{version.uri}/model")
         return True
 
     def score(self, rows: DataFrame, store: ModelStore) -> DataFrame:
-        """Add the output columns of the latest saved version."""
-        version = store.versions.latest().uri
-        return self.model_type.load(f"{version}/model").transform(self._with_features(_with_history(rows, version)))
+        """Add the ``weighted_sum`` of the features under the latest saved version."""
+        version = store.versions.latest()
+        weights = json.loads(version.read_note(_WEIGHTS_NOTE))
+        features = self._values(F.col("vendor_rows"), F.col("vendor_total"))
+        weighted_sum = sum((value * weights[name] for name, value in features.items()), F.lit(weights["intercept"]))
+        return _with_history(rows, version).withColumn("weighted_sum", weighted_sum)
 
-    def _with_features(self, rows: DataFrame) -> DataFrame:
-        values = F.array(*[or_zero(feature.cast("double")) for feature in self.features()])
-        return rows.fillna(0, ["vendor_rows", "vendor_total"]).withColumn("features", array_to_vector(values))
+    def _values(self, vendor_rows: Column, vendor_total: Column) -> dict[str, Column]:
+        features = self.features(or_zero(vendor_rows), or_zero(vendor_total))
+        return {name: or_zero(feature.cast("double")) for name, feature in features.items()}

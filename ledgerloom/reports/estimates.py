@@ -10,7 +10,7 @@ from ledgerloom.functions.dates import days_between
 from ledgerloom.rules import ORDER_KEY, effective_payments, recent_orders
 from ledgerloom.sources.tables import Source, open_tables
 
-# 2**14 registers give a standard error below 1 percent.
+# Keeping the 2**14 smallest hashes gives a standard error below 1 percent, in whatever order the rows come.
 DISTINCT_SKETCH_BITS = 14
 # Quantiles are off by at most one part in this many of the ranks.
 QUANTILE_ACCURACY = 10_000
@@ -28,12 +28,12 @@ def approx_purchasing_breadth(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("company_no", F.year("order_date").alias("order_year"))
         .agg(
             F.count("*").alias("lines"),
-            *[F.hll_sketch_agg(value, DISTINCT_SKETCH_BITS).alias(name) for name, value in counted.items()],
+            *[F.theta_sketch_agg(value, DISTINCT_SKETCH_BITS).alias(name) for name, value in counted.items()],
         )
     )
     return years.groupingSets([["company_no", "order_year"], ["company_no"]], "company_no", "order_year").agg(
         F.sum("lines").alias("line_count"),
-        *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted],
+        *[F.theta_sketch_estimate(F.theta_union_agg(name, DISTINCT_SKETCH_BITS)).alias(name) for name in counted],
     )
 
 

@@ -1,6 +1,7 @@
 """Plain SQL statements of what the jobs return, in DuckDB's dialect, as an independent check of their results.
 
-Each lies in the ``sql`` folder of its job's package. ``${name}`` in a statement stands for the file ``_name.sql``.
+Each lies in the ``sql`` folder of its job's package. A file named ``_name.sql`` is not a whole result: it states a
+part of one, or it is a fragment that other statements include as ``${name}``.
 """
 
 import re

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerloom.sources.schemas import SCHEMAS
+from ledgerloom.sql_statements import statement
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
@@ -20,6 +21,11 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(folder: str, name: str) -> list[tuple]:
+    """The rows of one of the library's statements."""
+    return connect(folder).sql(statement(name)).fetchall()
+
+
 def _sort_key(row: dict) -> tuple[str, str]:
     exact = [value for value in row.values() if not isinstance(value, float)]
     return repr(exact), repr([value + 0.0 for value in row.values() if isinstance(value, float)])

@@ -27,6 +27,14 @@ def test_running_a_job_with_parameters(spark, tiny_folder, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/items").count() == 3
 
 
+def test_a_folder_of_loads_is_an_input(spark, tiny_folder, tmp_path):
+    assert run(
+        f'run erp_extract_load --input {tiny_folder} --set output={tmp_path}/loads --set tables=["inv_mast"]'
+    ) == 0
+    assert run(f"run item_list --input {tmp_path}/loads --set limit=3 --result {tmp_path}/items") == 0
+    assert spark.read.parquet(f"{tmp_path}/items").count() == 3
+
+
 @pytest.mark.parametrize(
     "command",
     [

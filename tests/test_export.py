@@ -12,7 +12,7 @@ from ledgerloom.orders.records import format_field
 from ledgerloom.orders.staging import ExportLedger, StagingArea
 from ledgerloom.sinks.batches import BatchLog
 from ledgerloom.sinks.folders import Folder
-from ledgerloom.sql_statements import expand
+from ledgerloom.sql_statements import statement
 from tests.comparison import assert_matches_sql
 from tests.sample_data import frame, make_tables, tuples_of
 from tests.sample_orders import staged_set
@@ -165,13 +165,7 @@ def test_readback_notices_damaged_and_missing_files(spark, tmp_path):
 
 def test_template_manifest(spark, folder):
     manifest = templates.order_template_export(spark, folder)
-    sql = """
-        SELECT import_set_no AS order_id, 'order_' || order_id || '_header.txt' AS header_file,
-               'order_' || order_id || '_lines.txt' AS lines_file, 41 AS header_fields, 47 AS line_fields,
-               line_count AS line_records
-        FROM ${pending_sets} WHERE line_count > 0
-    """
-    assert_matches_sql(manifest.drop("set_id"), expand(sql), folder)
+    assert_matches_sql(manifest.drop("set_id"), statement("_template_manifest"), folder)
     ids = tuples_of(manifest.select("set_id", "order_id").where(F.col("set_id").rlike("^[0-9A-F]{8}$")))
     assert len(dict(ids)) == manifest.count()
     assert tuples_of(templates.order_template_export(spark, folder).select("set_id", "order_id")) == ids

@@ -1,5 +1,7 @@
 """The models: their accuracy on held-out rows, and that nothing from the future reaches a prediction."""
 
+from datetime import date
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -10,72 +12,32 @@ from ledgerloom.models.disputes import voucher_dispute_model
 from ledgerloom.models.expense_accounts import expense_account_model
 from ledgerloom.models.lead_times import delivery_lead_time_model
 from ledgerloom.models.store import ModelStore
-from tests.comparison import assert_matches_sql, connect
+from ledgerloom.sql_statements import statement
+from tests.comparison import assert_matches_sql, fetch
 from tests.sample_data import make_tables, tuples_of
 
-LEAD_TIMES = """
-    (SELECT *, (delivery::DATE - order_date::DATE)::INTEGER AS actual_days
-     FROM po_hdr LEFT JOIN (SELECT po_number AS po_no, min(date_created) AS delivery FROM receipt_line
-                            WHERE delete_flag = 'N' GROUP BY ALL) USING (po_no))
-"""
-SCORED_EXPENSES = """
-    (SELECT voucher_no, description, purchase_account FROM apinv_line JOIN apinv_hdr USING (voucher_no)
-     WHERE po_no IS NULL AND purchase_account IS NOT NULL AND date_created >= '2024-01-01')
-"""
-DEMAND = """
-    (SELECT inv_mast_uid, date_trunc('month', order_date)::DATE AS forecast_month, sum(qty_ordered) AS quantity
-     FROM oe_order_line WHERE line_no IS NOT NULL AND inv_mast_uid IS NOT NULL AND qty_ordered > 0 GROUP BY ALL)
-"""
-
 
 def report_in(spark, path):
     return ModelStore(spark, "model", str(path)).latest_report()
 
 
 def assert_same_predictions(left, right):
-    for one, other in zip(tuples_of(left), tuples_of(right), strict=True):
-        assert one == (*other[:-1], pytest.approx(other[-1], rel=1e-6))
+    assert tuples_of(left) == tuples_of(right)
 
 
 @pytest.mark.parametrize(
-    ("job", "prediction", "valid", "sql"),
+    ("job", "rows", "prediction", "valid"),
     [
-        (
-            voucher_dispute_model,
-            "score",
-            "score BETWEEN 0 AND 1",
-            """SELECT voucher_no, disputed_flag IS NOT DISTINCT FROM 'Y' AS disputed FROM apinv_hdr
-               WHERE date_created >= '2024-01-01'""",
-        ),
-        (
-            delivery_lead_time_model,
-            "predicted_days",
-            "predicted_days BETWEEN 0 AND 1e6",
-            f"SELECT po_no, company_no, actual_days FROM {LEAD_TIMES} WHERE order_date >= '2024-01-01'",
-        ),
-        (
-            expense_account_model,
-            "suggested_account",
-            "suggested_account IS NOT NULL",
-            f"SELECT voucher_no, description, count(*) AS line_count FROM {SCORED_EXPENSES} GROUP BY ALL",
-        ),
-        (
-            item_demand_forecast,
-            "forecast",
-            "forecast BETWEEN 0 AND 1e12",
-            f"""SELECT inv_mast_uid, forecast_month, coalesce(quantity, 0) AS actual
-                FROM (SELECT DISTINCT inv_mast_uid,
-                             unnest(['2024-10-01', '2024-11-01', '2024-12-01'])::DATE AS forecast_month
-                      FROM {DEMAND} d WHERE d.forecast_month < '2024-10-01')
-                LEFT JOIN {DEMAND} USING (inv_mast_uid, forecast_month)""",
-        ),
+        (voucher_dispute_model, "_scored_vouchers", "score", "BETWEEN 0 AND 1"),
+        (delivery_lead_time_model, "_scored_orders", "predicted_days", "BETWEEN 0 AND 1e6"),
+        (expense_account_model, "_scored_descriptions", "suggested_account", "IS NOT NULL"),
+        (item_demand_forecast, "_forecast_months", "forecast", "BETWEEN 0 AND 1e12"),
     ],
-    ids=["disputes", "lead times", "accounts", "demand"],
 )
-def test_every_row_gets_a_prediction(spark, folder, job, prediction, valid, sql):
+def test_every_row_gets_a_prediction(spark, folder, job, rows, prediction, valid):
     result = job(spark, folder)
-    assert_matches_sql(result.drop(prediction), sql, folder)
-    assert result.where(valid).count() == result.count()
+    assert_matches_sql(result.drop(prediction), statement(rows), folder)
+    assert result.where(f"{prediction} {valid}").count() == result.count()
 
 
 def test_disputed_vouchers_score_higher(spark, large_folder, tmp_path):
@@ -86,7 +48,7 @@ def test_disputed_vouchers_score_higher(spark, large_folder, tmp_path):
     assert report_in(spark, tmp_path)["area_under_roc"] == pytest.approx(area, abs=0.005)
 
 
-def test_dispute_scores_ignore_what_happens_after_entry(spark, small_folder):
+def test_dispute_scores_ignore_what_happens_after_entry(spark, small_folder, many_partitions):
     tables = open_tables(spark, small_folder)
     label = F.when(F.year("date_created") >= 2024, "Y").otherwise(F.col("disputed_flag"))
     outcomes = ["approved", "reverse_flag", "paid_in_full", "amount_paid", "date_last_modified"]
@@ -99,14 +61,13 @@ def test_dispute_scores_ignore_what_happens_after_entry(spark, small_folder):
 
 def test_lead_times_beat_the_training_median(spark, large_folder, tmp_path):
     scored = delivery_lead_time_model(spark, large_folder, output=str(tmp_path)).toPandas()
-    training = f"{LEAD_TIMES} WHERE order_date < '2024-01-01' AND delivery < '2024-01-01'"
-    [(median,)] = connect(large_folder).sql(f"SELECT median(actual_days) FROM {training}").fetchall()
+    [(median,)] = fetch(large_folder, "_training_median_lead_time")
     error, baseline = ((scored.actual_days - guess).abs().mean() for guess in (scored.predicted_days, median))
     assert error <= 0.6 * baseline
     assert list(report_in(spark, tmp_path).values()) == pytest.approx([error, baseline])
 
 
-def test_lead_times_ignore_later_receipts(spark, small_folder):
+def test_lead_times_ignore_later_receipts(spark, small_folder, many_partitions):
     tables = open_tables(spark, small_folder)
     altered = tables.replace(receipt_line=tables["receipt_line"].where(F.year("date_created") < 2024))
     assert_same_predictions(
@@ -116,7 +77,7 @@ def test_lead_times_ignore_later_receipts(spark, small_folder):
 
 def test_most_suggested_accounts_are_right(spark, large_folder, tmp_path):
     suggested = {row[:2]: row[3] for row in tuples_of(expense_account_model(spark, large_folder, output=str(tmp_path)))}
-    accuracy = np.mean([suggested[row[:2]] == row[2] for row in connect(large_folder).sql(SCORED_EXPENSES).fetchall()])
+    accuracy = np.mean([suggested[row[:2]] == row[2] for row in fetch(large_folder, "_scored_expense_lines")])
     assert accuracy >= 0.75
     assert report_in(spark, tmp_path)["accuracy"] == pytest.approx(accuracy)
 
@@ -139,17 +100,16 @@ def test_suggestions_ignore_the_account_of_a_scored_line(spark):
 
 def test_the_forecast_beats_repeating_the_last_month(spark, large_folder, tmp_path):
     rows = item_demand_forecast(spark, large_folder, output=str(tmp_path)).toPandas()
-    september = connect(large_folder).sql(
-        f"SELECT inv_mast_uid, quantity::DOUBLE FROM {DEMAND} WHERE forecast_month = '2024-09-01'"
-    )
-    actual, repeated = rows.actual.astype(float), rows.inv_mast_uid.map(dict(september.fetchall())).fillna(0)
+    demand = fetch(large_folder, "_monthly_demand")
+    september = {item: float(quantity) for item, month, quantity in demand if month == date(2024, 9, 1)}
+    actual, repeated = rows.actual.astype(float), rows.inv_mast_uid.map(september).fillna(0)
     error, baseline = (np.sqrt(((actual - guess) ** 2).mean()) for guess in (rows.forecast, repeated))
     assert error < 0.9 * baseline
     assert 0.7 < rows.forecast.sum() / actual.sum() < 1.4
     assert list(report_in(spark, tmp_path).values()) == pytest.approx([error, baseline])
 
 
-def test_the_forecast_ignores_later_orders(spark, small_folder):
+def test_the_forecast_ignores_later_orders(spark, small_folder, many_partitions):
     tables = open_tables(spark, small_folder)
     altered = tables.replace(oe_order_line=tables["oe_order_line"].where("order_date < '2024-10-01'"))
     assert_same_predictions(*[item_demand_forecast(spark, source).drop("actual") for source in (tables, altered)])

@@ -7,8 +7,7 @@ import pytest
 
 from ledgerloom.functions.text import WHITE_SPACE
 from ledgerloom.reports import estimates, links
-from ledgerloom.sql_statements import expand, statement
-from tests.comparison import connect
+from tests.comparison import fetch
 from tests.plain_graphs import lowest_reachable
 from tests.sample_data import make_tables, read_table, tuples_of
 
@@ -42,7 +41,7 @@ def test_supplier_clusters(spark, folder):
 
 
 def test_similar_item_groups(spark, folder):
-    group = lowest_reachable(pair[:2] for pair in connect(folder).sql(statement("similar_items")).fetchall())
+    group = lowest_reachable(pair[:2] for pair in fetch(folder, "similar_items"))
     sizes = Counter(group.values())
     assert tuples_of(links.similar_item_groups(spark, folder)) == sorted(
         (uid, lowest, sizes[lowest]) for uid, lowest in group.items()
@@ -55,32 +54,26 @@ def estimated_folder(request):
 
 
 def test_purchasing_breadth_is_within_five_percent(spark, estimated_folder):
-    exact = connect(estimated_folder).sql(
-        """
-        SELECT company_no, year(order_date) AS order_year, count(*), count(DISTINCT inv_mast_uid),
-               count(DISTINCT vendor_id), count(DISTINCT po_no)
-        FROM po_line JOIN po_hdr USING (po_no, company_no) WHERE order_date >= '2020-01-01'
-        GROUP BY GROUPING SETS ((company_no, order_year), (company_no)) ORDER BY 1, 2 NULLS FIRST
-        """
-    ).fetchall()
-    for estimate, truth in zip(
-        tuples_of(estimates.approx_purchasing_breadth(spark, estimated_folder)), exact, strict=True
-    ):
+    estimated = tuples_of(estimates.approx_purchasing_breadth(spark, estimated_folder))
+    for estimate, truth in zip(estimated, fetch(estimated_folder, "_exact_purchasing_breadth"), strict=True):
         assert estimate[:3] == truth[:3]
         assert estimate[3:] == pytest.approx(truth[3:], rel=0.05, abs=2)
 
 
+def test_repeats_and_row_order_do_not_change_a_breadth_estimate(spark):
+    tables = make_tables(spark, po_hdr=[{"po_no": 1, "company_no": "C1", "order_date": "2024-01-01"}])
+    lines = spark.range(200_000).selectExpr("1L AS po_no", "'C1' AS company_no", "id AS inv_mast_uid")
+    once, twice = (
+        tuples_of(estimates.approx_purchasing_breadth(spark, tables.replace(po_line=rows)).drop("line_count"))
+        for rows in (lines, lines.union(lines).repartition(3))
+    )
+    assert once == twice
+    assert once[0][2:] == (pytest.approx(200_000, rel=0.05), 0, 1)
+
+
 def test_days_to_pay_are_within_half_a_percent_of_their_rank(spark, estimated_folder):
-    sql = """
-        SELECT p.company_no, CASE transmission_method WHEN 2694 THEN 'ACH/EFT' ELSE 'Cheque' END,
-               list(check_date::DATE - invoice_date::DATE)
-        FROM ${effective_payments} p JOIN apinv_hdr USING (voucher_no) WHERE invoice_date IS NOT NULL
-        GROUP BY ALL ORDER BY 1, 2
-    """
-    exact = connect(estimated_folder).sql(expand(sql)).fetchall()
-    for estimate, (*group, days) in zip(
-        tuples_of(estimates.approx_days_to_pay(spark, estimated_folder)), exact, strict=True
-    ):
+    estimated = tuples_of(estimates.approx_days_to_pay(spark, estimated_folder))
+    for estimate, (*group, days) in zip(estimated, fetch(estimated_folder, "_days_to_pay"), strict=True):
         assert estimate[:3] == (*group, len(days))
         for value, share in zip(estimate[3:], (0.5, 0.9, 0.99), strict=True):
             assert value in days

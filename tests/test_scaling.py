@@ -12,6 +12,9 @@ from ledgerloom.operators import joins
 from ledgerloom.operators.ordered import sorted_slices
 from ledgerloom.orders.records import render_sets
 from ledgerloom.orders.validation import check_requests
+from ledgerloom.plans.extract_load import erp_extract_load, loaded_tables
+from ledgerloom.sql_statements import statement
+from tests.comparison import assert_matches_sql
 from tests.sample_data import settings
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -54,6 +57,17 @@ def test_payment_rows_are_grouped_where_their_join_left_them(spark, tiny_folder)
     assert plan_of(PAYABLES_FEEDS["payments"].build(open_tables(spark, tiny_folder))).count("Exchange ") == 2
 
 
+def test_a_bucketed_load_saves_the_shuffles_and_changes_no_result(spark, tiny_folder, tmp_path):
+    output = f"{tmp_path}/it's loaded"
+    counts = erp_extract_load(spark, tiny_folder, output=output, buckets=8)
+    assert_matches_sql(counts, statement("erp_extract_load"), tiny_folder)
+    tables = loaded_tables(spark, output)
+    for name in ("payments_on_day", "voucher_payment_reconciliation", "purchase_order_missed_changes"):
+        assert "Exchange " not in plan_of(jobs()[name](spark, tables))
+    for name in ("purchase_order_feed", "voucher_feed", "receipt_feed", "three_way_match", "supplier_statement"):
+        assert_matches_sql(jobs()[name](spark, tables), statement(name), tiny_folder)
+
+
 def test_requests_are_parsed_once_and_nothing_is_shuffled_to_check_or_render_them(spark, tiny_folder):
     tables = open_tables(spark, tiny_folder)
     checking = plan_of(check_requests(tables["orders_received"]).where("error.error_no > 1"))
