@@ -37,11 +37,17 @@ _STREAMS = (
 _USAGE_ERROR = 2
 
 
-def _setting(text: str) -> tuple[str, object]:
-    """``name=value``, where the value is read as JSON if it can be: 3, 0.8, null and lists."""
+def _pair(text: str) -> tuple[str, str]:
+    """``name=value``"""
     name, equals, value = text.partition("=")
     if not equals:
         raise argparse.ArgumentTypeError(f"expected name=value, got {text!r}")
+    return name, value
+
+
+def _typed_pair(text: str) -> tuple[str, object]:
+    """``name=value``, where the value is read as JSON if it can be: 3, 0.8, null and lists."""
+    name, value = _pair(text)
     try:
         return name, json.loads(value)
     except ValueError:
@@ -137,7 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerloom", description="Spark jobs for ERP feeds, orders and reports.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the jobs that 'run' knows.")
-    settings = {"type": _setting, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+    pairs = {"action": "append", "default": [], "metavar": "NAME=VALUE"}
 
     def command(name: str, handler: Callable, *locations: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
@@ -150,7 +156,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", _run, "input")
     run.add_argument("job", choices=jobs(), metavar="JOB")
-    run.add_argument("--set", **settings, help="a parameter of the job")
+    run.add_argument("--set", type=_typed_pair, **pairs, help="a parameter of the job")
 
     all_feeds = command("publish-payables", _publish_payables, "input", "output")
     all_feeds.add_argument("--feeds", nargs="+", choices=PAYABLES_FEEDS)
@@ -158,7 +164,7 @@ def _parser() -> argparse.ArgumentParser:
 
     one_feed = command("publish-feed", _publish_feed, "input", "output")
     one_feed.add_argument("feed", choices=_FEEDS)
-    one_feed.add_argument("--filter", **settings, help="such as company=C1 or updated_since=2024-07-01")
+    one_feed.add_argument("--filter", type=_pair, **pairs, help="such as company=C1 or updated_since=2024-07-01")
     one_feed.add_argument("--source-id", default=SOURCE_ID)
     one_feed.add_argument("--limit", type=int, help="documents per page")
     paging = one_feed.add_mutually_exclusive_group()
@@ -171,7 +177,7 @@ def _parser() -> argparse.ArgumentParser:
 
     pull = command("pull-database", _pull_database, "url", "output")
     pull.add_argument("--properties", type=argparse.FileType(), help="JSON file of connection properties")
-    pull.add_argument("--rename", **settings, help="a relation and what this database calls it")
+    pull.add_argument("--rename", type=_pair, **pairs, help="a relation and what this database calls it")
     pull.add_argument("--connections", type=int, default=Database.connections)
     pull.add_argument("--tables", nargs="+")
     pull.add_argument("--updated-since")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import ColumnOrName
 from ledgerloom.operators.ordered import number_rows
+from ledgerloom.parameters import parse_integer
 
 PAYABLES_PAGE_SIZE = 500
 LARGEST_PAYABLES_PAGE = 2000
@@ -42,7 +43,8 @@ class Page:
 
 
 def _positive_or(value: int | None, default: int) -> int:
-    return value if value is not None and value >= 1 else default
+    number = default if value is None else parse_integer(value, "a page or limit")
+    return number if number >= 1 else default
 
 
 def pages_needed(rows: Column, size: Column | int) -> Column:

@@ -35,7 +35,7 @@ def parse_integer(value: int | str, name: str) -> int:
 
 def choose(names: Iterable[str] | None, known: Collection[str], what: str) -> list[str]:
     """The distinct names that were asked for, or all known ones for ``None``."""
-    chosen = list(dict.fromkeys(known if names is None else names))
+    chosen = [names] if isinstance(names, str) else list(dict.fromkeys(known if names is None else names))
     if not chosen or any(name not in known for name in chosen):
         raise ParameterError(f"Expected at least one {what} out of {', '.join(known)}, got {chosen}")
     return chosen

@@ -31,6 +31,10 @@ class Folder:
         """Whether anything is stored under this path."""
         return self._store.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether the path turns out to be a single file."""
+        return self._store.isFile(self._path)
+
     def names(self) -> list[str]:
         """The names directly inside the folder; none if it does not exist."""
         return [entry.getPath().getName() for entry in self._store.listStatus(self._path)] if self.exists() else []

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.runtime import pin
 from ledgerloom.sinks.batches import BatchLog
+from ledgerloom.sinks.folders import Folder
 from ledgerloom.sinks.keyed_table import KeyedTable
 from ledgerloom.sources.schemas import SCHEMAS
 
@@ -32,6 +33,11 @@ def read_stream(spark: SparkSession, table: str, path: str, files_per_batch: int
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    location = Folder(spark, path)
+    if location.is_file():
+        # Spark streams from folders and patterns only, so a single file is given as a pattern that matches it.
+        parent, _, name = location.uri.rpartition("/")
+        return reader.parquet(f"{parent}/{{{name}}}")
     return reader.parquet(path)
 
 

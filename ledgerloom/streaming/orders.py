@@ -11,7 +11,7 @@ from ledgerloom.operators.joins import first_per_key, union_all
 from ledgerloom.orders.export import write_set_files
 from ledgerloom.orders.intake import take_in
 from ledgerloom.orders.layouts import STAGED_SET_SCHEMA
-from ledgerloom.orders.staging import StagingArea, unflagged_sets
+from ledgerloom.orders.staging import StagingArea, unflagged_sets, with_lines
 from ledgerloom.runtime import pin
 from ledgerloom.sinks.batches import BatchLog
 from ledgerloom.sinks.folders import Folder
@@ -49,11 +49,11 @@ def start_order_export(
 
     def cycle(batch: DataFrame, _: int) -> None:
         waiting = held.read(STAGED_SET_SCHEMA, numbers=held.numbers()[-1:])
+        if unflagged_sets(batch).isEmpty() and with_lines(waiting).isEmpty():
+            return
         versions = union_all([batch.withColumn("was_held", F.lit(False)), waiting.withColumn("was_held", F.lit(True))])
         newest = first_per_key(versions, ["import_set_no"], ["was_held", entry_count("order_lines").desc()])
         pending = pin(ledger.unmarked(unflagged_sets(newest.drop("was_held"))))
-        if pending.isEmpty() and waiting.isEmpty():
-            return
         ledger.record(write_set_files(pending, folder, guard), ledger.cycles.next_number())
         held.append(ledger.unmarked(pending))
 
