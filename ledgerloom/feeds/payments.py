@@ -62,8 +62,10 @@ def assemble_payments(tables: ErpTables, rows: DataFrame) -> DataFrame:
         terms_amount_taken=or_zero("terms_amount_taken"),
         company_no="company_no",
     )
-    return rows.groupBy(*_VOUCHER_COLUMNS).agg(
-        collect_in_order(payment).alias("payments"), F.max("date_last_modified").alias("date_last_modified")
+    return (
+        rows.withColumn("payment", payment)
+        .groupBy(*_VOUCHER_COLUMNS)
+        .agg(collect_in_order("payment").alias("payments"), F.max("date_last_modified").alias("date_last_modified"))
     )
 
 

@@ -68,11 +68,12 @@ def assemble_receipts(tables: ErpTables, lines: DataFrame) -> DataFrame:
     )
     return (
         match_invoices(lines, tables)
+        .withColumn("line", line)
         .groupBy("receipt_number")
         .agg(
             first_in_order(_HEADER_COLUMNS, ["po_line_number", "company_no"]).alias("header"),
             F.max("date_last_modified").alias("date_last_modified"),
-            collect_in_order(line).alias("lines"),
+            collect_in_order("line").alias("lines"),
         )
         .select("receipt_number", "header.*", "date_last_modified", "lines")
     )

@@ -13,7 +13,10 @@ def _keyed(entry: ColumnOrName, order: Sequence[ColumnOrName]) -> Column:
 
 
 def collect_in_order(entry: ColumnOrName, order: Sequence[ColumnOrName] = (), where: Column | None = None) -> Column:
-    """Aggregate: the entries sorted by ``order``, nulls first, and then by their own fields."""
+    """Aggregate: the entries sorted by ``order``, nulls first, and then by their own fields.
+
+    Spark interprets the argument of this aggregate instead of compiling it, so make a wide entry a column first.
+    """
     keyed = _keyed(entry, order)
     return F.sort_array(F.collect_list(keyed if where is None else F.when(where, keyed)))["entry"]
 
@@ -32,5 +35,5 @@ def nest(
     order: Sequence[ColumnOrName] = (),
 ) -> DataFrame:
     """Add to each parent the ordered list of its children's entries. A parent without children gets ``[]``."""
-    lists = children.groupBy(*keys).agg(collect_in_order(entry, order).alias(name))
+    lists = children.withColumn("_entry", entry).groupBy(*keys).agg(collect_in_order("_entry", order).alias(name))
     return parents.join(lists, list(keys), "left").withColumn(name, or_empty(name))

@@ -53,8 +53,9 @@ def start_order_export(
             return
         versions = union_all([batch.withColumn("was_held", F.lit(False)), waiting.withColumn("was_held", F.lit(True))])
         newest = first_per_key(versions, ["import_set_no"], ["was_held", entry_count("order_lines").desc()])
+        number = ledger.cycles.next_number()
         pending = pin(ledger.unmarked(unflagged_sets(newest.drop("was_held"))))
-        ledger.record(write_set_files(pending, folder, guard), ledger.cycles.next_number())
+        ledger.record(write_set_files(pending, folder, guard), number)
         held.append(ledger.unmarked(pending))
 
     # Spark starts no batch without new rows. An empty row per trigger keeps the retries going in quiet hours.

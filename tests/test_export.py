@@ -111,6 +111,14 @@ def test_a_failing_set_blocks_no_other_and_is_retried(spark, tmp_path):
     ]
 
 
+def test_set_numbers_with_odd_characters_keep_their_file_names(spark, tmp_path):
+    numbers = sorted(["A B", " 7", "A:1", "%20", "é", "*", "{1}", "1.gz", "a\nb", "A\\B"])
+    staging, folder = staging_with(spark, tmp_path, *map(staged_set, numbers)), Folder(spark, f"{tmp_path}/out")
+    assert numbers_of(control_totals(export.export_cycle(staging, folder), folder).where("bad_records = 0")) == numbers
+    assert names_in(tmp_path / "out") == sorted(f"{kind}{number}.txt" for kind in ("SOH", "SOL") for number in numbers)
+    assert numbers_of(export.export_status(staging, folder).where("files = 2")) == numbers
+
+
 def test_a_stop_before_marking_leaves_sets_pending(spark, tmp_path, monkeypatch):
     staging, files = staging_with(spark, tmp_path, staged_set("1")), tmp_path / "out"
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
