@@ -1,4 +1,5 @@
-WITH requests AS (SELECT DISTINCT line.item_id AS requested_id FROM (SELECT unnest(order_lines) AS line FROM staged_orders))
+WITH requests AS (SELECT DISTINCT line.item_id AS requested_id FROM (SELECT unnest(order_lines) AS line
+    FROM staged_orders))
 SELECT requested_id, inv_mast_uid IS NOT NULL AS found, ${item_columns}
 FROM requests LEFT JOIN inv_mast ON item_id = left(trim(requested_id, ${white_space}), 50)
 WHERE requested_id IS NOT NULL

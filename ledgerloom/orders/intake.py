@@ -11,7 +11,7 @@ from ledgerloom.operators.ordered import number_pinned, sorted_slices
 from ledgerloom.orders.layouts import HEADER, LINE, STAGED_NUMBER, Field, Kind, Layout
 from ledgerloom.orders.staging import StagingArea, open_staging
 from ledgerloom.orders.validation import check_requests
-from ledgerloom.runtime import pin, run_together, work_folder
+from ledgerloom.runtime import pin, work_folder
 from ledgerloom.sinks.batches import BatchLog
 from ledgerloom.sources.inbox import read_payload_files
 from ledgerloom.sources.tables import Source, open_tables
@@ -55,12 +55,9 @@ def take_in(inbox: DataFrame, staging: StagingArea) -> DataFrame:
     if count and last_number + count > HIGHEST_SET_NUMBER:
         raise SetNumbersExhausted(f"{count} orders do not fit between set {last_number} and {HIGHEST_SET_NUMBER}")
 
-    parts = {
-        "sets": conform(accepted.withColumn("import_set_no", (F.col("position") + last_number).cast("string"))),
-        "requests": orders.where(rejected | (F.col("index") == 0)).select("payload_id", "error.*", "payload"),
-    }
-    with staging.intakes.publish(batch_number) as batch:
-        run_together(staging.spark, lambda part: parts[part].write.parquet(f"{batch.uri}/{part}"), parts)
+    sets = conform(accepted.withColumn("import_set_no", (F.col("position") + last_number).cast("string")))
+    requests = orders.where(rejected | (F.col("index") == 0)).select("payload_id", "error.*", "payload")
+    staging.store(sets, requests, batch_number)
     return staging.taken_in([batch_number])
 
 

@@ -1,6 +1,7 @@
 """The staging area: import sets that wait for export, the requests dealt with, and the export ledger."""
 
 from collections.abc import Iterable
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from ledgerloom.functions.numbers import parse_digits
 from ledgerloom.operators.joins import union_all
 from ledgerloom.orders.layouts import STAGED_SET_SCHEMA
 from ledgerloom.orders.validation import ERROR_SCHEMA
-from ledgerloom.runtime import work_folder
+from ledgerloom.runtime import run_together, work_folder
 from ledgerloom.sinks.batches import BatchLog
+from ledgerloom.sinks.folders import Folder
 from ledgerloom.sources.tables import ErpTables
 
 _TAKEN_IN_SCHEMA = f"{STAGED_SET_SCHEMA}, payload_id bigint, order_pos int"
@@ -81,6 +83,12 @@ class StagingArea:
         self.ledger = ExportLedger(spark, f"{folder}/ledger")
         self._earlier_sets = [] if earlier_sets is None else [earlier_sets]
 
+    def store(self, sets: DataFrame, requests: DataFrame, batch_number: int) -> None:
+        """Add new sets and the requests that were dealt with, both or neither."""
+        parts = {"sets": sets, "requests": requests}
+        with self.intakes.publish(batch_number) as batch:
+            run_together(self.spark, lambda part: parts[part].write.parquet(f"{batch.uri}/{part}"), parts)
+
     def taken_in(self, batches: Iterable[int] | None = None) -> DataFrame:
         """The sets that the given intake batches staged, by default all, with the request that each came from."""
         return self.intakes.read(_TAKEN_IN_SCHEMA, "sets", batches)
@@ -107,6 +115,19 @@ class StagingArea:
         """The highest all-digit set number; 0 if there is none."""
         return int(self._stored_sets().agg(F.max(parse_digits("import_set_no"))).first()[0] or 0)
 
+    def compact_into(self, folder: str) -> Self:
+        """Copy the state into a new folder as one intake batch and one ledger batch, and return that area.
+
+        Every run reads all batches, so a long-lived area should move on like this now and then, while no job is
+        using it. Streams then start over, which stages and exports nothing twice.
+        """
+        last_cycle = max(self.ledger.cycles.numbers(), default=1)
+        with Folder(self.spark, folder).publish() as draft:
+            copy = type(self)(self.spark, draft.uri)
+            copy.store(self.taken_in(), self.requests(), 1)
+            copy.ledger.cycles.append(self.ledger.entries(), last_cycle)
+        return type(self)(self.spark, folder, *self._earlier_sets)
+
     def _stored_sets(self) -> DataFrame:
         return union_all([self.taken_in(), *self._earlier_sets])
 

@@ -1,5 +1,6 @@
 WITH outcomes(rule, matched) AS (
-    SELECT 'po_line_order', EXISTS (FROM po_hdr h WHERE h.po_no = l.po_no AND h.company_no = l.company_no) FROM po_line l
+    SELECT 'po_line_order', EXISTS (FROM po_hdr h WHERE h.po_no = l.po_no AND h.company_no = l.company_no)
+        FROM po_line l
     UNION ALL SELECT 'receipt_order', po_number IN (SELECT po_no FROM po_hdr) FROM receipt_line
     UNION ALL SELECT 'receipt_item', inv_mast_uid IN (SELECT inv_mast_uid FROM inv_mast) FROM receipt_line
     UNION ALL SELECT 'line_voucher', voucher_no IN (SELECT voucher_no FROM apinv_hdr) FROM apinv_line
