@@ -29,7 +29,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     This follows the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014). The small-star step is widened to all the edges of a partition, which saves most passes. It
-    also leaves a node at most one edge per partition, so the next shuffle by node has no hot key.
+    also leaves a node at most one edge per partition, so the next shuffle by node has no hot key. That shuffle is
+    by range, because linked records tend to have nearby numbers.
     """
     forest = _contract(edges)
     while not _is_settled(forest):
@@ -46,7 +47,7 @@ def _contract(edges: DataFrame) -> DataFrame:
         # Sorted, so that a retried task cuts the same pieces and emits the same edges as the attempt it replaces.
         return part.sortWithinPartitions("node", "parent").mapInArrow(contract_edges, "node bigint, parent bigint")
 
-    return pin(within_partitions(within_partitions(edges).repartition("node")))
+    return pin(within_partitions(within_partitions(edges).repartitionByRange("node")))
 
 
 def _is_settled(forest: DataFrame) -> bool:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.columns import ColumnOrName, or_empty, record
+from ledgerloom.functions.columns import ColumnOrName, column, or_empty, record
 
 
 def _keyed(entry: ColumnOrName, order: Sequence[ColumnOrName]) -> Column:
@@ -35,5 +35,6 @@ def nest(
     order: Sequence[ColumnOrName] = (),
 ) -> DataFrame:
     """Add to each parent the ordered list of its children's entries. A parent without children gets ``[]``."""
-    lists = children.withColumn("_entry", entry).groupBy(*keys).agg(collect_in_order("_entry", order).alias(name))
+    entries = children.withColumn("_entry", column(entry))
+    lists = entries.groupBy(*keys).agg(collect_in_order("_entry", order).alias(name))
     return parents.join(lists, list(keys), "left").withColumn(name, or_empty(name))

@@ -2,8 +2,8 @@
 
 It rests on prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). Sort
 each set by how rare its words are. If a set can lack at most d of its words in a similar set, then the k rarest
-words that the two share are among its first d + k. Sets therefore only meet on such k-word keys. Short sets use
-keys of several words, which stay selective even when every single word is common.
+words that the two share are among its first d + k. Sets therefore only meet on such k-word keys. Keys of
+several words stay selective even when every single word is common.
 """
 
 from fractions import Fraction
@@ -11,13 +11,14 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.columns import record
 from ledgerloom.operators.joins import join_group_facts
 from ledgerloom.operators.nesting import collect_in_order
 from ledgerloom.runtime import pin
 
-KEY_WORDS = 4
-# The keys of a set multiply with the words it may lack. Beyond this many, keys of one word are cheaper.
-MOST_LACKING_FOR_LONG_KEYS = 4
+# The words per key, by the most words that a set may lack. This holds a set to about 230 keys; larger sets use
+# keys of one word.
+KEY_WORDS = {4: 4, 7: 3, 20: 2}
 
 MEMBERS_PER_BLOCK = 1000
 
@@ -80,20 +81,24 @@ def _key_words(smaller_size: Column, threshold: Fraction) -> Column:
     """How many words make the key of a pair. Both sides work it out from the smaller size, so they agree."""
     fewest_shared = smaller_size - _may_lack(smaller_size, 2 * threshold / (1 + threshold))
     most_lacking = _may_lack(_scaled_down(smaller_size, 1 / threshold), threshold)
-    return F.when(most_lacking <= MOST_LACKING_FOR_LONG_KEYS, F.least(fewest_shared, F.lit(KEY_WORDS))).otherwise(1)
+    affordable = F.coalesce(*[F.when(most_lacking <= limit, words) for limit, words in KEY_WORDS.items()], F.lit(1))
+    return F.least(fewest_shared, affordable)
 
 
 def _keys(lacking: Column, length: Column) -> Column:
     """The hashes of all choices of ``length`` words out of the set's first ``lacking + length``."""
     prefix = F.slice("words", 1, lacking + length)
-    all_choices = F.sequence(F.lit(1), F.pow(2, F.size(prefix)).cast("int") - 1)
 
-    def chosen(bits: Column) -> Column:
-        return F.xxhash64(F.filter(prefix, lambda _, index: F.bit_get(bits, index) == 1))
+    def take_or_skip(choices: Column, word: Column) -> Column:
+        unfinished = F.filter(choices, lambda choice: choice["wanted"] > 0)
+        taken = F.transform(
+            unfinished, lambda choice: record(wanted=choice["wanted"] - 1, key=F.xxhash64(choice["key"], word))
+        )
+        return F.concat(choices, taken)
 
-    return F.when(length == 1, F.transform(prefix, lambda word: F.xxhash64(word))).otherwise(
-        F.transform(F.filter(all_choices, lambda bits: F.bit_count(bits) == length), chosen)
-    )
+    every_choice = F.aggregate(prefix, F.array(record(wanted=length, key=F.lit(0).cast("bigint"))), take_or_skip)
+    complete = F.filter(every_choice, lambda choice: choice["wanted"] == 0)["key"]
+    return F.when(length == 1, F.transform(prefix, lambda word: F.xxhash64(word))).otherwise(complete)
 
 
 def member_pairs(links: DataFrame, members: DataFrame) -> DataFrame:

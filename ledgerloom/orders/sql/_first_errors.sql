@@ -28,4 +28,5 @@
                               THEN try_cast(trim(text, ${white_space}) AS DECIMAL(18, 2)) IS NULL
                           ELSE holds = 'required number' END
  )
- SELECT * FROM errors QUALIFY row_number() OVER (PARTITION BY id ORDER BY error_no = 8, order_pos, error_no, line_pos) = 1)
+ SELECT * FROM errors
+     QUALIFY row_number() OVER (PARTITION BY id ORDER BY error_no = 8, order_pos, error_no, line_pos) = 1)

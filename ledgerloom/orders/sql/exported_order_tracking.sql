@@ -10,4 +10,5 @@ SELECT import_set_no,
        CASE WHEN job IS NULL THEN 'no_reference' WHEN match_count = 0 THEN 'missing' WHEN match_count = 1 THEN 'found'
             ELSE 'ambiguous' END AS outcome,
        match_count, order_no, staged_lines, booked_lines
-FROM tracked LEFT JOIN (SELECT order_no, count(line_no) AS booked_lines FROM oe_order_line GROUP BY ALL) USING (order_no)
+FROM tracked LEFT JOIN (SELECT order_no, count(line_no) AS booked_lines FROM oe_order_line GROUP BY ALL)
+    USING (order_no)

@@ -1,5 +1,6 @@
 WITH candidates(feed, document_id, modified) AS (
-    SELECT 'purchase_orders', company_no || ';' || po_no, date_last_modified FROM po_hdr WHERE order_date >= '2020-01-01'
+    SELECT 'purchase_orders', company_no || ';' || po_no, date_last_modified FROM po_hdr
+        WHERE order_date >= '2020-01-01'
     UNION ALL
     SELECT 'vouchers', voucher_no::VARCHAR, date_last_modified FROM apinv_hdr WHERE date_created >= '2020-01-01'
     UNION ALL
