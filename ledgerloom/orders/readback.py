@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import ColumnOrName
 from ledgerloom.functions.numbers import list_total
-from ledgerloom.orders.export import export_cycle, export_folder, set_number_in
+from ledgerloom.orders.export import export_cycle, open_export, set_number_in
 from ledgerloom.orders.layouts import HEADER, LINE, Layout
 from ledgerloom.orders.records import read_field, split_records
-from ledgerloom.orders.staging import open_staging
 from ledgerloom.sinks.folders import Folder
 from ledgerloom.sinks.named_files import file_content
-from ledgerloom.sources.tables import Source, open_tables
+from ledgerloom.sources.tables import Source
 
 
 def with_file_records(pairs: DataFrame, folder: Folder) -> DataFrame:
@@ -62,6 +61,5 @@ def order_file_readback(
     spark: SparkSession, source: Source, *, output: str | None = None, staging: str | None = None
 ) -> DataFrame:
     """Run one export cycle, read its files back with their layouts, and return control totals per set."""
-    folder = export_folder(spark, output)
-    exported = export_cycle(open_staging(spark, open_tables(spark, source), staging), folder)
-    return control_totals(exported.select("header_file", "line_file"), folder)
+    area, folder = open_export(spark, source, output, staging)
+    return control_totals(export_cycle(area, folder).select("header_file", "line_file"), folder)

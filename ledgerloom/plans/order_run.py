@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.orders.export import export_cycle, export_folder
+from ledgerloom.orders.export import export_cycle, open_export
 from ledgerloom.orders.intake import take_in
 from ledgerloom.orders.readback import with_file_records
-from ledgerloom.orders.staging import StagingArea, open_staging
+from ledgerloom.orders.staging import StagingArea
 from ledgerloom.sinks.folders import Folder
 from ledgerloom.sources.tables import Source, open_tables
 
@@ -36,4 +36,4 @@ def order_intake_to_export(
 ) -> DataFrame:
     """Carry the requests of the inbox table, and the sets staged earlier, through to export files."""
     tables = open_tables(spark, source)
-    return carry_orders(tables["orders_received"], open_staging(spark, tables, staging), export_folder(spark, output))
+    return carry_orders(tables["orders_received"], *open_export(spark, tables, output, staging))

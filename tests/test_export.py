@@ -95,13 +95,19 @@ def test_only_pending_sets_with_lines_are_exported_and_only_once(spark, tmp_path
     assert numbers_of(staging.pending()) == ["8"]
 
 
-def test_a_failing_set_blocks_no_other_and_is_retried(spark, tmp_path):
+def test_a_second_run_into_the_same_folder_exports_nothing(spark, tiny_folder, tmp_path):
+    assert export.order_export(spark, tiny_folder, output=str(tmp_path)).count() > 0
+    assert export.order_export(spark, tiny_folder, output=str(tmp_path)).count() == 0
+
+
+def test_a_failing_set_blocks_no_other_and_is_retried(spark, tmp_path, caplog):
     staging, files = staging_with(spark, tmp_path, *map(staged_set, ["1", "2", "/../3"])), tmp_path / "out"
     obstacle = files / "SOL2.txt"
     obstacle.mkdir(parents=True)
     assert numbers_of(export.export_cycle(staging, Folder(spark, str(files)))) == ["1"]
     assert numbers_of(staging.ledger.entries().where("error IS NOT NULL")) == ["/../3", "2"]
     assert names_in(files) == ["SOH1.txt", "SOL1.txt", "SOL2.txt"]
+    assert "Not all sets were exported" in caplog.text
     obstacle.rmdir()
     assert numbers_of(export.export_cycle(staging, Folder(spark, str(files)))) == ["2"]
     assert tuples_of(export.export_status(staging, Folder(spark, str(files)))) == [
