@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.defaults import HISTORY_START, SOURCE_ID
 from ledgerloom.feeds.feed import Feed
 from ledgerloom.functions.codes import currency_code_or_id, is_set, none_set
-from ledgerloom.functions.columns import entry_count, keep_fields, or_empty, record
+from ledgerloom.functions.columns import ColumnOrName, column, entry_count, keep_fields, or_empty, record
 from ledgerloom.functions.dates import iso_timestamp, moment
 from ledgerloom.functions.numbers import or_zero, round_money
 from ledgerloom.functions.text import clean_text, empty_to_null, external_id, id_text, join_non_blank, trim
@@ -54,31 +54,31 @@ def lines_with_accounts(tables: ErpTables, orders: DataFrame, *header_columns: s
     )
 
 
-def _priced_line() -> Column:
+def _line_fields() -> dict[str, ColumnOrName]:
     value = order_line_value()
-    return record(
-        line_no="line_no",
-        value=value,
-        amount=round_money(value),
-        account=clean_text("gl_account_no"),
-        item_id=clean_text("item_id"),
-        item_desc=clean_text("item_desc"),
-        qty_ordered=or_zero("qty_ordered"),
-        qty_received=or_zero("qty_received"),
-        qty_to_vouch="qty_to_vouch",
-        unit_size=order_unit_size(),
-        unit_of_measure=clean_text("unit_of_measure"),
-        pricing_unit_size="pricing_unit_size",
-        unit_price=or_zero("unit_price"),
-        pricing_unit=clean_text("pricing_unit"),
-        mfg_part_no=clean_text("mfg_part_no"),
-        is_active=none_set("delete_flag", "cancel_flag"),
-        is_complete=is_set("complete"),
-        is_canceled=is_set("cancel_flag"),
-        is_closed=is_set("closed_flag"),
-        is_vouch_completed=is_set("vouch_completed"),
-        is_deleted=is_set("delete_flag"),
-    )
+    return {
+        "line_no": "line_no",
+        "value": value,
+        "amount": round_money(value),
+        "account": clean_text("gl_account_no"),
+        "item_id": clean_text("item_id"),
+        "item_desc": clean_text("item_desc"),
+        "qty_ordered": or_zero("qty_ordered"),
+        "qty_received": or_zero("qty_received"),
+        "qty_to_vouch": "qty_to_vouch",
+        "unit_size": order_unit_size(),
+        "unit_of_measure": clean_text("unit_of_measure"),
+        "pricing_unit_size": "pricing_unit_size",
+        "unit_price": or_zero("unit_price"),
+        "pricing_unit": clean_text("pricing_unit"),
+        "mfg_part_no": clean_text("mfg_part_no"),
+        "is_active": none_set("delete_flag", "cancel_flag"),
+        "is_complete": is_set("complete"),
+        "is_canceled": is_set("cancel_flag"),
+        "is_closed": is_set("closed_flag"),
+        "is_vouch_completed": is_set("vouch_completed"),
+        "is_deleted": is_set("delete_flag"),
+    }
 
 
 def _comments() -> Column:
@@ -106,9 +106,8 @@ def with_requester(orders: DataFrame, tables: ErpTables) -> DataFrame:
 
 def assemble_orders(tables: ErpTables, orders: DataFrame) -> DataFrame:
     """Add ``requester``, ``lines``, ``amount`` and ``comments`` to purchase-order headers."""
-    nested = nest(
-        with_requester(orders, tables), lines_with_accounts(tables, orders), ORDER_KEY, "lines", _priced_line()
-    )
+    lines = lines_with_accounts(tables, orders)
+    nested = nest(with_requester(orders, tables), lines, ORDER_KEY, "lines", record(**_line_fields()))
     return nested.withColumns({"amount": order_amount("lines"), "comments": _comments()}).drop("notes")
 
 
@@ -246,23 +245,14 @@ def purchase_order_lines(spark: SparkSession, source: Source, **filters) -> Data
     """Every line of the published orders as a flat, cleaned and priced record, for loading into a warehouse."""
     tables = open_tables(spark, source)
     lines = lines_with_accounts(tables, select_orders(tables, **filters))
-    return lines.select(*ORDER_KEY, _priced_line().alias("line")).select(
-        external_id("po_no", "line.line_no").alias("external_system_id"),
+    fields = {name: column(value).alias(name) for name, value in _line_fields().items()}
+    return lines.select(
+        external_id("po_no", "line_no").alias("external_system_id"),
         "company_no",
-        "line.is_active",
-        "line.is_complete",
-        "line.is_canceled",
-        "line.is_vouch_completed",
-        F.col("line.account").alias("gl_account_no"),
-        "line.item_id",
-        "line.item_desc",
-        "line.unit_of_measure",
-        "line.mfg_part_no",
-        "line.qty_ordered",
-        "line.qty_received",
-        "line.unit_price",
-        "line.unit_size",
-        "line.amount",
+        *[fields[name] for name in ("is_active", "is_complete", "is_canceled", "is_vouch_completed")],
+        fields["account"].alias("gl_account_no"),
+        *[fields[name] for name in ("item_id", "item_desc", "unit_of_measure", "mfg_part_no")],
+        *[fields[name] for name in ("qty_ordered", "qty_received", "unit_price", "unit_size", "amount")],
     )
 
 

@@ -9,18 +9,21 @@ from ledgerloom.functions.numbers import is_numeric, or_zero
 from ledgerloom.functions.text import trim, trim_to_null
 from ledgerloom.operators.joins import union_all
 from ledgerloom.operators.nesting import first_in_order
-from ledgerloom.orders.layouts import HEADER, LINE, Kind, Layout
+from ledgerloom.orders.layouts import HEADER, LINE, Field, Kind, Layout
 from ledgerloom.orders.payloads import value_text, with_sent_orders
 from ledgerloom.orders.staging import is_flagged_exported, open_staging
 from ledgerloom.sources.tables import Source, open_tables
 
 
-def _formatted_values(rows: DataFrame, level: str, layout: Layout, prefix: str = "") -> DataFrame:
+def _formatted_fields(layout: Layout) -> list[Field]:
+    return [field for field in layout if field.kind in (Kind.DATE, Kind.PRICE)]
+
+
+def _formatted_values(rows: DataFrame, level: str, layout: Layout) -> DataFrame:
     """One row per date or price field of each row."""
     values = [
-        record(field=F.lit(field.name), is_date=F.lit(field.kind is Kind.DATE), text=trim(prefix + field.name))
-        for field in layout
-        if field.kind in (Kind.DATE, Kind.PRICE)
+        record(field=F.lit(field.name), is_date=F.lit(field.kind is Kind.DATE), text=trim(field.name))
+        for field in _formatted_fields(layout)
     ]
     return rows.select("import_set_no", F.lit(level).alias("level"), F.inline(F.array(*values)))
 
@@ -40,8 +43,10 @@ def _date_verdict(text: Column, written: Column) -> Column:
 def staged_value_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Count the staged dates and prices by verdict, as the export passes unreadable and impossible ones on."""
     sets = open_tables(spark, source)["staged_orders"]
-    lines = sets.select("import_set_no", F.explode("order_lines").alias("line"))
-    values = union_all([_formatted_values(sets, "header", HEADER), _formatted_values(lines, "line", LINE, "line.")])
+    # Naming the fields before unnesting lets the scan skip all the others.
+    line_values = F.arrays_zip(*[F.col(f"order_lines.{field.name}") for field in _formatted_fields(LINE)])
+    lines = sets.select("import_set_no", F.inline(line_values))
+    values = union_all([_formatted_values(sets, "header", HEADER), _formatted_values(lines, "line", LINE)])
     text = F.col("text")
     verdict = (
         F.when(text.isNull() | (text == ""), "empty")
@@ -101,11 +106,11 @@ def exported_order_tracking(spark: SparkSession, source: Source, *, staging: str
     exported = sets.where(is_flagged_exported()).select(
         "import_set_no",
         "customer_id",
-        trim_to_null("job_name").alias("job_name"),
+        F.coalesce(trim("job_name"), F.lit("")).alias("job_name"),
         entry_count("order_lines.line_no").alias("staged_lines"),
     )
     outcome = (
-        F.when(F.col("job_name").isNull(), "no_reference")
+        F.when(F.col("job_name") == "", "no_reference")
         .when(F.col("match_count").isNull(), "missing")
         .when(F.col("match_count") == 1, "found")
         .otherwise("ambiguous")

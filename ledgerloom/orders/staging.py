@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import entry_count
 from ledgerloom.functions.numbers import parse_digits
-from ledgerloom.operators.joins import union_all
 from ledgerloom.orders.layouts import STAGED_SET_SCHEMA
 from ledgerloom.orders.validation import ERROR_SCHEMA
 from ledgerloom.runtime import run_together, work_folder
@@ -81,7 +80,7 @@ class StagingArea:
         self.folder = folder
         self.intakes = BatchLog(spark, f"{folder}/intake")
         self.ledger = ExportLedger(spark, f"{folder}/ledger")
-        self._earlier_sets = [] if earlier_sets is None else [earlier_sets]
+        self._earlier_sets = earlier_sets
 
     def store(self, sets: DataFrame, requests: DataFrame, batch_number: int) -> None:
         """Add new sets and the requests that were dealt with, both or neither."""
@@ -126,10 +125,11 @@ class StagingArea:
             copy = type(self)(self.spark, draft.uri)
             copy.store(self.taken_in(), self.requests(), 1)
             copy.ledger.cycles.append(self.ledger.entries(), last_cycle)
-        return type(self)(self.spark, folder, *self._earlier_sets)
+        return type(self)(self.spark, folder, self._earlier_sets)
 
     def _stored_sets(self) -> DataFrame:
-        return union_all([self.taken_in(), *self._earlier_sets])
+        own_sets = self.intakes.read(STAGED_SET_SCHEMA, "sets")
+        return own_sets if self._earlier_sets is None else self._earlier_sets.select(own_sets.columns).union(own_sets)
 
 
 def open_staging(spark: SparkSession, tables: ErpTables, folder: str | None) -> StagingArea:

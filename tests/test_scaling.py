@@ -53,6 +53,11 @@ def test_filters_and_column_choices_reach_the_scan(spark, tiny_folder):
     assert "notes:array<struct<note_id:bigint>>" in plan
 
 
+@pytest.mark.parametrize("name", ["item_lookup", "staged_value_audit", "exported_order_tracking"])
+def test_unused_fields_of_staged_lines_are_not_read(spark, tiny_folder, name):
+    assert "extended_description" not in plan_of(jobs()[name](spark, tiny_folder))
+
+
 def test_payment_rows_are_grouped_where_their_join_left_them(spark, tiny_folder):
     assert plan_of(PAYABLES_FEEDS["payments"].build(open_tables(spark, tiny_folder))).count("Exchange ") == 2
 

@@ -63,6 +63,14 @@ def test_pinned_rows_are_computed_once(spark):
     assert (pinned.count(), pinned.count(), calls.value) == (100, 100, 100)
 
 
+def test_pinned_rows_go_to_the_folder_that_the_session_names():
+    chosen = ["file:/elsewhere/1"]
+    context = SimpleNamespace(getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    session = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs://cluster/shared/"}, sparkContext=context)
+    assert shared_folder(session) == shared_folder(session) == "hdfs://cluster/shared"
+    assert chosen[1:] == ["hdfs://cluster/shared"]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
