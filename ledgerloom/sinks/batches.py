@@ -1,7 +1,7 @@
 """Folders that grow by whole, numbered batches. Nothing published is ever changed or removed.
 
-Read all batches for an append-only table, or the latest for one that each run replaces. Old batches stay until
-the storage's own retention rules remove them, so a running reader is never cut off.
+Read all batches for an append-only table, or the latest for one that each run replaces. Replaced batches stay
+until an operator removes them, so a running reader is never cut off.
 """
 
 import re

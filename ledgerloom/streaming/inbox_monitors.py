@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.numbers import total
-from ledgerloom.operators.joins import join_group_facts
 from ledgerloom.operators.ordered import scan_groups
 from ledgerloom.orders.validation import check_requests
 from ledgerloom.sinks.batches import BatchLog
@@ -63,12 +62,19 @@ def start_resubmission_alerts(inbox: DataFrame, folder: str, every: timedelta |
 
 
 def _repeats(counts: DataFrame) -> DataFrame:
-    repeated_texts = counts.where(F.col("payload_id").isNull() & (F.col("sent") > 1)).drop("payload_id")
-    repeats = join_group_facts(counts.select("digest", "payload_id"), repeated_texts, ["digest"]).where(
-        F.col("payload_id") > F.col("first_id")
+    """Walk through each text's totals and then its requests, newest first, counting the attempts back from ``sent``.
+
+    A join would do too, but Spark does not split a skewed join inside a stateful stream.
+    """
+    is_request = F.col("payload_id").isNotNull()
+    placed = scan_groups(
+        counts,
+        ["digest"],
+        [F.desc_nulls_first("payload_id")],
+        sums={"from_newest": is_request.cast("int")},
+        previous={"text": F.when(~is_request, F.struct("sent", "first_id", "first_created_at"))},
     )
-    # The newest request of a text is attempt number "sent", so the others are counted back from it.
-    placed = scan_groups(repeats, ["first_id"], [F.desc("payload_id")], sums={"from_newest": F.lit(1)})
-    return placed.select(
-        "payload_id", "first_id", (F.col("sent") - F.col("from_newest") + 1).alias("attempt"), "first_created_at"
+    attempt = F.col("text.sent") - F.col("from_newest") + 1
+    return placed.where(attempt > 1).select(
+        "payload_id", "text.first_id", attempt.alias("attempt"), "text.first_created_at"
     )

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom.functions.codes import is_set
 from ledgerloom.functions.columns import record
 from ledgerloom.functions.dates import moment
-from ledgerloom.operators.joins import children_of
+from ledgerloom.operators.joins import broadcast_if_small, children_of
 from ledgerloom.rules import (
     ORDER_KEY,
     is_effective_payment,
@@ -37,6 +37,11 @@ _MATCH_SCHEMA = """
 """
 
 
+def _headers_of(touched: DataFrame, headers: DataFrame, keys: list[str]) -> DataFrame:
+    """The headers that a batch touches, picked out without shuffling the whole fixed table in every batch."""
+    return children_of(headers, broadcast_if_small(touched.select(*keys)), keys)
+
+
 def order_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The table that ``start_order_totals`` keeps current."""
     return KeyedTable(spark, f"{folder}/orders", _ORDER_SCHEMA, ORDER_KEY)
@@ -56,7 +61,7 @@ def start_order_totals(
 
     def totals(touched: DataFrame) -> DataFrame:
         return (
-            children_of(touched, recent_orders(tables), ORDER_KEY)
+            children_of(touched, _headers_of(touched, recent_orders(tables), ORDER_KEY), ORDER_KEY)
             .withColumn("lines", F.filter("versions", is_newest))
             .select(*ORDER_KEY, F.col("lines.line_no").alias("line_numbers"), order_amount("lines").alias("amount"))
         )
@@ -84,7 +89,7 @@ def start_voucher_balances(
     )
 
     def balances(touched: DataFrame) -> DataFrame:
-        invoices = tables["apinv_hdr"].select("voucher_no", "invoice_amount")
+        invoices = _headers_of(touched, tables["apinv_hdr"], ["voucher_no"]).select("voucher_no", "invoice_amount")
         remaining = F.col("invoice_amount") - F.col("settled")
         return touched.join(invoices, "voucher_no", "left").withColumn("remaining", remaining)
 
@@ -102,7 +107,7 @@ def receipt_voucher_matches(spark: SparkSession, folder: str) -> DataFrame:
 def _timed(rows: DataFrame, key: str, side: str, longest_delay: timedelta | None) -> DataFrame:
     """One side of the match. Its time is also given as an instant, which watermarks need, and as a ``span``."""
     micros = F.timestamp_diff("MICROSECOND", moment("1970-01-01"), "date_created")
-    rows = rows.select(
+    rows = rows.dropna(subset=["po_no", "date_created"]).select(
         key,
         "po_no",
         F.col("date_created").alias(f"{side}_at"),
