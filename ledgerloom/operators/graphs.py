@@ -1,6 +1,7 @@
 """Following links of any length between bigint nodes, in a logarithmic number of passes."""
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,11 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.numbers import or_zero
 from ledgerloom.operators.forests import contract_edges
 from ledgerloom.operators.joins import join_group_facts
-from ledgerloom.runtime import pin
+from ledgerloom.runtime import pin, shared_folder
+from ledgerloom.sinks.batches import BatchLog
+from ledgerloom.sinks.folders import Folder
+
+_PASSES_PER_TABLE = 8
 
 
 def shared_value_components(rows: DataFrame, node: str, shared: Sequence[str], name: str) -> DataFrame:
@@ -32,22 +37,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
     also leaves a node at most one edge per partition, so the next shuffle by node has no hot key. That shuffle is
     by range, because linked records tend to have nearby numbers.
     """
-    forest = _contract(edges)
+    passes = count(1)
+    forest = _end_pass(_contract(edges), next(passes))
     while not _is_settled(forest):
         lowest = forest.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("grandparent"))
         lifted = join_group_facts(forest, lowest, ["parent"], "left").select(
             "node", F.coalesce("grandparent", "parent").alias("parent")
         )
-        forest = _contract(lifted)
+        forest = _end_pass(_contract(lifted), next(passes))
     return forest
 
 
+def _end_pass(rows: DataFrame, number: int) -> DataFrame:
+    """Pin the result of a pass, now and then by way of a written table.
+
+    A checkpoint keeps the size estimate of its plan, and every self-join squares that. Unless a table resets it,
+    the planner is multiplying numbers of millions of digits after some twenty passes.
+    """
+    if number % _PASSES_PER_TABLE:
+        return pin(rows)
+    spark = rows.sparkSession
+    with Folder(spark, shared_folder(spark)).draft() as scratch:
+        return pin(BatchLog(spark, scratch.uri).append(rows))
+
+
 def _contract(edges: DataFrame) -> DataFrame:
     def within_partitions(part: DataFrame) -> DataFrame:
         # Sorted, so that a retried task cuts the same pieces and emits the same edges as the attempt it replaces.
         return part.sortWithinPartitions("node", "parent").mapInArrow(contract_edges, "node bigint, parent bigint")
 
-    return pin(within_partitions(within_partitions(edges).repartitionByRange("node")))
+    return within_partitions(within_partitions(edges).repartitionByRange("node"))
 
 
 def _is_settled(forest: DataFrame) -> bool:
@@ -63,14 +82,14 @@ def trace_roots(links: DataFrame) -> DataFrame:
     Every pass lets a node jump to where its known ancestor has got to, which doubles the distance covered.
     """
     paths = links.select("node", F.col("parent").alias("root"), F.lit(1).alias("depth"), F.lit(False).alias("done"))
-    while True:
+    passes = count(1)
+    while not (unfinished := paths.where(~F.col("done"))).isEmpty():
         onward = paths.toDF("root", "next_root", "next_depth", "next_done")
-        jumped = paths.where(~F.col("done")).join(onward, "root", "left").select(
+        jumped = unfinished.join(onward, "root", "left").select(
             "node",
             F.coalesce("next_root", "root").alias("root"),
             (F.col("depth") + or_zero("next_depth")).alias("depth"),
             F.coalesce("next_done", F.lit(True)).alias("done"),
         )
-        paths = pin(paths.where("done").unionByName(jumped))
-        if paths.where(~F.col("done")).isEmpty():
-            return paths.drop("done")
+        paths = _end_pass(paths.where("done").unionByName(jumped), next(passes))
+    return paths.drop("done")
