@@ -10,13 +10,21 @@ from pyspark.sql import DataFrame
 _JOB_PACKAGES = ("feeds", "orders", "plans", "reports", "models")
 
 
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    return (
+        not function.__name__.startswith("_")
+        and list(signature.parameters)[:2] == ["spark", "source"]
+        and signature.return_annotation is DataFrame
+    )
+
+
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job, grouped by package."""
     found = {}
     for package in (importlib.import_module(f"ledgerloom.{name}") for name in _JOB_PACKAGES):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
-                takes_a_source = list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
-                if takes_a_source and function.__module__ == entry.name and not name.startswith("_"):
+                if function.__module__ == entry.name and _is_job(function):
                     found[name] = function
     return found
