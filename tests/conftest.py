@@ -5,7 +5,7 @@ import os
 import pytest
 
 from ledgerloom import build_session
-from tests.sample_data import settings, write_empty_copy, write_roughened_copy
+from tests.sample_data import MANY_PARTITIONS, settings, write_empty_copy, write_roughened_copy
 
 
 @pytest.fixture(scope="session")
@@ -43,10 +43,7 @@ def empty_folder(tiny_folder, tmp_path_factory) -> str:
 
 @pytest.fixture
 def many_partitions(spark):
-    """Plan small data the way large data is planned: nothing is broadcast and no partitions are merged."""
-    with settings(
-        spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    ):
+    with settings(spark, MANY_PARTITIONS):
         yield
 
 

@@ -17,6 +17,12 @@ from pyspark.sql.types import StructType
 from ledgerloom import ErpTables
 from ledgerloom.sources.schemas import SCHEMAS
 
+# Small data is then planned the way large data is: nothing is broadcast and no partitions are merged.
+MANY_PARTITIONS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 # The columns that the extracts never leave null and that roughening therefore keeps.
 _KEPT = {
     "po_hdr": {"po_no", "company_no"},

@@ -13,6 +13,7 @@ from ledgerloom.operators.ordered import sorted_slices
 from ledgerloom.orders.records import render_sets
 from ledgerloom.orders.validation import check_requests
 from ledgerloom.plans.extract_load import erp_extract_load, loaded_tables
+from ledgerloom.runtime import pin, run_together
 from ledgerloom.sql_statements import statement
 from tests.comparison import assert_matches_sql
 from tests.sample_data import settings
@@ -34,15 +35,21 @@ def plan_of(rows) -> str:
         return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", jobs())
-def test_no_job_pairs_all_rows_sorts_in_one_task_or_runs_python_per_row(spark, tiny_folder, monkeypatch, name):
-    plans, frame_type = [], type(spark.range(0))
-    checkpoint, writer = frame_type.checkpoint, frame_type.write.fget
-    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
-    monkeypatch.setattr(frame_type, "write", property(lambda rows: plans.append(plan_of(rows)) or writer(rows)))
-    plans.append(plan_of(jobs()[name](spark, tiny_folder)))
+def test_no_job_pairs_all_rows_sorts_in_one_task_or_runs_python_per_row(spark, tiny_folder, monkeypatch):
     unpartitioned_window = r"Window .*\n.*Sort .*\n.*Exchange SinglePartition"
-    assert not re.search(f"CartesianProduct|NestedLoopJoin|BatchEvalPython|{unpartitioned_window}", "\n".join(plans))
+    forbidden = re.compile(f"CartesianProduct|NestedLoopJoin|BatchEvalPython|{unpartitioned_window}")
+
+    def checked(rows):
+        assert not forbidden.search(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    frame_type = type(spark.range(0))
+    checkpoint, writer = frame_type.checkpoint, frame_type.write.fget
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: checkpoint(checked(rows)))
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: writer(checked(rows))))
+    run_together(spark, lambda job: checked(job(spark, tiny_folder)), jobs().values())
+    with pytest.raises(AssertionError):
+        checked(spark.range(9).selectExpr("row_number() OVER (ORDER BY -id)"))
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, tiny_folder):
@@ -100,6 +107,18 @@ def test_a_hot_group_is_split_when_its_facts_are_joined_back(spark):
     assert "skew=true" in plan_of(regrouped)
 
 
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [("purchase_order_lines", "po_line"), ("payables_aging", "apinv_hdr"), ("invoice_amount_outliers", "apinv_hdr")],
+)
+def test_the_join_on_a_hot_item_or_vendor_is_split(spark, rough_folder, name, table):
+    tables = open_tables(spark, rough_folder)
+    with settings(spark, EAGER_SKEW_SPLITS):
+        result = jobs()[name](spark, tables.replace(**{table: pin(tables[table].repartition(4))}))
+        result.collect()
+    assert "skew=true" in plan_of(result)
+
+
 @pytest.mark.parametrize(("keys", "broadcast"), [(0, True), (10, True), (100, False)])
 def test_keys_are_broadcast_only_while_they_are_small(spark, monkeypatch, keys, broadcast):
     monkeypatch.setattr(joins, "LARGEST_BROADCAST_BYTES", 1000)

@@ -1,21 +1,48 @@
-"""Every job that has a SQL statement returns exactly what the statement says."""
+"""Every job returns exactly what its SQL statement says, and copes with empty tables.
+
+On small tables a job spends most of its time planning on one core, so the jobs run side by side in a fixture and
+each test reports the outcome of one.
+"""
+
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from ledgerloom.catalog import jobs
 from ledgerloom.sql_statements import statement, statement_names
 from tests.comparison import assert_matches_sql
+from tests.sample_data import MANY_PARTITIONS, settings
+
+
+def check_side_by_side(spark, folder, request) -> dict[str, Future]:
+    def check(name):
+        result = jobs()[name](spark, folder)
+        if name in statement_names():
+            assert_matches_sql(result, statement(name), folder)
+        else:
+            assert result.collect() == []
+
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, name) for name in {test.callspec.params["name"] for test in tests}}
+
+
+@pytest.fixture(scope="module", params=["small", "rough"])
+def outcomes(spark, request):
+    with settings(spark, MANY_PARTITIONS if request.param == "rough" else {}):
+        return check_side_by_side(spark, request.getfixturevalue(f"{request.param}_folder"), request)
+
+
+@pytest.fixture(scope="module")
+def outcomes_on_empty_tables(spark, empty_folder, request):
+    return check_side_by_side(spark, empty_folder, request)
 
 
 @pytest.mark.parametrize("name", statement_names())
-def test_job_matches_its_statement(spark, folder, name):
-    assert_matches_sql(jobs()[name](spark, folder), statement(name), folder)
+def test_job_matches_its_statement(outcomes, name):
+    outcomes[name].result()
 
 
 @pytest.mark.parametrize("name", jobs())
-def test_job_copes_with_empty_tables(spark, empty_folder, name):
-    result = jobs()[name](spark, empty_folder)
-    if name in statement_names():
-        assert_matches_sql(result, statement(name), empty_folder)
-    else:
-        assert result.collect() == []
+def test_job_copes_with_empty_tables(outcomes_on_empty_tables, name):
+    outcomes_on_empty_tables[name].result()
