@@ -121,7 +121,9 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
     match arguments.stream:
         case "intake":
-            query = orders.start_order_intake(arriving("orders_received"), open_staging(spark, tables, state), every)
+            files = arguments.json_files
+            inbox = read_payload_files(spark, files, streaming=True) if files else arriving("orders_received")
+            query = orders.start_order_intake(inbox, open_staging(spark, tables, state), every)
         case "export":
             staging = StagingArea(spark, state)
             sets = arriving("staged_orders").union(orders.newly_staged(staging))
@@ -185,6 +187,7 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = command("stream", _stream, "input", "state")
     stream.add_argument("stream", choices=_STREAMS)
+    stream.add_argument("--json-files", help="a folder of request files for 'intake', in place of the inbox table")
     stream.add_argument("--output", help="where 'export' writes its files")
     stream.add_argument("--minutes", type=float, default=orders.EXPORT_INTERVAL / timedelta(minutes=1))
     stream.add_argument("--once", action="store_true", help="stop after catching up")

@@ -8,13 +8,14 @@ from ledgerloom.functions.numbers import parse_digits
 _SIGN_BIT = -(2**63)
 
 
-def read_payload_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_payload_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """One request per ``*.json`` file, in the shape of the inbox table and with its text unparsed.
 
     A file named like ``1041.json`` has that id, which decides the order of numbering. Any other name is hashed
     to a negative id, so that a later run recognizes the file too.
     """
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json")
+    reader = spark.readStream if streaming else spark.read
+    files = reader.text(folder, wholetext=True, pathGlobFilter="*.json")
     stem = F.regexp_replace("_metadata.file_name", r"\.json\z", "")
     modified = F.to_utc_timestamp("_metadata.file_modification_time", F.current_timezone())
     return files.select(

@@ -14,7 +14,7 @@ from ledgerloom.sinks.batches import BatchLog
 from ledgerloom.sinks.folders import Folder
 from ledgerloom.sql_statements import statement
 from tests.comparison import assert_matches_sql
-from tests.sample_data import frame, make_tables, tuples_of
+from tests.sample_data import frame, make_tables, settings, tuples_of
 from tests.sample_orders import staged_set
 
 
@@ -139,7 +139,8 @@ def test_a_stop_before_marking_leaves_sets_pending(spark, tmp_path, monkeypatch)
 
 
 def test_bulk_files_hold_the_single_files_unbroken(spark, tiny_folder, tmp_path):
-    export.order_export_bulk(spark, tiny_folder, output=str(tmp_path))
+    with settings(spark, {"mapreduce.output.fileoutputformat.compress": "true"}):
+        export.order_export_bulk(spark, tiny_folder, output=str(tmp_path))
     single = export.order_export(spark, tiny_folder).collect()
     for kind in ("SOH", "SOL"):
         bulk = "".join(path.read_text() for path in (tmp_path / "batch-00000001" / kind).glob("part-*"))

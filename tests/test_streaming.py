@@ -1,5 +1,6 @@
 """The streaming jobs across batches, restarts and repeated batches."""
 
+import json
 import time
 from collections import defaultdict
 from datetime import datetime, timedelta
@@ -10,6 +11,7 @@ from ledgerloom.orders.export import order_export
 from ledgerloom.orders.intake import acknowledgements
 from ledgerloom.orders.staging import StagingArea, open_staging
 from ledgerloom.sinks.folders import Folder
+from ledgerloom.sources.inbox import read_payload_files
 from ledgerloom.sources.tables import open_tables
 from ledgerloom.streaming import inbox_monitors, orders, payables
 from ledgerloom.streaming.micro_batches import read_stream
@@ -62,6 +64,16 @@ def test_streamed_intake_equals_one_batch(spark, tiny_folder, arrivals):
     )
 
 
+def test_request_files_are_taken_in_as_they_arrive(spark, arrivals, tmp_path):
+    staging, inbox = StagingArea(spark, arrivals.state), tmp_path / "inbox"
+    inbox.mkdir()
+    for number in (5, 6):
+        # The repeated key needs a session setting, which has to reach the stream's own session too.
+        (inbox / f"{number}.json").write_text('{"header": 1, ' + json.dumps(order(), indent=2)[1:])
+        arrivals.run(orders.start_order_intake(read_payload_files(spark, str(inbox), streaming=True), staging))
+    assert tuples_of(staging.taken_in().select("payload_id", "import_set_no")) == [(5, "1"), (6, "2")]
+
+
 def test_streamed_export_writes_the_same_bytes_as_the_batch_export(spark, tiny_folder, arrivals, tmp_path):
     staging, folder = StagingArea(spark, arrivals.state), Folder(spark, f"{tmp_path}/files")
     rows = read_table(tiny_folder, "staged_orders")
