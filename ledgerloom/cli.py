@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.catalog import jobs
 from ledgerloom.defaults import SOURCE_ID
+from ledgerloom.feeds.items import lookup_items
 from ledgerloom.feeds.payables_feeds import PAYABLES_FEEDS
-from ledgerloom.feeds.sales_orders import SALES_ORDERS
+from ledgerloom.feeds.purchase_orders import lookup_order_documents
+from ledgerloom.feeds.sales_orders import SALES_ORDERS, lookup_sales_order_documents
 from ledgerloom.operators.paging import Page
 from ledgerloom.orders.staging import StagingArea, open_staging
 from ledgerloom.parameters import ParameterError, require_known
@@ -34,6 +36,11 @@ _FEEDS = PAYABLES_FEEDS | {SALES_ORDERS.name: SALES_ORDERS}
 _STREAMS = (
     "intake", "export", "intake-monitor", "resubmissions", "order-totals", "voucher-balances", "receipt-matches"
 )
+_LOOKUPS = {
+    "purchase-orders": (lookup_order_documents, "po_no bigint, company_no string"),
+    "sales-orders": (lookup_sales_order_documents, "reference string"),
+    "items": (lookup_items, "requested_id string"),
+}
 _USAGE_ERROR = 2
 
 
@@ -86,6 +93,13 @@ def _publish_feed(spark: SparkSession, arguments: argparse.Namespace) -> DataFra
     return feed.envelope(tables, page, **filters).select("*" if paged else "total")
 
 
+def _lookup(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Answer a CSV file of requests, one per line and without a title row."""
+    lookup, schema = _LOOKUPS[arguments.kind]
+    requests = spark.read.csv(arguments.requests, schema, escape='"')
+    return lookup(open_tables(spark, _source(spark, arguments)), requests)
+
+
 def _carry_orders(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Take in order requests and export all pending orders. Repeat the command to finish a run that stopped."""
     if arguments.json_files:
@@ -117,7 +131,7 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     every = None if arguments.once else timedelta(minutes=arguments.minutes)
 
     def arriving(table: str) -> DataFrame:
-        return read_stream(spark, table, table_path(arguments.input, table))
+        return read_stream(spark, table, table_path(arguments.input, table), arguments.files_per_batch)
 
     match arguments.stream:
         case "intake":
@@ -173,6 +187,8 @@ def _parser() -> argparse.ArgumentParser:
     paging.add_argument("--page", type=int)
     paging.add_argument("--page-files", action="store_true")
 
+    command("lookup", _lookup, "input", "requests").add_argument("kind", choices=_LOOKUPS)
+
     carry = command("carry-orders", _carry_orders, "inbox", "staging", "output")
     carry.add_argument("--json-files", action="store_true", help="the inbox is a folder with one request per file")
     carry.add_argument("--earlier-sets", help="Parquet table of the sets staged before the staging folder existed")
@@ -190,6 +206,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--json-files", help="a folder of request files for 'intake', in place of the inbox table")
     stream.add_argument("--output", help="where 'export' writes its files")
     stream.add_argument("--minutes", type=float, default=orders.EXPORT_INTERVAL / timedelta(minutes=1))
+    stream.add_argument("--files-per-batch", type=int, help="works off a backlog of table files in steps")
     stream.add_argument("--once", action="store_true", help="stop after catching up")
     return parser
 

@@ -5,7 +5,7 @@ import pytest
 from ledgerloom.catalog import jobs
 from ledgerloom.cli import main
 from ledgerloom.streaming.micro_batches import LARGE_STATE_SETTINGS
-from tests.sample_data import read_json_lines, settings
+from tests.sample_data import read_json_lines, read_table, settings, tuples_of
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -56,6 +56,22 @@ def test_publishing_feeds(tiny_folder, tmp_path):
     assert (tmp_path / "orders" / "batch-00000002" / "page-000002.json").exists()
 
 
+@pytest.mark.parametrize(
+    ("kind", "table", "columns"),
+    [
+        ("purchase-orders", "po_hdr", ["po_no"]),
+        ("purchase-orders", "po_hdr", ["po_no", "company_no"]),
+        ("sales-orders", "oe_order_line", ["order_no"]),
+        ("items", "inv_mast", ["item_id"]),
+    ],
+)
+def test_looking_up_a_file_of_requests(spark, tiny_folder, tmp_path, kind, table, columns):
+    known = max(read_table(tiny_folder, table), key=lambda row: next(iter(row.values())))
+    (tmp_path / "requests.csv").write_text("404\n" + ",".join(str(known[name]) for name in columns))
+    assert run(f"lookup {kind} --input {tiny_folder} --requests {tmp_path}/requests.csv --result {tmp_path}/out") == 0
+    assert tuples_of(spark.read.parquet(f"{tmp_path}/out").select("found")) == [(False,), (True,)]
+
+
 def test_carrying_orders_in_one_run_and_as_streams_gives_the_same_files(spark, tiny_folder, tmp_path):
     inputs = f"--inbox {tiny_folder}/orders_received.parquet --earlier-sets {tiny_folder}/staged_orders.parquet"
     assert run(f"carry-orders {inputs} --staging {tmp_path}/staging --output {tmp_path}/batch") == 0

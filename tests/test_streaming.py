@@ -64,6 +64,16 @@ def test_streamed_intake_equals_one_batch(spark, tiny_folder, arrivals):
     )
 
 
+def test_a_backlog_is_worked_off_in_order_in_several_batches(spark, arrivals, tmp_path):
+    for number in (1, 2, 3):
+        rows = frame(spark, "orders_received", requests(order(), first_id=number))
+        rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/inbox")
+    staging, inbox = StagingArea(spark, arrivals.state), read_stream(spark, "orders_received", f"{tmp_path}/inbox", 1)
+    orders.start_order_intake(inbox, staging).awaitTermination()
+    assert staging.intakes.numbers() == [1, 2, 3]
+    assert tuples_of(staging.taken_in().select("payload_id", "import_set_no")) == [(1, "1"), (2, "2"), (3, "3")]
+
+
 def test_request_files_are_taken_in_as_they_arrive(spark, arrivals, tmp_path):
     staging, inbox = StagingArea(spark, arrivals.state), tmp_path / "inbox"
     inbox.mkdir()
