@@ -48,8 +48,8 @@ HASHED_IDS = range(10**8, 16**8)
 def with_set_ids(sets: DataFrame, hashed_ids: range = HASHED_IDS) -> DataFrame:
     """Add ``set_id``: eight hexadecimal digits that differ between orders and are the same on a rerun.
 
-    Hashing every order into 32 bits would collide within some ten thousand orders, so only the few set numbers
-    that are not plain integers are hashed.
+    Hashing every order into 32 bits would likely collide within a hundred thousand orders, so only the few set
+    numbers that are not plain integers are hashed.
     """
     plain = F.col("import_set_no").rlike(r"\A[1-9][0-9]{0,7}\z")
     others = sets.where(~plain)
