@@ -1,11 +1,14 @@
 """The command line."""
 
+import json
+
 import pytest
 
 from ledgerloom.catalog import jobs
 from ledgerloom.cli import main
 from ledgerloom.streaming.micro_batches import LARGE_STATE_SETTINGS
 from tests.sample_data import read_json_lines, read_table, settings, tuples_of
+from tests.sample_orders import order
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -72,6 +75,14 @@ def test_looking_up_a_file_of_requests(spark, tiny_folder, tmp_path, kind, table
     assert tuples_of(spark.read.parquet(f"{tmp_path}/out").select("found")) == [(False,), (True,)]
 
 
+def test_carrying_request_files_into_a_new_staging_area(tmp_path):
+    (tmp_path / "1.json").write_text(json.dumps(order()))
+    assert run(
+        f"carry-orders --inbox {tmp_path} --json-files --staging {tmp_path}/staging --output {tmp_path}/out"
+    ) == 0
+    assert (tmp_path / "out" / "SOH1.txt").read_text().startswith("0001\t42\t\tC1\t3\t")
+
+
 def test_carrying_orders_in_one_run_and_as_streams_gives_the_same_files(spark, tiny_folder, tmp_path):
     inputs = f"--inbox {tiny_folder}/orders_received.parquet --earlier-sets {tiny_folder}/staged_orders.parquet"
     assert run(f"carry-orders {inputs} --staging {tmp_path}/staging --output {tmp_path}/batch") == 0

@@ -1,5 +1,6 @@
-"""The reports that have no SQL statement: linked records against plain search, and estimates against exact counts."""
+"""Linked records against plain search, the quarantine of dropped rows, and estimates against exact counts."""
 
+import json
 import re
 from collections import Counter, defaultdict
 
@@ -7,6 +8,7 @@ import pytest
 
 from ledgerloom.functions.text import WHITE_SPACE
 from ledgerloom.reports import estimates, links
+from ledgerloom.reports.feed_quality import feed_dropped_rows
 from tests.comparison import fetch
 from tests.plain_graphs import lowest_reachable
 from tests.sample_data import make_tables, read_table, tuples_of
@@ -48,6 +50,15 @@ def test_similar_item_groups(spark, folder):
     )
 
 
+def test_dropped_rows_are_quarantined_whole_under_each_rule_they_fail(spark, tmp_path):
+    tables = make_tables(spark, receipt_line=[{"receipt_number": 5, "po_number": 404, "qty_received": 2}])
+    feed_dropped_rows(spark, tables, output=str(tmp_path))
+    stored = tuples_of(spark.read.parquet(f"{tmp_path}/batch-00000001"))
+    assert [rule for rule, _ in stored] == ["receipt_item", "receipt_order"]
+    for _, text in stored:
+        assert json.loads(text).items() >= {"receipt_number": 5, "inv_mast_uid": None, "qty_received": 2}.items()
+
+
 @pytest.fixture(params=["large_folder", "rough_folder"])
 def estimated_folder(request):
     return request.getfixturevalue(request.param)

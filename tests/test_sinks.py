@@ -1,5 +1,6 @@
 """Publishing in whole batches, and the shared folder."""
 
+import tempfile
 from types import SimpleNamespace
 
 import pytest
@@ -71,6 +72,14 @@ def test_pinned_rows_go_to_the_folder_that_the_session_names():
     assert chosen[1:] == ["hdfs://cluster/shared"]
 
 
+def test_a_local_session_gets_a_folder_of_its_own(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert {shared_folder(session), shared_folder(session)} == set(map(str, tmp_path.iterdir())) == set(chosen[1:])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -109,7 +109,8 @@ def test_held_sets_are_retried_without_new_arrivals(spark, arrivals, tmp_path):
     obstacle.rmdir()
     assert exported_after_a_cycle() == ["1", "2"]
     arrivals.add("staged_orders", [staged_set("3")])
-    assert exported_after_a_cycle() == ["1", "2", "3"]
+    assert exported_after_a_cycle() == exported_after_a_cycle() == ["1", "2", "3"]
+    assert staging.ledger.cycles.numbers() == [1, 2, 3]
 
 
 def test_export_follows_intake_and_runs_at_start_up(spark, arrivals, tmp_path):
