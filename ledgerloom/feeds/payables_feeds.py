@@ -9,7 +9,7 @@ from ledgerloom.feeds.feed import Feed
 from ledgerloom.feeds.payment_terms import PAYMENT_TERMS
 from ledgerloom.feeds.payments import PAYMENTS
 from ledgerloom.feeds.purchase_orders import PURCHASE_ORDERS
-from ledgerloom.feeds.receipts import RECEIPTS
+from ledgerloom.feeds.receipts import RECEIPTS, count_receipt_rows
 from ledgerloom.feeds.suppliers import SUPPLIERS
 from ledgerloom.feeds.vouchers import VOUCHERS
 from ledgerloom.functions.columns import record
@@ -29,6 +29,8 @@ def payables_feeds(names: Iterable[str] | None = None) -> list[Feed]:
 def _source_row_count(tables: ErpTables, feed: Feed) -> DataFrame:
     if feed is PAYMENT_TERMS:
         return tables.setup("terms").agg(F.count_distinct("terms_id").alias("total"))
+    if feed is RECEIPTS:
+        return count_receipt_rows(tables)
     return feed.select(tables).agg(F.count("*").alias("total"))
 
 

@@ -7,13 +7,14 @@ from ledgerloom.defaults import HISTORY_START
 from ledgerloom.feeds.feed import Feed
 from ledgerloom.functions.codes import currency_code_or_id
 from ledgerloom.functions.columns import keep_fields, record
-from ledgerloom.functions.numbers import as_totals, zero_to_null
+from ledgerloom.functions.numbers import as_totals, total, zero_to_null
 from ledgerloom.functions.text import clean_text, id_text, trim
 from ledgerloom.operators.filters import changed_since, where_equal, within_dates
+from ledgerloom.operators.joins import children_of, join_group_facts
 from ledgerloom.operators.nesting import collect_in_order, first_in_order
 from ledgerloom.operators.paging import Page
 from ledgerloom.parameters import Moment
-from ledgerloom.rules import RECEIPT_LINE_KEY, invoiced_per_receipt_line, live_receipts
+from ledgerloom.rules import RECEIPT_LINE_KEY, invoiced_per_receipt_line, live_receipts, recent_receipts
 from ledgerloom.sources.tables import ErpTables, Source, open_tables
 
 _HEADER_COLUMNS = ("po_number", "company_no", "location_id", "currency_id", "date_created", "approved")
@@ -38,6 +39,19 @@ def select_receipts(
     return lines.join(orders, "po_number").join(items, "inv_mast_uid")
 
 
+def count_receipt_rows(tables: ErpTables) -> DataFrame:
+    """The ``total`` of rows that ``select_receipts`` gives without filters.
+
+    Counts are joined instead of rows. Rows that hold nothing but a hot key compress so well that adaptive
+    execution would not see their partition as oversized.
+    """
+    orders = tables["po_hdr"].groupBy(F.col("po_no").alias("po_number")).agg(F.count("*").alias("orders"))
+    lines = recent_receipts(tables).groupBy("po_number", "inv_mast_uid").agg(F.count("*").alias("lines"))
+    rows = F.sum(F.col("lines") * F.col("orders")).alias("rows")
+    items = join_group_facts(lines, orders, ["po_number"]).groupBy("inv_mast_uid").agg(rows)
+    return children_of(items, tables["inv_mast"], ["inv_mast_uid"]).agg(total("rows").alias("total"))
+
+
 def match_invoices(lines: DataFrame, tables: ErpTables) -> DataFrame:
     """Recompute ``vouch_complete`` from the invoices, as the stored flag is often stale.
 

@@ -15,8 +15,8 @@ PAYABLES_PAGE_SIZE = 500
 LARGEST_PAYABLES_PAGE = 2000
 ITEM_PAGE_SIZE = 100
 
-# A top-k keeps every row up to the end of the page in one task, so deeper pages are numbered instead.
-DEEPEST_TOP_K = 20_000
+# A top-k sends each partition's rows up to the end of the page to one task, so deeper pages are numbered instead.
+DEEPEST_TOP_K = 2 * LARGEST_PAYABLES_PAGE
 
 
 @dataclass(frozen=True)
