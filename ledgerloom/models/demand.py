@@ -35,19 +35,19 @@ def monthly_demand(tables: ErpTables, start: Column) -> DataFrame:
 
 
 def seasonal_factors(history: DataFrame) -> list[float]:
-    """For each age modulo 12, how such a month compares with the average of its year, over the complete years."""
-    months = history.groupBy("age").agg(F.sum("quantity").cast("double").alias("quantity"))
-    years = months.groupBy(F.floor((F.col("age") - 1) / 12)).agg(
-        F.collect_list(F.struct("age", "quantity")).alias("months"), F.avg("quantity").alias("average")
-    )
-    factors = (
-        years.where(F.size("months") == 12)
-        .select(F.inline("months"), "average")
-        .groupBy(F.col("age") % 12)
-        .agg((F.sum(F.col("quantity") / F.col("average")) + FLAT_YEARS) / (F.count("*") + FLAT_YEARS))
-    )
-    known = dict(factors.collect())
-    return [known.get(month, 1.0) for month in range(12)]
+    """For each age modulo 12, how such a month compares with the average of its year, over the complete years.
+
+    A year is complete if the history reaches back to its start. A month without sales counts as 0, and the damping
+    keeps its factor above that. One total per calendar month is collected.
+    """
+    months = dict(history.groupBy("age").agg(F.sum("quantity").cast("double")).collect())
+    shares, years = [float(FLAT_YEARS)] * 12, FLAT_YEARS
+    for oldest in range(12, max(months, default=0) + 1, 12):
+        sold = {age: months[age] for age in range(oldest - 11, oldest + 1) if age in months}
+        for age, quantity in sold.items():
+            shares[age % 12] += 12 * quantity / sum(sold.values())
+        years += bool(sold)
+    return [share / years for share in shares]
 
 
 def item_demand_forecast(

@@ -1,8 +1,9 @@
-"""The ledger account for an invoice line that has no purchase order, suggested from its wording and vendor."""
+"""The ledger account for an invoice line that has no purchase order, suggested from its wording and vendor.
+
+The model is multinomial naive Bayes. Every vendor is a token, so it grows with the data: it is stored as two tables
+and applied by joins.
+"""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +18,8 @@ from ledgerloom.parameters import Moment
 from ledgerloom.runtime import pin
 from ledgerloom.sources.tables import ErpTables, Source, open_tables
 
-# Bounds the model, which holds one weight per token and account.
-VOCABULARY_SIZE = 50_000
+# Every token counts as if each account had used it this much more.
+SMOOTHING = 0.5
 
 
 def expense_lines(tables: ErpTables) -> DataFrame:
@@ -36,22 +37,47 @@ def expense_lines(tables: ErpTables) -> DataFrame:
 
 
 def train_account_model(lines: DataFrame, store: ModelStore) -> None:
-    """Fit a naive Bayes classifier to expense lines and save it as a new version."""
-    accounts = StringIndexer(inputCol="purchase_account", outputCol="label").fit(lines)
-    pipeline = Pipeline(
-        stages=[
-            CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE),
-            NaiveBayes(weightCol="lines"),
-            IndexToString(inputCol="prediction", outputCol="suggested_account", labels=accounts.labels),
-        ]
+    """Count how often each account uses each token, and save that as a new version."""
+    account = F.col("purchase_account").alias("account")
+    uses = lines.select(F.explode("tokens").alias("token"), account, "lines")
+    evidence = uses.groupBy("token", "account").agg(F.log1p(F.sum("lines") / SMOOTHING).alias("evidence"))
+    vocabulary = uses.select("token").distinct().count()
+    accounts = lines.groupBy(account).agg(
+        F.log(F.sum("lines")).alias("prior"),
+        F.log(F.sum(F.col("lines") * F.size("tokens")) / SMOOTHING + vocabulary).alias("token_cost"),
     )
     with store.versions.publish() as version:
-        pipeline.fit(accounts.transform(lines)).save(version.uri)
+        evidence.write.parquet(f"{version.uri}/tokens")
+        accounts.write.parquet(f"{version.uri}/accounts")
 
 
 def suggest_accounts(lines: DataFrame, store: ModelStore) -> DataFrame:
-    """Add the ``suggested_account`` of the latest saved version, which reads only the ``tokens``."""
-    return PipelineModel.load(store.versions.latest().uri).transform(lines)
+    """Add the ``suggested_account`` of the latest saved version, which reads only the ``tokens``.
+
+    The candidates are the accounts that have used one of the tokens. Without any, it is the commonest account.
+    """
+    version = store.versions.latest()
+    evidence, accounts = (version.spark.read.parquet(f"{version.uri}/{name}") for name in ("tokens", "accounts"))
+    uses = lines.select("tokens").distinct().select("tokens", F.posexplode("tokens").alias("place", "token"))
+    candidates = (
+        join_group_facts(uses, evidence, ["token"])
+        .groupBy("tokens", "account")
+        .agg(F.sum("evidence").alias("evidence"), F.collect_set("place").alias("places"))
+    )
+    wordings = join_group_facts(candidates, accounts, ["account"]).groupBy("tokens").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("known_tokens"),
+        F.collect_list(F.struct("account", "prior", "evidence", "token_cost")).alias("candidates"),
+    )
+    ranked = F.transform(
+        "candidates",
+        lambda one: F.struct(
+            F.round(F.col("known_tokens") * one["token_cost"] - one["prior"] - one["evidence"], 9).alias("surprise"),
+            one["account"].alias("account"),
+        ),
+    )
+    best = wordings.select("tokens", F.array_min(ranked)["account"].alias("suggested_account"))
+    commonest = accounts.orderBy(F.desc("prior"), "account").first().account
+    return join_group_facts(lines, best, ["tokens"], "left").fillna({"suggested_account": commonest})
 
 
 def expense_account_model(

@@ -15,7 +15,6 @@ from ledgerloom.sources.tables import Source, open_tables
 
 # A vendor's own lead times count half once it has this many orders.
 TRUSTED_AFTER_ORDERS = 1
-LONGEST_PREDICTION_DAYS = 3650.0
 
 
 def _log_days(days: str) -> Column:
@@ -63,7 +62,7 @@ def delivery_lead_time_model(
         scored = LEAD_TIMES.score(later, store)
     else:
         scored = later.withColumn("weighted_sum", _log_days("promised_days"))
-    days = F.least(F.greatest(F.expm1("weighted_sum"), F.lit(0.0)), F.lit(LONGEST_PREDICTION_DAYS))
+    days = F.greatest(F.expm1("weighted_sum"), F.lit(0.0))
     predictions = pin(scored.select(*ORDER_KEY, "actual_days", F.round(days, 2).alias("predicted_days")))
 
     training_median = training.agg(F.median("actual_days")).scalar()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.codes import is_electronic, payment_method
 from ledgerloom.functions.dates import days_between
+from ledgerloom.parameters import ParameterError
 from ledgerloom.rules import ORDER_KEY, effective_payments, recent_orders
 from ledgerloom.sources.tables import Source, open_tables
 
@@ -14,8 +15,9 @@ from ledgerloom.sources.tables import Source, open_tables
 DISTINCT_SKETCH_BITS = 14
 # Quantiles are off by at most one part in this many of the ranks.
 QUANTILE_ACCURACY = 10_000
-# Counts are off by less than 4 parts in this many of all lines.
-TRACKED_ITEMS = 12_000
+# With this many counters for each item that can be frequent, a count is off by less than a fifteenth of the share.
+COUNTERS_PER_FREQUENT_ITEM = 60
+MOST_COUNTERS = 100_000
 
 
 def approx_purchasing_breadth(spark: SparkSession, source: Source) -> DataFrame:
@@ -58,14 +60,18 @@ def approx_days_to_pay(spark: SparkSession, source: Source) -> DataFrame:
 def frequent_purchase_items(spark: SparkSession, source: Source, *, share: float = 0.005) -> DataFrame:
     """The items on at least ``share`` of all purchase-order lines, with approximate counts.
 
-    The sketch never counts too low, so no such item is missed; one slightly below the share may be reported too.
+    The sketch never counts too low, so no such item is missed; one slightly below the share may be reported too. A
+    share too small for a sketch of ``MOST_COUNTERS`` is counted exactly.
     """
-    most_reported = min(2 * math.ceil(1 / share), TRACKED_ITEMS)
-    top = F.call_function("approx_top_k", F.col("inv_mast_uid"), F.lit(most_reported), F.lit(TRACKED_ITEMS))
-    return (
-        open_tables(spark, source)["po_line"]
-        .where(F.col("inv_mast_uid").isNotNull())
-        .agg(top.alias("top"), F.count("*").alias("total_lines"))
-        .select(F.inline("top").alias("inv_mast_uid", "line_estimate"), "total_lines")
-        .where(F.col("line_estimate") / F.col("total_lines") >= share)
-    )
+    if not 0 < share <= 1:
+        raise ParameterError(f"share must be above 0 and at most 1, got {share!r}")
+    lines = open_tables(spark, source)["po_line"].where(F.col("inv_mast_uid").isNotNull())
+    counters, all_lines = math.ceil(COUNTERS_PER_FREQUENT_ITEM / share), F.count("*").alias("total_lines")
+    if counters <= MOST_COUNTERS:
+        top = F.call_function("approx_top_k", F.col("inv_mast_uid"), F.lit(2 * math.ceil(1 / share)), F.lit(counters))
+        sketched = lines.agg(top.alias("top"), all_lines)
+        counted = sketched.select(F.inline("top").alias("inv_mast_uid", "line_estimate"), "total_lines")
+    else:
+        items = lines.groupBy("inv_mast_uid").agg(F.count("*").alias("line_estimate"))
+        counted = items.withColumn("total_lines", lines.agg(all_lines).scalar())
+    return counted.where(F.col("line_estimate") / F.col("total_lines") >= share)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom import open_tables
-from ledgerloom.models.demand import item_demand_forecast
+from ledgerloom.models.demand import item_demand_forecast, seasonal_factors
 from ledgerloom.models.disputes import voucher_dispute_model
 from ledgerloom.models.expense_accounts import expense_account_model
 from ledgerloom.models.lead_times import delivery_lead_time_model
@@ -98,6 +98,28 @@ def test_suggestions_ignore_the_account_of_a_scored_line(spark):
     assert tuples_of(expense_account_model(spark, tables)) == [(2, "RENT", 2, "6100"), (2, "freight", 1, "6200")]
 
 
+def test_no_vendor_is_forgotten_however_many_there_are(spark):
+    vendor = F.col("id") % 100_000
+    vouchers = spark.range(200_000).select(
+        F.col("id").alias("voucher_no"),
+        vendor.alias("vendor_id"),
+        F.lit(None).alias("po_no"),
+        F.when(F.col("id") < 100_000, "2023-01-01").otherwise("2024-01-01").cast("timestamp_ntz").alias("date_created"),
+        F.lit("monthly service").alias("description"),
+        (vendor % 10).cast("string").alias("purchase_account"),
+    )
+    lines = vouchers.select("voucher_no", "description", "purchase_account")
+    suggested = expense_account_model(spark, make_tables(spark).replace(apinv_hdr=vouchers, apinv_line=lines))
+    assert suggested.where(F.col("suggested_account") == (F.col("voucher_no") % 10).cast("string")).count() == 100_000
+
+
+def test_a_month_without_sales_counts_as_zero_in_the_season(spark):
+    # Each of two years sells 120: nothing in one month, 100 in another and 2 in each of the rest.
+    months = [(age, 100 if age % 12 == 3 else 2) for age in range(1, 25) if age % 12 != 5]
+    factors = seasonal_factors(spark.createDataFrame(months, "age int, quantity int"))
+    assert factors == pytest.approx([{3: 5.5, 5: 0.5}.get(month, 0.6) for month in range(12)])
+
+
 def test_the_forecast_beats_repeating_the_last_month(spark, large_folder, tmp_path):
     rows = item_demand_forecast(spark, large_folder, output=str(tmp_path)).toPandas()
     demand = fetch(large_folder, "_monthly_demand")
