@@ -1,5 +1,7 @@
 """Small conveniences for building columns."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,11 @@ def record(**fields: ColumnOrName) -> Column:
     return F.struct(*[column(value).alias(name) for name, value in fields.items()])
 
 
+def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, without Spark computing the value again wherever ``use`` mentions it."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def or_empty(entries: ColumnOrName) -> Column:
     """A list, with null read as the empty list."""
     return F.coalesce(entries, F.array())

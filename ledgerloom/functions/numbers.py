@@ -1,9 +1,11 @@
 """Reading, rounding, adding and printing numbers."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.columns import ColumnOrName, column
+from ledgerloom.functions.columns import ColumnOrName, column, evaluate_once
 
 AMOUNT = "decimal(19,4)"
 TOTAL = "decimal(38,4)"
@@ -58,9 +60,12 @@ def round_money(value: Column) -> Column:
 
 def product_in_cents(amount: ColumnOrName, factor: ColumnOrName) -> Column:
     """An amount times a 19-digit rate or share, rounded once to two places with halves away from zero."""
-    amount, factor = column(amount), column(factor)
-    # Spark rounds a product wider than 38 digits by itself first. Narrowing the amount avoids that.
-    return F.coalesce(F.round(amount.try_cast("decimal(18,4)") * factor, 2), F.round(amount * factor, 2))
+    amount, factor = column(amount).cast("decimal(24,4)"), column(factor)
+    # Spark rounds a product wider than 38 digits by itself first, so the factor's fraction is multiplied apart.
+    # Cutting that part off after four places cannot move the sum across a half cent.
+    part = amount * (factor % 1)
+    cut_part = (part - part % Decimal("0.0001")).cast("decimal(24,4)")
+    return F.round(amount * factor.cast("bigint").cast("decimal(15,0)") + cut_part, 2).cast("decimal(34,2)")
 
 
 def is_numeric(trimmed: Column) -> Column:
@@ -86,6 +91,43 @@ def short_decimal(number: Column) -> Column:
     return F.rtrim(F.rtrim(number.cast("string"), F.lit("0")), F.lit("."))
 
 
+def short_rounded(trimmed: Column, places: int) -> Column:
+    """Print numeric text like ``short_decimal``, rounded to ``places`` with halves away from zero.
+
+    Null for other text, and for a number beyond the range of a double.
+    """
+    too_wide = F.when(is_numeric(trimmed) & (F.abs(trimmed.try_cast("double")) < float("inf")), trimmed)
+    return F.coalesce(
+        short_decimal(parse_decimal(trimmed, f"decimal(38,{places})")),
+        evaluate_once(too_wide, lambda text: _round_as_text(text, places)),
+    )
+
+
+def _round_as_text(number: Column, places: int) -> Column:
+    """Shift and round, digit by digit, a number that is too large for any decimal type."""
+    sign, whole, fraction, exponent = (
+        F.regexp_extract(number, r"\+?(-?)([0-9]*)\.?([0-9]*)[eE]?(.*)", group) for group in range(1, 5)
+    )
+    width = F.length(whole) + or_zero(exponent.try_cast("int")) + places + 2
+
+    def without_last(digits: Column, count: int = 1) -> Column:
+        return F.left(digits, F.length(digits) - count)
+
+    def round_last_away(digits: Column) -> Column:
+        stem = F.rtrim(without_last(digits), F.lit("9"))
+        raised = F.concat(without_last(stem), F.translate(F.substring(stem, -1, 1), "012345678", "123456789"))
+        carried = F.rpad(raised, F.length(digits) - 1, "0")
+        return F.when(F.substring(digits, -1, 1) >= "5", carried).otherwise(without_last(digits))
+
+    def with_point(digits: Column) -> Column:
+        before = F.ltrim(without_last(digits, places), F.lit("0"))
+        return short_decimal(F.concat(sign, before, F.lit("."), F.substring(digits, -places, places)))
+
+    # One digit more at each end: the first takes a carry, and the last decides the rounding.
+    shifted = F.rpad(F.concat(F.lit("0"), whole, fraction), width, "0")
+    return evaluate_once(evaluate_once(shifted, round_last_away), with_point)
+
+
 def plain_double(number: Column) -> Column:
     """Print a finite double in its shortest form without an exponent; null for an infinite one."""
     pattern = F.lit("0." + "#" * _MOST_FRACTION_DIGITS_OF_A_DOUBLE)

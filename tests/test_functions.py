@@ -28,6 +28,7 @@ def test_a_product_is_rounded_only_once(spark):
 
     products = product("0.0001", "49.999999999"), product("-0.01", "0.5"), product("900000000000000", "1.5")
     assert evaluate(spark, *products) == [0, Decimal("-0.01"), 1350000000000000]
+    assert evaluate(spark, product("-100000000000000.0001", "49.999999999")) == [-4999999999900000]
 
 
 def test_text_cleaning(spark):
