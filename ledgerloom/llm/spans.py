@@ -9,17 +9,12 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.columns import or_empty, record
+from ledgerloom.functions.columns import evaluate_once, or_empty, record
 
 CONTEXT_CHARACTERS = 40
 _UTF32_BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 
 
-def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, without Spark computing the value again wherever a lambda mentions it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def _scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Running results of an associative step over non-negative numbers, doubling the reach in each pass."""
     passes = F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int"))
