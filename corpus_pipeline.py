@@ -8,7 +8,7 @@ empty table stays empty.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.corpus import read_table, word_count
+from ledgerloom.llm.corpus import read_table, spare_name, word_count
 from ledgerloom.llm.decontamination import drop_contaminated
 from ledgerloom.llm.mixing import take_copies
 from ledgerloom.llm.near_duplicates import drop_near_duplicates
@@ -36,10 +36,10 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every secret, and bring ``n_chars`` up to date where that changed the text."""
-    masked = mask_secrets(scan_secrets(docs.select("text", F.struct("*").alias("row"))))
-    n_chars = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
-    updated = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
-    return masked.select(updated.alias("row")).select("row.*")
+    spans = spare_name(docs, "secrets")
+    masked = mask_secrets(scan_secrets(docs, name=spans), name=spans)
+    n_chars = F.when(F.size(spans) > 0, F.length("text")).otherwise(F.col("n_chars"))
+    return masked.withColumn("n_chars", n_chars).drop(spans)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

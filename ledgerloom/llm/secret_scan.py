@@ -59,8 +59,10 @@ FORMAT_RULES = (
 RULES = GENERIC_RULES + FORMAT_RULES
 
 
-def scan_secrets(versions: DataFrame, ledger: str | None = None, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Add ``secrets``, the spans (``start``, ``end``, ``kind``) in each text, by start and then in rule order.
+def scan_secrets(
+    versions: DataFrame, ledger: str | None = None, rules: Sequence[Rule] = RULES, name: str = "secrets"
+) -> DataFrame:
+    """Add the spans (``start``, ``end``, ``kind``) in each text as the column ``name``, by start and then in rule order.
 
     ``versions`` has a row for each path and revision, in any columns, with its ``text``. Pairs of a blob and a rule
     version that the ledger lacks are scanned and appended as one batch, which appears whole or not at all. The
@@ -75,14 +77,14 @@ def scan_secrets(versions: DataFrame, ledger: str | None = None, rules: Sequence
         if not unseen.isEmpty():
             findings = F.concat(*[_findings(rule) for rule in rules]).alias("findings")
             log.append(attach_texts(unseen, versions, whole_text()).select("digest", "rules", findings))
-    found = with_facts_by_digest(versions, whole_text(), _current_findings(log.read(LEDGER_SCHEMA), rules))
-    return found.withColumn("secrets", or_empty("secrets"))
+    by_blob = _current_findings(log.read(LEDGER_SCHEMA), rules).toDF("digest", name)
+    return with_facts_by_digest(versions, whole_text(), by_blob).withColumn(name, or_empty(name))
 
 
-def mask_secrets(scanned: DataFrame, mask: str = "[REDACTED]") -> DataFrame:
+def mask_secrets(scanned: DataFrame, mask: str = "[REDACTED]", name: str = "secrets") -> DataFrame:
     """Replace the spans that ``scan_secrets`` added. Other texts, null ones too, stay as they are."""
-    masked = mask_spans(whole_text(), F.col("secrets"), mask)
-    return scanned.withColumn("text", F.when(F.size("secrets") > 0, masked).otherwise(F.col("text")))
+    masked = mask_spans(whole_text(), F.col(name), mask)
+    return scanned.withColumn("text", F.when(F.size(name) > 0, masked).otherwise(F.col("text")))
 
 
 def _unseen_pairs(versions: DataFrame, ledger: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -102,7 +104,7 @@ def _findings(rule: Rule) -> Column:
 
 
 def _current_findings(ledger: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The ``secrets`` of each blob that has any, leaving out what earlier versions of the rules found."""
+    """The spans of each blob that has any, leaving out what earlier versions of the rules found."""
     versions, kinds = F.lit([rule.version for rule in rules]), F.lit([rule.kind for rule in rules])
     placed = F.transform(
         F.flatten(F.collect_list("findings")),
@@ -112,4 +114,4 @@ def _current_findings(ledger: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         F.sort_array(F.filter(placed, lambda found: found["place"] > 0)),
         lambda found: record(start=found["start"], end=found["end"], kind=kinds[found["place"] - 1]),
     )
-    return ledger.where(F.size("findings") > 0).groupBy("digest").agg(secrets.alias("secrets"))
+    return ledger.where(F.size("findings") > 0).groupBy("digest").agg(secrets)
