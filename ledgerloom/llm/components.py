@@ -17,7 +17,7 @@ def star_components(edges: DataFrame, save: Save) -> DataFrame:
     The lowest nodes themselves get no edge.
     """
     downward = edges.select(F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent"))
-    edges = save(downward.where(F.col("node") != F.col("parent")).distinct())
+    edges = save(downward.where(F.col("node") != F.col("parent")))
     while not _are_stars(edges):
         edges = save(_small_star(_large_star(edges)))
     return edges

@@ -51,16 +51,16 @@ def near_duplicate_groups(
         sets = save(_distinct_sets(linkable))
         copies = join_group_facts(linkable, sets.select("digest", F.col("node").alias("parent")), ["digest"])
 
-        members = save(_sliced(save(_neighbourhoods(sets)), ["hub"], slice_weight))
-        seats = members.select("hub", "slice", F.explode(F.array("hub", "node")).alias("node")).distinct()
+        seats = save(_sliced(save(_neighbourhoods(sets)), slice_weight))
         texts = save(corpus.join(seats, "node", "left_semi").distinct())
-        links = _link_blocks(seats.withColumn("component", F.col("node")), ["hub", "slice"], texts, minhash)
+        links = save(_link_blocks(seats.withColumn("component", F.col("node")), ["hub", "slice"], texts, minhash))
         stars = star_components(copies.select("node", "parent").unionByName(links), save)
 
-        rest = _undecided(members.where(F.col("slices") > 1), stars, texts, minhash, save)
-        if not rest.isEmpty():
-            links = save(_link_blocks(_tiles(rest, slice_weight, save), ["hub", "first", "second"], texts, minhash))
-            stars = stars if links.isEmpty() else star_components(stars.unionByName(links), save)
+        crowded = seats.where((F.col("slices") > 1) & (F.col("node") != F.col("hub")))
+        if not crowded.isEmpty():
+            tiles = _tiles(_undecided(crowded, stars, texts, minhash, save), slice_weight)
+            links = save(_link_blocks(tiles, ["hub", "first", "second"], texts, minhash))
+            stars = stars if links.isEmpty() else _regrouped(stars, star_components(links, save))
         return pin(
             sketches.join(stars, "node", "left").select(
                 F.col("node").alias("doc_id"),
@@ -95,22 +95,28 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
 
 
 def _neighbourhoods(sets: DataFrame) -> DataFrame:
-    """Rows (``hub``, ``node``, ``weight``) for the members of each hub, other than the hub itself."""
+    """Rows (``hub``, ``node``, ``weight``) for the members of each hub that has company, the hub included."""
     entries = sets.select("node", "weight", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
     shared = buckets.where(F.col("hub") != F.col("last")).drop("last")
-    members = join_group_facts(entries, shared, ["bucket"]).where(F.col("node") != F.col("hub"))
-    return members.groupBy("hub", "node").agg(F.max("weight").alias("weight"))
+    return join_group_facts(entries, shared, ["bucket"]).groupBy("hub", "node").agg(F.max("weight").alias("weight"))
 
 
-def _slice_count(slice_weight: int) -> Column:
-    return F.least(F.ceil(F.sum("weight") / slice_weight), F.count("*")).alias("slices")
+def _slices_for(weight: Column, members: Column, slice_weight: int) -> Column:
+    return F.least(F.ceil(weight / slice_weight), members)
 
 
-def _sliced(members: DataFrame, group: list[str], slice_weight: int) -> DataFrame:
-    """Add how many ``slices`` the group needs, and the member's ``slice``."""
-    counts = members.groupBy(*group).agg(_slice_count(slice_weight))
-    return join_group_facts(members, counts, group).withColumn("slice", F.pmod(F.xxhash64("hub", "node"), "slices"))
+def _slice_among(slices: Column) -> Column:
+    return F.pmod(F.xxhash64("hub", "node"), slices)
+
+
+def _sliced(members: DataFrame, slice_weight: int) -> DataFrame:
+    """Seat each member in one ``slice`` of the ``slices`` that its neighbourhood needs, and the hub in all of them."""
+    is_hub, slices = F.col("node") == F.col("hub"), F.col("slices")
+    needed = _slices_for(F.sum("weight"), F.count("*"), slice_weight).alias("slices")
+    seats = F.when(is_hub, F.sequence(F.lit(0), slices - 1)).otherwise(F.array(_slice_among(slices)))
+    counted = join_group_facts(members, members.where(~is_hub).groupBy("hub").agg(needed), ["hub"])
+    return counted.withColumn("slice", F.explode(seats))
 
 
 def _link_blocks(seats: DataFrame, block: list[str], texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -118,50 +124,51 @@ def _link_blocks(seats: DataFrame, block: list[str], texts: DataFrame, minhash:
     return seated.groupBy(*block).applyInArrow(lambda table: minhash.link(table), "node bigint, parent bigint")
 
 
-def _of_divided_hubs(members: DataFrame) -> DataFrame:
-    """The members of the neighbourhoods that hold more than one component."""
-    spread = members.groupBy("hub").agg((F.min("component") != F.max("component")).alias("divided"))
-    return join_group_facts(members, spread.where("divided").select("hub"), ["hub"], "left_semi")
-
-
 def _undecided(members: DataFrame, stars: DataFrame, texts: DataFrame, minhash: MinHash, save: Save) -> DataFrame:
     """The members, with their ``component``, that may have a link which no slice has seen.
 
     A text can be linked to another component only if the threshold's share of its shingles occurs there. This test
     loses no link, and it takes time in proportion to the texts rather than to their pairs.
     """
-    component = F.coalesce("parent", "node").alias("component")
-    labelled = save(_of_divided_hubs(members.join(stars, "node", "left").select("hub", "node", "weight", component)))
-    if labelled.isEmpty():
-        return labelled
 
     @F.arrow_udf("array<bigint>")
     def shingles(batch: pa.Array) -> pa.Array:
         return pa.array([own.view("int64") for own in minhash.shingle_sets(batch)], pa.list_(pa.int64()))
 
-    sets = texts.join(labelled.select("node", "component").distinct(), "node")
-    sets = save(sets.select("node", "component", shingles("text").alias("shingles")))
-    entries = sets.select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    crowded = texts.join(members, "node", "left_semi").join(stars, "node", "left")
+    component = F.coalesce("parent", "node").alias("component")
+    sets = save(crowded.select("node", component, shingles("text").alias("shingles")))
+    entries = sets.select("node", "component", F.size("shingles").alias("size"), "shingles")
+    entries = entries.withColumn("shingle", F.explode("shingles")).drop("shingles")
     spread = entries.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("divided"))
     contested = join_group_facts(entries, spread.where("divided").select("shingle"), ["shingle"], "left_semi")
-    able = contested.groupBy("node", "size").count().where(100 * F.col("count") / F.col("size") >= minhash.percent)
-    return save(_of_divided_hubs(labelled.join(save(able), "node", "left_semi")))
+    counted = contested.groupBy("node", "component", "size").count()
+    able = counted.where(100 * F.col("count") / F.col("size") >= minhash.percent)
+    return save(members.join(able, "node").select("hub", "node", "weight", "component"))
 
 
-def _tiles(members: DataFrame, slice_weight: int, save: Save) -> DataFrame:
-    """Seat the members so that every two slices (``first``, ``second``) of a neighbourhood meet.
+def _tiles(members: DataFrame, slice_weight: int) -> DataFrame:
+    """Seat the members so that every two slices (``first``, ``second``) of a divided neighbourhood meet.
 
-    The largest component has slices of its own, numbered last, and these need not meet each other.
+    The heaviest component has slices of its own, numbered last, and these need not meet each other.
     """
-    sizes = members.groupBy("hub", "component").count()
-    largest = sizes.groupBy("hub").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-    marked = join_group_facts(members, largest, ["hub"]).withColumn("is_main", F.col("component") == F.col("largest"))
-    sliced = save(_sliced(save(marked), ["hub", "is_main"], slice_weight))
-    is_main, slices, stray = F.col("is_main"), F.col("slices"), F.col("stray")
-    counts = sliced.groupBy("hub").agg(
-        F.max(F.when(~is_main, slices)).alias("stray"), F.max(F.when(is_main, slices)).alias("main")
+    sizes = members.groupBy("hub", "component").agg(F.sum("weight").alias("weight"), F.count("*").alias("members"))
+    main = F.max(F.struct("weight", "members", "component"))
+    others = F.sum("weight") - main["weight"], F.sum("members") - main["members"]
+    plans = sizes.groupBy("hub").agg(
+        main["component"].alias("main"),
+        _slices_for(main["weight"], main["members"], slice_weight).alias("main_slices"),
+        _slices_for(*others, slice_weight).alias("other_slices"),
     )
-    own = F.col("slice") + F.when(is_main, stray).otherwise(0)
-    partners = F.sequence(F.lit(0), stray + F.when(is_main, 0).otherwise(F.col("main")) - 1)
-    seats = join_group_facts(sliced, counts, ["hub"]).withColumn("partner", F.explode(partners))
+    in_main = F.col("component") == F.col("main")
+    main_slices, other_slices = F.col("main_slices"), F.col("other_slices")
+    own = F.when(in_main, other_slices + _slice_among(main_slices)).otherwise(_slice_among(other_slices))
+    partners = F.sequence(F.lit(0), other_slices + F.when(in_main, 0).otherwise(main_slices) - 1)
+    seats = join_group_facts(members, plans.where(other_slices > 0), ["hub"]).withColumn("partner", F.explode(partners))
     return seats.withColumns({"first": F.least(own, "partner"), "second": F.greatest(own, "partner")})
+
+
+def _regrouped(stars: DataFrame, merges: DataFrame) -> DataFrame:
+    """The stars after their centres have been joined into the stars ``merges``."""
+    moved = join_group_facts(stars, merges.toDF("parent", "new_parent"), ["parent"], "left")
+    return moved.select("node", F.coalesce("new_parent", "parent").alias("parent")).unionByName(merges)
