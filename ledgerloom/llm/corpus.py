@@ -67,7 +67,8 @@ def attach_texts(wanted: DataFrame, documents: DataFrame, text: Column) -> DataF
 
 def with_facts_by_digest(documents: DataFrame, text: Column, facts: DataFrame) -> DataFrame:
     """Add the other columns of ``facts``, which has one row per ``digest``, to the documents with that text."""
-    name = spare_name(documents, "facts")
-    packed = facts.select(F.struct("*").alias(name))
-    joined = documents.join(packed, content_digest(text) == F.col(name)["digest"], "left")
-    return with_fields(joined, F.col(name).dropFields("digest")).drop(name)
+    name, key = spare_name(documents, "facts"), spare_name(documents, "key")
+    # As a column of its own, the digest is taken before the shuffle, and a text that nobody asks for stays behind.
+    keyed = documents.withColumn(key, content_digest(text))
+    joined = keyed.join(facts.select(F.struct("*").alias(name)), F.col(key) == F.col(name)["digest"], "left")
+    return with_fields(joined, F.col(name).dropFields("digest")).drop(name, key)
