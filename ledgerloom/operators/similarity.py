@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import record
-from ledgerloom.operators.joins import join_group_facts
+from ledgerloom.operators.joins import broadcast_if_small, join_group_facts
 from ledgerloom.operators.nesting import collect_in_order
 from ledgerloom.runtime import pin
 
@@ -39,7 +39,7 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     smaller = ranked.select(F.explode(as_smaller).alias("key"), F.struct("size", "id").alias("a"))
     larger = ranked.select(F.explode(as_larger).alias("key"), F.struct("size", "id").alias("b"))
     candidates = (
-        smaller.join(larger, "key")
+        _join_in_blocks(smaller, larger)
         .where((F.col("a") < F.col("b")) & _reaches(F.col("a.size"), F.col("b.size"), threshold))
         .select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"))
         .distinct()
@@ -55,6 +55,24 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def _join_in_blocks(smaller: DataFrame, larger: DataFrame) -> DataFrame:
+    """Join on ``key``. The smaller sets of a crowded key are cut into blocks that each meet the larger ones apart."""
+    blocks = F.col("blocks")
+    counts = smaller.groupBy("key").agg(F.ceil(F.count("*") / MEMBERS_PER_BLOCK).alias("blocks"))
+    crowded = broadcast_if_small(counts.where(blocks > 1))
+    if crowded.isEmpty():
+        return smaller.join(larger, "key")
+    # An explicit count, because adaptive execution sees only the small input and would merge the partitions.
+    tasks = int(smaller.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(sets: DataFrame, block: Column) -> DataFrame:
+        counted = sets.join(crowded, "key", "left").fillna({"blocks": 1})
+        return counted.withColumn("block", block).drop("blocks").repartition(tasks, "key", "block")
+
+    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
+    return dealt(smaller, F.pmod(F.xxhash64("a.id"), blocks)).join(dealt(larger, every_block), ["key", "block"])
+
+
 def _rarest_first(sets: DataFrame) -> DataFrame:
     uses = sets.select("id", F.explode("words").alias("word"))
     counted = join_group_facts(uses, uses.groupBy("word").count(), ["word"])
