@@ -1,6 +1,6 @@
 """Goods receipts, with each line matched against the supplier's invoices."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.defaults import HISTORY_START
@@ -10,12 +10,12 @@ from ledgerloom.functions.columns import keep_fields, record
 from ledgerloom.functions.numbers import as_totals, total, zero_to_null
 from ledgerloom.functions.text import clean_text, id_text, trim
 from ledgerloom.operators.filters import changed_since, where_equal, within_dates
-from ledgerloom.operators.joins import children_of, join_group_facts
+from ledgerloom.operators.joins import children_of, join_group_facts, union_all
 from ledgerloom.operators.nesting import collect_in_order, first_in_order
-from ledgerloom.operators.paging import Page
+from ledgerloom.operators.paging import Page, label_pages
 from ledgerloom.parameters import Moment
 from ledgerloom.rules import RECEIPT_LINE_KEY, invoiced_per_receipt_line, live_receipts, recent_receipts
-from ledgerloom.sources.tables import ErpTables, Source, open_tables
+from ledgerloom.sources.tables import BILLING, ErpTables, Source, open_tables
 
 _HEADER_COLUMNS = ("po_number", "company_no", "location_id", "currency_id", "date_created", "approved")
 
@@ -56,13 +56,19 @@ def match_invoices(lines: DataFrame, tables: ErpTables) -> DataFrame:
     """Recompute ``vouch_complete`` from the invoices, as the stored flag is often stale.
 
     A line is complete once all of it is billed and reconciled. Without invoices the stored flag stands, as it
-    does for receipt 0, the number that invoice lines use for "no receipt".
+    does for receipt 0, the number that invoice lines use for "no receipt". Each total is sorted in just before its
+    line instead of joined to it, which leaves the lines partitioned by receipt, as documents need them.
     """
-    billed = F.col("invoice_lines").isNotNull() & (F.col("receipt_number") != 0)
-    settled = (F.col("quantity_invoiced") >= F.col("qty_received")) & (F.col("unreconciled_count") == 0)
-    return lines.join(invoiced_per_receipt_line(tables), RECEIPT_LINE_KEY, "left").withColumn(
-        "vouch_complete", F.when(~billed, F.col("vouch_complete")).when(settled, "Y").otherwise("N")
-    )
+    totals = invoiced_per_receipt_line(tables).where(F.col("receipt_number") != 0)
+    merged = union_all([lines, totals.select(*RECEIPT_LINE_KEY, F.struct("*").alias("total"))])
+    is_line, invoiced = F.col("total").isNull(), F.col("invoiced")
+    in_receipt = Window.partitionBy("receipt_number").orderBy("po_line_number", is_line)
+    so_far = in_receipt.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    billed = invoiced["po_line_number"] == F.col("po_line_number")
+    settled = (invoiced["quantity_invoiced"] >= F.col("qty_received")) & (invoiced["unreconciled_count"] == 0)
+    complete = F.when(billed & settled, "Y").when(billed, "N").otherwise(F.col("vouch_complete"))
+    matched = merged.withColumn("invoiced", F.last("total", ignorenulls=True).over(so_far)).where(is_line)
+    return matched.withColumn("vouch_complete", complete).drop("total", "invoiced")
 
 
 def assemble_receipts(tables: ErpTables, lines: DataFrame) -> DataFrame:
@@ -115,7 +121,7 @@ RECEIPTS = Feed(
     receipt_document,
     order={"receipt_number": F.asc},
     grouped_by="receipt_number",
-    children={"apinv_line": ["receipt_number"]},
+    children={BILLING: ["receipt_number"]},
 )
 
 
@@ -143,6 +149,15 @@ def receipt_page(
     return RECEIPTS.documents(RECEIPTS.build(tables, wanted, **filters)).withColumn("envelope", envelope)
 
 
+def receipt_row_pages(spark: SparkSession, source: Source, *, limit: int | None = None, **filters) -> DataFrame:
+    """Every flat receipt row with its position in feed order, its page and the envelope. A receipt may span pages."""
+    tables = open_tables(spark, source)
+    columns = [*RECEIPT_LINE_KEY, "po_number", "company_no", "item_id", "qty_received", "extended_cost"]
+    rows = match_invoices(select_receipts(tables, **filters).select(*columns, "vouch_complete"), tables)
+    labelled = label_pages(rows, [*RECEIPT_LINE_KEY, "company_no"], Page.of_payables(limit=limit).size)
+    return labelled.select("position", "page", *rows.columns, "total", "total_pages", "last_page")
+
+
 def receipt_invoice_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """The invoiced quantity and the unreconciled invoice lines of each billed receipt line."""
     return invoiced_per_receipt_line(open_tables(spark, source)).select(

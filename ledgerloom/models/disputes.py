@@ -13,7 +13,7 @@ from ledgerloom.models.vendor_history import VendorModel, currency_indicators
 from ledgerloom.parameters import Moment
 from ledgerloom.rules import RECEIPT_LINE_KEY
 from ledgerloom.runtime import pin
-from ledgerloom.sources.tables import ErpTables, Source, open_tables
+from ledgerloom.sources.tables import ErpTables, SchemaError, Source, open_tables
 
 # A vendor's own dispute rate counts half once it has this many vouchers.
 TRUSTED_AFTER_VOUCHERS = 15
@@ -22,6 +22,8 @@ LATE_ENTRY_DAYS = 30
 
 def voucher_facts(tables: ErpTables) -> DataFrame:
     """Each voucher's ``label`` beside the only facts that the model may see. None of them changes after entry."""
+    if tables.has_separate_billing():
+        raise SchemaError("The dispute model needs voucher lines that name the receipt line they bill")
     receipts = tables["receipt_line"].select(*RECEIPT_LINE_KEY, "qty_received", "unit_cost")
     billed = (
         tables["apinv_line"]

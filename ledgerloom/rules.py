@@ -10,7 +10,7 @@ from ledgerloom.functions.dates import days_between
 from ledgerloom.functions.numbers import or_zero, round_money, zero_to_null
 from ledgerloom.operators.filters import within_dates
 from ledgerloom.operators.joins import first_per_key
-from ledgerloom.sources.tables import ErpTables
+from ledgerloom.sources.tables import BILLING, ErpTables
 
 ORDER_KEY = ["po_no", "company_no"]
 ORDER_LINE_KEY = [*ORDER_KEY, "line_no"]
@@ -92,7 +92,7 @@ def with_lead_time(orders: DataFrame, tables: ErpTables) -> DataFrame:
 def invoiced_per_receipt_line(tables: ErpTables) -> DataFrame:
     """What suppliers have billed for each receipt line. Invoice lines without a status count as deleted."""
     return (
-        tables["apinv_line"]
+        tables[BILLING]
         .where(F.col("row_status_flag") != DELETED_ROW_STATUS)
         .groupBy(*RECEIPT_LINE_KEY)
         .agg(

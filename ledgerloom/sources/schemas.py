@@ -89,6 +89,13 @@ ERP_SETUP = """
     adjustment_period_flag string, date_last_modified timestamp_ntz
 """
 
+# What suppliers bill for each receipt line. Extracts carry these columns on apinv_line. The database keeps them in a
+# relation that no key ties to a voucher line, so what is pulled from there has them as a table of their own.
+VENDOR_INVOICE_LINE = """
+    receipt_number bigint, po_line_number int, quantity_invoiced decimal(19,4), reconciled_flag string,
+    row_status_flag int
+"""
+
 ORDERS_RECEIVED = "id bigint, payload string, processed boolean, created_at timestamp_ntz"
 
 # The tables that are copied out of the ERP.
@@ -105,7 +112,11 @@ EXTRACT_SCHEMAS = {
     "erp_setup": ERP_SETUP,
 }
 
-SCHEMAS = EXTRACT_SCHEMAS | {"staged_orders": STAGED_SET_SCHEMA, "orders_received": ORDERS_RECEIVED}
+SCHEMAS = EXTRACT_SCHEMAS | {
+    "vendor_invoice_line": VENDOR_INVOICE_LINE,
+    "staged_orders": STAGED_SET_SCHEMA,
+    "orders_received": ORDERS_RECEIVED,
+}
 
 # erp_setup stacks seven small relations. These are the columns that each kind of row fills.
 SETUP_COLUMNS = {

@@ -1,6 +1,6 @@
 """The set of ERP tables that every job starts from."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache
 from typing import Self
 
@@ -8,8 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerloom.sinks.folders import Folder
 from ledgerloom.sources.schemas import SCHEMAS, SETUP_COLUMNS
 
+# Stands for the table that says what is billed for each receipt line: this one if the source has it, else apinv_line.
+BILLING = "billing"
+SEPARATE_BILLING = "vendor_invoice_line"
+
 
 class SchemaError(ValueError):
     """A table lacks a declared column or holds it in another type."""
@@ -18,8 +23,11 @@ class SchemaError(ValueError):
 class ErpTables:
     """The ERP tables by name, as in ``tables["po_hdr"]``. A table is opened when it is first used."""
 
-    def __init__(self, load: Callable[[str], DataFrame]) -> None:
+    def __init__(
+        self, load: Callable[[str], DataFrame], has_separate_billing: Callable[[], bool] = lambda: False
+    ) -> None:
         self._load = cache(load)
+        self.has_separate_billing = cache(has_separate_billing)
 
     @classmethod
     def from_folder(
@@ -30,11 +38,13 @@ class ErpTables:
         They are read with their declared schemas, which costs no Spark job, unless ``as_stored`` is set.
         """
 
+        def path(name: str) -> str:
+            return table_path(folder, (names or {}).get(name, name))
+
         def load(name: str) -> DataFrame:
-            reader = spark.read if as_stored else spark.read.schema(SCHEMAS[name])
-            return reader.parquet(table_path(folder, (names or {}).get(name, name)))
+            return (spark.read if as_stored else spark.read.schema(SCHEMAS[name])).parquet(path(name))
 
-        return cls(load)
+        return cls(load, lambda: Folder(spark, path(SEPARATE_BILLING)).exists())
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, names: Mapping[str, str] | None = None) -> Self:
@@ -44,19 +54,29 @@ class ErpTables:
             rows = check_schema(name, spark.table((names or {}).get(name, name)))
             return rows.select(*StructType.fromDDL(SCHEMAS[name]).names)
 
-        return cls(load)
+        return cls(load, lambda: spark.catalog.tableExists((names or {}).get(SEPARATE_BILLING, SEPARATE_BILLING)))
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._load(name)
+        return self._load(self._resolved(name))
 
     def replace(self, **frames: DataFrame) -> Self:
         """The same tables, with the named ones swapped for other DataFrames."""
-        return type(self)(lambda name: frames[name] if name in frames else self[name])
+        frames = {self._resolved(name): rows for name, rows in frames.items()}
+        return type(self)(lambda name: frames[name] if name in frames else self[name], self.has_separate_billing)
+
+    def with_billing(self, names: Sequence[str]) -> list[str]:
+        """The tables to copy for the named ones: a separate billing table goes wherever ``apinv_line`` goes."""
+        return [*names, SEPARATE_BILLING] if "apinv_line" in names and self.has_separate_billing() else list(names)
 
     def setup(self, kind: str) -> DataFrame:
         """One of the small setup relations, such as ``terms`` or ``account``."""
         return self["erp_setup"].where(F.col("kind") == kind).select("setup_uid", *SETUP_COLUMNS[kind])
 
+    def _resolved(self, name: str) -> str:
+        if name != BILLING:
+            return name
+        return SEPARATE_BILLING if self.has_separate_billing() else "apinv_line"
+
 
 type Source = str | ErpTables
 
