@@ -16,7 +16,7 @@ from ledgerloom.feeds.purchase_orders import lookup_order_documents
 from ledgerloom.feeds.sales_orders import SALES_ORDERS, lookup_sales_order_documents
 from ledgerloom.operators.paging import Page
 from ledgerloom.orders.staging import StagingArea, open_staging
-from ledgerloom.parameters import ParameterError, require_known
+from ledgerloom.parameters import ParameterError, require_complete, require_known
 from ledgerloom.plans.database_extract import pull_extracts
 from ledgerloom.plans.extract_load import loaded_tables
 from ledgerloom.plans.feed_run import payables_feed_run
@@ -26,11 +26,10 @@ from ledgerloom.session import build_session
 from ledgerloom.sinks.batches import BatchLog
 from ledgerloom.sinks.folders import Folder
 from ledgerloom.sources.database import Database
-from ledgerloom.sources.inbox import read_payload_files
 from ledgerloom.sources.schemas import SCHEMAS
 from ledgerloom.sources.tables import SchemaError, Source, open_tables, table_path
 from ledgerloom.streaming import inbox_monitors, orders, payables
-from ledgerloom.streaming.micro_batches import LARGE_STATE_SETTINGS, read_stream
+from ledgerloom.streaming.micro_batches import read_stream
 
 _FEEDS = PAYABLES_FEEDS | {SALES_ORDERS.name: SALES_ORDERS}
 _STREAMS = (
@@ -70,6 +69,7 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run any job by name."""
     job, options = jobs()[arguments.job], dict(arguments.set)
     require_known(job, options)
+    require_complete(job, options)
     return job(spark, _source(spark, arguments), **options)
 
 
@@ -89,7 +89,7 @@ def _publish_feed(spark: SparkSession, arguments: argparse.Namespace) -> DataFra
         return publish_pages(tables, feed, output, arguments.limit, arguments.source_id, **filters)
     page = Page.of_payables(arguments.page, arguments.limit)
     paged = arguments.page is not None or arguments.limit is not None
-    feed.publish(tables, arguments.output, arguments.source_id, page if paged else None, **filters)
+    feed.write(tables, arguments.output, arguments.source_id, page if paged else None, **filters)
     return feed.envelope(tables, page, **filters).select("*" if paged else "total")
 
 
@@ -103,7 +103,7 @@ def _lookup(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 def _carry_orders(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Take in order requests and export all pending orders. Repeat the command to finish a run that stopped."""
     if arguments.json_files:
-        inbox = read_payload_files(spark, arguments.inbox)
+        inbox = Folder(spark, arguments.inbox)
     else:
         inbox = spark.read.schema(SCHEMAS["orders_received"]).parquet(arguments.inbox)
     earlier = arguments.earlier_sets and spark.read.schema(SCHEMAS["staged_orders"]).parquet(arguments.earlier_sets)
@@ -125,8 +125,6 @@ def _pull_database(spark: SparkSession, arguments: argparse.Namespace) -> DataFr
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a streaming job over the files that arrive in the input's table folders."""
-    for name, value in LARGE_STATE_SETTINGS.items():
-        spark.conf.set(name, value)
     tables, state = open_tables(spark, arguments.input), arguments.state
     every = None if arguments.once else timedelta(minutes=arguments.minutes)
 
@@ -136,7 +134,7 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     match arguments.stream:
         case "intake":
             files = arguments.json_files
-            inbox = read_payload_files(spark, files, streaming=True) if files else arriving("orders_received")
+            inbox = Folder(spark, files) if files else arriving("orders_received")
             query = orders.start_order_intake(inbox, open_staging(spark, tables, state), every)
         case "export":
             staging = StagingArea(spark, state)
@@ -151,7 +149,9 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
         case "voucher-balances":
             query = payables.start_voucher_balances(arriving("payment_detail"), tables, state, every)
         case _:
-            query = payables.start_receipt_voucher_match(arriving("receipt_line"), arriving("apinv_hdr"), state, every)
+            delay = None if arguments.longest_delay_days is None else timedelta(days=arguments.longest_delay_days)
+            sides = arriving("receipt_line"), arriving("apinv_hdr")
+            query = payables.start_receipt_voucher_match(*sides, state, every, delay, arguments.salts)
     query.awaitTermination()
 
 
@@ -207,6 +207,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--output", help="where 'export' writes its files")
     stream.add_argument("--minutes", type=float, default=orders.EXPORT_INTERVAL / timedelta(minutes=1))
     stream.add_argument("--files-per-batch", type=int, help="works off a backlog of table files in steps")
+    stream.add_argument("--longest-delay-days", type=float, help="lets 'receipt-matches' forget rows older than this")
+    stream.add_argument("--salts", type=int, default=payables.MATCH_SALTS, help="tasks per order in 'receipt-matches'")
     stream.add_argument("--once", action="store_true", help="stop after catching up")
     return parser
 

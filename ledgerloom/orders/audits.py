@@ -3,15 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.codes import none_set
 from ledgerloom.functions.columns import entry_count, or_empty, record
 from ledgerloom.functions.dates import ZERO_DATES, month_day_year
 from ledgerloom.functions.numbers import is_numeric, or_zero
 from ledgerloom.functions.text import trim, trim_to_null
-from ledgerloom.operators.joins import union_all
-from ledgerloom.operators.nesting import first_in_order
+from ledgerloom.operators.joins import join_group_facts, union_all
+from ledgerloom.operators.nesting import collect_in_order, first_in_order
 from ledgerloom.orders.layouts import HEADER, LINE, Field, Kind, Layout
-from ledgerloom.orders.payloads import value_text, with_sent_orders
+from ledgerloom.orders.payloads import PARSING_SETTINGS, value_text, with_sent_orders
 from ledgerloom.orders.staging import is_flagged_exported, open_staging
+from ledgerloom.runtime import pin, session_settings
 from ledgerloom.sources.tables import Source, open_tables
 
 
@@ -70,7 +72,11 @@ def _used_keys(level: str, sent: Column) -> Column:
 
 def payload_key_profile(spark: SparkSession, source: Source) -> DataFrame:
     """How often senders use each key of a header or line. Intake silently ignores those that are not ``known``."""
-    requests = open_tables(spark, source)["orders_received"].select("id", "payload")
+    with session_settings(spark, PARSING_SETTINGS):
+        return pin(_key_profile(open_tables(spark, source)["orders_received"].select("id", "payload")))
+
+
+def _key_profile(requests: DataFrame) -> DataFrame:
     orders = with_sent_orders(requests).select("id", F.inline_outer("orders"))
     in_lines = or_empty(F.flatten(F.transform("lines", lambda line: _used_keys("line", line))))
     usages = orders.select("id", F.inline(F.concat(_used_keys("header", F.col("header")), in_lines)))
@@ -87,6 +93,37 @@ def payload_key_profile(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def staged_order_precheck(spark: SparkSession, source: Source, *, staging: str | None = None) -> DataFrame:
+    """Find, before export, the pending sets that name an unknown or retired item or an unknown location.
+
+    An item id is retired if every item that has it is inactive or deleted. A set without lines does not pass.
+    """
+    tables = open_tables(spark, source)
+    pending = open_staging(spark, tables, staging).pending()
+    items = tables["inv_mast"].where(F.col("item_id") != "").groupBy("item_id")
+    items = items.agg(F.bool_or(none_set("inactive", "delete_flag")).alias("in_use"))
+    lines = pending.select("import_set_no", F.inline(F.arrays_zip("order_lines.line_no", "order_lines.item_id")))
+    named = join_group_facts(lines.withColumn("item_id", trim("item_id")), items, ["item_id"], "left")
+    in_use = F.col("in_use")
+    findings = named.where(~in_use.eqNullSafe(True)).groupBy("import_set_no").agg(
+        collect_in_order("line_no", where=in_use.isNull()).alias("unknown_lines"),
+        collect_in_order("line_no", where=~in_use).alias("retired_lines"),
+    )
+    locations = tables.setup("location").select(
+        F.col("company_no").alias("company_id"), F.col("location_id").alias("sales_location_id"), "location_id"
+    )
+    checked = pending.join(locations.distinct(), ["company_id", "sales_location_id"], "left")
+    line_count, location_known = entry_count("order_lines.line_no"), F.col("location_id").isNotNull()
+    return checked.join(findings, "import_set_no", "left").select(
+        "import_set_no",
+        line_count.alias("line_count"),
+        or_empty("unknown_lines").alias("unknown_lines"),
+        or_empty("retired_lines").alias("retired_lines"),
+        location_known.alias("location_known"),
+        ((line_count > 0) & F.col("unknown_lines").isNull() & location_known).alias("passed"),
+    )
+
+
 def exported_order_tracking(spark: SparkSession, source: Source, *, staging: str | None = None) -> DataFrame:
     """Whether each exported set became a sales order, which is recognized by its customer and job name."""
     tables = open_tables(spark, source)

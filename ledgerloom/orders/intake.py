@@ -9,11 +9,14 @@ from ledgerloom.functions.numbers import parse_decimal
 from ledgerloom.functions.text import trim
 from ledgerloom.operators.ordered import number_pinned, sorted_slices
 from ledgerloom.orders.layouts import HEADER, LINE, STAGED_NUMBER, Field, Kind, Layout
-from ledgerloom.orders.staging import StagingArea, open_staging
+from ledgerloom.orders.payloads import PARSING_SETTINGS
+from ledgerloom.orders.staging import REQUEST_KEY, StagingArea, open_staging
 from ledgerloom.orders.validation import check_requests
-from ledgerloom.runtime import pin, work_folder
+from ledgerloom.runtime import pin, session_settings, work_folder
 from ledgerloom.sinks.batches import BatchLog
-from ledgerloom.sources.inbox import read_payload_files
+from ledgerloom.sinks.folders import Folder
+from ledgerloom.sinks.named_files import file_content
+from ledgerloom.sources.inbox import Inbox, request_files
 from ledgerloom.sources.tables import Source, open_tables
 
 HIGHEST_SET_NUMBER = 99_999_999
@@ -28,7 +31,19 @@ def unprocessed(inbox: DataFrame) -> DataFrame:
     return inbox.where(~F.col("processed")).select(F.col("id").alias("payload_id"), "payload")
 
 
-def take_in(inbox: DataFrame, staging: StagingArea) -> DataFrame:
+def _new_requests(inbox: Inbox, staging: StagingArea) -> DataFrame:
+    """The requests that ``staging`` has not seen, in the order of numbering. Only their files are read.
+
+    Slicing before parsing keeps the parse out of the sampling pass, and shuffles only the compact raw text.
+    """
+    if isinstance(inbox, Folder):
+        names = sorted_slices(staging.unseen(request_files(inbox)), ["payload_id", "file_name"])
+        return names.withColumn("payload", file_content(inbox, "file_name"))
+    rows = unprocessed(inbox).withColumns(dict.fromkeys(["folder", "file_name"], F.lit(None).cast("string")))
+    return sorted_slices(staging.unseen(rows), ["payload_id"])
+
+
+def take_in(inbox: Inbox, staging: StagingArea) -> DataFrame:
     """Deal with the requests that ``staging`` has not seen, and return the sets that this staged.
 
     Accepted orders get consecutive set numbers by request id and position; rejected requests are quarantined and
@@ -36,18 +51,16 @@ def take_in(inbox: DataFrame, staging: StagingArea) -> DataFrame:
     """
     # Claimed before the state is read: of two runs that overlap, the second then fails to publish.
     batch_number = staging.intakes.next_number()
-    unseen = unprocessed(inbox).join(staging.requests(), "payload_id", "left_anti")
-    # Slicing before parsing keeps the parse out of the sampling pass, and shuffles only the compact raw text.
-    checked = check_requests(sorted_slices(unseen, ["payload_id"]))
-    rejected = F.col("error").isNotNull()
-    orders = pin(
-        checked.select(
-            "payload_id",
-            "error",
-            F.when(rejected, F.col("payload")).alias("payload"),
-            F.posexplode_outer("orders").alias("index", "order"),
+    unseen, rejected = _new_requests(inbox, staging), F.col("error").isNotNull()
+    with session_settings(unseen.sparkSession, PARSING_SETTINGS):
+        orders = pin(
+            check_requests(unseen).select(
+                *REQUEST_KEY,
+                "error",
+                F.when(rejected, F.col("payload")).alias("payload"),
+                F.posexplode_outer("orders").alias("index", "order"),
+            )
         )
-    )
     accepted, count = number_pinned(orders.where(~rejected))
     if count == 0 and orders.isEmpty():
         return staging.taken_in([])
@@ -56,7 +69,7 @@ def take_in(inbox: DataFrame, staging: StagingArea) -> DataFrame:
         raise SetNumbersExhausted(f"{count} orders do not fit between set {last_number} and {HIGHEST_SET_NUMBER}")
 
     sets = conform(accepted.withColumn("import_set_no", (F.col("position") + last_number).cast("string")))
-    requests = orders.where(rejected | (F.col("index") == 0)).select("payload_id", "error.*", "payload")
+    requests = orders.where(rejected | (F.col("index") == 0)).select(*REQUEST_KEY, "error.*", "payload")
     staging.store(sets, requests, batch_number)
     return staging.taken_in([batch_number])
 
@@ -74,6 +87,7 @@ def conform(orders: DataFrame) -> DataFrame:
         F.transform("order.lines", staged_line).alias("order_lines"),
         "payload_id",
         (F.col("index") + 1).alias("order_pos"),
+        "file_name",
     )
 
 
@@ -89,7 +103,7 @@ def _staged_values(sent: Column, layout: Layout, assigned: Mapping[str, Column])
     return [value(field).alias(field.name) for field in layout]
 
 
-def acknowledgements(sets: DataFrame) -> DataFrame:
+def acknowledgements(sets: DataFrame, *more: str) -> DataFrame:
     """What the sender of each staged order is told: its set number, its line count and their own reference."""
     return sets.select(
         "payload_id",
@@ -97,6 +111,7 @@ def acknowledgements(sets: DataFrame) -> DataFrame:
         "import_set_no",
         F.size("order_lines.line_no").alias("lines_inserted"),
         F.col("job_name").alias("reference1"),
+        *more,
     )
 
 
@@ -104,7 +119,7 @@ def _take_in_inbox(
     spark: SparkSession, source: Source, staging: str | None, json_files: str | None = None
 ) -> DataFrame:
     tables = open_tables(spark, source)
-    inbox = tables["orders_received"] if json_files is None else read_payload_files(spark, json_files)
+    inbox = tables["orders_received"] if json_files is None else Folder(spark, json_files)
     return take_in(inbox, open_staging(spark, tables, staging))
 
 
@@ -112,7 +127,8 @@ def order_intake(
     spark: SparkSession, source: Source, *, staging: str | None = None, json_files: str | None = None
 ) -> DataFrame:
     """Stage the waiting requests of the inbox table, or of a folder of JSON files, and acknowledge each order."""
-    return acknowledgements(_take_in_inbox(spark, source, staging, json_files))
+    sets = _take_in_inbox(spark, source, staging, json_files)
+    return acknowledgements(sets) if json_files is None else acknowledgements(sets, "file_name")
 
 
 def order_intake_headers(spark: SparkSession, source: Source, *, staging: str | None = None) -> DataFrame:
@@ -127,6 +143,7 @@ def order_intake_lines(spark: SparkSession, source: Source, *, staging: str | No
 
 def order_intake_rejects(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Screen the inbox without staging anything: store each invalid request and return its first error."""
-    checked = check_requests(unprocessed(open_tables(spark, source)["orders_received"]))
-    rejects = checked.where(F.col("error").isNotNull()).select("payload_id", "error.*", "payload")
-    return BatchLog(spark, output or work_folder(spark, "rejects")).append(rejects).drop("payload")
+    with session_settings(spark, PARSING_SETTINGS):
+        checked = check_requests(unprocessed(open_tables(spark, source)["orders_received"]))
+        rejects = checked.where(F.col("error").isNotNull()).select("payload_id", "error.*", "payload")
+        return BatchLog(spark, output or work_folder(spark, "rejects")).append(rejects).drop("payload")

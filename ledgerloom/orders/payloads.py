@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.columns import record
 from ledgerloom.functions.numbers import plain_double
 
+# Of a repeated key the last one counts. Spark offers this choice per session only, so a job holds these settings
+# while it computes anything that is built on this module.
+PARSING_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 # Any part of an order that has another JSON type is read as null.
 _ORDER = "struct<header map<string, variant>, lines array<map<string, variant>>>"
 
@@ -15,8 +19,6 @@ def with_sent_orders(requests: DataFrame) -> DataFrame:
 
     Headers and lines are maps from key to JSON value. ``orders`` is null if the payload holds no order.
     """
-    # Of a repeated key the last one counts. Spark offers this choice per session only.
-    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark ignores text after the first JSON value. Placed in an array before a marker, such text cannot pass.
     marker = F.xxhash64("payload")
     wrapped = F.concat(F.lit("["), "payload", F.lit(","), marker, F.lit("]"))

@@ -1,22 +1,27 @@
 """The staging area: import sets that wait for export, the requests dealt with, and the export ledger."""
 
 from collections.abc import Iterable
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import entry_count
-from ledgerloom.functions.numbers import parse_digits
+from ledgerloom.functions.numbers import or_zero, parse_digits
+from ledgerloom.operators.joins import join_group_facts
 from ledgerloom.orders.layouts import STAGED_SET_SCHEMA
 from ledgerloom.orders.validation import ERROR_SCHEMA
 from ledgerloom.runtime import run_together, work_folder
-from ledgerloom.sinks.batches import BatchLog
+from ledgerloom.sinks.batches import BatchLog, HighWaterMark
 from ledgerloom.sinks.folders import Folder
 from ledgerloom.sources.tables import ErpTables
 
-_TAKEN_IN_SCHEMA = f"{STAGED_SET_SCHEMA}, payload_id bigint, order_pos int"
-_REQUEST_SCHEMA = f"payload_id bigint, {ERROR_SCHEMA}, payload string"
+# What a request is known by. A row of the inbox table has neither a folder nor a file name.
+REQUEST_KEY = ["payload_id", "folder", "file_name"]
+
+_TAKEN_IN_SCHEMA = f"{STAGED_SET_SCHEMA}, payload_id bigint, order_pos int, file_name string"
+_REQUEST_SCHEMA = f"payload_id bigint, folder string, file_name string, {ERROR_SCHEMA}, payload string"
 _LEDGER_SCHEMA = (
     "import_set_no string, cycle int, header_file string, line_file string, error string, recorded_at timestamp"
 )
@@ -42,11 +47,18 @@ def spread(sets: DataFrame) -> DataFrame:
     return sets.repartition("import_set_no")
 
 
+def set_number_range(sets: DataFrame) -> tuple[int | None, int | None]:
+    """The lowest and the highest set number, where one that is not all digits counts as 0. ``None`` without sets."""
+    number = or_zero(parse_digits("import_set_no"))
+    return tuple(None if end is None else int(end) for end in sets.agg(F.min(number), F.max(number)).first())
+
+
 class ExportLedger:
     """Every attempt to export a set, in one batch per export cycle. An entry without an error marks its set."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.cycles = BatchLog(spark, path)
+        self.highest_set = HighWaterMark(self.cycles, "set")
 
     def entries(self, cycles: Iterable[int] | None = None) -> DataFrame:
         """The attempts of the given cycles, by default all."""
@@ -56,16 +68,20 @@ class ExportLedger:
         """The successful attempts, of which a set has one at most."""
         return self.entries(cycles).where(F.col("error").isNull())
 
-    def unmarked(self, sets: DataFrame) -> DataFrame:
-        """The sets that have no successful entry."""
-        return sets.join(self.exported(), "import_set_no", "left_anti")
+    def unmarked(self, sets: DataFrame, cycles: Iterable[int] | None = None) -> DataFrame:
+        """The sets that have no successful entry in the given cycles, by default all."""
+        return sets.join(self.exported(cycles), "import_set_no", "left_anti")
 
     def record(self, attempts: DataFrame, cycle: int) -> None:
         """Store all attempts of a cycle in one step."""
         entries = attempts.withColumns({"cycle": F.lit(cycle), "recorded_at": F.current_timestamp()})
-        self.cycles.append(
-            entries.select("import_set_no", "cycle", "header_file", "line_file", "error", "recorded_at"), cycle
-        )
+        self.store(entries.select("import_set_no", "cycle", "header_file", "line_file", "error", "recorded_at"), cycle)
+
+    def store(self, entries: DataFrame, number: int) -> None:
+        """Publish finished entries as one batch."""
+        with self.cycles.publish(number) as batch:
+            entries.write.parquet(batch.uri)
+            self.highest_set.note(batch, set_number_range(entries)[1])
 
 
 class StagingArea:
@@ -81,20 +97,39 @@ class StagingArea:
         self.intakes = BatchLog(spark, f"{folder}/intake")
         self.ledger = ExportLedger(spark, f"{folder}/ledger")
         self._earlier_sets = earlier_sets
+        self._highest_set = HighWaterMark(self.intakes, "set")
+        self._highest_request = HighWaterMark(self.intakes, "request")
 
     def store(self, sets: DataFrame, requests: DataFrame, batch_number: int) -> None:
         """Add new sets and the requests that were dealt with, both or neither."""
-        parts = {"sets": sets, "requests": requests}
         with self.intakes.publish(batch_number) as batch:
-            run_together(self.spark, lambda part: parts[part].write.parquet(f"{batch.uri}/{part}"), parts)
+
+            def stored(rows: DataFrame, part: str) -> DataFrame:
+                rows.write.parquet(f"{batch.uri}/{part}")
+                return self.spark.read.schema(rows.schema).parquet(f"{batch.uri}/{part}")
+
+            def store_sets() -> None:
+                self._highest_set.note(batch, set_number_range(stored(sets, "sets"))[1])
+
+            def store_requests() -> None:
+                self._highest_request.note(batch, stored(requests, "requests").agg(F.max("payload_id")).first()[0])
+
+            run_together(self.spark, lambda step: step(), [store_sets, store_requests])
 
     def taken_in(self, batches: Iterable[int] | None = None) -> DataFrame:
         """The sets that the given intake batches staged, by default all, with the request that each came from."""
         return self.intakes.read(_TAKEN_IN_SCHEMA, "sets", batches)
 
-    def requests(self) -> DataFrame:
-        """Every request dealt with, accepted or not."""
-        return self.intakes.read(_REQUEST_SCHEMA, "requests")
+    def requests(self, batches: Iterable[int] | None = None) -> DataFrame:
+        """The requests that the given intake batches dealt with, by default all, accepted or not."""
+        return self.intakes.read(_REQUEST_SCHEMA, "requests", batches)
+
+    def unseen(self, requests: DataFrame) -> DataFrame:
+        """The requests that were not dealt with. Batches from before their lowest id came up are not read."""
+        if not self.intakes.numbers():
+            return requests
+        batches = self._highest_request.batches_from(requests.agg(F.min("payload_id")).first()[0])
+        return join_group_facts(requests, self.requests(batches).select(*REQUEST_KEY), REQUEST_KEY, "left_anti")
 
     def quarantine(self) -> DataFrame:
         """The rejected requests with their error and raw text."""
@@ -112,21 +147,25 @@ class StagingArea:
 
     def last_set_number(self) -> int:
         """The highest all-digit set number; 0 if there is none."""
-        return int(self._stored_sets().agg(F.max(parse_digits("import_set_no"))).first()[0] or 0)
+        return max(self._highest_set.current(), self._last_earlier_number)
 
     def compact_into(self, folder: str) -> Self:
         """Copy the state into a new folder as one intake batch and one ledger batch, and return that area.
 
-        Every run reads all batches, so a long-lived area should move on like this now and then, while no job is
+        Every run lists all batches, so a long-lived area should move on like this now and then, while no job is
         using it. Streams then start over, which stages and exports nothing twice.
         """
         last_cycle = max(self.ledger.cycles.numbers(), default=1)
         with Folder(self.spark, folder).publish() as draft:
             copy = type(self)(self.spark, draft.uri)
             copy.store(self.taken_in(), self.requests(), 1)
-            copy.ledger.cycles.append(self.ledger.entries(), last_cycle)
+            copy.ledger.store(self.ledger.entries(), last_cycle)
         return type(self)(self.spark, folder, self._earlier_sets)
 
+    @cached_property
+    def _last_earlier_number(self) -> int:
+        return 0 if self._earlier_sets is None else set_number_range(self._earlier_sets)[1] or 0
+
     def _stored_sets(self) -> DataFrame:
         own_sets = self.intakes.read(STAGED_SET_SCHEMA, "sets")
         return own_sets if self._earlier_sets is None else self._earlier_sets.select(own_sets.columns).union(own_sets)

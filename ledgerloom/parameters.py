@@ -49,6 +49,13 @@ def require_known(function: Callable, options: Mapping[str, object]) -> None:
         raise ParameterError(f"{function.__name__} {error}") from None
 
 
+def require_complete(function: Callable, options: Mapping[str, object]) -> None:
+    """Refuse options that leave out a keyword parameter without a default."""
+    for name, parameter in inspect.signature(function).parameters.items():
+        if parameter.kind is parameter.KEYWORD_ONLY and parameter.default is parameter.empty and name not in options:
+            raise ParameterError(f"{function.__name__} needs a value for {name}")
+
+
 def require_text(value: str, name: str) -> str:
     """Text that is not blank."""
     if not isinstance(value, str) or not value.strip():

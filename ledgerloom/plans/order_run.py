@@ -8,10 +8,11 @@ from ledgerloom.orders.intake import take_in
 from ledgerloom.orders.readback import with_file_records
 from ledgerloom.orders.staging import StagingArea
 from ledgerloom.sinks.folders import Folder
+from ledgerloom.sources.inbox import Inbox
 from ledgerloom.sources.tables import Source, open_tables
 
 
-def carry_orders(inbox: DataFrame, staging: StagingArea, folder: Folder) -> DataFrame:
+def carry_orders(inbox: Inbox, staging: StagingArea, folder: Folder) -> DataFrame:
     """Take in the waiting requests, export every pending set, and describe the exported sets from their files.
 
     Both steps start from what ``staging`` has recorded, so a run that stopped anywhere can be repeated.

@@ -1,11 +1,16 @@
 """Where jobs keep intermediate results, and how they share the cluster."""
 
+import atexit
 import re
+import shutil
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
@@ -13,15 +18,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_short_lived_pins: ContextVar[list[DataFrame] | None] = ContextVar("short_lived_pins", default=None)
+_settings_lock = threading.Lock()
+_settings_holders: Counter[tuple[SparkSession, str]] = Counter()
+_settings_before: dict[tuple[SparkSession, str], str | None] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a single-machine session may go without the setting."""
+    """The folder that every executor can reach.
+
+    Only a single-machine session may go without the setting. It gets a temporary folder until the process ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="ledgerloom-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     folder = folder.rstrip("/")
     if urlsplit(folder).path not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
@@ -36,23 +50,46 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder. Partitions and row order then survive lost executors."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    pinned = rows.checkpoint()
+    if (pins := _short_lived_pins.get()) is not None:
+        pins.append(pinned)
+    return pinned
+
+
+@contextmanager
+def short_lived_pins() -> Iterator[None]:
+    """Remove what is pinned inside the block when it ends, whether or not the session cleans up checkpoints."""
+    pins: list[DataFrame] = []
+    token = _short_lived_pins.set(pins)
+    try:
+        yield
+    finally:
+        _short_lived_pins.reset(token)
+        for pinned in pins:
+            spark, stored = pinned.sparkSession, pinned._jdf.queryExecution().analyzed().rdd().getCheckpointFile()
+            path = spark._jvm.org.apache.hadoop.fs.Path(stored.get())
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 @contextmanager
 def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change settings for a block, and leave the session as it was."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
+    """Change settings for a block. When the last of the jobs that need a setting is done, it is as it was before."""
+    with _settings_lock:
+        for name, value in values.items():
+            _settings_before.setdefault((spark, name), spark.conf.get(name, None))
+            _settings_holders[spark, name] += 1
+            spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _settings_lock:
+            _settings_holders.subtract((spark, name) for name in values)
+            for name in (name for name in values if not _settings_holders[spark, name]):
+                del _settings_holders[spark, name]
+                if (before := _settings_before.pop((spark, name))) is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, before)
 
 
 def run_together[Item, Result](
@@ -63,5 +100,5 @@ def run_together[Item, Result](
     A failure is raised only after the other jobs have finished, so their work is kept.
     """
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]

@@ -27,6 +27,15 @@ class Folder:
         """The percent-encoded form of ``uri``, for libraries other than Spark."""
         return self._path.toUri().toASCIIString()
 
+    @property
+    def parent(self) -> Self:
+        """The folder that holds this one."""
+        return type(self)(self.spark, self._path.getParent().toString())
+
+    def create(self) -> None:
+        """Make the folder unless it exists."""
+        self._store.mkdirs(self._path)
+
     def exists(self) -> bool:
         """Whether anything is stored under this path."""
         return self._store.exists(self._path)
@@ -59,7 +68,7 @@ class Folder:
     def draft(self) -> Iterator[Self]:
         """Make a new subfolder that Spark's readers skip, and remove it again when the block ends."""
         draft = self / f"_draft-{uuid.uuid4().hex}"
-        self._store.mkdirs(draft._path)
+        draft.create()
         try:
             yield draft
         finally:
@@ -71,11 +80,11 @@ class Folder:
 
         Like Spark's own streaming checkpoints, this needs a file system that renames atomically.
         """
-        with type(self)(self.spark, self._path.getParent().toString()).draft() as draft:
+        with self.parent.draft() as draft:
             name = f"_{uuid.uuid4().hex}"
             content = draft / name
             yield content
-            self._store.mkdirs(content._path)
+            content.create()
             # If another run gets there between the check and the rename, the content lands inside its folder.
             if self.exists() or not self._store.rename(content._path, self._path) or (self / name).exists():
                 raise FileExistsError(f"{self.uri} was published by another run")

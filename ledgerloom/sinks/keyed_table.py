@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerloom.operators.joins import first_per_key
+from ledgerloom.operators.joins import children_of, first_per_key
 from ledgerloom.sinks.batches import BatchLog
 
 _WHOLE_TABLE_NOTE = "_whole_table"
@@ -27,16 +27,21 @@ class KeyedTable:
         self._keys = list(keys)
         self._most_changes = most_changes
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those with the given ``keys``, which are picked out before anything is merged."""
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else children_of(rows, keys, self._keys)
+
         current = self._current_batches()
-        rows = self._log.read(self._schema, numbers=current[:1])
+        rows = wanted(self._log.read(self._schema, numbers=current[:1]))
         if len(current) <= 1:
             return rows
         changes = self._log.read(self._schema, numbers=current[1:])
+        changes = wanted(changes.withColumn("_file", F.col("_metadata.file_path")))
         if len(current) > 2:
-            changes = first_per_key(changes, self._keys, [F.desc("_metadata.file_path")])
-        return self._overlay(rows, changes)
+            changes = first_per_key(changes, self._keys, [F.desc("_file")])
+        return self._overlay(rows, changes.drop("_file"))
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
         """Replace or add one row per key. An upsert whose ``number`` was applied before is skipped."""

@@ -1,26 +1,26 @@
 """Order requests that arrive as JSON files instead of rows of the inbox table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.numbers import parse_digits
+from ledgerloom.sinks.folders import Folder
+from ledgerloom.sinks.named_files import list_files
 
 _SIGN_BIT = -(2**63)
 
+# Rows in the shape of the inbox table, or a folder with one request per ``*.json`` file.
+type Inbox = DataFrame | Folder
 
-def read_payload_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """One request per ``*.json`` file, in the shape of the inbox table and with its text unparsed.
 
-    A file named like ``1041.json`` has that id, which decides the order of numbering. Any other name is hashed
-    to a negative id, so that a later run recognizes the file too.
+def request_files(folder: Folder) -> DataFrame:
+    """The ``payload_id``, ``folder`` and ``file_name`` of every ``*.json`` file, without reading any of them.
+
+    Spark's own readers pass over empty files and names that begin with ``_`` or ``.``; here they are requests too. A
+    sender should therefore write under another ending and then rename. A file is known by its folder and name. The id
+    only orders the numbering: it is the number in a name like ``1041.json``, and a negative hash of any other name.
     """
-    reader = spark.readStream if streaming else spark.read
-    files = reader.text(folder, wholetext=True, pathGlobFilter="*.json")
-    stem = F.regexp_replace("_metadata.file_name", r"\.json\z", "")
-    modified = F.to_utc_timestamp("_metadata.file_modification_time", F.current_timezone())
-    return files.select(
-        F.coalesce(parse_digits(stem).try_cast("bigint"), F.xxhash64(stem).bitwiseOR(_SIGN_BIT)).alias("id"),
-        F.col("value").alias("payload"),
-        F.lit(False).alias("processed"),
-        modified.cast("timestamp_ntz").alias("created_at"),
-    )
+    stem = F.regexp_replace("file_name", r"\.json\z", "")
+    payload_id = F.coalesce(parse_digits(stem).try_cast("bigint"), F.xxhash64(stem).bitwiseOR(_SIGN_BIT))
+    files = list_files(folder).where(F.col("file_name").endswith(".json"))
+    return files.select(payload_id.alias("payload_id"), F.lit(folder.uri).alias("folder"), "file_name")

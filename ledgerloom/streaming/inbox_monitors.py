@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.numbers import total
+from ledgerloom.operators.joins import union_all
 from ledgerloom.operators.ordered import scan_groups
+from ledgerloom.orders.payloads import PARSING_SETTINGS
 from ledgerloom.orders.validation import check_requests
+from ledgerloom.runtime import session_settings
 from ledgerloom.sinks.batches import BatchLog
 from ledgerloom.sinks.keyed_table import KeyedTable
 from ledgerloom.streaming.micro_batches import start_appends, start_upserts
@@ -26,7 +29,12 @@ def traffic_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 def start_intake_monitor(inbox: DataFrame, folder: str, every: timedelta | None = None) -> StreamingQuery:
     """Count requests, rejects, orders and lines per half hour. A late request counts in its own half hour."""
-    windows = (
+    with session_settings(inbox.sparkSession, PARSING_SETTINGS):
+        return start_upserts(_traffic(inbox), traffic_table(inbox.sparkSession, folder), folder, every)
+
+
+def _traffic(inbox: DataFrame) -> DataFrame:
+    return (
         check_requests(inbox.select("payload", "created_at"))
         .groupBy(F.window("created_at", "30 minutes")["start"].alias("window_start"))
         .agg(
@@ -36,7 +44,6 @@ def start_intake_monitor(inbox: DataFrame, folder: str, every: timedelta | None
             total(F.array_size(F.flatten("orders.lines"))).alias("accepted_lines"),
         )
     )
-    return start_upserts(windows, traffic_table(inbox.sparkSession, folder), folder, every)
 
 
 def resubmission_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,17 +54,16 @@ def resubmission_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def start_resubmission_alerts(inbox: DataFrame, folder: str, every: timedelta | None = None) -> StreamingQuery:
     """Report each request whose text came before under a lower id, as intake would stage its orders again.
 
-    Requests must arrive in id order. The state holds digests, not texts. Grouping both by text and by request
-    makes a batch yield its own requests and the running totals of their texts, without reading any history.
+    Requests must arrive in id order. The state is one row of totals per digest of a text. A batch yields its own
+    requests beside the totals that they changed, without reading any history.
     """
-    requests = inbox.select(
-        F.unhex(F.sha2("payload", 256)).alias("digest"), F.col("id").alias("payload_id"), "id", "created_at"
-    )
-    counts = requests.groupingSets([["digest"], ["digest", "payload_id"]], "digest", "payload_id").agg(
+    requests = inbox.select(F.unhex(F.sha2("payload", 256)).alias("digest"), "id", "created_at")
+    totals = requests.groupBy("digest").agg(
         F.count("*").alias("sent"),
         F.min("id").alias("first_id"),
         F.min_by("created_at", "id").alias("first_created_at"),
     )
+    counts = union_all([totals, requests.select("digest", F.col("id").alias("payload_id"))])
     return start_appends(counts, BatchLog(inbox.sparkSession, f"{folder}/alerts"), folder, every, _repeats, "update")
 
 

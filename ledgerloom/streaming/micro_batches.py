@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.runtime import pin
+from ledgerloom.runtime import pin, session_settings, short_lived_pins
 from ledgerloom.sinks.batches import BatchLog
 from ledgerloom.sinks.folders import Folder
 from ledgerloom.sinks.keyed_table import KeyedTable
@@ -50,16 +50,24 @@ def start_batches(
 ) -> StreamingQuery:
     """Call ``handle`` with each batch and its number, from 1. After a stop, the last batch may come again.
 
-    The stream runs at once and then at the interval ``every``. Without one it stops when it has caught up.
+    The stream runs at once and then at the interval ``every``. Without one it stops when it has caught up. What
+    ``handle`` pins is removed after each batch. State is kept in RocksDB unless the session has chosen otherwise.
     """
+
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_pins():
+            handle(batch, batch_id + 1)
+
+    spark = stream.sparkSession
     trigger = {"availableNow": True} if every is None else {"processingTime": interval_text(every)}
-    return (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(lambda batch, batch_id: handle(batch, batch_id + 1))
-        .option("checkpointLocation", f"{folder}/progress")
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle_batch).trigger(**trigger)
+    with session_settings(spark, {name: spark.conf.get(name, value) for name, value in LARGE_STATE_SETTINGS.items()}):
+        return writer.option("checkpointLocation", f"{folder}/progress").start()
+
+
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream of one row without columns per trigger. Spark starts no batch without a new row."""
+    return spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load().select()
 
 
 def start_upserts(

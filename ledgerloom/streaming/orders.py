@@ -7,24 +7,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.columns import entry_count
-from ledgerloom.operators.joins import first_per_key, union_all
+from ledgerloom.operators.joins import children_of, first_per_key, union_all
 from ledgerloom.orders.export import write_set_files
 from ledgerloom.orders.intake import take_in
 from ledgerloom.orders.layouts import STAGED_SET_SCHEMA
-from ledgerloom.orders.staging import StagingArea, unflagged_sets, with_lines
+from ledgerloom.orders.staging import StagingArea, set_number_range, unflagged_sets, with_lines
 from ledgerloom.runtime import pin
 from ledgerloom.sinks.batches import BatchLog
 from ledgerloom.sinks.folders import Folder
 from ledgerloom.sinks.named_files import Guard
-from ledgerloom.streaming.micro_batches import read_stream, start_batches
+from ledgerloom.sources.inbox import Inbox
+from ledgerloom.streaming.micro_batches import read_stream, start_batches, ticks
 
 EXPORT_INTERVAL = timedelta(minutes=30)
 SHORTEST_EXPORT_INTERVAL = timedelta(minutes=1)
 
 
-def start_order_intake(inbox: DataFrame, staging: StagingArea, every: timedelta | None = None) -> StreamingQuery:
+def start_order_intake(inbox: Inbox, staging: StagingArea, every: timedelta | None = None) -> StreamingQuery:
     """Stage requests as they arrive. A repeated batch stages nothing, as ``staging`` knows its requests already."""
-    return start_batches(inbox, lambda batch, _: take_in(batch, staging), f"{staging.folder}/intake-stream", every)
+    own_folder = f"{staging.folder}/intake-stream"
+    if isinstance(inbox, Folder):
+        return start_batches(ticks(staging.spark), lambda *_: take_in(inbox, staging), f"{own_folder}/files", every)
+    return start_batches(inbox, lambda batch, _: take_in(batch, staging), own_folder, every)
 
 
 def newly_staged(staging: StagingArea) -> DataFrame:
@@ -41,24 +45,29 @@ def start_order_export(
 ) -> StreamingQuery:
     """Export a stream of staged sets at start-up and then at an interval of at least a minute, each set once.
 
-    A stream delivers a set only once, so those that fail or have no lines are held and tried again in every later
-    cycle. A set that arrives again replaces the held one.
+    A stream delivers a set only once, so those that fail are held and tried again in every later cycle. One without
+    lines is tried again when it arrives with them. A set that arrives again replaces the held one. A cycle reads only
+    the part of the ledger that can know its sets.
     """
     own_folder = f"{staging.folder}/export-stream"
     ledger, held = staging.ledger, BatchLog(staging.spark, f"{own_folder}/held")
 
     def cycle(batch: DataFrame, _: int) -> None:
-        waiting = held.read(STAGED_SET_SCHEMA, numbers=held.numbers()[-1:])
-        if unflagged_sets(batch).isEmpty() and with_lines(waiting).isEmpty():
+        held_in = held.numbers()[-1:]
+        waiting = held.read(STAGED_SET_SCHEMA, numbers=held_in)
+        lowest_arrival = set_number_range(unflagged_sets(batch))[0]
+        if lowest_arrival is None and waiting.isEmpty():
             return
+        since_held = [number for number in ledger.cycles.numbers() if held_in and number > held_in[0]]
+        may_know = {*since_held, *ledger.highest_set.batches_from(lowest_arrival)}
         versions = union_all([batch.withColumn("was_held", F.lit(False)), waiting.withColumn("was_held", F.lit(True))])
         newest = first_per_key(versions, ["import_set_no"], ["was_held", entry_count("order_lines").desc()])
         number = ledger.cycles.next_number()
-        pending = pin(ledger.unmarked(unflagged_sets(newest.drop("was_held"))))
-        ledger.record(write_set_files(pending, folder, guard), number)
-        held.append(ledger.unmarked(pending))
+        pending = pin(ledger.unmarked(with_lines(unflagged_sets(newest.drop("was_held"))), may_know))
+        attempts = write_set_files(pending, folder, guard)
+        ledger.record(attempts, number)
+        held.append(children_of(pending, attempts.where(F.col("error").isNotNull()), ["import_set_no"]), number)
 
-    # Spark starts no batch without new rows. An empty row per trigger keeps the retries going in quiet hours.
-    ticks = staging.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load().select()
     interval = None if every is None else max(every, SHORTEST_EXPORT_INTERVAL)
-    return start_batches(union_all([sets, ticks]), cycle, own_folder, interval)
+    # The ticks keep the retries going in quiet hours.
+    return start_batches(union_all([sets, ticks(staging.spark)]), cycle, own_folder, interval)

@@ -10,6 +10,7 @@ from ledgerloom.functions.codes import is_set
 from ledgerloom.functions.columns import record
 from ledgerloom.functions.dates import moment
 from ledgerloom.operators.joins import broadcast_if_small, children_of
+from ledgerloom.parameters import ParameterError
 from ledgerloom.rules import (
     ORDER_KEY,
     is_effective_payment,
@@ -20,14 +21,21 @@ from ledgerloom.rules import (
     settled_amount,
     unreversed,
 )
+from ledgerloom.runtime import pin
 from ledgerloom.sinks.batches import BatchLog
+from ledgerloom.sinks.folders import Folder
 from ledgerloom.sinks.keyed_table import KeyedTable
 from ledgerloom.sources.tables import ErpTables
-from ledgerloom.streaming.micro_batches import interval_text, start_appends, start_upserts
+from ledgerloom.streaming.micro_batches import interval_text, start_appends, start_batches, start_upserts
 
 MATCH_WINDOW = timedelta(days=30)
+MATCH_SALTS = 4
 
-_ORDER_SCHEMA = "po_no bigint, company_no string, line_numbers array<int>, amount double"
+_SALTS_NOTE = "_salts"
+_ORDER_SCHEMA = """
+    po_no bigint, company_no string, line_numbers array<int>, amount double,
+    lines array<struct<line_no int, modified timestamp_ntz, value double, is_canceled boolean>>
+"""
 _BALANCE_SCHEMA = """
     voucher_no bigint, payment_count bigint, settled decimal(38,4), last_check_date timestamp_ntz,
     remaining decimal(38,4)
@@ -43,30 +51,40 @@ def _headers_of(touched: DataFrame, headers: DataFrame, keys: list[str]) -> Data
 
 
 def order_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The table that ``start_order_totals`` keeps current."""
+    """The table that ``start_order_totals`` keeps current, with the newest version of each line."""
     return KeyedTable(spark, f"{folder}/orders", _ORDER_SCHEMA, ORDER_KEY)
 
 
+def order_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The current line numbers and amount of each order that ``start_order_totals`` has had a line of."""
+    return order_table(spark, folder).read().drop("lines")
+
+
 def start_order_totals(
     lines: DataFrame, tables: ErpTables, folder: str, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Keep each purchase order's line numbers and amount current. Of a line sent again, the newest version counts."""
+    """Keep each purchase order's line numbers and amount current. Of a line sent again, the newest version counts.
+
+    The stored table is the only state. It has one version of each line, and nothing of unknown or old orders.
+    """
+    table = order_table(lines.sparkSession, folder)
     version = record(
         line_no="line_no", modified="date_last_modified", value=order_line_value(), is_canceled=is_set("cancel_flag")
     )
-    seen = lines.groupBy(*ORDER_KEY).agg(F.sort_array(F.collect_set(version)).alias("versions"))
-
-    def is_newest(line: Column, index: Column) -> Column:
-        return ~line["line_no"].eqNullSafe(F.get("versions", index + 1)["line_no"])
 
-    def totals(touched: DataFrame) -> DataFrame:
-        return (
-            children_of(touched, _headers_of(touched, recent_orders(tables), ORDER_KEY), ORDER_KEY)
-            .withColumn("lines", F.filter("versions", is_newest))
-            .select(*ORDER_KEY, F.col("lines.line_no").alias("line_numbers"), order_amount("lines").alias("amount"))
+    def merge(batch: DataFrame, number: int) -> None:
+        arrived = pin(batch.groupBy(*ORDER_KEY, "line_no").agg(F.max(version).alias("line")).drop("line_no"))
+        touched = broadcast_if_small(
+            _headers_of(arrived.select(*ORDER_KEY).distinct(), recent_orders(tables), ORDER_KEY).select(*ORDER_KEY)
         )
+        stored = table.read(touched).select(*ORDER_KEY, F.explode("lines").alias("line"))
+        versions = stored.unionByName(children_of(arrived, touched, ORDER_KEY))
+        newest = versions.groupBy(*ORDER_KEY, "line.line_no").agg(F.max("line").alias("line"))
+        orders = newest.groupBy(*ORDER_KEY).agg(F.sort_array(F.collect_list("line")).alias("lines"))
+        totals = {"line_numbers": F.col("lines.line_no"), "amount": order_amount("lines")}
+        table.upsert(orders.withColumns(totals), number)
 
-    return start_upserts(seen, order_table(lines.sparkSession, folder), folder, every, totals)
+    return start_batches(lines, merge, folder, every)
 
 
 def balance_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -117,26 +135,41 @@ def _timed(rows: DataFrame, key: str, side: str, longest_delay: timedelta | None
     return rows if longest_delay is None else rows.withWatermark(f"{side}_instant", interval_text(longest_delay))
 
 
+def _fix_salts(folder: Folder, salts: int) -> None:
+    if salts < 1:
+        raise ParameterError(f"salts must be at least 1, got {salts}")
+    if not (folder / _SALTS_NOTE).exists():
+        folder.write_note(_SALTS_NOTE, str(salts))
+    if (stored := int(folder.read_note(_SALTS_NOTE))) != salts:
+        raise ParameterError(f"The state in {folder.uri} was begun with {stored} salts, not {salts}")
+
+
 def start_receipt_voucher_match(
     receipt_lines: DataFrame,
     vouchers: DataFrame,
     folder: str,
     every: timedelta | None = None,
     longest_delay: timedelta | None = None,
+    salts: int = MATCH_SALTS,
 ) -> StreamingQuery:
     """Pair receipts with the vouchers entered on their purchase order in the 30 days after, whichever comes first.
 
-    Rows wait for a partner for ever, unless ``longest_delay`` promises how late one can be at most.
+    Rows wait for a partner for ever, unless ``longest_delay`` promises how late one can be at most. The receipts of
+    an order are dealt over ``salts`` tasks, each of which gets a copy of its vouchers. That number is part of the
+    state, so a restart with another one is refused.
     """
+    _fix_salts(Folder(vouchers.sparkSession, folder), salts)
     lines = live_receipts(receipt_lines).withColumnRenamed("po_number", "po_no")
     receipts = _timed(lines, "receipt_number", "received", longest_delay).distinct()
     entered = _timed(unreversed(vouchers), "voucher_no", "vouchered", longest_delay)
     # Time is cut into spans as long as the window and made part of the key, which spreads a busy order over
     # many tasks. A voucher's receipts lie in its own span or the one before.
     searching = entered.withColumn("span", F.explode(F.array(F.col("span") - 1, "span")))
+    searching = searching.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    receipts = receipts.withColumn("salt", F.pmod(F.hash("receipt_number"), F.lit(salts)))
     received, window = F.col("received_instant"), F.expr(f"INTERVAL {MATCH_WINDOW // timedelta(hours=1)} HOURS")
     pairs = (
-        receipts.join(searching, ["po_no", "span"])
+        receipts.join(searching, ["po_no", "span", "salt"])
         .where(F.col("vouchered_instant").between(received, received + window))
         .select("receipt_number", "voucher_no", "po_no", "received_at", "vouchered_at")
     )

@@ -6,7 +6,6 @@ import pytest
 
 from ledgerloom.catalog import jobs
 from ledgerloom.cli import main
-from ledgerloom.streaming.micro_batches import LARGE_STATE_SETTINGS
 from tests.sample_data import read_json_lines, read_table, settings, tuples_of
 from tests.sample_orders import order
 
@@ -42,6 +41,7 @@ def test_a_folder_of_loads_is_an_input(spark, tiny_folder, tmp_path):
         "run payables_aging --set colour=red",
         "run voucher_feed --set colour=red",
         "run item_list --set limit=ten",
+        "run payments_on_day",
     ],
 )
 def test_a_bad_parameter_gives_a_message_and_status_2(tiny_folder, capsys, command):
@@ -87,8 +87,7 @@ def test_carrying_orders_in_one_run_and_as_streams_gives_the_same_files(spark, t
     inputs = f"--inbox {tiny_folder}/orders_received.parquet --earlier-sets {tiny_folder}/staged_orders.parquet"
     assert run(f"carry-orders {inputs} --staging {tmp_path}/staging --output {tmp_path}/batch") == 0
     places = f"--input {tiny_folder} --state {tmp_path}/state --output {tmp_path}/streamed"
-    with settings(spark, LARGE_STATE_SETTINGS):
-        assert run(f"stream intake {places} --once") == run(f"stream export {places} --once") == 0
+    assert run(f"stream intake {places} --once") == run(f"stream export {places} --once") == 0
     batch, streamed = (
         {path.name: path.read_bytes() for path in (tmp_path / name).iterdir()} for name in ("batch", "streamed")
     )
@@ -99,6 +98,6 @@ def test_carrying_orders_in_one_run_and_as_streams_gives_the_same_files(spark, t
     "stream", ["intake-monitor", "resubmissions", "order-totals", "voucher-balances", "receipt-matches"]
 )
 def test_a_stateful_stream_catches_up_and_stops(spark, tiny_folder, tmp_path, stream):
-    with settings(spark, LARGE_STATE_SETTINGS | {"spark.sql.shuffle.partitions": "2"}):
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         assert run(f"stream {stream} --input {tiny_folder} --state {tmp_path} --once") == 0
     assert len(list(tmp_path.glob("*/batch-00000001"))) == 1

@@ -50,7 +50,9 @@ def stop(*_):
             {
                 "100": "100", "0": "0", "1.23456": "1.2346", "2.00005": "2.0001", "-2.00005": "-2.0001",
                 "-0.00001": "0", " 12.5000 ": "12.5", "1.5e2": "150", ".5": "0.5", "+3.": "3", "POA": "POA",
-                "1,5": "1,5", "12d": "12d", "NaN": "NaN",
+                "1,5": "1,5", "12d": "12d", "NaN": "NaN", "1e40": "1" + "0" * 40, "1e999": "1e999",
+                f"-{'9' * 40}.99995": "-1" + "0" * 40, f"+0{'7' * 36}.12994": f"{'7' * 36}.1299",
+                f".0{'3' * 35}12995E+36": f"{'3' * 35}.13",
             },
         ),
         ("import_set_number", {"7": "0007", " 7 ": "0007", "M21": "0M21", "12345": "12345", "": "", " ": ""}),
@@ -96,8 +98,19 @@ def test_only_pending_sets_with_lines_are_exported_and_only_once(spark, tmp_path
 
 
 def test_a_second_run_into_the_same_folder_exports_nothing(spark, tiny_folder, tmp_path):
-    assert export.order_export(spark, tiny_folder, output=str(tmp_path)).count() > 0
-    assert export.order_export(spark, tiny_folder, output=str(tmp_path)).count() == 0
+    first = export.order_export(spark, tiny_folder, output=f"{tmp_path}/import")
+    written = {path.name: path.read_bytes().decode() for path in (tmp_path / "import").iterdir()}
+    for path in (tmp_path / "import").iterdir():
+        path.unlink()
+    assert {row.file_name: row.content for row in first.collect()} == written != {}
+    assert export.order_export(spark, tiny_folder, output=f"{tmp_path}/import").count() == 0
+
+
+def test_a_header_that_cannot_be_written_leaves_no_line_file(spark, tmp_path):
+    (tmp_path / "out" / "SOH1.txt").mkdir(parents=True)
+    staging = staging_with(spark, tmp_path, staged_set("1"))
+    assert numbers_of(export.export_cycle(staging, Folder(spark, f"{tmp_path}/out"))) == []
+    assert names_in(tmp_path / "out") == ["SOH1.txt"]
 
 
 def test_a_failing_set_blocks_no_other_and_is_retried(spark, tmp_path, caplog):

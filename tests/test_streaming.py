@@ -10,8 +10,9 @@ import pytest
 from ledgerloom.orders.export import order_export
 from ledgerloom.orders.intake import acknowledgements
 from ledgerloom.orders.staging import StagingArea, open_staging
+from ledgerloom.parameters import ParameterError
+from ledgerloom.runtime import shared_folder
 from ledgerloom.sinks.folders import Folder
-from ledgerloom.sources.inbox import read_payload_files
 from ledgerloom.sources.tables import open_tables
 from ledgerloom.streaming import inbox_monitors, orders, payables
 from ledgerloom.streaming.micro_batches import read_stream
@@ -80,7 +81,7 @@ def test_request_files_are_taken_in_as_they_arrive(spark, arrivals, tmp_path):
     for number in (5, 6):
         # The repeated key needs a session setting, which has to reach the stream's own session too.
         (inbox / f"{number}.json").write_text('{"header": 1, ' + json.dumps(order(), indent=2)[1:])
-        arrivals.run(orders.start_order_intake(read_payload_files(spark, str(inbox), streaming=True), staging))
+        arrivals.run(orders.start_order_intake(Folder(spark, str(inbox)), staging))
     assert tuples_of(staging.taken_in().select("payload_id", "import_set_no")) == [(5, "1"), (6, "2")]
 
 
@@ -113,6 +114,23 @@ def test_held_sets_are_retried_without_new_arrivals(spark, arrivals, tmp_path):
     assert staging.ledger.cycles.numbers() == [1, 2, 3]
 
 
+def test_a_late_cycle_reads_no_old_ledger_and_leaves_no_pins(spark, arrivals, tmp_path):
+    staging, folder = StagingArea(spark, arrivals.state), Folder(spark, f"{tmp_path}/files")
+    shared_folder(spark)
+    pins = Folder(spark, spark.sparkContext.getCheckpointDir())
+    before = set(pins.names())
+    for numbers in (["1", "/never"], ["2"]):
+        # Made-up damage, which would stop any job that opened these files.
+        for path in tmp_path.glob("state/ledger/*/*.parquet"):
+            path.write_text("unreadable")
+        arrivals.add("staged_orders", [staged_set(number) for number in numbers])
+        orders.start_order_export(arrivals.stream("staged_orders"), staging, folder, every=None).awaitTermination()
+    assert tuples_of(staging.ledger.entries([2]).selectExpr("import_set_no", "error IS NULL")) == [
+        ("/never", False), ("2", True)
+    ]
+    assert set(pins.names()) <= before
+
+
 def test_export_follows_intake_and_runs_at_start_up(spark, arrivals, tmp_path):
     staging = StagingArea(spark, arrivals.state)
     sets = orders.newly_staged(staging)
@@ -142,7 +160,10 @@ def test_the_monitor_counts_late_requests_in_their_own_half_hour(spark, rough_fo
 def test_resubmissions_are_found_across_batches(spark, arrivals):
     for part in thirds(requests("a", "b", "a", "A", "a", "a", "a ", "b")):
         arrivals.add("orders_received", part)
-        arrivals.run(inbox_monitors.start_resubmission_alerts(arrivals.stream("orders_received"), arrivals.state))
+        query = inbox_monitors.start_resubmission_alerts(arrivals.stream("orders_received"), arrivals.state)
+        arrivals.run(query)
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsTotal == 4 and "rocksdbPutCount" in state.customMetrics
     alerts = inbox_monitors.resubmission_alerts(spark, arrivals.state).drop("first_created_at")
     assert tuples_of(alerts) == [(3, 1, 2), (5, 1, 3), (6, 1, 4), (8, 2, 2)]
 
@@ -160,7 +181,8 @@ def test_a_line_sent_again_replaces_itself(spark, arrivals):
     ]:
         arrivals.add("po_line", part)
         arrivals.run(payables.start_order_totals(arrivals.stream("po_line"), tables, arrivals.state))
-    assert tuples_of(payables.order_table(spark, arrivals.state).read()) == [(1, "C1", [1, 2, 3], 58)]
+    assert tuples_of(payables.order_totals(spark, arrivals.state)) == [(1, "C1", [1, 2, 3], 58)]
+    assert tuples_of(payables.order_table(spark, arrivals.state).read().select("lines.value")) == [([8, 20, 30],)]
 
 
 def test_repeated_payment_rows_count_but_repeated_batches_do_not(spark, arrivals):
@@ -202,3 +224,15 @@ def test_receipts_and_vouchers_match_whichever_comes_first(spark, arrivals, long
     assert tuples_of(payables.receipt_voucher_matches(spark, arrivals.state)) == [
         (1, 7, 10, start, start + window), (2, 5, 20, start, start),
     ]
+
+
+def test_a_busy_order_is_matched_in_several_tasks(spark, arrivals):
+    created = {"date_created": "2024-03-01", "delete_flag": "N"}
+    arrivals.add("receipt_line", [{"receipt_number": number, "po_number": 1} | created for number in range(40)])
+    arrivals.add("apinv_hdr", [{"voucher_no": 1, "po_no": 1, "date_created": "2024-03-02"}])
+    streams = arrivals.stream("receipt_line"), arrivals.stream("apinv_hdr")
+    payables.start_receipt_voucher_match(*streams, arrivals.state, salts=8).awaitTermination()
+    pairs = spark.read.parquet(f"{arrivals.state}/pairs/*").groupBy("_metadata.file_name").count().collect()
+    assert len(pairs) == 2 and sum(count for _, count in pairs) == 40
+    with pytest.raises(ParameterError):
+        payables.start_receipt_voucher_match(*streams, arrivals.state, salts=2)
