@@ -6,11 +6,8 @@ SOURCE_ID = "ERP"
 # Purchase orders, receipts and vouchers from before this day are not published.
 HISTORY_START = "2020-01-01"
 
-# The reporting calendar.
-FISCAL_YEAR = 2024
+# The day as of which payables are aged.
 REPORT_DATE = "2025-01-01"
-LAST_SYNC = "2024-07-01"
-PAYMENT_DAY = "2024-06-14"
 
 # Models learn from what happened before these days and are measured on the rest.
 SCORING_START = "2024-01-01"

@@ -70,6 +70,12 @@ class Feed:
         """Assembled rows in their published shape."""
         return assembled.select(self.document(source_id).alias("document")).select("document.*")
 
+    def write(
+        self, tables: ErpTables, output: str, source_id: str = SOURCE_ID, page: Page | None = None, **filters
+    ) -> None:
+        """Write the documents as the next batch of ``output``, in one pass and without keeping a copy."""
+        self._write(self.build(tables, page, **filters), output, source_id, page)
+
     def publish(
         self,
         tables: ErpTables,
@@ -78,16 +84,19 @@ class Feed:
         page: Page | None = None,
         **filters,
     ) -> DataFrame:
-        """Write the documents as the next batch of ``output``, and return the assembled rows that were written."""
+        """Like ``write``, but keep the assembled rows that were written, and return them."""
         assembled = pin(self.build(tables, page, **filters))
-        in_order = assembled if page is None else assembled.orderBy(*self.sort_order()).limit(page.size)
-        publish_documents(self.documents(in_order, source_id), self.name, output)
+        self._write(assembled, output, source_id, page)
         return assembled
 
     def sort_order(self) -> list[Column]:
         """The order of the documents."""
         return [direction(name) for name, direction in self.order.items()]
 
+    def _write(self, assembled: DataFrame, output: str | None, source_id: str, page: Page | None) -> None:
+        in_order = assembled if page is None else assembled.orderBy(*self.sort_order()).limit(page.size)
+        publish_documents(self.documents(in_order, source_id), self.name, output)
+
     def _selected(self, tables: ErpTables, filters: Mapping[str, object]) -> DataFrame:
         require_known(self.select, filters)
         return self.select(tables, **filters)

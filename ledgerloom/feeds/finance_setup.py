@@ -5,7 +5,6 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.defaults import FISCAL_YEAR
 from ledgerloom.functions.codes import currency_code
 from ledgerloom.operators.ordered import number_rows
 from ledgerloom.parameters import parse_integer
@@ -44,9 +43,9 @@ def exchange_rate_feed(spark: SparkSession, source: Source, *, output: str | Non
 
 
 def fiscal_period_feed(
-    spark: SparkSession, source: Source, *, year: int | str | None = FISCAL_YEAR, output: str | None = None
+    spark: SparkSession, source: Source, *, year: int | str | None = None, output: str | None = None
 ) -> DataFrame:
-    """Publish the fiscal periods of the reporting year. ``None`` means the current year."""
+    """Publish the fiscal periods of a year, by default the current one."""
     periods = fiscal_periods(open_tables(spark, source), year)
     publish_documents(periods, "fiscal_periods", output)
     return periods

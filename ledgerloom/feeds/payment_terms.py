@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.defaults import LAST_SYNC
 from ledgerloom.feeds.feed import Feed
 from ledgerloom.functions.columns import ColumnOrName, record
 from ledgerloom.functions.dates import iso_timestamp
@@ -96,7 +95,7 @@ def payment_terms_feed(spark: SparkSession, source: Source, **options) -> DataFr
 
 
 def payment_terms_changed_since(
-    spark: SparkSession, source: Source, *, company: str | None = "C2", since: Moment = LAST_SYNC
+    spark: SparkSession, source: Source, *, since: Moment, company: str | None = None
 ) -> DataFrame:
     """The terms that a changed-since extract delivers to one company, built from the changed tiers alone."""
     return PAYMENT_TERMS.build(open_tables(spark, source), company=company, updated_since=since).select(

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.defaults import PAYMENT_DAY
 from ledgerloom.feeds.feed import Feed
 from ledgerloom.functions.codes import currency_code, is_electronic, is_set, payment_method
 from ledgerloom.functions.columns import keep_fields, record
@@ -139,7 +138,7 @@ def payment_detail_feed(spark: SparkSession, source: Source, **options) -> DataF
     )
 
 
-def payments_on_day(spark: SparkSession, source: Source, *, day: Moment = PAYMENT_DAY) -> DataFrame:
+def payments_on_day(spark: SparkSession, source: Source, *, day: Moment) -> DataFrame:
     """The remittance list of one payment day: the vouchers paid that day, each with only that day's checks."""
     return PAYMENTS.build(open_tables(spark, source), check_date=day).select(
         "voucher_no",

@@ -11,10 +11,10 @@ from ledgerloom.functions.dates import iso_timestamp, moment
 from ledgerloom.functions.numbers import or_zero, round_money
 from ledgerloom.functions.text import clean_text, empty_to_null, external_id, id_text, join_non_blank, trim
 from ledgerloom.operators.filters import changed_since, where_equal, within_dates
-from ledgerloom.operators.joins import children_of, first_per_key, join_group_facts
+from ledgerloom.operators.joins import children_of, first_per_key, fits_broadcast, join_group_facts
 from ledgerloom.operators.nesting import nest
 from ledgerloom.operators.paging import Page, page_footer, take_page
-from ledgerloom.parameters import Moment
+from ledgerloom.parameters import Moment, require_known
 from ledgerloom.rules import ORDER_KEY, order_amount, order_line_value, order_unit_size
 from ledgerloom.runtime import pin
 from ledgerloom.sinks.documents import document_text
@@ -42,16 +42,22 @@ def select_orders(
 def lines_with_accounts(tables: ErpTables, orders: DataFrame, *header_columns: str) -> DataFrame:
     """The lines of the orders, each with the ledger account of its item at the order's location.
 
-    The item is joined first, so that the lines end up partitioned by order and need no further shuffle to be
-    folded into documents.
+    The wide lines move once, by order, and need no further shuffle to be folded into documents. If the items are too
+    many to broadcast, accounts are looked up for the narrow distinct keys and travel with the headers.
     """
-    lines = tables["po_line"].join(tables["inv_mast"].select("inv_mast_uid", "locations"), "inv_mast_uid", "left")
-    at_order_location = F.array_position("locations.location_id", F.col("location_id")).cast("int") - 1
-    return (
-        lines.join(orders.select(*ORDER_KEY, "location_id", *header_columns), ORDER_KEY)
-        .withColumn("gl_account_no", F.get("locations.gl_account_no", at_order_location))
-        .drop("locations")
-    )
+    headers = orders.select(*ORDER_KEY, "location_id", *header_columns)
+    items = tables["inv_mast"].select("inv_mast_uid", "locations")
+    if fits_broadcast(items):
+        at_order_location = F.array_position("locations.location_id", F.col("location_id")).cast("int") - 1
+        lines = tables["po_line"].join(headers, ORDER_KEY).join(items, "inv_mast_uid", "left")
+        return lines.withColumn("gl_account_no", F.get("locations.gl_account_no", at_order_location)).drop("locations")
+    ordered = tables["po_line"].select(*ORDER_KEY, "inv_mast_uid").join(headers, ORDER_KEY)
+    stocked = items.select("inv_mast_uid", F.inline("locations"))
+    found = ordered.drop(*header_columns).distinct().join(stocked, ["inv_mast_uid", "location_id"])
+    by_item = F.map_from_entries(F.collect_list(F.struct("inv_mast_uid", "gl_account_no")))
+    headers = headers.join(found.groupBy(*ORDER_KEY).agg(by_item.alias("accounts")), ORDER_KEY, "left")
+    account = F.try_element_at("accounts", F.col("inv_mast_uid"))
+    return tables["po_line"].join(headers, ORDER_KEY).withColumn("gl_account_no", account).drop("accounts")
 
 
 def _line_fields() -> dict[str, ColumnOrName]:
@@ -268,27 +274,13 @@ def purchase_order_comments(spark: SparkSession, source: Source, **filters) -> D
     )
 
 
-def purchase_order_search(
-    spark: SparkSession,
-    source: Source,
-    *,
-    company: str | None = "C1",
-    order_date_from: Moment | None = "2019-10-01",
-    order_date_to: Moment | None = "2024-06-28",
-    updated_since: Moment | None = "2020-03-01",
-    **filters,
-) -> DataFrame:
-    """Find purchase orders and outline each by its line numbers and note count. ``None`` lifts a filter."""
+def purchase_order_search(spark: SparkSession, source: Source, **filters) -> DataFrame:
+    """Find purchase orders by the filters of ``select_orders``, and outline each by its line numbers and note count."""
+    require_known(select_orders, filters)
     tables = open_tables(spark, source)
-    orders = select_orders(
-        tables,
-        company=company,
-        order_date_from=order_date_from,
-        order_date_to=order_date_to,
-        updated_since=updated_since,
-        **filters,
-    )
-    lines = children_of(where_equal(tables["po_line"], company_no=company), orders, ORDER_KEY)
+    orders = select_orders(tables, **filters)
+    lines = where_equal(tables["po_line"], company_no=filters.get("company"), po_no=filters.get("po_no"))
+    lines = children_of(lines, orders, ORDER_KEY)
     return nest(orders, lines, ORDER_KEY, "line_numbers", "line_no").select(
         *ORDER_KEY,
         "vendor_id",
@@ -300,7 +292,7 @@ def purchase_order_search(
 
 
 def purchase_order_page(
-    spark: SparkSession, source: Source, *, page: int = 2, limit: int = 100, **filters
+    spark: SparkSession, source: Source, *, page: int = 1, limit: int | None = None, **filters
 ) -> DataFrame:
     """One page of the newest purchase orders, with the page footer on every row."""
     tables, wanted = open_tables(spark, source), Page.of_payables(page, limit)

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.defaults import LAST_SYNC
 from ledgerloom.feeds.feed import Feed
 from ledgerloom.functions.codes import currency_code, none_set
 from ledgerloom.functions.columns import record
@@ -106,7 +105,7 @@ def supplier_feed(spark: SparkSession, source: Source, **options) -> DataFrame:
 
 
 def suppliers_changed_since(
-    spark: SparkSession, source: Source, *, company: str | None = "C1", since: Moment = LAST_SYNC
+    spark: SparkSession, source: Source, *, since: Moment, company: str | None = None
 ) -> DataFrame:
     """The suppliers that a changed-since extract picks up, and whether their record or their terms changed."""
     start = moment(since)

@@ -23,6 +23,12 @@ def broadcast_if_small(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if (size or 0) <= LARGEST_BROADCAST_BYTES else keys
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast these rows by itself, going by their stored size and the session's threshold."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+
+
 def children_of(children: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the children whose parent is among ``parents``."""
     return children.join(parents.select(*keys), list(keys), "left_semi")

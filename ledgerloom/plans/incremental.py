@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.defaults import LAST_SYNC, SOURCE_ID
+from ledgerloom.defaults import SOURCE_ID
 from ledgerloom.feeds.feed import Feed
 from ledgerloom.feeds.payables_feeds import payables_feeds
 from ledgerloom.functions.dates import moment
@@ -29,13 +29,14 @@ DOCUMENT_IDS = {
 _MARK_NOTE = "_mark"
 
 
-def stored_mark(batches: BatchLog, initial: Moment) -> datetime:
+def stored_mark(batches: BatchLog, initial: Moment | None) -> datetime | None:
     """The mark that a feed's latest batch left, or ``initial`` before the first."""
-    return parse_moment(batches.latest().read_note(_MARK_NOTE) if batches.numbers() else initial)
+    mark = batches.latest().read_note(_MARK_NOTE) if batches.numbers() else initial
+    return None if mark is None else parse_moment(mark)
 
 
 def publish_changes(
-    tables: ErpTables, feed: Feed, batches: BatchLog, initial_mark: Moment, source_id: str
+    tables: ErpTables, feed: Feed, batches: BatchLog, initial_mark: Moment | None, source_id: str
 ) -> DataFrame:
     """Publish a feed's documents that changed at or after its mark, and list them.
 
@@ -44,16 +45,17 @@ def publish_changes(
     """
     mark = stored_mark(batches, initial_mark)
     changed = pin(feed.build(tables, updated_since=mark))
-    latest_change = changed.agg(F.max("date_last_modified")).first()[0]
-    if latest_change is not None:
+    documents, latest_change = changed.agg(F.count("*"), F.max("date_last_modified")).first()
+    next_mark = latest_change or mark or datetime.min
+    if documents:
         with batches.publish() as batch:
             write_documents(feed.documents(changed, source_id), batch.uri)
-            batch.write_note(_MARK_NOTE, latest_change.isoformat())
+            batch.write_note(_MARK_NOTE, next_mark.isoformat())
     return changed.select(
         F.lit(feed.name).alias("feed"),
         external_id(*DOCUMENT_IDS[feed.name]).alias("document_id"),
         F.col("date_last_modified").alias("changed_at"),
-        moment(latest_change or mark).alias("next_mark"),
+        moment(next_mark).alias("next_mark"),
     )
 
 
@@ -63,12 +65,16 @@ def incremental_feed_run(
     *,
     output: str | None = None,
     feeds: Sequence[str] | None = None,
-    initial_mark: Moment = LAST_SYNC,
+    initial_mark: Moment | None = None,
     source_id: str = SOURCE_ID,
 ) -> DataFrame:
-    """Add a batch of changed documents to ``output/<feed>`` for each transactional feed, and list the documents."""
+    """Add a batch of changed documents to ``output/<feed>`` for each transactional feed, and list the documents.
+
+    A feed's first run starts from ``initial_mark``, and without one publishes every document.
+    """
     chosen = payables_feeds(choose(feeds, DOCUMENT_IDS, "feed"))
-    initial_mark, source_id = parse_moment(initial_mark), require_text(source_id, "source id")
+    initial_mark = None if initial_mark is None else parse_moment(initial_mark)
+    source_id = require_text(source_id, "source id")
     tables, output = open_tables(spark, source), output or work_folder(spark, "changes")
 
     def publish(feed: Feed) -> DataFrame:

@@ -1,28 +1,62 @@
-"""A whole feed as numbered page files, for consumers that fetch one page at a time."""
+"""Feeds as page files, for consumers that fetch one page at a time. A file holds documents and their envelope."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.defaults import SOURCE_ID
 from ledgerloom.feeds.feed import Feed
+from ledgerloom.feeds.payables_feeds import payables_feeds
 from ledgerloom.feeds.vouchers import VOUCHERS
 from ledgerloom.functions.columns import record
+from ledgerloom.functions.text import external_id
+from ledgerloom.operators.joins import union_all
 from ledgerloom.operators.nesting import collect_in_order
-from ledgerloom.operators.paging import Page
-from ledgerloom.runtime import work_folder
+from ledgerloom.operators.paging import Page, take_page
+from ledgerloom.runtime import pin, run_together, work_folder
 from ledgerloom.sinks.batches import BatchLog
 from ledgerloom.sinks.documents import document_text
 from ledgerloom.sinks.named_files import named_file, require_written, write_bundles
 from ledgerloom.sources.tables import ErpTables, Source, open_tables
 
+# The file that names the batch with the current pages.
+CURRENT_POINTER = "current.txt"
+
+# The columns by which the documents of a page are listed.
+_LISTED_BY = {
+    "purchase_orders": ("po_no", "company_no"),
+    "vouchers": ("voucher_no",),
+    "payments": ("voucher_no",),
+    "receipts": ("receipt_number",),
+    "suppliers": ("vendor_id", "company_id"),
+    "payment_terms": ("terms_id",),
+}
+
+
+def _publish_files(pages: DataFrame, name: Column, output: BatchLog) -> DataFrame:
+    """Write each page's ``data`` and envelope as a file of the next batch, and then point consumers to that batch."""
+    envelope = record(page="page", pageSize="page_size", total="total", totalPages="total_pages", lastPage="last_page")
+    content = F.concat(
+        F.lit('{"data":['), F.array_join("data", ","), F.lit("],"), F.substr(F.to_json(envelope), F.lit(2))
+    )
+    bundles, number = pages.withColumn("files", F.array(named_file(name, content))).drop("data"), output.next_number()
+    with output.publish(number) as batch:
+        written = require_written(write_bundles(bundles, batch))
+    pointer = F.array(named_file(F.lit(CURRENT_POINTER), F.lit(output.batch(number).uri.rpartition("/")[2])))
+    require_written(write_bundles(output.spark.range(1, numPartitions=1).select(pointer.alias("files")), output.folder))
+    return written
+
 
 def publish_pages(
     tables: ErpTables, feed: Feed, output: BatchLog, limit: int | None = None, source_id: str = SOURCE_ID, **filters
 ) -> DataFrame:
     """Write ``page-000001.json`` and so on, each with its documents and envelope, and describe the pages.
 
-    Every run is a batch of its own, so the pages of two runs never mix. The page size is capped, which bounds
-    what one task collects. ``first`` and ``last`` hold the sort columns of a page's outer documents.
+    Every run is a batch of its own, so the pages of two runs never mix, and ``current.txt`` names the latest. The page
+    size is capped, which bounds what one task collects. ``first`` and ``last`` hold the sort columns of a page's outer
+    documents.
     """
     size = Page.of_payables(limit=limit).size
     sort_key = F.struct(*feed.order)
@@ -36,13 +70,46 @@ def publish_pages(
             collect_in_order(document_text(feed.document(source_id)), ["position"]).alias("data"),
         )
     )
-    envelope = record(page="page", pageSize="page_size", total="total", totalPages="total_pages", lastPage="last_page")
-    content = F.concat(
-        F.lit('{"data":['), F.array_join("data", ","), F.lit("],"), F.substr(F.to_json(envelope), F.lit(2))
+    return _publish_files(pages, F.format_string("page-%06d.json", "page"), output)
+
+
+def _requested_page(tables: ErpTables, feed: Feed, page: Page, source_id: str, **filters) -> DataFrame:
+    """One row with a page's documents and envelope, even if the page is empty."""
+    in_order = take_page(feed.build(tables, page, **filters), feed.sort_order(), Page(1, page.size))
+    documents = in_order.agg(
+        collect_in_order(external_id(*_LISTED_BY[feed.name]), ["position"]).alias("document_ids"),
+        collect_in_order(document_text(feed.document(source_id)), ["position"]).alias("data"),
+    )
+    envelope = feed.envelope(tables, page, **filters).select(F.struct("*")).scalar()
+    return documents.withColumn("envelope", envelope).select(
+        F.lit(feed.name).alias("feed"), "document_ids", "data", "envelope.*"
+    )
+
+
+def payables_feed_page(
+    spark: SparkSession,
+    source: Source,
+    *,
+    feeds: Sequence[str] | None = None,
+    requests: Sequence[tuple[int | None, int | None]] = ((1, None),),
+    output: str | None = None,
+    source_id: str = SOURCE_ID,
+    **filters,
+) -> DataFrame:
+    """Publish each requested (page, limit) of the payables feeds as one file of documents with their envelope.
+
+    A file is named like ``vouchers-page-3-size-100.json``. The total is counted under the same ``filters``, which
+    every chosen feed must know. A page beyond the end is written too, without documents.
+    """
+    tables, pages = open_tables(spark, source), dict.fromkeys(Page.of_payables(*request) for request in requests)
+    answers = run_together(
+        spark,
+        lambda asked: pin(_requested_page(tables, *asked, source_id, **filters)),
+        product(payables_feeds(feeds), pages),
     )
-    files = F.array(named_file(F.format_string("page-%06d.json", "page"), content))
-    with output.publish() as batch:
-        return require_written(write_bundles(pages.withColumn("files", files).drop("data"), batch))
+    name = F.format_string("%s-page-%d-size-%d.json", "feed", "page", "page_size")
+    written = _publish_files(union_all(answers), name, BatchLog(spark, output or work_folder(spark, "feed-pages")))
+    return written.select("feed", "page", "page_size", "document_ids", "total", "total_pages", "last_page")
 
 
 def voucher_page_files(

@@ -5,7 +5,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.defaults import LAST_SYNC
 from ledgerloom.functions.dates import moment
 from ledgerloom.operators.filters import changed_since
 from ledgerloom.operators.joins import broadcast_if_small, join_group_facts, union_all
@@ -17,7 +16,7 @@ from ledgerloom.sinks.documents import document_text
 from ledgerloom.sources.tables import ErpTables, Source, open_tables
 
 
-def purchase_order_missed_changes(spark: SparkSession, source: Source, *, since: Moment = LAST_SYNC) -> DataFrame:
+def purchase_order_missed_changes(spark: SparkSession, source: Source, *, since: Moment) -> DataFrame:
     """The purchase orders that a changed-since extract misses, because their lines changed and their header did not."""
     tables = open_tables(spark, source)
     changes = (

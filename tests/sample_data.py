@@ -2,10 +2,11 @@
 
 import json
 import random
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerloom import ErpTables
+from ledgerloom.catalog import jobs
 from ledgerloom.sources.schemas import SCHEMAS
 
 # Small data is then planned the way large data is: nothing is broadcast and no partitions are merged.
@@ -23,6 +25,24 @@ MANY_PARTITIONS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
+# The parameters for which the SQL statements are written.
+STATED_PARAMETERS = {
+    "fiscal_period_feed": {"year": 2024},
+    "incremental_feed_run": {"initial_mark": "2024-07-01"},
+    "payables_feed_page": {
+        "feeds": ["purchase_orders", "vouchers", "payments", "suppliers", "payment_terms"],
+        "requests": [(1, 0), (3, 100), (2, 5000)],
+    },
+    "payment_terms_changed_since": {"company": "C2", "since": "2024-07-01"},
+    "payments_on_day": {"day": "2024-06-14"},
+    "purchase_order_missed_changes": {"since": "2024-07-01"},
+    "purchase_order_page": {"page": 2, "limit": 100},
+    "purchase_order_search": {
+        "company": "C1", "order_date_from": "2019-10-01", "order_date_to": "2024-06-28", "updated_since": "2020-03-01",
+    },
+    "suppliers_changed_since": {"company": "C1", "since": "2024-07-01"},
+}
+
 # The columns that the extracts never leave null and that roughening therefore keeps.
 _KEPT = {
     "po_hdr": {"po_no", "company_no"},
@@ -40,7 +60,7 @@ _KEPT = {
 }
 # A third of the rows get one and the same value in these columns.
 _HOT = {
-    "po_hdr": ["vendor_id", "currency_id"],
+    "po_hdr": ["vendor_id", "currency_id", "location_id"],
     "po_line": ["inv_mast_uid"],
     "receipt_line": ["inv_mast_uid"],
     "apinv_hdr": ["vendor_id", "company_no", "currency_id"],
@@ -53,6 +73,11 @@ _HOT = {
 _MAY_REPEAT = {"po_line", "apinv_line", "payment_detail"}
 
 
+def stated_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job, bound to the parameters of its SQL statement."""
+    return {name: partial(job, **STATED_PARAMETERS.get(name, {})) for name, job in jobs().items()}
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for a block."""
@@ -134,7 +159,7 @@ def _roughened(value, chance: random.Random):
 def write_roughened_copy(source: str, target: Path, seed: int = 7) -> str:
     """Copy the tables with made-up damage: nulls at every depth, padded text, hot keys and repeated rows."""
     chance = random.Random(seed)
-    for name in SCHEMAS:
+    for name in _KEPT:
         table = pq.read_table(f"{source}/{name}.parquet")
         rows = table.to_pylist()
         if name == "po_line":
@@ -155,6 +180,6 @@ def write_roughened_copy(source: str, target: Path, seed: int = 7) -> str:
 
 def write_empty_copy(source: str, target: Path) -> str:
     """Copy the tables without their rows."""
-    for name in SCHEMAS:
+    for name in _KEPT:
         pq.write_table(pq.read_schema(f"{source}/{name}.parquet").empty_table(), target / f"{name}.parquet")
     return str(target)

@@ -387,7 +387,7 @@ def test_rates_and_periods_are_written_with_their_null_fields(spark, tmp_path):
     periods = [{"kind": "period", "year_for_period": 2024, "period": number} for number in (2, 1)]
     tables = make_tables(spark, erp_setup=[{"kind": "exchange_rate", "exchange_date": DAY}, *periods])
     finance_setup.exchange_rate_feed(spark, tables, output=str(tmp_path))
-    finance_setup.fiscal_period_feed(spark, tables, output=str(tmp_path))
+    finance_setup.fiscal_period_feed(spark, tables, year=2024, output=str(tmp_path))
     (rate,), written_periods = map(read_json_lines, sorted(tmp_path.iterdir()))
     assert list(rate.values()) == [None, None, None, None, DAY_TEXT]
     assert [(period["period"], period["ending_date"]) for period in written_periods] == [(1, None), (2, None)]
@@ -396,6 +396,6 @@ def test_rates_and_periods_are_written_with_their_null_fields(spark, tmp_path):
 def test_fiscal_periods_default_to_the_current_year(spark):
     year = datetime.now(UTC).year
     tables = make_tables(spark, erp_setup=[{"kind": "period", "year_for_period": value} for value in (year, year - 1)])
-    assert tuples_of(finance_setup.fiscal_periods(tables).select("year_for_period")) == [(year,)]
+    assert tuples_of(finance_setup.fiscal_period_feed(spark, tables).select("year_for_period")) == [(year,)]
     with pytest.raises(ParameterError):
         finance_setup.fiscal_periods(tables, "2024.5")

@@ -52,7 +52,8 @@ def test_marks_move_only_with_published_changes(spark, tmp_path, monkeypatch):
             {"voucher_no": number, "date_created": "2024-01-01", "date_last_modified": time}
             for number, time in enumerate(changes, 1)
         ]
-        published = incremental.incremental_feed_run(spark, make_tables(spark, apinv_hdr=rows), output=str(tmp_path))
+        tables = make_tables(spark, apinv_hdr=rows)
+        published = incremental.incremental_feed_run(spark, tables, output=str(tmp_path), initial_mark="2024-07-01")
         return [row[0] for row in tuples_of(published.select("document_id"))]
 
     def mark(feed):
@@ -77,6 +78,7 @@ def test_page_files_hold_the_feed_in_order(spark, tiny_folder, tmp_path, many_pa
     publish_pages(tables, feed, output, limit=2)
     count = publish_pages(tables, feed, output, limit=7).count()
     pages = [json.loads(path.read_text()) for path in sorted((tmp_path / "pages" / "batch-00000002").iterdir())]
+    assert (tmp_path / "pages" / "current.txt").read_text() == "batch-00000002"
     assert pages == [
         {
             "data": whole[7 * (page - 1) : 7 * page],

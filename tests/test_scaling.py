@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom import open_tables
-from ledgerloom.catalog import jobs
 from ledgerloom.feeds.payables_feeds import PAYABLES_FEEDS
+from ledgerloom.feeds.receipts import RECEIPTS
+from ledgerloom.feeds.sales_orders import SALES_ORDERS
 from ledgerloom.operators import joins
 from ledgerloom.operators.ordered import sorted_slices
 from ledgerloom.orders.records import render_sets
@@ -16,10 +17,11 @@ from ledgerloom.plans.extract_load import erp_extract_load, loaded_tables
 from ledgerloom.runtime import pin, run_together
 from ledgerloom.sql_statements import statement
 from tests.comparison import assert_matches_sql
-from tests.sample_data import settings
+from tests.sample_data import settings, stated_jobs
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
+JOBS = stated_jobs()
 EAGER_SKEW_SPLITS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
@@ -47,13 +49,13 @@ def test_no_job_pairs_all_rows_sorts_in_one_task_or_runs_python_per_row(spark, t
     checkpoint, writer = frame_type.checkpoint, frame_type.write.fget
     monkeypatch.setattr(frame_type, "checkpoint", lambda rows: checkpoint(checked(rows)))
     monkeypatch.setattr(frame_type, "write", property(lambda rows: writer(checked(rows))))
-    run_together(spark, lambda job: checked(job(spark, tiny_folder)), jobs().values())
+    run_together(spark, lambda job: checked(job(spark, tiny_folder)), JOBS.values())
     with pytest.raises(AssertionError):
         checked(spark.range(9).selectExpr("row_number() OVER (ORDER BY -id)"))
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, tiny_folder):
-    plan = plan_of(jobs()["purchase_order_search"](spark, tiny_folder))
+    plan = plan_of(JOBS["purchase_order_search"](spark, tiny_folder))
     for pushed in ("EqualTo(company_no,C1)", "LessThanOrEqual(order_date,", "GreaterThanOrEqual(date_last_modified,"):
         assert pushed in plan
     assert "ReadSchema: struct<po_no:bigint,company_no:string,line_no:int>" in plan
@@ -62,22 +64,54 @@ def test_filters_and_column_choices_reach_the_scan(spark, tiny_folder):
 
 @pytest.mark.parametrize("name", ["item_lookup", "staged_value_audit", "exported_order_tracking"])
 def test_unused_fields_of_staged_lines_are_not_read(spark, tiny_folder, name):
-    assert "extended_description" not in plan_of(jobs()[name](spark, tiny_folder))
+    assert "extended_description" not in plan_of(JOBS[name](spark, tiny_folder))
 
 
 def test_payment_rows_are_grouped_where_their_join_left_them(spark, tiny_folder):
     assert plan_of(PAYABLES_FEEDS["payments"].build(open_tables(spark, tiny_folder))).count("Exchange ") == 2
 
 
+def exchanges_of(rows, column: str) -> int:
+    """How many shuffles carry the column."""
+
+    def count(node) -> int:
+        own = node.nodeName() == "Exchange" and column in node.schema().catalogString()
+        return own + sum(count(node.children().apply(index)) for index in range(node.children().size()))
+
+    return count(rows._jdf.queryExecution().executedPlan().initialPlan())
+
+
+@pytest.mark.parametrize(
+    ("feed", "column", "shuffles"), [("purchase_orders", "mfg_part_no", 1), ("receipts", "unit_cost", 3)]
+)
+def test_wide_lines_cross_no_avoidable_shuffle(spark, tiny_folder, feed, column, shuffles):
+    assert exchanges_of(PAYABLES_FEEDS[feed].build(open_tables(spark, tiny_folder)), column) == shuffles
+
+
+def test_a_feed_that_is_only_written_is_not_pinned(spark, tiny_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", None)
+    PAYABLES_FEEDS["suppliers"].write(open_tables(spark, tiny_folder), str(tmp_path))
+    assert list(tmp_path.glob("batch-00000001/*.json"))
+
+
+@pytest.mark.parametrize(("feed", "table"), [(RECEIPTS, "receipt_line"), (SALES_ORDERS, "oe_order_line")])
+def test_the_join_of_lines_to_a_hot_item_is_split(spark, rough_folder, feed, table):
+    tables = open_tables(spark, rough_folder)
+    with settings(spark, EAGER_SKEW_SPLITS):
+        lines = feed.build(tables.replace(**{table: pin(tables[table].repartition(4))}))
+        lines.collect()
+    assert re.search(r"skew=true\) \[inv_mast_uid", plan_of(lines))
+
+
 def test_a_bucketed_load_saves_the_shuffles_and_changes_no_result(spark, tiny_folder, tmp_path):
     output = f"{tmp_path}/it's loaded"
     counts = erp_extract_load(spark, tiny_folder, output=output, buckets=8)
     assert_matches_sql(counts, statement("erp_extract_load"), tiny_folder)
     tables = loaded_tables(spark, output)
     for name in ("payments_on_day", "voucher_payment_reconciliation", "purchase_order_missed_changes"):
-        assert "Exchange " not in plan_of(jobs()[name](spark, tables))
+        assert "Exchange " not in plan_of(JOBS[name](spark, tables))
     for name in ("purchase_order_feed", "voucher_feed", "receipt_feed", "three_way_match", "supplier_statement"):
-        assert_matches_sql(jobs()[name](spark, tables), statement(name), tiny_folder)
+        assert_matches_sql(JOBS[name](spark, tables), statement(name), tiny_folder)
 
 
 def test_requests_are_parsed_once_and_nothing_is_shuffled_to_check_or_render_them(spark, tiny_folder):
@@ -114,7 +148,7 @@ def test_a_hot_group_is_split_when_its_facts_are_joined_back(spark):
 def test_the_join_on_a_hot_item_or_vendor_is_split(spark, rough_folder, name, table):
     tables = open_tables(spark, rough_folder)
     with settings(spark, EAGER_SKEW_SPLITS):
-        result = jobs()[name](spark, tables.replace(**{table: pin(tables[table].repartition(4))}))
+        result = JOBS[name](spark, tables.replace(**{table: pin(tables[table].repartition(4))}))
         result.collect()
     assert "skew=true" in plan_of(result)
 

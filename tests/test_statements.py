@@ -11,12 +11,12 @@ import pytest
 from ledgerloom.catalog import jobs
 from ledgerloom.sql_statements import statement, statement_names
 from tests.comparison import assert_matches_sql
-from tests.sample_data import MANY_PARTITIONS, settings
+from tests.sample_data import MANY_PARTITIONS, settings, stated_jobs
 
 
 def check_side_by_side(spark, folder, request) -> dict[str, Future]:
     def check(name):
-        result = jobs()[name](spark, folder)
+        result = stated_jobs()[name](spark, folder)
         if name in statement_names():
             assert_matches_sql(result, statement(name), folder)
         else:
