@@ -62,7 +62,7 @@ RULES = GENERIC_RULES + FORMAT_RULES
 def scan_secrets(
     versions: DataFrame, ledger: str | None = None, rules: Sequence[Rule] = RULES, name: str = "secrets"
 ) -> DataFrame:
-    """Add the spans (``start``, ``end``, ``kind``) in each text as the column ``name``, by start and then in rule order.
+    """Add the spans (``start``, ``end``, ``kind``) in each text as the column ``name``, by start and then by rule.
 
     ``versions`` has a row for each path and revision, in any columns, with its ``text``. Pairs of a blob and a rule
     version that the ledger lacks are scanned and appended as one batch, which appears whole or not at all. The
