@@ -12,15 +12,14 @@ from ledgerloom.operators.joins import join_group_facts
 
 
 def star_components(edges: DataFrame, save: Save) -> DataFrame:
-    """Reduce undirected (``node``, ``parent``) edges to one from each node to the lowest node that it reaches.
+    """Reduce stored edges, which may repeat, to one from each ``node`` to the lowest node that it reaches.
 
     The lowest nodes themselves get no edge.
     """
-    downward = edges.select(F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent"))
-    edges = save(downward.where(F.col("node") != F.col("parent")))
-    while not _are_stars(edges):
+    while True:
         edges = save(_small_star(_large_star(edges)))
-    return edges
+        if _are_stars(edges):
+            return edges
 
 
 def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:

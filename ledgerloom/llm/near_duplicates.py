@@ -24,6 +24,7 @@ from ledgerloom.runtime import pin
 
 # However short its text, a member weighs this many shingles, which bounds the members of a slice too.
 LEAST_WEIGHT = 1_024
+_SPLITS_PER_ID_FILE = 16
 
 
 def near_duplicate_groups(
@@ -45,30 +46,37 @@ def near_duplicate_groups(
         return in_pieces(minhash.sketch, batch)
 
     corpus = documents.select(F.col("doc_id").cast("bigint").alias("node"), whole_text().alias("text"))
-    with scratch_tables(documents.sparkSession) as save:
+    spark = documents.sparkSession
+    with scratch_tables(spark) as save:
         sketches = save(with_fields(corpus, sketch("text")).drop("text"))
+        # Shuffles are sized for text. A table of ids with a file for each of their partitions is mostly overhead.
+        id_files = max(len(sketches.inputFiles()) // _SPLITS_PER_ID_FILE, spark.sparkContext.defaultParallelism)
+
+        def save_ids(rows: DataFrame) -> DataFrame:
+            return save(rows.repartition(id_files))
+
         linkable = sketches.where(F.col("node").isNotNull() & (F.col("n_shingles") > 0))
         sets = save(_distinct_sets(linkable))
         copies = join_group_facts(linkable, sets.select("digest", F.col("node").alias("parent")), ["digest"])
+        copies = save_ids(copies.select("node", "parent").where(F.col("node") != F.col("parent")))
 
-        seats = save(_sliced(save(_neighbourhoods(sets)), slice_weight))
+        seats = save_ids(_sliced(save_ids(_neighbourhoods(sets)), slice_weight))
         texts = save(corpus.join(seats, "node", "left_semi").distinct())
-        links = save(_link_blocks(seats.withColumn("component", F.col("node")), ["hub", "slice"], texts, minhash))
-        stars = star_components(copies.select("node", "parent").unionByName(links), save)
+        links = save_ids(_link_blocks(seats.withColumn("component", F.col("node")), ["hub", "slice"], texts, minhash))
+        stars = star_components(copies.unionByName(links), save_ids)
 
         crowded = seats.where((F.col("slices") > 1) & (F.col("node") != F.col("hub")))
         if not crowded.isEmpty():
-            tiles = _tiles(_undecided(crowded, stars, texts, minhash, save), slice_weight)
-            links = save(_link_blocks(tiles, ["hub", "first", "second"], texts, minhash))
-            stars = stars if links.isEmpty() else _regrouped(stars, star_components(links, save))
-        return pin(
-            sketches.join(stars, "node", "left").select(
-                F.col("node").alias("doc_id"),
-                "n_shingles",
-                F.coalesce("parent", "node").alias("component_id"),
-                F.col("parent").isNull().alias("kept"),
-            )
+            tiles = _tiles(save_ids(_undecided(crowded, stars, texts, minhash, save)), slice_weight)
+            links = save_ids(_link_blocks(tiles, ["hub", "first", "second"], texts, minhash))
+            stars = stars if links.isEmpty() else _regrouped(stars, star_components(links, save_ids))
+        groups = sketches.join(stars, "node", "left").select(
+            F.col("node").alias("doc_id"),
+            "n_shingles",
+            F.coalesce("parent", "node").alias("component_id"),
+            F.col("parent").isNull().alias("kept"),
         )
+        return pin(groups.repartition(id_files))
 
 
 def drop_near_duplicates(documents: DataFrame, **options: int) -> DataFrame:
@@ -144,7 +152,7 @@ def _undecided(members: DataFrame, stars: DataFrame, texts: DataFrame, minhash:
     contested = join_group_facts(entries, spread.where("divided").select("shingle"), ["shingle"], "left_semi")
     counted = contested.groupBy("node", "component", "size").count()
     able = counted.where(100 * F.col("count") / F.col("size") >= minhash.percent)
-    return save(members.join(able, "node").select("hub", "node", "weight", "component"))
+    return members.join(able, "node").select("hub", "node", "weight", "component")
 
 
 def _tiles(members: DataFrame, slice_weight: int) -> DataFrame:
