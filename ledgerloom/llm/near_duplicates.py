@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.components import star_components
+from ledgerloom.llm.contested_shingles import linkable_across_components
 from ledgerloom.llm.corpus import spare_name, whole_text, with_fields
 from ledgerloom.llm.minhash import MinHash
 from ledgerloom.llm.scratch import Save, scratch_tables
@@ -133,25 +134,10 @@ def _link_blocks(seats: DataFrame, block: list[str], texts: DataFrame, minhash:
 
 
 def _undecided(members: DataFrame, stars: DataFrame, texts: DataFrame, minhash: MinHash, save: Save) -> DataFrame:
-    """The members, with their ``component``, that may have a link which no slice has seen.
-
-    A text can be linked to another component only if the threshold's share of its shingles occurs there. This test
-    loses no link, and it takes time in proportion to the texts rather than to their pairs.
-    """
-
-    @F.arrow_udf("array<bigint>")
-    def shingles(batch: pa.Array) -> pa.Array:
-        return pa.array([own.view("int64") for own in minhash.shingle_sets(batch)], pa.list_(pa.int64()))
-
+    """The members, with their ``component``, that may have a link which no slice has seen."""
     crowded = texts.join(members, "node", "left_semi").join(stars, "node", "left")
-    component = F.coalesce("parent", "node").alias("component")
-    sets = save(crowded.select("node", component, shingles("text").alias("shingles")))
-    entries = sets.select("node", "component", F.size("shingles").alias("size"), "shingles")
-    entries = entries.withColumn("shingle", F.explode("shingles")).drop("shingles")
-    spread = entries.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("divided"))
-    contested = join_group_facts(entries, spread.where("divided").select("shingle"), ["shingle"], "left_semi")
-    counted = contested.groupBy("node", "component", "size").count()
-    able = counted.where(100 * F.col("count") / F.col("size") >= minhash.percent)
+    labelled = crowded.select("node", F.coalesce("parent", "node").alias("component"), "text")
+    able = linkable_across_components(labelled, minhash, save)
     return members.join(able, "node").select("hub", "node", "weight", "component")
 
 

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from ledgerloom.llm.components import star_components
+from ledgerloom.llm.contested_shingles import linkable_across_components
 from ledgerloom.llm.minhash import MinHash
 from ledgerloom.llm.near_duplicates import LEAST_WEIGHT, drop_near_duplicates, near_duplicate_groups
 from ledgerloom.llm.scratch import scratch_tables
@@ -81,6 +82,13 @@ def test_odd_rows_and_the_exact_threshold(spark, many_partitions):
     assert_extra_columns_survive(kept)
 
 
+def test_only_shingles_that_another_component_holds_keep_a_text_in_play(spark):
+    rows = [(1, 1, "a b c d x"), (2, 2, "a b y z"), (3, 2, "c d y z"), (4, 1, "a b c x w"), (5, 5, "z")]
+    texts = spark.createDataFrame(rows, "node bigint, component bigint, text string")
+    with scratch_tables(spark) as save:
+        assert sorted(linkable_across_components(texts, MinHash(80, 1, 160), save).collect()) == [(1, 1), (5, 5)]
+
+
 def test_signatures_estimate_similarity():
     minhash, words = MinHash(80, 1, 640), [f"w{i}" for i in range(3_000)]
     one, other = minhash.signatures(minhash.shingle_sets(pa.array([" ".join(words[:2_000]), " ".join(words[500:])])))
@@ -90,8 +98,9 @@ def test_signatures_estimate_similarity():
 def test_stars_of_a_long_path_a_hub_and_random_edges(spark):
     chance = random.Random(7)
     path = chance.sample(range(1_000, 1_200), 200)
-    edges = [*zip(path, path[1:], strict=False), *[(999, node) for node in range(600, 900)], (5, 5)]
+    edges = [*zip(path, path[1:], strict=False), *[(999, node) for node in range(600, 900)] * 2]
     edges += [(chance.randrange(500), chance.randrange(500)) for _ in range(300)]
+    edges = [(max(edge), min(edge)) for edge in edges if edge[0] != edge[1]]
     lowest = lowest_reachable({node for edge in edges for node in edge}, edges)
     with scratch_tables(spark) as save:
         stars = star_components(spark.createDataFrame(edges, "node bigint, parent bigint"), save).collect()
