@@ -147,6 +147,9 @@ def test_a_hot_group_is_split_when_its_facts_are_joined_back(spark):
 )
 def test_the_join_on_a_hot_item_or_vendor_is_split(spark, rough_folder, name, table):
     tables = open_tables(spark, rough_folder)
+    # Accounts are joined by item and location, so an item is hot only if its orders go to one place.
+    busiest = tables["po_hdr"].agg(F.mode("location_id")).scalar()
+    tables = tables.replace(po_hdr=pin(tables["po_hdr"].withColumn("location_id", busiest)))
     with settings(spark, EAGER_SKEW_SPLITS):
         result = JOBS[name](spark, tables.replace(**{table: pin(tables[table].repartition(4))}))
         result.collect()
