@@ -4,7 +4,7 @@ The model is multinomial naive Bayes. Every vendor is a token, so it grows with
 and applied by joins.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.defaults import SCORING_START
@@ -13,7 +13,7 @@ from ledgerloom.functions.dates import moment
 from ledgerloom.functions.numbers import total
 from ledgerloom.functions.text import words
 from ledgerloom.models.store import ModelStore
-from ledgerloom.operators.joins import join_group_facts
+from ledgerloom.operators.joins import first_per_key, join_group_facts
 from ledgerloom.parameters import Moment
 from ledgerloom.runtime import pin
 from ledgerloom.sources.tables import ErpTables, Source, open_tables
@@ -58,26 +58,24 @@ def suggest_accounts(lines: DataFrame, store: ModelStore) -> DataFrame:
     """
     version = store.versions.latest()
     evidence, accounts = (version.spark.read.parquet(f"{version.uri}/{name}") for name in ("tokens", "accounts"))
-    uses = lines.select("tokens").distinct().select("tokens", F.posexplode("tokens").alias("place", "token"))
-    candidates = (
-        join_group_facts(uses, evidence, ["token"])
-        .groupBy("tokens", "account")
-        .agg(F.sum("evidence").alias("evidence"), F.collect_set("place").alias("places"))
+    worded = lines.withColumn("wording", F.array_join("tokens", " "))
+    uses = worded.select("wording", "tokens").distinct().select("wording", F.explode("tokens").alias("token"))
+    # Counted before each token fans out into its accounts, so that the many candidates need nothing but a sum.
+    known = join_group_facts(uses, evidence.select("token").distinct(), ["token"]).withColumn(
+        "known_tokens", F.count("*").over(Window.partitionBy("wording"))
     )
-    wordings = join_group_facts(candidates, accounts, ["account"]).groupBy("tokens").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("known_tokens"),
-        F.collect_list(F.struct("account", "prior", "evidence", "token_cost")).alias("candidates"),
+    candidates = (
+        join_group_facts(known, evidence, ["token"])
+        .groupBy("wording", "known_tokens", "account")
+        .agg(F.sum("evidence").alias("evidence"))
     )
-    ranked = F.transform(
-        "candidates",
-        lambda one: F.struct(
-            F.round(F.col("known_tokens") * one["token_cost"] - one["prior"] - one["evidence"], 9).alias("surprise"),
-            one["account"].alias("account"),
-        ),
+    surprise = F.round(F.col("known_tokens") * F.col("token_cost") - F.col("prior") - F.col("evidence"), 9)
+    scored = join_group_facts(candidates, accounts, ["account"]).select(
+        "wording", surprise.alias("surprise"), F.col("account").alias("suggested_account")
     )
-    best = wordings.select("tokens", F.array_min(ranked)["account"].alias("suggested_account"))
+    best = first_per_key(scored, ["wording"], ["surprise", "suggested_account"]).drop("surprise")
     commonest = accounts.orderBy(F.desc("prior"), "account").first().account
-    return join_group_facts(lines, best, ["tokens"], "left").fillna({"suggested_account": commonest})
+    return join_group_facts(worded, best, ["wording"], "left").drop("wording").fillna({"suggested_account": commonest})
 
 
 def expense_account_model(
