@@ -1,10 +1,10 @@
 """Row numbers, running totals and as-of lookups over orders too large for one task.
 
 A plain window sorts a whole group, or the whole table, in one task. Here the rows are cut into *slices*, the
-consecutive ranges of the sort order that ``repartitionByRange`` picks from a sample. Each slice is worked on
-alone and then corrected by what came before it, which takes one small row per slice.
+consecutive ranges of the sort order, whose bounds are picked from a sample. Each slice is worked on alone and then
+corrected by what came before it, which takes one small row per slice.
 
-The sample may differ from one evaluation to the next, so sliced rows are pinned before they are read twice.
+Rows are pinned before they are read twice, so that each stays in its slice even if an executor is lost.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,14 +13,18 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from ledgerloom.functions.columns import ColumnOrName
+from ledgerloom.functions.columns import ColumnOrName, column, evaluate_once
 from ledgerloom.functions.numbers import or_zero
 from ledgerloom.operators.joins import join_group_facts, union_all
 from ledgerloom.runtime import pin
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1
+# Slices reach partitions by hash, which is the more even the more slices there are.
+_SLICES_PER_PARTITION = 4
+_SAMPLE_PER_SLICE = 8
 
 
 class Numbered(NamedTuple):
@@ -65,50 +69,72 @@ def scan_groups(
     *,
     sums: Mapping[str, Column] | None = None,
     previous: Mapping[str, Column] | None = None,
-    copies: bool = False,
 ) -> DataFrame:
-    """Walk through each group in ``order`` and add a column for each entry of ``sums`` and ``previous``.
+    """Walk through each group and add a column for each entry of ``sums`` and ``previous``, with a single shuffle.
 
-    A sum adds a non-null value up to and including the row; summing 1 gives the row's place. A previous value
-    is the last non-null one on an earlier row of the group. Null is a key like any other.
+    ``order`` ascends, nulls first; negate a number to descend. Rows that tie come in any order, and can spread over
+    several slices. A sum adds a non-null value up to and including the row; summing 1 gives the row's place. A
+    previous value is the last non-null one on an earlier row of the group. Null is a key like any other.
     """
     sums, previous = sums or {}, previous or {}
-    sliced = sorted_slices(rows, [*keys, *order], copies).withColumns(
-        {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-    )
-    within = Window.partitionBy("_slice", *keys).orderBy("_row")
+    tagged = pin(rows.withColumn("_row", F.monotonically_increasing_id()))
+    place = F.struct(*keys, *[column(part).alias(f"_order_{index}") for index, part in enumerate(order)], "_row")
+    bounds, count = _slice_bounds(tagged.select(place.alias("place")))
+    sliced = tagged.withColumn("_slice", evaluate_once(place, lambda own: _bounds_up_to(own, bounds, count)))
+
+    # Only a group that holds a bound lies in several slices, so there are at most two carried rows per bound.
+    cut_groups = F.broadcast(rows.sparkSession.range(1).select(F.inline(bounds)).select(*keys))
+    carry = _carry_over(join_group_facts(sliced, cut_groups, keys, "left_semi"), keys, place, sums, previous)
+    within = Window.partitionBy("_slice", *keys).orderBy(*order, "_row")
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = within.rowsBetween(Window.unboundedPreceding, -1)
-    local = pin(
-        sliced.withColumns(
-            {name: F.sum(value).over(so_far) for name, value in sums.items()}
-            | {name: F.last(value, ignorenulls=True).over(before) for name, value in previous.items()}
-            | {"_ends_group": F.lead("_row").over(within).isNull()}
-        )
+    local = sliced.withColumns(
+        {name: F.sum(value).over(so_far) for name, value in sums.items()}
+        | {name: F.last(value, ignorenulls=True).over(before) for name, value in previous.items()}
     )
-    carried = join_group_facts(local, F.broadcast(_carry_over(local, keys, sums, previous)), ["_slice", *keys], "left")
-    return carried.select(
+    return join_group_facts(local, F.broadcast(carry), ["_slice", *keys], "left").select(
         *rows.columns,
         *[(F.col(name) + or_zero(f"_carried_{name}")).alias(name) for name in sums],
         *[F.coalesce(name, f"_carried_{name}").alias(name) for name in previous],
     )
 
 
-def _carry_over(
-    local: DataFrame, keys: Sequence[str], sums: Mapping[str, Column], previous: Mapping[str, Column]
-) -> DataFrame:
-    """What each slice inherits: one row per slice, as only a slice's last group can continue in the next.
+def _slice_bounds(places: DataFrame) -> tuple[Column, int]:
+    """A sorted literal array that cuts the ``place`` values into about even slices, and its length.
 
-    Slice bounds are sampled rows, so no slice before the last is empty and "the next" is one number higher.
+    The sample grows with the number of shuffle partitions and not with the rows. Any bounds give the same results.
     """
-    state = F.struct(*keys, *sums, *[F.coalesce(value, name).alias(name) for name, value in previous.items()])
-    ends = local.where("_ends_group").groupBy("_slice").agg(F.max_by(state, "_row").alias("state"))
-    earlier = Window.partitionBy(*keys).orderBy("_slice")
-    return ends.select("_slice", "state.*").select(
+    slices = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION
+    sample = places.sample(min(slices * _SAMPLE_PER_SLICE / max(places.count(), 1), 1.0), seed=0)
+    picked = F.filter(F.sort_array(F.collect_list("place")), lambda _, index: (index + 1) % _SAMPLE_PER_SLICE == 0)
+    text, count = sample.agg(F.to_json(picked), F.size(picked)).first()
+    # Sorted again, because JSON may have rounded a time.
+    return F.sort_array(F.from_json(F.lit(text), ArrayType(places.schema["place"].dataType))), count
+
+
+def _bounds_up_to(place: Column, bounds: Column, count: int) -> Column:
+    """How many of the ``count`` sorted bounds are at or before ``place``, by binary search."""
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, passed + step - 1) <= place, passed + step).otherwise(passed)
+
+    return F.aggregate(F.lit([1 << bit for bit in range(count.bit_length(), -1, -1)]), F.lit(0), advance)
+
+
+def _carry_over(
+    sliced: DataFrame, keys: Sequence[str], place: Column, sums: Mapping[str, Column], previous: Mapping[str, Column]
+) -> DataFrame:
+    """What each slice of a group inherits from the group's earlier slices."""
+    ends = sliced.groupBy("_slice", *keys).agg(
+        *[F.sum(value).alias(name) for name, value in sums.items()],
+        *[F.max_by(value, F.when(value.isNotNull(), place)).alias(name) for name, value in previous.items()],
+    )
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    return ends.select(
+        "_slice",
         *keys,
         *[F.sum(name).over(earlier).alias(f"_carried_{name}") for name in sums],
         *[F.last(name, ignorenulls=True).over(earlier).alias(f"_carried_{name}") for name in previous],
-        (F.col("_slice") + 1).alias("_slice"),
     )
 
 

@@ -161,9 +161,7 @@ def supplier_statement(spark: SparkSession, source: Source) -> DataFrame:
     ledger = entries(vouchers, "invoice_date", "invoice", or_zero("invoice_amount")).union(
         entries(payments, "check_date", "payment", -settled_amount())
     )
-    statement = scan_groups(
-        ledger, account, order, sums={"position": F.lit(1), "balance": F.col("amount")}, copies=True
-    )
+    statement = scan_groups(ledger, account, order, sums={"position": F.lit(1), "balance": F.col("amount")})
     return statement.select(
         *account, "position", "entry_date", "entry_type", "voucher_no", *as_totals("amount", "balance")
     )

@@ -99,7 +99,7 @@ def item_abc_classes(spark: SparkSession, source: Source, *, a_percent: int = 80
     ranked = scan_groups(
         items,
         ["currency_id"],
-        [F.desc("spend"), "inv_mast_uid"],
+        [-F.col("spend"), "inv_mast_uid"],
         sums={"place": F.lit(1), "cumulative_spend": F.col("spend")},
     )
     currencies = items.groupBy("currency_id").agg(F.sum("spend").alias("all_spend"))

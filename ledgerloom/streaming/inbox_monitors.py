@@ -76,7 +76,7 @@ def _repeats(counts: DataFrame) -> DataFrame:
     placed = scan_groups(
         counts,
         ["digest"],
-        [F.desc_nulls_first("payload_id")],
+        [-F.col("payload_id")],
         sums={"from_newest": is_request.cast("int")},
         previous={"text": F.when(~is_request, F.struct("sent", "first_id", "first_created_at"))},
     )

@@ -10,7 +10,7 @@ from ledgerloom.feeds.payables_feeds import PAYABLES_FEEDS
 from ledgerloom.feeds.receipts import RECEIPTS
 from ledgerloom.feeds.sales_orders import SALES_ORDERS
 from ledgerloom.operators import joins
-from ledgerloom.operators.ordered import sorted_slices
+from ledgerloom.operators.ordered import scan_groups, sorted_slices
 from ledgerloom.orders.records import render_sets
 from ledgerloom.orders.validation import check_requests
 from ledgerloom.plans.extract_load import erp_extract_load, loaded_tables
@@ -88,6 +88,13 @@ def test_wide_lines_cross_no_avoidable_shuffle(spark, tiny_folder, feed, column,
     assert exchanges_of(PAYABLES_FEEDS[feed].build(open_tables(spark, tiny_folder)), column) == shuffles
 
 
+def test_a_group_scan_shuffles_its_rows_once_and_parses_its_bounds_beforehand(spark):
+    rows = spark.range(1000).select("id", (F.col("id") % 2).alias("key"), F.hash("id").alias("payload"))
+    scanned = scan_groups(rows, ["key"], ["id"], sums={"place": F.lit(1)}, previous={"before": F.col("id")})
+    assert exchanges_of(scanned, "payload") == 1
+    assert "from_json" not in plan_of(scanned)
+
+
 def test_a_feed_that_is_only_written_is_not_pinned(spark, tiny_folder, tmp_path, monkeypatch):
     monkeypatch.setattr(type(spark.range(0)), "checkpoint", None)
     PAYABLES_FEEDS["suppliers"].write(open_tables(spark, tiny_folder), str(tmp_path))
