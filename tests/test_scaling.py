@@ -17,17 +17,11 @@ from ledgerloom.plans.extract_load import erp_extract_load, loaded_tables
 from ledgerloom.runtime import pin, run_together
 from ledgerloom.sql_statements import statement
 from tests.comparison import assert_matches_sql
-from tests.sample_data import settings, stated_jobs
+from tests.sample_data import EAGER_SKEW_SPLITS, settings, stated_jobs
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
 JOBS = stated_jobs()
-EAGER_SKEW_SPLITS = {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
-}
 
 
 def plan_of(rows) -> str:
