@@ -76,6 +76,8 @@ def scan_groups(
     sliced = sorted_slices(rows, [*keys, *order], copies).withColumns(
         {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
     )
+    # A window insists on an exchange. By number, a slice moves as one block to a task of its own; hashes would collide.
+    sliced = sliced.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_slice")
     within = Window.partitionBy("_slice", *keys).orderBy("_row")
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = within.rowsBetween(Window.unboundedPreceding, -1)
