@@ -18,7 +18,16 @@ from ledgerloom.llm.corpus import spare_name, whole_text
 from ledgerloom.llm.ftrl import Ftrl, sigmoid
 from ledgerloom.llm.samples import sample_keys
 from ledgerloom.llm.scratch import scratch_tables
-from ledgerloom.llm.words import AT_PUNCTUATION, Words, gram_hashes, in_pieces, owners_of, piece_ranges, split_words
+from ledgerloom.llm.words import (
+    AT_PUNCTUATION,
+    Words,
+    bounds_of,
+    gram_hashes,
+    in_pieces,
+    owners_of,
+    piece_ranges,
+    split_words,
+)
 
 THRESHOLD = 0.5
 BUCKET_BITS = 26
@@ -32,6 +41,7 @@ _PAIR_VALUE = 0.5
 _SHORT_TEXT_WORDS = 200
 _RATIO_SMOOTHING = 10.0
 _SIEVE_MASK = 2**20 - 1
+_TRAINING_PIECE_BYTES = 2**18
 
 
 class ToxicityModel(NamedTuple):
@@ -136,22 +146,15 @@ def _fit_shard(examples: pa.Table, learner: Ftrl, share: float) -> pa.Table:
     """
     examples = examples.sort_by("doc_id")
     texts, labels = examples["text"].combine_chunks(), examples["toxic"].to_numpy() > 0
-    parts = [(piece.start, *_features(texts[piece])) for piece in piece_ranges(texts)]
-    buckets, in_texts = np.unique(np.concatenate([part[2] for part in parts]), return_counts=True)
-    # What a single example has cannot be told from noise.
-    buckets, in_texts = buckets[in_texts > 1], in_texts[in_texts > 1]
-    entries = []
-    for first_text, owners, own_buckets, values in parts:
-        known, columns = _columns_of(own_buckets, buckets)
-        entries.append((owners[known] + first_text, columns, values[known]))
-    owners, columns, values = map(np.concatenate, zip(*entries, strict=True))
+    buckets, in_texts, (bounds, columns, values) = _training_rows(texts)
 
     prior = (labels.sum() + 1) / (len(labels) + 2)
-    in_toxic = np.bincount(columns[labels[owners]], minlength=len(buckets))
+    in_toxic = np.bincount(columns[np.repeat(labels, np.diff(bounds))], minlength=len(buckets))
     odds = (in_toxic / prior + _RATIO_SMOOTHING) / ((in_texts - in_toxic) / (1 - prior) + _RATIO_SMOOTHING)
     scale = np.abs(np.log(odds))
-    bounds = np.searchsorted(owners, np.arange(len(labels) + 1))
-    weights, bias = learner.fit(columns, values * scale[columns], bounds, labels, len(buckets))
+    inputs = scale[columns]
+    inputs *= values
+    weights, bias = learner.fit(columns, inputs, bounds, labels, len(buckets))
     kept = np.flatnonzero(weights)
     return pa.table(
         {
@@ -161,6 +164,32 @@ def _fit_shard(examples: pa.Table, learner: Ftrl, share: float) -> pa.Table:
     )
 
 
+def _training_rows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, ...]]:
+    """The buckets that several texts have, how many have each, and sparse rows (bounds, columns, values) over them.
+
+    What a single example has cannot be told from noise. Features are many times the size of their text, so they are
+    made in small pieces, and each piece is replaced by the entries that it keeps.
+    """
+    parts = []
+    for piece in piece_ranges(texts, _TRAINING_PIECE_BYTES):
+        owners, own_buckets, values = _features(texts[piece])
+        parts.append((np.bincount(owners, minlength=piece.stop - piece.start), own_buckets, values))
+    buckets, in_texts = _repeated([own_buckets for _, own_buckets, _ in parts])
+    for number, (sizes, own_buckets, values) in enumerate(parts):
+        known, columns = _columns_of(own_buckets, buckets)
+        parts[number] = np.diff(bounds_of(known)[bounds_of(sizes)]), columns.astype(np.int32), values[known]
+    sizes, columns, values = map(np.concatenate, zip(*parts, strict=True))
+    return buckets, in_texts, (bounds_of(sizes), columns, values)
+
+
+def _repeated(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending values that occur more than once, and how often. The far more numerous others get no counter."""
+    values = np.concatenate(parts)
+    values.sort()
+    repeated, repeats = np.unique(values[1:][values[1:] == values[:-1]], return_counts=True)
+    return repeated, repeats + 1
+
+
 def _columns_of(buckets: np.ndarray, known_buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which buckets are among the ascending known ones, and at which places."""
     places = np.searchsorted(known_buckets, buckets)
