@@ -63,7 +63,7 @@ def stupid_backoff_scores(
             grams = _exploded(scored, length, shards)
             # An n-gram that occurs once is known to no other row, so the table of the rows themselves can do without.
             table = _count_table(grams, 2) if leave_own_out else _count_table(_exploded(counted, length, shards), 1)
-            parts.append(save(_joined(grams, table).withColumn("length", F.lit(length))))
+            parts.append(save(_joined(grams, table, shards).withColumn("length", F.lit(length))))
 
         by_block = scored.groupBy("block").cogroup(union_all(parts).groupBy("block"))
         scores = pin(
@@ -86,14 +86,16 @@ def _words_in(blocks: DataFrame) -> int:
 
 
 def _exploded(blocks: DataFrame, length: int, shards: int) -> DataFrame:
-    """The n-grams by shard. Counting and joining read the same shuffle."""
+    """The n-grams, each shard in a partition of its own. Counting and joining read the same shuffle."""
     grams = blocks.drop("doc_ids").mapInArrow(lambda batches: explode_grams(batches, length, shards), GRAMS)
-    return grams.repartition(shards, "shard")
+    return grams.repartitionById(shards, "shard")
 
 
 def _count_table(grams: DataFrame, least_count: int) -> DataFrame:
     return grams.groupBy("shard").applyInArrow(lambda shard: add_counts(shard, least_count), COUNT_TABLE)
 
 
-def _joined(grams: DataFrame, count_table: DataFrame) -> DataFrame:
-    return grams.groupBy("shard").cogroup(count_table.groupBy("shard")).applyInArrow(join_counts, JOINED_COUNTS)
+def _joined(grams: DataFrame, count_table: DataFrame, shards: int) -> DataFrame:
+    """The counts go to the partitions that already hold the n-grams, so the larger side does not move again."""
+    counts = count_table.repartitionById(shards, "shard")
+    return grams.groupBy("shard").cogroup(counts.groupBy("shard")).applyInArrow(join_counts, JOINED_COUNTS)
