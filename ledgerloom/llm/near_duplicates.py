@@ -83,13 +83,15 @@ def near_duplicate_groups(
 def drop_near_duplicates(documents: DataFrame, **options: int) -> DataFrame:
     """One row of each group that ``near_duplicate_groups`` finds with the given options, with its own columns.
 
-    That is the lowest id and, if the id is repeated, its row with the least text. Rows without an id all stay.
+    That is the lowest id and, if the id is repeated, its row with the least text. The other columns, read as text,
+    break a tie, so a retried task keeps the same row. Rows without an id all stay.
     """
     dropped, place = spare_name(documents, "dropped"), spare_name(documents, "place")
     groups = near_duplicate_groups(documents, **options)
     surplus = groups.where(~F.col("kept")).select(F.col("doc_id").alias(dropped))
     named = documents.where(F.col("doc_id").isNotNull())
-    numbered = named.withColumn(place, F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))
+    named = named.withColumn(place, F.struct("*").dropFields("text").cast("string"))
+    numbered = named.withColumn(place, F.row_number().over(Window.partitionBy("doc_id").orderBy("text", place)))
     once = numbered.where(F.col(place) == 1).drop(place)
     kept = once.join(surplus, F.col("doc_id") == F.col(dropped), "left_anti")
     return kept.union(documents.where(F.col("doc_id").isNull()))

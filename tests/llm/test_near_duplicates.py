@@ -82,6 +82,13 @@ def test_odd_rows_and_the_exact_threshold(spark, many_partitions):
     assert_extra_columns_survive(kept)
 
 
+def test_the_kept_row_of_a_repeated_document_does_not_depend_on_row_order(spark):
+    rows = [(1, "one text", {"seen": 2}), (1, "one text", {"seen": 1})]
+    rows += [(2, "another", {"seen": 1}), (2, "another", {"seen": 2})]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, notes map<string, int>").coalesce(1)
+    assert [row.notes for row in drop_near_duplicates(documents).collect()] == [{"seen": 1}] * 2
+
+
 def test_only_shingles_that_another_component_holds_keep_a_text_in_play(spark):
     rows = [(1, 1, "a b c d x"), (2, 2, "a b y z"), (3, 2, "c d y z"), (4, 1, "a b c x w"), (5, 5, "z")]
     texts = spark.createDataFrame(rows, "node bigint, component bigint, text string")
