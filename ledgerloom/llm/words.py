@@ -90,11 +90,15 @@ def gram_hashes(hashes: np.ndarray, owners: np.ndarray, offsets: Sequence[int])
     return grams[positions], positions
 
 
+def ranges_of(sizes: np.ndarray, total: int) -> Iterator[slice]:
+    """Cut a sequence into consecutive ranges whose ``sizes`` add up to about ``total``."""
+    cuts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // total)) + 1
+    return (slice(*ends) for ends in pairwise([0, *cuts, len(sizes)]))
+
+
 def piece_ranges(texts: pa.Array, piece_bytes: int = PIECE_BYTES, row_bytes: int = 16) -> Iterator[slice]:
     """Cut a batch between texts into pieces of about ``piece_bytes``, charging ``row_bytes`` more for each text."""
-    starts = bounds_of(pc.binary_length(texts).to_numpy() + row_bytes)[:-1]
-    cuts = np.flatnonzero(np.diff(starts // piece_bytes)) + 1
-    return (slice(*ends) for ends in pairwise([0, *cuts, len(texts)]))
+    return ranges_of(pc.binary_length(texts).to_numpy() + row_bytes, piece_bytes)
 
 
 def in_pieces(work: Callable[[pa.Array], pa.Array], texts: pa.Array, **sizes: int) -> pa.Array:
