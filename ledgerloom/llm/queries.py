@@ -7,19 +7,24 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.corpus import is_held_out, read_table, word_count
 from ledgerloom.llm.decontamination import find_contamination
+from ledgerloom.llm.exact_search import quantize, top_inner_products
 from ledgerloom.llm.language_id import fit_languages, identify_languages
+from ledgerloom.llm.lexical_search import rank_documents
 from ledgerloom.llm.lm_scoring import stupid_backoff_scores
 from ledgerloom.llm.mixing import plan_mix, repeating_weights
 from ledgerloom.llm.near_duplicates import near_duplicate_groups
 from ledgerloom.llm.neighbours import build_index, calibrate, search
 from ledgerloom.llm.personal_data import RECOGNIZERS, find_personal_data
+from ledgerloom.llm.scratch import scratch_tables
 from ledgerloom.llm.secret_scan import GENERIC_RULES, scan_secrets
 from ledgerloom.llm.spans import list_spans
+from ledgerloom.llm.token_alignment import align_tokens, score_links
 from ledgerloom.llm.token_counts import count_tokens, tokenizer_file
 from ledgerloom.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
 from ledgerloom.runtime import pin
 
 TOKENIZER = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 4_096
 SOURCE_WEIGHTS = (3, 1, 2)
 
@@ -105,6 +110,29 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the byte-level tokens of every document line up with its pieces, and how usual its links are."""
+    documents = read_table(spark, folder, "documents")
+    aligned = align_tokens(documents, tokenizer_file(BYTE_TOKENIZER), tokenizer_file(TOKENIZER))
+    counted = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_cuts", "n_links": "links"}
+    sizes = [F.size(entries).cast("bigint").alias(name) for name, entries in counted.items()]
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    with scratch_tables(spark) as save:
+        stored = save(aligned.select("doc_id", *sizes, "links", digest.alias("groups_sha256")))
+        return pin(score_links(stored).select("doc_id", *counted, "n_best", "count_sum", "groups_sha256"))
+
+
+def highest_inner_products(spark: SparkSession, folder: str, count: int = 20, every: int = 20) -> DataFrame:
+    """The exact best matches, in steps of 1/64, of each embedding whose id is divisible by ``every``."""
+    vectors = quantize(read_table(spark, folder, "embeddings"), 64)
+    return top_inner_products(vectors, vectors.where(F.col("vec_id") % every == 0), count)
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
 def _span_report(found: DataFrame, spans: str, kinds: Sequence[str]) -> DataFrame:
     def of_kinds(*wanted: str) -> Column:
         return F.filter(spans, lambda span: span["kind"].isin(*wanted))

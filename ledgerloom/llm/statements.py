@@ -1,4 +1,4 @@
-"""Brute-force statements of three corpus reports in DuckDB's SQL, as an independent check of their results."""
+"""Brute-force statements of corpus reports in DuckDB's SQL, as an independent check of their results."""
 
 _FOLDED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _WORDS_AT_SPACES = rf"regexp_extract_all({_FOLDED}, '[^\x20\x09-\x0D]+')"
@@ -94,3 +94,39 @@ summed AS (
 )
 SELECT * EXCLUDE (longest_match), n_hit > 0 AND 20 * n_hit >= n_words AS contaminated, longest_match FROM summed
 """
+
+HIGHEST_INNER_PRODUCTS = """
+WITH
+vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)::BIGINT) AS steps FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+),
+scored AS (
+    SELECT q.vec_id AS query_id, r.vec_id,
+        coalesce(list_sum(list_transform(q.steps, lambda x, i: x * r.steps[i])), 0)::BIGINT AS score
+    FROM vectors q JOIN vectors r ON q.vec_id <> r.vec_id WHERE q.vec_id % 20 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank, vec_id, score
+FROM scored QUALIFY rank <= 20
+"""
+
+BENCHMARK_SEARCH = f"""
+WITH
+text_terms AS (SELECT doc_id, unnest({_WORDS_AT_PUNCTUATION}) AS term FROM documents),
+item_terms AS (SELECT item_id, unnest({_WORDS_AT_PUNCTUATION}) AS term FROM (SELECT DISTINCT * FROM benchmark)),
+totals AS (SELECT count(DISTINCT doc_id) AS texts, count(*) AS terms FROM text_terms),
+frequencies AS (SELECT doc_id, term, count(*) AS tf FROM text_terms GROUP BY ALL),
+norms AS (
+    SELECT doc_id, 25 + 75 * count(*) * texts // terms AS m FROM text_terms, totals GROUP BY doc_id, texts, terms
+),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * texts + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM frequencies, totals GROUP BY term, texts
+),
+scored AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM item_terms JOIN weights USING (term) JOIN frequencies USING (term) JOIN norms USING (doc_id) GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INTEGER AS rank, doc_id, score
+FROM scored WHERE score > 0 QUALIFY rank <= 10
+"""

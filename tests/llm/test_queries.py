@@ -18,6 +18,11 @@ def test_report_matches_its_statement(spark, tiny_folder, name):
     assert_matches_sql(getattr(queries, name)(spark, tiny_folder), getattr(statements, name.upper()), tiny_folder)
 
 
+@pytest.mark.parametrize("name", ["highest_inner_products", "benchmark_search"])
+def test_search_matches_its_statement(spark, large_folder, name):
+    assert_matches_sql(getattr(queries, name)(spark, large_folder), getattr(statements, name.upper()), large_folder)
+
+
 def test_empty_tables_give_empty_results(spark, tiny_folder, tmp_path):
     for name in ("documents", "labels", "benchmark", "embeddings"):
         pq.write_table(pq.read_schema(f"{tiny_folder}/{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")
@@ -33,6 +38,9 @@ def test_empty_tables_give_empty_results(spark, tiny_folder, tmp_path):
         queries.nearest_neighbours,
         queries.personal_data_findings,
         queries.benchmark_contamination,
+        queries.token_alignment,
+        queries.highest_inner_products,
+        queries.benchmark_search,
     ]
     assert not any(run_together(spark, lambda report: report(spark, str(tmp_path)).collect(), reports))
 
