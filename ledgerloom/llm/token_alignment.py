@@ -26,7 +26,7 @@ _ALIGNMENT = (
     "a_ids array<int>, b_ids array<int>, a_cuts array<int>, b_cuts array<int>, groups string, links array<bigint>"
 )
 _OVERLAPS = "overlaps array<struct<a: int, b: int, bytes: int>>"
-_ENCODED_AT_ONCE = 2**18
+_ENCODED_AT_ONCE = 2**20
 
 
 def align_tokens(documents: DataFrame, tokenizer_a: str, tokenizer_b: str, overlaps: bool = False) -> DataFrame:
@@ -94,9 +94,8 @@ def score_links(aligned: DataFrame) -> DataFrame:
 
 def _faithful_ids(texts: pa.Array, sides: list[Vocabulary]) -> list[pa.ListArray]:
     """The ids of each side, left empty for the texts that either side does not give back."""
-    plain = texts.to_pylist()
-    expected = pa.array([f" {text}" if text else None for text in plain], pa.binary())
-    encoded = [side.encode(plain) for side in sides]
+    expected = pa.array([f" {text}" if text else None for text in texts.to_pylist()], pa.binary())
+    encoded = [side.encode(texts) for side in sides]
     faithful = pc.and_(*(pc.equal(side.decode(ids), expected) for side, ids in zip(sides, encoded, strict=True)))
     return [pc.if_else(faithful.fill_null(False), ids, pa.scalar([], ids.type)) for ids in encoded]
 
@@ -104,10 +103,7 @@ def _faithful_ids(texts: pa.Array, sides: list[Vocabulary]) -> list[pa.ListArray
 def _align(texts: pa.Array, sides: list[Vocabulary], with_overlaps: bool) -> pa.Array:
     """The texts are laid end to end and merged as one, which is safe because both sides end a token with each."""
     a_ids, b_ids = encoded = _faithful_ids(texts, sides)
-    a_ends, b_ends = (
-        bounds_of(pc.binary_length(side.token_bytes).take(ids.values).to_numpy())[1:]
-        for side, ids in zip(sides, encoded, strict=True)
-    )
+    a_ends, b_ends = (bounds[1:] for bounds in map(Vocabulary.byte_bounds, sides, encoded))
     found = find_overlaps(a_ends, b_ends)
     closing = np.flatnonzero(np.diff(found.group, append=-1))
     last_a, last_b = found.a[closing], found.b[closing]

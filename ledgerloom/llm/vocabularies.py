@@ -1,28 +1,82 @@
 """Tokenizers whose tokens stand for bytes, loaded inside a task from the content of their files."""
 
 import os
+import re
 from collections.abc import Callable
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
+from ledgerloom.llm.words import bounds_of
+
 _IDS = pa.list_(pa.int32())
+_WORDS_PER_RUN = 100
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 
 class Vocabulary(NamedTuple):
-    """A function from texts to the ids of each with a space in front, and the bytes that every id stands for."""
+    """A loaded tokenizer.
+
+    Attributes:
+        encode_each: Takes texts and returns the ids of each with a space in front. An empty text has none.
+        token_bytes: The bytes that every id stands for.
+        by_word: Whether a word gets the same tokens wherever it stands.
+    """
 
-    encode: Callable[[list[str]], pa.ListArray]
+    encode_each: Callable[[list[str]], pa.ListArray]
     token_bytes: pa.Array
+    by_word: bool
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text with a space in front. If ``by_word`` allows, each distinct word is encoded once."""
+        ids = self._encode_distinct_words(texts) if self.by_word else None
+        return self.encode_each(texts.to_pylist()) if ids is None else ids
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The joined bytes of each list of ids."""
         return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self.token_bytes.take(ids.values)), b"")
 
+    def byte_bounds(self, ids: pa.ListArray) -> np.ndarray:
+        """Where each token begins when all lists are laid end to end, and where the last one ends."""
+        return bounds_of(pc.binary_length(self.token_bytes).take(ids.values).to_numpy())
+
+    def _encode_distinct_words(self, texts: pa.Array) -> pa.ListArray | None:
+        """A call has a fixed cost, so words go in runs and are told apart by their bytes. None if those changed."""
+        spaced, bounds = _spaced_words(texts)
+        distinct = spaced.dictionary_encode()
+        words, numbers = distinct.dictionary, distinct.indices.to_numpy()
+        # The last word of a text may end in white space, which a word after it would change.
+        cuts = np.union1d([*range(0, len(words), _WORDS_PER_RUN), len(words)], numbers[bounds[bounds > 0] - 1] + 1)
+        runs = pc.binary_join(pa.ListArray.from_arrays(cuts.astype(np.int32), words), "")
+        ids = self.encode_each([run[1:] for run in runs.to_pylist()])
+        if not self.decode(ids).equals(runs.cast(pa.binary())):
+            return None
+        firsts = np.searchsorted(self.byte_bounds(ids), bounds_of(pc.binary_length(words).to_numpy()))
+        in_place = pa.ListArray.from_arrays(firsts.astype(np.int32), ids.values).take(numbers)
+        return pa.ListArray.from_arrays(in_place.offsets.take(bounds), in_place.values)
+
+
+def _spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts with a space in front, cut before the spaces that end a word, and each text's bounds among the parts.
+
+    Leaving a cut out is always safe. None is made before the last byte of a text, or after a character that might be
+    white space, which in UTF-8 is at most 0x20, or begins with 0xC2 or with 0xE1 to 0xE3.
+    """
+    spaced = [text and b" " + text for text in texts.cast(pa.binary()).to_pylist()]
+    joined = b"".join(spaced)
+    data, starts = np.frombuffer(joined, np.uint8), bounds_of([len(text) for text in spaced])
+    third_before = np.roll(data, 3)
+    in_doubt = (np.roll(data, 1) <= 0x20) | (np.roll(data, 2) == 0xC2) | (0xE1 <= third_before) & (third_before <= 0xE3)
+    is_cut = np.append((data == 0x20) & ~in_doubt, True)
+    is_cut[starts[1:] - 1], is_cut[starts] = False, True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.Array.from_buffers(pa.string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(joined)])
+    return words, np.searchsorted(cuts, starts)
+
 
 def _byte_level(model: bytes) -> Vocabulary:
     # Spark gives a task one core, and the library would start a thread for every core of the machine.
@@ -33,13 +87,17 @@ def _byte_level(model: bytes) -> Vocabulary:
     tokenizer.encode_special_tokens = True
 
     def encode(texts: list[str]) -> pa.ListArray:
-        encodings = tokenizer.encode_batch_fast([f" {text}" for text in texts], add_special_tokens=False)
+        encodings = tokenizer.encode_batch_fast([text and f" {text}" for text in texts], add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], _IDS)
 
     # An entry shows a visible byte as its Latin-1 character, and the others as the characters from 256 on.
     invisible = dict(enumerate((byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()), 256))
     entries = (tokenizer.id_to_token(number) or "" for number in range(max(tokenizer.get_vocab().values()) + 1))
-    return Vocabulary(encode, pa.array([entry.translate(invisible).encode("latin-1", "replace") for entry in entries]))
+    token_bytes = pa.array([entry.translate(invisible).encode("latin-1", "replace") for entry in entries])
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    splits_at_words = isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel) and splitter.use_regex
+    nothing_else = tokenizer.normalizer is None and all(token.special for token in added)
+    return Vocabulary(encode, token_bytes, splits_at_words and nothing_else)
 
 
 def _sentence_pieces(model: bytes) -> Vocabulary:
@@ -49,10 +107,11 @@ def _sentence_pieces(model: bytes) -> Vocabulary:
         piece = processor.id_to_piece(number)
         return bytes([int(piece[1:-1], 16)]) if processor.is_byte(number) else piece.replace(_SPACE_MARK, " ").encode()
 
-    return Vocabulary(
-        lambda texts: pa.array(processor.encode(texts, num_threads=1), _IDS),
-        pa.array(map(piece_bytes, range(processor.get_piece_size())), pa.binary()),
-    )
+    def encode(texts: list[str]) -> pa.ListArray:
+        return pa.array(processor.encode(texts, num_threads=1), _IDS)
+
+    pieces = list(map(piece_bytes, range(processor.get_piece_size())))
+    return Vocabulary(encode, pa.array(pieces), not any(map(re.compile(b"[^ ] ").search, pieces)))
 
 
 # By the ending of the file's name.

@@ -10,6 +10,7 @@ from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
@@ -19,6 +20,7 @@ from ledgerloom.llm import queries
 from ledgerloom.llm.merge_path import find_overlaps, split_diagonals
 from ledgerloom.llm.token_alignment import ID_BITS, align_tokens, count_links, score_links
 from ledgerloom.llm.token_counts import tokenizer_file
+from ledgerloom.llm.vocabularies import LOADERS
 from ledgerloom.parameters import ParameterError
 from tests.llm.corpora import ODD_ROWS, assert_extra_columns_survive, documents_of, plan_of, scramble
 from tests.sample_data import read_table, tuples_of
@@ -90,6 +92,17 @@ def test_a_diagonal_is_split_where_a_plain_merge_crosses_it():
     assert split_diagonals(np.array(a), np.array(b), np.arange(10)).tolist() == expected
 
 
+@pytest.mark.parametrize("name", [BYTES, PIECES])
+def test_encoding_each_distinct_word_once_changes_no_token(name):
+    path, calls = Path(tokenizer_file(name)), []
+    whole = LOADERS[path.suffix](path.read_bytes())
+    watched = whole._replace(encode_each=lambda texts: calls.append(texts) or whole.encode_each(texts))
+    spaces = [" ", " ", " ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u1680", "\u180e", "\u2003", "\u2028", "\u3000"]
+    texts = ["", *scramble(random.Random(6), [*spaces, "a", "the", "'s", "'", "7", ".", "é", "Ж", "の", "中"], 20_000)]
+    assert watched.encode(pa.array(texts)).equals(whole.encode_each(texts))
+    assert whole.by_word and texts not in calls
+
+
 def test_odd_texts_are_aligned_whole_and_without_a_shuffle(spark):
     fragments = ["the", " ", "  ", "\n", "é", "中", "\U0001f9ea", "<s>", "<|endoftext|>", "<0x41>", "'ll", "12", "\xad"]
     rows = [*ODD_ROWS, (-1, "a ▁ is read as a space"), *enumerate(scramble(random.Random(5), fragments, 300))]
