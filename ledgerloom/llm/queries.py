@@ -18,10 +18,10 @@ from ledgerloom.llm.personal_data import RECOGNIZERS, find_personal_data
 from ledgerloom.llm.scratch import scratch_tables
 from ledgerloom.llm.secret_scan import GENERIC_RULES, scan_secrets
 from ledgerloom.llm.spans import list_spans
-from ledgerloom.llm.token_alignment import align_tokens, score_links
+from ledgerloom.llm.token_alignment import SMALL_BATCHES, align_tokens, score_links
 from ledgerloom.llm.token_counts import count_tokens, tokenizer_file
 from ledgerloom.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
-from ledgerloom.runtime import pin
+from ledgerloom.runtime import pin, session_settings
 
 TOKENIZER = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -117,7 +117,7 @@ def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     counted = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_cuts", "n_links": "links"}
     sizes = [F.size(entries).cast("bigint").alias(name) for name, entries in counted.items()]
     digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
-    with scratch_tables(spark) as save:
+    with session_settings(spark, SMALL_BATCHES), scratch_tables(spark) as save:
         stored = save(aligned.select("doc_id", *sizes, "links", digest.alias("groups_sha256")))
         return pin(score_links(stored).select("doc_id", *counted, "n_best", "count_sum", "groups_sha256"))
 

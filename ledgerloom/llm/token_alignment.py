@@ -16,17 +16,23 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.corpus import whole_text, with_fields
 from ledgerloom.llm.merge_path import find_overlaps
 from ledgerloom.llm.vocabularies import LOADERS, Vocabulary
-from ledgerloom.llm.words import bounds_of, piece_ranges
+from ledgerloom.llm.words import bounds_of, piece_ranges, ranges_of
 from ledgerloom.parameters import ParameterError
 
 # A link is one number: the A id shifted left by this many bits, plus the B id.
 ID_BITS = 32
+# The lists of a row are many times the size of its text, so jobs that read or write them should take smaller batches.
+SMALL_BATCHES = {
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 _ALIGNMENT = (
     "a_ids array<int>, b_ids array<int>, a_cuts array<int>, b_cuts array<int>, groups string, links array<bigint>"
 )
 _OVERLAPS = "overlaps array<struct<a: int, b: int, bytes: int>>"
 _ENCODED_AT_ONCE = 2**20
+_LINKS_AT_ONCE = 2**18
 
 
 def align_tokens(documents: DataFrame, tokenizer_a: str, tokenizer_b: str, overlaps: bool = False) -> DataFrame:
@@ -82,12 +88,14 @@ def score_links(aligned: DataFrame) -> DataFrame:
     shared = aligned.sparkSession.sparkContext.broadcast([column.to_numpy() for column in counts.columns])
 
     @F.arrow_udf("n_best bigint, count_sum bigint")
-    def link_scores(links: pa.Array) -> pa.Array:
+    def link_scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pairs, *measures = shared.value
-        places = np.searchsorted(pairs, links.flatten().to_numpy())
-        bounds = bounds_of(pc.list_value_length(links).fill_null(0).to_numpy())
-        sums = [np.diff(bounds_of(measure[places])[bounds]) for measure in measures]
-        return pa.StructArray.from_arrays(sums, ["n_best", "count_sum"])
+        for links in batches:
+            sizes = pc.list_value_length(links).fill_null(0).to_numpy()
+            for rows in ranges_of(sizes, _LINKS_AT_ONCE):
+                places = np.searchsorted(pairs, links[rows].flatten().to_numpy())
+                sums = [np.diff(bounds_of(measure[places])[bounds_of(sizes[rows])]) for measure in measures]
+                yield pa.StructArray.from_arrays(sums, ["n_best", "count_sum"])
 
     return with_fields(aligned, link_scores("links"))
 
