@@ -4,11 +4,8 @@ Read all batches for an append-only table, or the latest for one that each run r
 until an operator removes them, so a running reader is never cut off.
 """
 
-import json
-import math
 import re
-from bisect import bisect_left
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,35 +55,12 @@ class BatchLog:
     def read(self, schema: str | StructType, part: str = "", numbers: Iterable[int] | None = None) -> DataFrame:
         """The Parquet rows of the given batches, by default all. ``part`` names a subfolder of each."""
         numbers = self.numbers() if numbers is None else numbers
-        paths = [f"{self.folder.uri}/batch-{number:08d}/{part}" for number in numbers]
-        if not paths:
-            # The limit lets the optimizer see that there is nothing to join or stack.
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return read_parquet(self.spark, schema, [f"{self.folder.uri}/batch-{number:08d}/{part}" for number in numbers])
 
 
-class HighWaterMark:
-    """The highest value that an integer key has had, noted in every batch of a log.
-
-    Where keys mostly rise, a search for new ones then reads a few notes and no old batch.
-    """
-
-    def __init__(self, log: BatchLog, key: str) -> None:
-        self._log = log
-        self._note = f"_highest_{key}"
-
-    def current(self) -> float:
-        """The highest key of all published batches; minus infinity if there is none."""
-        return max(map(self._after, self._log.numbers()[-1:]), default=-math.inf)
-
-    def note(self, batch: Folder, highest: int | None) -> None:
-        """Leave the mark in a batch that is about to be published, given the highest key in that batch."""
-        batch.write_note(self._note, json.dumps(self.current() if highest is None else max(self.current(), highest)))
-
-    def batches_from(self, lowest: int | None) -> list[int]:
-        """The batches that may hold a key of ``lowest`` or more; none if there is no key to look for."""
-        numbers = self._log.numbers()
-        return [] if lowest is None else numbers[bisect_left(numbers, lowest, key=self._after) :]
-
-    def _after(self, number: int) -> float:
-        return json.loads(self._log.batch(number).read_note(self._note))
+def read_parquet(spark: SparkSession, schema: str | StructType, paths: Sequence[str]) -> DataFrame:
+    """The rows of some Parquet folders, or none if there is no folder."""
+    if not paths:
+        # The limit lets the optimizer see that there is nothing to join or stack.
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(*paths)

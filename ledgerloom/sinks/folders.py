@@ -1,12 +1,18 @@
 """Folders on the file systems that Spark writes to, and publishing one in a single step."""
 
+import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Self
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# Hadoop's name for the conditional write of object stores, which succeeds only if the object does not exist.
+_ONLY_IF_ABSENT = "fs.option.create.conditional.overwrite"
+
 
 class Folder:
     """A path, resolved the way Spark resolves it. Only names and short notes pass through here, never rows."""
@@ -40,6 +46,14 @@ class Folder:
         """Whether anything is stored under this path."""
         return self._store.exists(self._path)
 
+    def holds(self, name: str) -> bool:
+        """Whether anything of that name is directly inside the folder."""
+        return self._store.exists(self._path.suffix(f"/{name}"))
+
+    def modified(self) -> int:
+        """When it was last changed, in milliseconds."""
+        return self._store.getFileStatus(self._path).getModificationTime()
+
     def is_file(self) -> bool:
         """Whether the path turns out to be a single file."""
         return self._store.isFile(self._path)
@@ -50,11 +64,22 @@ class Folder:
 
     def write_note(self, name: str, text: str) -> None:
         """Store a short text in a new file."""
-        stream = self._store.create(self._hadoop.Path(self._path, name), False)
+        _write_text(self._store.create(self._hadoop.Path(self._path, name), False), text)
+
+    def claim_note(self, name: str, text: str) -> bool:
+        """Store a note that appears whole, unless another writer is first. Returns whether the note has this text."""
+        target = self / name
         try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+            if self._store.hasPathCapability(target._path, _ONLY_IF_ABSENT):
+                _write_text(self._store.createFile(target._path).must(_ONLY_IF_ABSENT, True).build(), text)
+            else:
+                with self.draft() as draft:
+                    draft.write_note(name, text)
+                    (draft / name)._move_unless_taken(target)
+        except (OSError, Py4JJavaError):
+            if not target.exists():
+                raise
+        return self.read_note(name) == text
 
     def read_note(self, name: str) -> str:
         """Read what ``write_note`` stored."""
@@ -64,6 +89,11 @@ class Folder:
         finally:
             stream.close()
 
+    def reserve(self) -> tuple[str, Callable[[], object]]:
+        """The name of a new subfolder, and a function that removes it again."""
+        name = uuid.uuid4().hex
+        return name, lambda: self._store.delete(self._hadoop.Path(self._path, name), True)
+
     @contextmanager
     def draft(self) -> Iterator[Self]:
         """Make a new subfolder that Spark's readers skip, and remove it again when the block ends."""
@@ -88,3 +118,17 @@ class Folder:
             # If another run gets there between the check and the rename, the content lands inside its folder.
             if self.exists() or not self._store.rename(content._path, self._path) or (self / name).exists():
                 raise FileExistsError(f"{self.uri} was published by another run")
+
+    def _move_unless_taken(self, target: Self) -> None:
+        """A rename on HDFS refuses a name that is taken. On a mounted file system only a link does."""
+        if self.uri.startswith("file:"):
+            os.link(self._path.toUri().getPath(), target._path.toUri().getPath())
+        elif not target.exists():
+            self._store.rename(self._path, target._path)
+
+
+def _write_text(stream: JavaObject, text: str) -> None:
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
