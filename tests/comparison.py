@@ -1,6 +1,7 @@
 """Comparing a job's result with a SQL statement that DuckDB runs over the same files."""
 
 import math
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -36,13 +37,18 @@ def _same(left, right) -> bool:
     return left == right
 
 
+def _unmatched(actual_rows: list[dict], expected_rows: list[dict]) -> str:
+    actual, expected = Counter(map(repr, actual_rows)), Counter(map(repr, expected_rows))
+    return f"Surplus rows: {list(actual - expected)[:3]}; missing rows: {list(expected - actual)[:3]}"
+
+
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """The result has the statement's columns, types and rows, in any order."""
     expected = connect(folder).sql(sql).to_arrow_table()
     assert result.schema.simpleString() == from_arrow_schema(expected.schema, True).simpleString()
     actual_rows = sorted(result.toArrow().to_pylist(), key=_sort_key)
     expected_rows = sorted(expected.to_pylist(), key=_sort_key)
-    assert len(actual_rows) == len(expected_rows)
+    assert len(actual_rows) == len(expected_rows), _unmatched(actual_rows, expected_rows)
     for actual, wanted in zip(actual_rows, expected_rows, strict=True):
         differences = {name: (actual[name], wanted[name]) for name in actual if not _same(actual[name], wanted[name])}
         assert not differences, f"{differences} in {actual}"
