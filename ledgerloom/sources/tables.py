@@ -1,14 +1,18 @@
 """The set of ERP tables that every job starts from."""
 
+import hashlib
 from collections.abc import Callable, Mapping, Sequence
 from functools import cache
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerloom.parameters import Moment
 from ledgerloom.sinks.folders import Folder
+from ledgerloom.sources.periods import prune_periods
 from ledgerloom.sources.schemas import SCHEMAS, SETUP_COLUMNS
 
 # Stands for the table that says what is billed for each receipt line: this one if the source has it, else apinv_line.
@@ -21,12 +25,18 @@ class SchemaError(ValueError):
 
 
 class ErpTables:
-    """The ERP tables by name, as in ``tables["po_hdr"]``. A table is opened when it is first used."""
+    """The ERP tables by name, as in ``tables["po_hdr"]``. A table is opened when it is first used.
+
+    ``load_by_period`` opens a table that is stored by time, with its period columns, and gives ``None`` for any other.
+    """
 
     def __init__(
-        self, load: Callable[[str], DataFrame], has_separate_billing: Callable[[], bool] = lambda: False
+        self,
+        load: Callable[[str], DataFrame],
+        has_separate_billing: Callable[[], bool] = lambda: False,
+        load_by_period: Callable[[str], DataFrame | None] = lambda name: None,
     ) -> None:
-        self._load = cache(load)
+        self._load, self._load_by_period = cache(load), cache(load_by_period)
         self.has_separate_billing = cache(has_separate_billing)
 
     @classmethod
@@ -57,12 +67,25 @@ class ErpTables:
         return cls(load, lambda: spark.catalog.tableExists((names or {}).get(SEPARATE_BILLING, SEPARATE_BILLING)))
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._load(self._resolved(name))
+        return self.around(name)
+
+    def around(self, name: str, **times: Moment | None) -> DataFrame:
+        """A table without the folders that the ``times`` of ``prune_periods`` rule out, if it is stored by time.
+
+        This only saves reading. The rows that remain must still be filtered.
+        """
+        name = self._resolved(name)
+        by_period = self._load_by_period(name)
+        return self._load(name) if by_period is None else prune_periods(by_period, **times)
 
     def replace(self, **frames: DataFrame) -> Self:
         """The same tables, with the named ones swapped for other DataFrames."""
         frames = {self._resolved(name): rows for name, rows in frames.items()}
-        return type(self)(lambda name: frames[name] if name in frames else self[name], self.has_separate_billing)
+        return type(self)(
+            lambda name: frames[name] if name in frames else self._load(name),
+            self.has_separate_billing,
+            lambda name: None if name in frames else self._load_by_period(name),
+        )
 
     def with_billing(self, names: Sequence[str]) -> list[str]:
         """The tables to copy for the named ones: a separate billing table goes wherever ``apinv_line`` goes."""
@@ -91,6 +114,18 @@ def check_schema(name: str, rows: DataFrame) -> DataFrame:
     return rows
 
 
+def stamp_of(table: DataFrame) -> str | None:
+    """A digest that changes when the files of a table do, without reading them. ``None`` for anything but a plain scan.
+
+    It goes by their names, their total size and the time of the last one.
+    """
+    plan, files = table._jdf.queryExecution().analyzed(), sorted(table.inputFiles())
+    if not files or not plan.children().isEmpty():
+        return None
+    facts = files, str(plan.stats().sizeInBytes()), Folder(table.sparkSession, unquote(files[-1])).modified()
+    return hashlib.sha256(repr(facts).encode()).hexdigest()
+
+
 def table_path(folder: str, name: str) -> str:
     """Where a folder of extracts keeps a table."""
     return f"{folder}/{name}.parquet"

@@ -1,7 +1,8 @@
 """Plain SQL statements of what the jobs return, in DuckDB's dialect, as an independent check of their results.
 
 Each lies in the ``sql`` folder of its job's package. A file named ``_name.sql`` is not a whole result: it states a
-part of one, or it is a fragment that other statements include as ``${name}``.
+part of one, or it is a fragment that other statements include as ``${name}``. ``$(name)`` stands for the whole result
+of a job.
 """
 
 import re
@@ -22,5 +23,6 @@ def statement(name: str) -> str:
 
 
 def expand(sql: str) -> str:
-    """Put the shared fragments into a statement."""
+    """Put the shared fragments and the results of other jobs into a statement."""
+    sql = re.sub(r"\$\((\w+)\)", lambda job: f"({statement(job[1])})", sql)
     return re.sub(r"\$\{(\w+)\}", lambda fragment: statement(f"_{fragment[1]}"), sql).strip()
