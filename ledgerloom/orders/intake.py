@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.numbers import parse_decimal
 from ledgerloom.functions.text import trim
+from ledgerloom.operators.intervals import merge_intervals, to_intervals
 from ledgerloom.operators.ordered import number_pinned, sorted_slices
+from ledgerloom.operators.pruning import with_keys_of
 from ledgerloom.orders.layouts import HEADER, LINE, STAGED_NUMBER, Field, Kind, Layout
 from ledgerloom.orders.payloads import PARSING_SETTINGS
-from ledgerloom.orders.staging import REQUEST_KEY, StagingArea, open_staging
+from ledgerloom.orders.staging import REQUEST_KEY, StagingArea, open_staging, request_key
 from ledgerloom.orders.validation import check_requests
 from ledgerloom.runtime import pin, session_settings, work_folder
 from ledgerloom.sinks.batches import BatchLog
 from ledgerloom.sinks.folders import Folder
-from ledgerloom.sinks.named_files import file_content
-from ledgerloom.sources.inbox import Inbox, request_files
+from ledgerloom.sinks.manifests import Change, Segment
+from ledgerloom.sources.inbox import Inbox, Listing, Marks, current_marks, list_requests
 from ledgerloom.sources.tables import Source, open_tables
 
 HIGHEST_SET_NUMBER = 99_999_999
@@ -31,47 +33,89 @@ def unprocessed(inbox: DataFrame) -> DataFrame:
     return inbox.where(~F.col("processed")).select(F.col("id").alias("payload_id"), "payload")
 
 
-def _new_requests(inbox: Inbox, staging: StagingArea) -> DataFrame:
-    """The requests that ``staging`` has not seen, in the order of numbering. Only their files are read.
+class Intake:
+    """One intake run. Starting it reads and checks the requests that ``staging`` has not seen; ``finish`` stores them.
 
-    Slicing before parsing keeps the parse out of the sampling pass, and shuffles only the compact raw text.
+    Runs may overlap, in any processes. They take set numbers in the order in which they finish, and a request that
+    two of them hold belongs to the first. ``run`` is a name to store with the sets.
     """
-    if isinstance(inbox, Folder):
-        names = sorted_slices(staging.unseen(request_files(inbox)), ["payload_id", "file_name"])
-        return names.withColumn("payload", file_content(inbox, "file_name"))
-    rows = unprocessed(inbox).withColumns(dict.fromkeys(["folder", "file_name"], F.lit(None).cast("string")))
-    return sorted_slices(staging.unseen(rows), ["payload_id"])
 
+    def __init__(self, inbox: Inbox, staging: StagingArea, run: str | None = None) -> None:
+        staging.tables.compact("handled", merge_intervals)
+        self._staging, self._start, self._run = staging, staging.snapshot(), run
+        self._marks: dict[str, Marks] = {}
+        if isinstance(inbox, Folder):
+            name = f"marks of {inbox.uri}"
+            self._marks[name] = current_marks(inbox)
+            inbox = list_requests(inbox, self._start.values.get(name, {}), self._marks[name])
+        requests = _new_requests(inbox, staging.at(self._start))
+        with session_settings(requests.sparkSession, PARSING_SETTINGS):
+            self._orders = pin(
+                check_requests(requests).select(
+                    *REQUEST_KEY,
+                    "error",
+                    F.when(F.col("error").isNotNull(), F.col("payload")).alias("payload"),
+                    F.posexplode_outer("orders").alias("index", "order"),
+                )
+            )
 
-def take_in(inbox: Inbox, staging: StagingArea) -> DataFrame:
+    def finish(self) -> DataFrame:
+        """Number and stage the accepted orders, quarantine the rejected requests, and return the new sets.
+
+        It is all stored in one step. If another run gets in between, this one numbers what is left to it again.
+        """
+        return self._staging.tables.read("sets", self._staging.transact(self._store))
+
+    def _store(self, staging: StagingArea, change: Change) -> list[Segment]:
+        for name, marks in self._marks.items():
+            if marks != change.base.values.get(name):
+                change.assign(name, marks)
+        orders, rejected = self._orders, F.col("error").isNotNull()
+        intakes = change.base.values.get("intakes", 0)
+        if intakes != self._start.values.get("intakes", 0):
+            orders = pin(sorted_slices(staging.unseen(orders), [*REQUEST_KEY, "index"]))
+        accepted, count = number_pinned(orders.where(~rejected))
+        if count == 0 and orders.isEmpty():
+            return []
+        last_number = staging.last_set_number()
+        if count and last_number + count > HIGHEST_SET_NUMBER:
+            raise SetNumbersExhausted(f"{count} orders do not fit between set {last_number} and {HIGHEST_SET_NUMBER}")
+
+        sets = conform(accepted.withColumn("import_set_no", (F.col("position") + last_number).cast("string")))
+        requests = orders.where(rejected | (F.col("index") == 0)).select(*REQUEST_KEY, "error.*", "payload")
+        written = change.write(
+            sets=sets.withColumn("staged_by", F.lit(self._run).cast("string")),
+            requests=requests,
+            handled=to_intervals(requests, request_key()),
+        )
+        change.add("pending", written["sets"])
+        change.assign("intakes", intakes + 1)
+        change.assign("last_set", last_number + count)
+        return [written["sets"]]
+
+
+def take_in(inbox: Inbox, staging: StagingArea, run: str | None = None) -> DataFrame:
     """Deal with the requests that ``staging`` has not seen, and return the sets that this staged.
 
     Accepted orders get consecutive set numbers by request id and position; rejected requests are quarantined and
-    use none. It is all stored in one step, so a run that stopped can simply be repeated.
+    use none. A run that stopped has stored nothing and can simply be repeated.
     """
-    # Claimed before the state is read: of two runs that overlap, the second then fails to publish.
-    batch_number = staging.intakes.next_number()
-    unseen, rejected = _new_requests(inbox, staging), F.col("error").isNotNull()
-    with session_settings(unseen.sparkSession, PARSING_SETTINGS):
-        orders = pin(
-            check_requests(unseen).select(
-                *REQUEST_KEY,
-                "error",
-                F.when(rejected, F.col("payload")).alias("payload"),
-                F.posexplode_outer("orders").alias("index", "order"),
-            )
-        )
-    accepted, count = number_pinned(orders.where(~rejected))
-    if count == 0 and orders.isEmpty():
-        return staging.taken_in([])
-    last_number = staging.last_set_number()
-    if count and last_number + count > HIGHEST_SET_NUMBER:
-        raise SetNumbersExhausted(f"{count} orders do not fit between set {last_number} and {HIGHEST_SET_NUMBER}")
-
-    sets = conform(accepted.withColumn("import_set_no", (F.col("position") + last_number).cast("string")))
-    requests = orders.where(rejected | (F.col("index") == 0)).select(*REQUEST_KEY, "error.*", "payload")
-    staging.store(sets, requests, batch_number)
-    return staging.taken_in([batch_number])
+    return Intake(inbox, staging, run).finish()
+
+
+def _new_requests(inbox: DataFrame | Listing, staging: StagingArea) -> DataFrame:
+    """The requests that ``staging`` has not seen, in the order of numbering. They are picked by their keys alone.
+
+    Slicing before parsing keeps the parse out of the sampling pass, and shuffles only the compact raw text.
+    """
+    if isinstance(inbox, Listing):
+        # Pinned, because a folder may have changed by the time that a lost task lists it again.
+        names = sorted_slices(pin(staging.unseen(inbox.requests())), REQUEST_KEY)
+        return names.withColumn("payload", inbox.content())
+    rows = unprocessed(inbox).withColumns(dict.fromkeys(["folder", "file_name"], F.lit(None).cast("string")))
+    if staging.snapshot().has("handled"):
+        rows = with_keys_of(rows, staging.unseen(rows), ["payload_id"])
+    return sorted_slices(rows, ["payload_id"])
 
 
 def conform(orders: DataFrame) -> DataFrame:

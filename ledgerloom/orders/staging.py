@@ -1,30 +1,64 @@
-"""The staging area: import sets that wait for export, the requests dealt with, and the export ledger."""
+"""The staging area: import sets, the requests that they came from, the export ledger and the archive.
 
-from collections.abc import Iterable
-from functools import cached_property
+All of it is one ``TableSet``, so any number of intake runs, export cycles and archive passes can work on it at once.
+The tables ``sets``, ``requests``, ``ledger`` and ``archive`` are history, which intake and export never read. They read
+only the small tables beside it: the sets that are still ``pending``, and the interval sets of the requests
+``handled``, the set numbers ``exported`` and the earlier sets ``absorbed``.
+"""
+
+from collections.abc import Callable
+from copy import copy
+from functools import cache
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import entry_count
-from ledgerloom.functions.numbers import or_zero, parse_digits
-from ledgerloom.operators.joins import join_group_facts
+from ledgerloom.functions.numbers import parse_digits
+from ledgerloom.operators.intervals import (
+    INTERVAL_SCHEMA,
+    Key,
+    inside,
+    merge_intervals,
+    outside,
+    text_key,
+    to_intervals,
+)
+from ledgerloom.operators.joins import children_of, first_per_key, union_all
 from ledgerloom.orders.layouts import STAGED_SET_SCHEMA
 from ledgerloom.orders.validation import ERROR_SCHEMA
-from ledgerloom.runtime import run_together, work_folder
-from ledgerloom.sinks.batches import BatchLog, HighWaterMark
-from ledgerloom.sinks.folders import Folder
-from ledgerloom.sources.tables import ErpTables
+from ledgerloom.runtime import pin, work_folder
+from ledgerloom.sinks.manifests import Change, Snapshot, TableSet
+from ledgerloom.sources.tables import ErpTables, stamp_of
 
 # What a request is known by. A row of the inbox table has neither a folder nor a file name.
 REQUEST_KEY = ["payload_id", "folder", "file_name"]
 
-_TAKEN_IN_SCHEMA = f"{STAGED_SET_SCHEMA}, payload_id bigint, order_pos int, file_name string"
-_REQUEST_SCHEMA = f"payload_id bigint, folder string, file_name string, {ERROR_SCHEMA}, payload string"
-_LEDGER_SCHEMA = (
-    "import_set_no string, cycle int, header_file string, line_file string, error string, recorded_at timestamp"
-)
+_SET_SCHEMA = f"{STAGED_SET_SCHEMA}, payload_id bigint, order_pos int, file_name string, staged_by string"
+_SCHEMAS = {
+    "sets": _SET_SCHEMA,
+    "requests": f"payload_id bigint, folder string, file_name string, {ERROR_SCHEMA}, payload string",
+    "ledger": (
+        "import_set_no string, cycle int, header_file string, line_file string, error string, recorded_at timestamp"
+    ),
+    "archive": f"{_SET_SCHEMA}, archived_in int",
+    "pending": f"{_SET_SCHEMA}, queued_after bigint",
+    "handled": INTERVAL_SCHEMA,
+    "exported": INTERVAL_SCHEMA,
+    "absorbed": INTERVAL_SCHEMA,
+}
+
+
+def request_key() -> Key:
+    """What a request is in an interval set: a row's id, or a file's name within its folder."""
+    name, is_row = text_key("file_name"), F.col("file_name").isNull()
+    return Key(F.concat_ws("/", "folder", name.scope), F.when(is_row, F.col("payload_id")).otherwise(name.number))
+
+
+def set_key() -> Key:
+    """What an import set is in an interval set."""
+    return text_key("import_set_no")
 
 
 def is_flagged_exported() -> Column:
@@ -47,128 +81,169 @@ def spread(sets: DataFrame) -> DataFrame:
     return sets.repartition("import_set_no")
 
 
-def set_number_range(sets: DataFrame) -> tuple[int | None, int | None]:
-    """The lowest and the highest set number, where one that is not all digits counts as 0. ``None`` without sets."""
-    number = or_zero(parse_digits("import_set_no"))
-    return tuple(None if end is None else int(end) for end in sets.agg(F.min(number), F.max(number)).first())
-
-
 class ExportLedger:
-    """Every attempt to export a set, in one batch per export cycle. An entry without an error marks its set."""
+    """Every attempt to export a set, as of one snapshot. An entry without an error marks its set."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.cycles = BatchLog(spark, path)
-        self.highest_set = HighWaterMark(self.cycles, "set")
+    def __init__(self, snapshot: Snapshot) -> None:
+        self._snapshot = snapshot
+        self.last_cycle: int = snapshot.values.get("last_cycle", 0)
 
-    def entries(self, cycles: Iterable[int] | None = None) -> DataFrame:
-        """The attempts of the given cycles, by default all."""
-        return self.cycles.read(_LEDGER_SCHEMA, numbers=cycles)
+    def entries(self) -> DataFrame:
+        """The attempts of all cycles."""
+        return self._snapshot.read("ledger")
 
-    def exported(self, cycles: Iterable[int] | None = None) -> DataFrame:
+    def exported(self) -> DataFrame:
         """The successful attempts, of which a set has one at most."""
-        return self.entries(cycles).where(F.col("error").isNull())
+        return self.entries().where(F.col("error").isNull())
 
-    def unmarked(self, sets: DataFrame, cycles: Iterable[int] | None = None) -> DataFrame:
-        """The sets that have no successful entry in the given cycles, by default all."""
-        return sets.join(self.exported(cycles), "import_set_no", "left_anti")
+    def marked(self, sets: DataFrame) -> DataFrame:
+        """The sets that have a successful entry. No entry is read for this."""
+        return inside(sets, set_key(), self._snapshot.read("exported"))
 
-    def record(self, attempts: DataFrame, cycle: int) -> None:
-        """Store all attempts of a cycle in one step."""
-        entries = attempts.withColumns({"cycle": F.lit(cycle), "recorded_at": F.current_timestamp()})
-        self.store(entries.select("import_set_no", "cycle", "header_file", "line_file", "error", "recorded_at"), cycle)
+    def unmarked(self, sets: DataFrame) -> DataFrame:
+        """The sets that have no successful entry. No entry is read for this."""
+        return outside(sets, set_key(), self._snapshot.read("exported")) if self._snapshot.has("exported") else sets
 
-    def store(self, entries: DataFrame, number: int) -> None:
-        """Publish finished entries as one batch."""
-        with self.cycles.publish(number) as batch:
-            entries.write.parquet(batch.uri)
-            self.highest_set.note(batch, set_number_range(entries)[1])
+    def record(self, change: Change, attempts: DataFrame, cycle: int | None) -> DataFrame:
+        """Put the attempts of a cycle into a change, except those for sets that are marked, and return the entries."""
+        cycle = max(cycle or 0, self.last_cycle + 1)
+        entries = self.unmarked(attempts.select("import_set_no", "header_file", "line_file", "error"))
+        change.assign("last_cycle", cycle)
+        written = change.write(
+            ledger=entries.withColumns({"cycle": F.lit(cycle), "recorded_at": F.current_timestamp()}),
+            exported=to_intervals(entries.where(F.col("error").isNull()), set_key()),
+        )
+        return self._snapshot.owner.read("ledger", [written["ledger"]])
 
 
 class StagingArea:
-    """The state of order intake and export in one folder.
+    """The state of order intake and export in one folder. Each read sees the latest commit, unless ``at`` fixes one.
 
-    Each intake run is one batch that holds both its new sets and the requests it dealt with, so the two can never
-    disagree. ``earlier_sets`` were staged before this folder was in use; they are read and never written.
+    ``earlier_sets`` were staged elsewhere. They are read and never written, until an archive pass absorbs them. From
+    then on the area's own copy counts, and that table is opened only if it has changed, for the sets that it gained.
     """
 
     def __init__(self, spark: SparkSession, folder: str, earlier_sets: DataFrame | None = None) -> None:
         self.spark = spark
         self.folder = folder
-        self.intakes = BatchLog(spark, f"{folder}/intake")
-        self.ledger = ExportLedger(spark, f"{folder}/ledger")
+        self.tables = TableSet(spark, folder, _SCHEMAS)
+        self.snapshot: Callable[[], Snapshot] = self.tables.snapshot
         self._earlier_sets = earlier_sets
-        self._highest_set = HighWaterMark(self.intakes, "set")
-        self._highest_request = HighWaterMark(self.intakes, "request")
-
-    def store(self, sets: DataFrame, requests: DataFrame, batch_number: int) -> None:
-        """Add new sets and the requests that were dealt with, both or neither."""
-        with self.intakes.publish(batch_number) as batch:
+        self._earlier_stamp = cache(lambda: stamp_of(earlier_sets))
+        self._last_earlier_number = cache(lambda: earlier_sets.agg(F.max(parse_digits("import_set_no"))).first()[0])
 
-            def stored(rows: DataFrame, part: str) -> DataFrame:
-                rows.write.parquet(f"{batch.uri}/{part}")
-                return self.spark.read.schema(rows.schema).parquet(f"{batch.uri}/{part}")
+    def at(self, snapshot: Snapshot | None = None) -> Self:
+        """The area as of one snapshot, by default the present one, so that several reads agree with each other."""
+        view, fixed = copy(self), snapshot or self.snapshot()
+        view.snapshot = lambda: fixed
+        return view
 
-            def store_sets() -> None:
-                self._highest_set.note(batch, set_number_range(stored(sets, "sets"))[1])
+    def transact[Result](self, step: Callable[[Self, Change], Result]) -> Result:
+        """Like ``TableSet.transact``, where ``step`` also gets the area as the change finds it."""
+        return self.tables.transact(lambda change: step(self.at(change.base), change))
 
-            def store_requests() -> None:
-                self._highest_request.note(batch, stored(requests, "requests").agg(F.max("payload_id")).first()[0])
+    @property
+    def ledger(self) -> ExportLedger:
+        """The export ledger."""
+        return ExportLedger(self.snapshot())
 
-            run_together(self.spark, lambda step: step(), [store_sets, store_requests])
+    def taken_in(self) -> DataFrame:
+        """The sets that intake staged and that are not archived, with the request and the run that each came from."""
+        return self.snapshot().read("sets").where(F.col("payload_id").isNotNull())
 
-    def taken_in(self, batches: Iterable[int] | None = None) -> DataFrame:
-        """The sets that the given intake batches staged, by default all, with the request that each came from."""
-        return self.intakes.read(_TAKEN_IN_SCHEMA, "sets", batches)
-
-    def requests(self, batches: Iterable[int] | None = None) -> DataFrame:
-        """The requests that the given intake batches dealt with, by default all, accepted or not."""
-        return self.intakes.read(_REQUEST_SCHEMA, "requests", batches)
-
-    def unseen(self, requests: DataFrame) -> DataFrame:
-        """The requests that were not dealt with. Batches from before their lowest id came up are not read."""
-        if not self.intakes.numbers():
-            return requests
-        batches = self._highest_request.batches_from(requests.agg(F.min("payload_id")).first()[0])
-        return join_group_facts(requests, self.requests(batches).select(*REQUEST_KEY), REQUEST_KEY, "left_anti")
+    def requests(self) -> DataFrame:
+        """The requests that were dealt with, accepted or not."""
+        return self.snapshot().read("requests")
 
     def quarantine(self) -> DataFrame:
         """The rejected requests with their error and raw text."""
         return self.requests().where(F.col("error_no").isNotNull())
 
+    def unseen(self, requests: DataFrame) -> DataFrame:
+        """The requests that were not dealt with. No earlier request or set is read for this."""
+        return outside(requests, request_key(), self.snapshot().read("handled"))
+
+    def earlier_sets(self) -> DataFrame | None:
+        """The earlier sets that no archive pass has absorbed; ``None`` if there is no need to look for any."""
+        snapshot = self.snapshot()
+        stamp = snapshot.values.get("absorbed_table")
+        if self._earlier_sets is None or (stamp is not None and stamp == self._earlier_stamp()):
+            return None
+        if not snapshot.has("absorbed"):
+            return self._earlier_sets
+        return outside(self._earlier_sets, set_key(), snapshot.read("absorbed"))
+
+    def stored_sets(self) -> DataFrame:
+        """The sets that are not archived, as they were stored."""
+        own, earlier = self.snapshot().read("sets"), self.earlier_sets()
+        return own if earlier is None else union_all([own, earlier])
+
     def sets(self) -> DataFrame:
-        """All sets, with the ledger merged into their ``exported`` flag and the cycle that marked them."""
-        marks = self.ledger.exported().select("import_set_no", F.col("cycle").alias("marked_in_cycle"))
+        """The sets that are not archived, with the ledger merged into their flag, and the cycle that marked them."""
+        view = self.at()
+        marks = view.ledger.exported().select("import_set_no", F.col("cycle").alias("marked_in_cycle"))
         flag = F.when(F.col("marked_in_cycle").isNotNull(), "Y").otherwise(F.col("exported"))
-        return self._stored_sets().join(marks, "import_set_no", "left").withColumn("exported", flag)
+        return view.stored_sets().join(marks, "import_set_no", "left").withColumn("exported", flag)
+
+    def archived(self) -> DataFrame:
+        """The archived sets, with the pass that moved each."""
+        return self.snapshot().read("archive")
 
     def pending(self) -> DataFrame:
         """The sets that neither their own flag nor the ledger shows as exported."""
-        return self.ledger.unmarked(unflagged_sets(self._stored_sets()))
+        view = self.at()
+        return view._still_pending(view.earlier_sets())
 
     def last_set_number(self) -> int:
-        """The highest all-digit set number; 0 if there is none."""
-        return max(self._highest_set.current(), self._last_earlier_number)
+        """The highest all-digit number that any set has had, archived ones too; 0 if there is none."""
+        view = self.at()
+        values = view.snapshot().values
+        earlier = None if view.earlier_sets() is None else self._last_earlier_number()
+        return max(values.get("last_set", 0), values.get("last_absorbed_set", 0), int(earlier or 0))
+
+    def enqueue(self, sets: DataFrame) -> None:
+        """Add sets from elsewhere to the pending ones. A set that is there already is replaced, or ended if flagged."""
+
+        def append(view: Self, change: Change) -> None:
+            ended = children_of(sets.where(is_flagged_exported()), change.base.read("pending"), ["import_set_no"])
+            arrivals = pin(view.ledger.unmarked(unflagged_sets(sets)).unionByName(ended))
+            if not arrivals.isEmpty():
+                change.write(pending=arrivals.withColumn("queued_after", F.lit(change.base.version).cast("bigint")))
+
+        self.transact(append)
 
-    def compact_into(self, folder: str) -> Self:
-        """Copy the state into a new folder as one intake batch and one ledger batch, and return that area.
+    def mark(self, attempts: DataFrame, cycle: int | None = None) -> DataFrame:
+        """End an export cycle: record its attempts in one step, and return the entries of the sets that this marked.
 
-        Every run lists all batches, so a long-lived area should move on like this now and then, while no job is
-        using it. Streams then start over, which stages and exports nothing twice.
+        If an overlapping cycle has marked a set first, its entry stands. Afterwards the pending table is cut down to
+        what is still pending, so the next cycle reads nothing that this one has finished.
         """
-        last_cycle = max(self.ledger.cycles.numbers(), default=1)
-        with Folder(self.spark, folder).publish() as draft:
-            copy = type(self)(self.spark, draft.uri)
-            copy.store(self.taken_in(), self.requests(), 1)
-            copy.ledger.store(self.ledger.entries(), last_cycle)
-        return type(self)(self.spark, folder, self._earlier_sets)
-
-    @cached_property
-    def _last_earlier_number(self) -> int:
-        return 0 if self._earlier_sets is None else set_number_range(self._earlier_sets)[1] or 0
-
-    def _stored_sets(self) -> DataFrame:
-        own_sets = self.intakes.read(STAGED_SET_SCHEMA, "sets")
-        return own_sets if self._earlier_sets is None else self._earlier_sets.select(own_sets.columns).union(own_sets)
+        self.tables.compact("exported", merge_intervals)
+        entries = self.transact(lambda view, change: view.ledger.record(change, attempts, cycle))
+        self.transact(StagingArea._prune_pending)
+        return entries.where(F.col("error").isNull())
+
+    def absorb_earlier_sets(self, change: Change) -> None:
+        """Note in a change, which must store the earlier sets itself, that they need not be read again."""
+        if (earlier := self.earlier_sets()) is not None:
+            change.assign("absorbed_table", self._earlier_stamp())
+            change.assign("last_absorbed_set", self.last_set_number())
+            pending = self.ledger.unmarked(unflagged_sets(earlier))
+            change.write(absorbed=to_intervals(earlier, set_key()), pending=pending)
+
+    def _still_pending(self, earlier: DataFrame | None = None) -> DataFrame:
+        snapshot = self.snapshot()
+        queued = snapshot.read("pending")
+        sets = self.ledger.unmarked(queued if earlier is None else union_all([queued, unflagged_sets(earlier)]))
+        if snapshot.has("pending"):
+            sets = first_per_key(sets, ["import_set_no"], [F.desc("queued_after"), entry_count("order_lines").desc()])
+        return unflagged_sets(sets)
+
+    def _prune_pending(self, change: Change) -> None:
+        if change.base.has("pending"):
+            change.drop("pending", change.base.segments("pending"))
+            if not (left := self._still_pending()).isEmpty():
+                change.write(pending=left)
 
 
 def open_staging(spark: SparkSession, tables: ErpTables, folder: str | None) -> StagingArea:

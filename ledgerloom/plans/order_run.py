@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.orders.export import export_cycle, open_export
+from ledgerloom.orders.export import open_export, write_set_files
 from ledgerloom.orders.intake import take_in
 from ledgerloom.orders.readback import with_file_records
 from ledgerloom.orders.staging import StagingArea
@@ -18,8 +18,9 @@ def carry_orders(inbox: Inbox, staging: StagingArea, folder: Folder) -> DataFram
     Both steps start from what ``staging`` has recorded, so a run that stopped anywhere can be repeated.
     """
     take_in(inbox, staging)
-    exported = export_cycle(staging, folder)
-    origins = staging.taken_in().select("import_set_no", "payload_id")
+    pending = staging.pending()
+    exported = staging.mark(write_set_files(pending, folder))
+    origins = pending.select("import_set_no", "payload_id")
     header = F.get("headers", 0)
     return with_file_records(exported.join(origins, "import_set_no", "left"), folder).select(
         "import_set_no",

@@ -1,26 +1,192 @@
-"""Order requests that arrive as JSON files instead of rows of the inbox table."""
+"""Order requests that arrive as JSON files, as a data source for batch runs and streams.
 
-from pyspark.sql import DataFrame
+An inbox is one folder, or all subfolders of one if its path ends in ``/*``. The source's offset is a *mark* for each
+folder: the time up to which its files have been offered. A folder that has not changed since is not listed. A changed
+one is dealt over several tasks, each of which streams the names, examines only its own share, and offers what arrived
+after the mark. Arrival is the time of a file's last status change, which a rename renews and a sender cannot set back.
+
+Only mounted file systems have that time. Elsewhere each folder is listed by a task of its own and all its names are
+offered. Either way a file can be offered again, and it is the staging area that takes it in only once.
+"""
+
+import json
+import os
+import sys
+import time
+import zlib
+from collections.abc import Iterator
+from datetime import timedelta
+from itertools import batched
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 from ledgerloom.functions.numbers import parse_digits
 from ledgerloom.sinks.folders import Folder
-from ledgerloom.sinks.named_files import list_files
+from ledgerloom.sinks.named_files import file_content, open_store
 
+# Tasks carry this module's code with them, so the package need not be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Marks stay this far behind the present, to allow for coarse or cached file times and for clocks that differ.
+SETTLING_TIME = timedelta(minutes=2)
+
+_ALL_SUBFOLDERS = "/*"
+_NAMES_PER_BATCH = 10_000
 _SIGN_BIT = -(2**63)
 
-# Rows in the shape of the inbox table, or a folder with one request per ``*.json`` file.
-type Inbox = DataFrame | Folder
+# For each folder, as "<inode>/<subfolder>", a time in nanoseconds. A folder that was swapped for another has no mark.
+type Marks = dict[str, int]
 
 
-def request_files(folder: Folder) -> DataFrame:
-    """The ``payload_id``, ``folder`` and ``file_name`` of every ``*.json`` file, without reading any of them.
+class Listing(NamedTuple):
+    """Rows of the data source, and the inbox that they come from.
 
-    Spark's own readers pass over empty files and names that begin with ``_`` or ``.``; here they are requests too. A
-    sender should therefore write under another ending and then rename. A file is known by its folder and name. The id
-    only orders the numbering: it is the number in a name like ``1041.json``, and a negative hash of any other name.
+    Spark's own readers pass over empty files and names that begin with ``_`` or ``.``; here every ``*.json`` file is a
+    request. A sender should therefore write under another ending and then rename.
     """
-    stem = F.regexp_replace("file_name", r"\.json\z", "")
-    payload_id = F.coalesce(parse_digits(stem).try_cast("bigint"), F.xxhash64(stem).bitwiseOR(_SIGN_BIT))
-    files = list_files(folder).where(F.col("file_name").endswith(".json"))
-    return files.select(payload_id.alias("payload_id"), F.lit(folder.uri).alias("folder"), "file_name")
+
+    inbox: Folder
+    files: DataFrame
+
+    def requests(self) -> DataFrame:
+        """The files with their ``folder`` and ``payload_id``, without reading any of them.
+
+        A file is known by its folder and name. The id only orders the numbering: it is the number in a name like
+        ``1041.json``, and a negative hash of any other name.
+        """
+        stem = F.regexp_replace("file_name", r"\.json\z", "")
+        payload_id = F.coalesce(parse_digits(stem).try_cast("bigint"), F.xxhash64(stem).bitwiseOR(_SIGN_BIT))
+        folder = F.concat_ws("/", F.lit(self._root().uri), "subfolder")
+        return self.files.withColumns({"payload_id": payload_id, "folder": folder})
+
+    def content(self) -> Column:
+        """The text of a row's file."""
+        return file_content(self._root(), F.concat_ws("/", "subfolder", "file_name"))
+
+    def _root(self) -> Folder:
+        return self.inbox.parent if self.inbox.uri.endswith(_ALL_SUBFOLDERS) else self.inbox
+
+
+# Rows in the shape of the inbox table, a folder with one request per file, or a listing of such a folder.
+type Inbox = DataFrame | Folder | Listing
+
+
+def current_marks(inbox: Folder) -> Marks:
+    """The marks that hold once a listing begun after this call has been dealt with."""
+    return _Lister(_options(inbox)).latestOffset()
+
+
+def list_requests(inbox: Folder, start: Marks, end: Marks) -> Listing:
+    """The request files that may have arrived between two sets of marks."""
+    inbox.spark.dataSource.register(RequestFiles)
+    reader = inbox.spark.read.options(**_options(inbox), start=json.dumps(start), end=json.dumps(end))
+    return Listing(inbox, reader.format(RequestFiles.name()).load())
+
+
+def stream_requests(inbox: Folder) -> DataFrame:
+    """The request files as a stream, whose marks Spark keeps with its progress."""
+    inbox.spark.dataSource.register(RequestFiles)
+    return inbox.spark.readStream.options(**_options(inbox)).format(RequestFiles.name()).load()
+
+
+def _options(inbox: Folder) -> dict[str, str]:
+    return {
+        "url": inbox.url,
+        "tasks": str(inbox.spark.sparkContext.defaultParallelism),
+        "settling_seconds": str(SETTLING_TIME.total_seconds()),
+    }
+
+
+class _Lister(DataSourceStreamReader):
+    def __init__(self, options: dict[str, str]) -> None:
+        self._url = options["url"].removesuffix(_ALL_SUBFOLDERS)
+        self._in_subfolders = self._url != options["url"]
+        self._tasks = int(options["tasks"])
+        self._settling = int(float(options["settling_seconds"]) * 1e9)
+
+    def initialOffset(self) -> dict[str, int]:
+        return {}
+
+    def latestOffset(self) -> dict[str, int]:
+        store, root = open_store(self._url)
+        settled, marks = time.time_ns() - self._settling, {}
+        for subfolder in _names(store, root, fs.FileType.Directory) if self._in_subfolders else [""]:
+            if isinstance(store, fs.LocalFileSystem):
+                status = os.stat(f"{root}/{subfolder}")
+                marks[f"{status.st_ino}/{subfolder}"] = min(status.st_ctime_ns + self._settling, settled)
+            else:
+                marks[f"/{subfolder}"] = settled
+        return dict(sorted(marks.items()))
+
+    def partitions(self, start: dict[str, int], end: dict[str, int]) -> list[InputPartition]:
+        changed = [folder for folder, mark in end.items() if start.get(folder) != mark]
+        shares = max(self._tasks // max(len(changed), 1), 1) if self._url.startswith("file:") else 1
+        return [
+            InputPartition((folder.partition("/")[2], start.get(folder, -1), share, shares))
+            for folder in changed
+            for share in range(shares)
+        ]
+
+    def read(self, partition: InputPartition | None) -> Iterator[pa.RecordBatch]:
+        # Spark makes up one partition, None, when it is given none.
+        for names in batched(self._arrivals(*partition.value), _NAMES_PER_BATCH) if partition else []:
+            subfolder = pa.scalar(partition.value[0] or None, pa.string())
+            yield pa.record_batch({"subfolder": pa.repeat(subfolder, len(names)), "file_name": names})
+
+    def _arrivals(self, subfolder: str, mark: int, share: int, shares: int) -> Iterator[str]:
+        store, root = open_store(self._url)
+        path = f"{root}/{subfolder}".removesuffix("/")
+        if not isinstance(store, fs.LocalFileSystem):
+            yield from (name for name in _names(store, path, fs.FileType.File) if name.endswith(".json"))
+            return
+        with os.scandir(path) as entries:
+            for entry in entries:
+                is_own = entry.name.endswith(".json") and zlib.crc32(os.fsencode(entry.name)) % shares == share
+                if is_own and _arrived_after(entry, mark):
+                    yield entry.name
+
+
+class _BatchLister(DataSourceReader):
+    def __init__(self, options: dict[str, str]) -> None:
+        self._lister = _Lister(options)
+        self._marks = json.loads(options["start"]), json.loads(options["end"])
+
+    def partitions(self) -> list[InputPartition]:
+        return self._lister.partitions(*self._marks)
+
+    def read(self, partition: InputPartition | None) -> Iterator[pa.RecordBatch]:
+        return self._lister.read(partition)
+
+
+class RequestFiles(DataSource):
+    """The ``subfolder``, if the inbox has them, and the ``file_name`` of request files."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "order_request_files"
+
+    def schema(self) -> str:
+        return "subfolder string, file_name string"
+
+    def reader(self, schema: object) -> DataSourceReader:
+        return _BatchLister(self.options)
+
+    def streamReader(self, schema: object) -> DataSourceStreamReader:
+        return _Lister(self.options)
+
+
+def _names(store: fs.FileSystem, path: str, kind: fs.FileType) -> list[str]:
+    return [entry.base_name for entry in store.get_file_info(fs.FileSelector(path)) if entry.type == kind]
+
+
+def _arrived_after(entry: os.DirEntry, mark: int) -> bool:
+    try:
+        return entry.is_file() and entry.stat(follow_symlinks=False).st_ctime_ns > mark
+    except FileNotFoundError:
+        return False

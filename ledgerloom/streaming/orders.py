@@ -1,73 +1,65 @@
 """Continuous order intake and export."""
 
+import hashlib
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.functions.columns import entry_count
-from ledgerloom.operators.joins import children_of, first_per_key, union_all
-from ledgerloom.orders.export import write_set_files
+from ledgerloom.operators.joins import union_all
+from ledgerloom.orders.export import export_cycle
 from ledgerloom.orders.intake import take_in
-from ledgerloom.orders.layouts import STAGED_SET_SCHEMA
-from ledgerloom.orders.staging import StagingArea, set_number_range, unflagged_sets, with_lines
-from ledgerloom.runtime import pin
-from ledgerloom.sinks.batches import BatchLog
+from ledgerloom.orders.staging import StagingArea, with_lines
+from ledgerloom.runtime import session_settings
 from ledgerloom.sinks.folders import Folder
 from ledgerloom.sinks.named_files import Guard
-from ledgerloom.sources.inbox import Inbox
-from ledgerloom.streaming.micro_batches import read_stream, start_batches, ticks
+from ledgerloom.sources.inbox import Listing, stream_requests
+from ledgerloom.streaming.micro_batches import start_batches, ticks
 
 EXPORT_INTERVAL = timedelta(minutes=30)
 SHORTEST_EXPORT_INTERVAL = timedelta(minutes=1)
 
+# Without this, a stream over a Python source that is to catch up stops after one batch, even a repeated one.
+_CATCH_UP_FULLY = {"spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true"}
 
-def start_order_intake(inbox: Inbox, staging: StagingArea, every: timedelta | None = None) -> StreamingQuery:
-    """Stage requests as they arrive. A repeated batch stages nothing, as ``staging`` knows its requests already."""
-    own_folder = f"{staging.folder}/intake-stream"
-    if isinstance(inbox, Folder):
-        return start_batches(ticks(staging.spark), lambda *_: take_in(inbox, staging), f"{own_folder}/files", every)
-    return start_batches(inbox, lambda batch, _: take_in(batch, staging), own_folder, every)
 
+def start_order_intake(
+    inbox: DataFrame | Folder, staging: StagingArea, every: timedelta | None = None
+) -> StreamingQuery:
+    """Stage requests as they arrive. A repeated batch stages nothing, as ``staging`` knows its requests already.
 
-def newly_staged(staging: StagingArea) -> DataFrame:
-    """The sets that intake adds to a staging area, as a stream."""
-    return read_stream(staging.spark, "staged_orders", f"{staging.intakes.folder.uri}/batch-*/sets")
+    A stream of inbox rows and any number of streams over different folders can feed one staging area at once.
+    """
+    own_folder = f"{staging.folder}/intake-stream"
+    if not isinstance(inbox, Folder):
+        return start_batches(inbox, lambda batch, _: take_in(batch, staging), own_folder, every)
+    own_folder = f"{own_folder}/files-{hashlib.sha256(inbox.uri.encode()).hexdigest()[:16]}"
+    with session_settings(staging.spark, _CATCH_UP_FULLY):
+        files = stream_requests(inbox)
+        return start_batches(files, lambda batch, _: take_in(Listing(inbox, batch), staging), own_folder, every)
 
 
 def start_order_export(
-    sets: DataFrame,
+    sets: DataFrame | None,
     staging: StagingArea,
     folder: Folder,
     every: timedelta | None = EXPORT_INTERVAL,
     guard: Guard | None = None,
 ) -> StreamingQuery:
-    """Export a stream of staged sets at start-up and then at an interval of at least a minute, each set once.
+    """Export the pending sets at start-up and then at an interval of at least a minute, each set once.
 
-    A stream delivers a set only once, so those that fail are held and tried again in every later cycle. One without
-    lines is tried again when it arrives with them. A set that arrives again replaces the held one. A cycle reads only
-    the part of the ledger that can know its sets.
+    ``sets`` is an optional stream of sets that are staged elsewhere; they join the pending ones of ``staging``. A set
+    that fails or has no lines stays pending for later cycles, and one that arrives again replaces itself. A cycle
+    with nothing to export leaves no trace.
     """
-    own_folder = f"{staging.folder}/export-stream"
-    ledger, held = staging.ledger, BatchLog(staging.spark, f"{own_folder}/held")
 
     def cycle(batch: DataFrame, _: int) -> None:
-        held_in = held.numbers()[-1:]
-        waiting = held.read(STAGED_SET_SCHEMA, numbers=held_in)
-        lowest_arrival = set_number_range(unflagged_sets(batch))[0]
-        if lowest_arrival is None and waiting.isEmpty():
-            return
-        since_held = [number for number in ledger.cycles.numbers() if held_in and number > held_in[0]]
-        may_know = {*since_held, *ledger.highest_set.batches_from(lowest_arrival)}
-        versions = union_all([batch.withColumn("was_held", F.lit(False)), waiting.withColumn("was_held", F.lit(True))])
-        newest = first_per_key(versions, ["import_set_no"], ["was_held", entry_count("order_lines").desc()])
-        number = ledger.cycles.next_number()
-        pending = pin(ledger.unmarked(with_lines(unflagged_sets(newest.drop("was_held"))), may_know))
-        attempts = write_set_files(pending, folder, guard)
-        ledger.record(attempts, number)
-        held.append(children_of(pending, attempts.where(F.col("error").isNotNull()), ["import_set_no"]), number)
+        if sets is not None:
+            staging.enqueue(batch)
+        if not with_lines(staging.pending()).isEmpty():
+            export_cycle(staging, folder, guard=guard)
 
     interval = None if every is None else max(every, SHORTEST_EXPORT_INTERVAL)
-    # The ticks keep the retries going in quiet hours.
-    return start_batches(union_all([sets, ticks(staging.spark)]), cycle, own_folder, interval)
+    # The ticks keep the cycles going while no set arrives.
+    stream = ticks(staging.spark) if sets is None else union_all([sets, ticks(staging.spark)])
+    return start_batches(stream, cycle, f"{staging.folder}/export-stream", interval)

@@ -105,7 +105,7 @@ def staged_sets(requests: list[dict], last_number: int) -> list[dict]:
                 _staged(line, LINE) | {"import_set_number": number, "line_no": place}
                 for place, line in enumerate(order["lines"], 1)
             ]
-            origin = {"payload_id": request["id"], "order_pos": position, "file_name": None}
+            origin = {"payload_id": request["id"], "order_pos": position, "file_name": None, "staged_by": None}
             sets.append(
                 _staged(order["header"], HEADER)
                 | {"import_set_no": number, "exported": None, "order_lines": lines}

@@ -17,6 +17,7 @@ from ledgerloom.sources.tables import open_tables
 from ledgerloom.streaming import inbox_monitors, orders, payables
 from ledgerloom.streaming.micro_batches import read_stream
 from tests import plain_intake
+from tests.reading import unreadable
 from tests.sample_data import frame, make_tables, read_table, settings, tuples_of
 from tests.sample_orders import order, requests, staged_set
 
@@ -71,7 +72,7 @@ def test_a_backlog_is_worked_off_in_order_in_several_batches(spark, arrivals, tm
         rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/inbox")
     staging, inbox = StagingArea(spark, arrivals.state), read_stream(spark, "orders_received", f"{tmp_path}/inbox", 1)
     orders.start_order_intake(inbox, staging).awaitTermination()
-    assert staging.intakes.numbers() == [1, 2, 3]
+    assert len(staging.snapshot().segments("sets")) == 3
     assert tuples_of(staging.taken_in().select("payload_id", "import_set_no")) == [(1, "1"), (2, "2"), (3, "3")]
 
 
@@ -111,7 +112,7 @@ def test_held_sets_are_retried_without_new_arrivals(spark, arrivals, tmp_path):
     assert exported_after_a_cycle() == ["1", "2"]
     arrivals.add("staged_orders", [staged_set("3")])
     assert exported_after_a_cycle() == exported_after_a_cycle() == ["1", "2", "3"]
-    assert staging.ledger.cycles.numbers() == [1, 2, 3]
+    assert staging.ledger.last_cycle == 3
 
 
 def test_a_late_cycle_reads_no_old_ledger_and_leaves_no_pins(spark, arrivals, tmp_path):
@@ -120,12 +121,10 @@ def test_a_late_cycle_reads_no_old_ledger_and_leaves_no_pins(spark, arrivals, tm
     pins = Folder(spark, spark.sparkContext.getCheckpointDir())
     before = set(pins.names())
     for numbers in (["1", "/never"], ["2"]):
-        # Made-up damage, which would stop any job that opened these files.
-        for path in tmp_path.glob("state/ledger/*/*.parquet"):
-            path.write_text("unreadable")
         arrivals.add("staged_orders", [staged_set(number) for number in numbers])
-        orders.start_order_export(arrivals.stream("staged_orders"), staging, folder, every=None).awaitTermination()
-    assert tuples_of(staging.ledger.entries([2]).selectExpr("import_set_no", "error IS NULL")) == [
+        with unreadable(tmp_path, "state/data/*/ledger"):
+            orders.start_order_export(arrivals.stream("staged_orders"), staging, folder, every=None).awaitTermination()
+    assert tuples_of(staging.ledger.entries().where("cycle = 2").selectExpr("import_set_no", "error IS NULL")) == [
         ("/never", False), ("2", True)
     ]
     assert set(pins.names()) <= before
@@ -133,10 +132,9 @@ def test_a_late_cycle_reads_no_old_ledger_and_leaves_no_pins(spark, arrivals, tm
 
 def test_export_follows_intake_and_runs_at_start_up(spark, arrivals, tmp_path):
     staging = StagingArea(spark, arrivals.state)
-    sets = orders.newly_staged(staging)
     arrivals.add("orders_received", requests(order()))
     orders.start_order_intake(arrivals.stream("orders_received"), staging).awaitTermination()
-    query = orders.start_order_export(sets, staging, Folder(spark, f"{tmp_path}/files"), every=timedelta(0))
+    query = orders.start_order_export(None, staging, Folder(spark, f"{tmp_path}/files"), every=timedelta(0))
     deadline = time.monotonic() + 50
     while query.lastProgress is None and time.monotonic() < deadline:
         query.awaitTermination(0.2)
