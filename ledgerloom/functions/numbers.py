@@ -94,12 +94,16 @@ def short_decimal(number: Column) -> Column:
 def short_rounded(trimmed: Column, places: int) -> Column:
     """Print numeric text like ``short_decimal``, rounded to ``places`` with halves away from zero.
 
-    Null for other text, and for a number beyond the range of a double.
+    A number beyond the range of a double is ``Infinity`` or ``-Infinity``. Other text gives null.
     """
-    too_wide = F.when(is_numeric(trimmed) & (F.abs(trimmed.try_cast("double")) < float("inf")), trimmed)
+
+    def too_wide(text: Column) -> Column:
+        number = text.try_cast("double")
+        return F.when(F.abs(number) < float("inf"), _round_as_text(text, places)).otherwise(number.cast("string"))
+
     return F.coalesce(
         short_decimal(parse_decimal(trimmed, f"decimal(38,{places})")),
-        evaluate_once(too_wide, lambda text: _round_as_text(text, places)),
+        evaluate_once(F.when(is_numeric(trimmed), trimmed), too_wide),
     )
 
 

@@ -6,16 +6,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.orders import export, templates
+from ledgerloom.orders.intake import take_in
 from ledgerloom.orders.layouts import HEADER, LINE
 from ledgerloom.orders.readback import control_totals
 from ledgerloom.orders.records import format_field
 from ledgerloom.orders.staging import ExportLedger, StagingArea
+from ledgerloom.runtime import run_together
+from ledgerloom.sinks import manifests
 from ledgerloom.sinks.batches import BatchLog
 from ledgerloom.sinks.folders import Folder
 from ledgerloom.sql_statements import statement
 from tests.comparison import assert_matches_sql
+from tests.reading import unreadable
 from tests.sample_data import frame, make_tables, settings, tuples_of
-from tests.sample_orders import staged_set
+from tests.sample_orders import order, requests, staged_set
 
 
 def staging_with(spark, tmp_path, *sets):
@@ -50,7 +54,8 @@ def stop(*_):
             {
                 "100": "100", "0": "0", "1.23456": "1.2346", "2.00005": "2.0001", "-2.00005": "-2.0001",
                 "-0.00001": "0", " 12.5000 ": "12.5", "1.5e2": "150", ".5": "0.5", "+3.": "3", "POA": "POA",
-                "1,5": "1,5", "12d": "12d", "NaN": "NaN", "1e40": "1" + "0" * 40, "1e999": "1e999",
+                "1,5": "1,5", "12d": "12d", "NaN": "NaN", "1e40": "1" + "0" * 40, "1e999": "Infinity",
+                "-2e308": "-Infinity", "1e999999999": "Infinity", "Infinity": "Infinity",
                 f"-{'9' * 40}.99995": "-1" + "0" * 40, f"+0{'7' * 36}.12994": f"{'7' * 36}.1299",
                 f".0{'3' * 35}12995E+36": f"{'3' * 35}.13",
             },
@@ -151,6 +156,30 @@ def test_a_stop_before_marking_leaves_sets_pending(spark, tmp_path, monkeypatch)
     assert names_in(files) == ["SOH1.txt", "SOL1.txt"]
 
 
+def test_a_late_cycle_reads_only_what_is_still_pending(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(manifests, "TIER_WIDTH", 2)
+    staging, obstacle = StagingArea(spark, str(tmp_path)), tmp_path / "out" / "SOL1.txt"
+    folder = Folder(spark, str(obstacle.parent))
+    obstacle.mkdir(parents=True)
+    for first, exported in [(1, ["2"]), (3, ["3", "4"]), (5, ["5", "6"])]:
+        with unreadable(tmp_path, "data/*/sets", "data/*/requests", "data/*/ledger"):
+            take_in(frame(spark, "orders_received", requests(order(), order(), first_id=first)), staging)
+            assert numbers_of(export.export_cycle(staging, folder)) == exported
+        assert numbers_of(staging.snapshot().read("pending")) == ["1"]
+    obstacle.rmdir()
+    assert numbers_of(export.export_cycle(staging, folder)) == ["1"]
+    assert not staging.snapshot().has("pending") and len(staging.snapshot().segments("exported")) < 4
+
+
+def test_of_two_overlapping_cycles_only_one_marks_a_set(spark, tmp_path):
+    folder, sets = Folder(spark, f"{tmp_path}/out"), [staged_set(str(number)) for number in range(6)]
+    areas = [staging_with(spark, tmp_path, *part) for part in (sets[:4], sets[2:])]
+    attempts = {area: export.write_set_files(area.pending(), folder) for area in areas}
+    marked = run_together(spark, lambda area: numbers_of(area.mark(attempts[area])), areas)
+    assert sorted(marked[0] + marked[1]) == numbers_of(areas[0].ledger.entries()) == list("012345")
+    assert areas[0].ledger.last_cycle == 2
+
+
 def test_bulk_files_hold_the_single_files_unbroken(spark, tiny_folder, tmp_path):
     with settings(spark, {"mapreduce.output.fileoutputformat.compress": "true"}):
         export.order_export_bulk(spark, tiny_folder, output=str(tmp_path))
