@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from ledgerloom.defaults import SOURCE_ID
 from ledgerloom.operators.joins import broadcast_if_small, children_of
 from ledgerloom.operators.paging import Page, label_pages, page_summary, take_page
+from ledgerloom.operators.pruning import with_keys_of
 from ledgerloom.parameters import require_known
 from ledgerloom.runtime import pin
 from ledgerloom.sinks.documents import publish_documents
@@ -26,6 +27,7 @@ class Feed:
         order: The columns that order the documents, each with ``F.asc`` or ``F.desc``.
         grouped_by: The key of a document, if one document is made of several selected rows.
         children: The large tables that ``assemble`` reads, with the keys that tie them to the selected rows.
+        own_lines: The one of them, if any, that a load by time stores under the change time of the selected rows.
     """
 
     name: str
@@ -35,10 +37,11 @@ class Feed:
     order: Mapping[str, Callable[[str], Column]]
     grouped_by: str | None = None
     children: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    own_lines: str | None = None
 
     def build(self, tables: ErpTables, page: Page | None = None, **filters) -> DataFrame:
         """The assembled rows that pass the filters: all of them, or one page. A page holds whole documents."""
-        rows = self._selected(tables, filters)
+        rows, tables = self._selected(tables, filters), self._without_old_lines(tables, filters)
         if page is not None:
             return self.assemble_few(tables, pin(self._on_page(rows, page)))
         if any(value is not None for value in filters.values()):
@@ -47,15 +50,12 @@ class Feed:
 
     def assemble_few(self, tables: ErpTables, rows: DataFrame) -> DataFrame:
         """Assemble a small selection, dropping the children of other documents before any work is done on them."""
-        narrowed = {
-            name: children_of(tables[name], broadcast_if_small(rows.select(*keys)), keys)
-            for name, keys in self.children.items()
-        }
+        narrowed = {name: with_keys_of(tables[name], rows, keys) for name, keys in self.children.items()}
         return self.assemble(tables.replace(**narrowed), rows)
 
     def build_pages(self, tables: ErpTables, size: int, **filters) -> DataFrame:
         """All assembled rows, each with its position, page and page envelope."""
-        rows = self._selected(tables, filters)
+        rows, tables = self._selected(tables, filters), self._without_old_lines(tables, filters)
         labelled = label_pages(self._one_per_document(rows), self.sort_order(), size)
         if self.grouped_by is None:
             return self.assemble(tables, labelled)
@@ -101,6 +101,12 @@ class Feed:
         require_known(self.select, filters)
         return self.select(tables, **filters)
 
+    def _without_old_lines(self, tables: ErpTables, filters: Mapping[str, object]) -> ErpTables:
+        if self.own_lines is None:
+            return tables
+        lines = tables.around(self.own_lines, changed_from=filters.get("updated_since"))
+        return tables.replace(**{self.own_lines: lines})
+
     def _one_per_document(self, rows: DataFrame) -> DataFrame:
         return rows if self.grouped_by is None else rows.select(*self.order).distinct()
 

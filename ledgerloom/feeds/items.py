@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.feeds.feed import Feed
 from ledgerloom.functions.text import trim
 from ledgerloom.operators.filters import where_equal
 from ledgerloom.operators.joins import first_per_key
 from ledgerloom.operators.paging import Page, label_pages, page_footer, take_page
+from ledgerloom.operators.pruning import KeyFilter
 from ledgerloom.sinks.documents import publish_documents
 from ledgerloom.sources.tables import ErpTables, Source, open_tables
 
@@ -29,10 +31,25 @@ def _item_order(order: str) -> list[Column]:
     return [F.desc("item_id") if order.lower() == "desc" else F.asc("item_id"), F.asc("inv_mast_uid")]
 
 
+ITEMS = Feed(
+    "items",
+    select_items,
+    lambda tables, items: items,
+    lambda source_id: F.struct(*ITEM_COLUMNS),
+    order={"item_id": F.asc, "inv_mast_uid": F.asc},
+)
+
+
+def asked_item_id() -> Column:
+    """The item id that a ``requested_id`` stands for."""
+    return F.substring(trim("requested_id"), 1, LONGEST_REQUESTED_ID)
+
+
 def lookup_items(tables: ErpTables, requests: DataFrame) -> DataFrame:
     """The item record for each distinct ``requested_id``. Of items that share an id, the oldest answers."""
-    items = first_per_key(select_items(tables), ["item_id"], ["inv_mast_uid"])
-    asked_id = F.substring(trim("requested_id"), 1, LONGEST_REQUESTED_ID)
+    asked_id = asked_item_id()
+    candidates = KeyFilter(requests.select(asked_id)).apply(select_items(tables), "item_id")
+    items = first_per_key(candidates, ["item_id"], ["inv_mast_uid"])
     return (
         requests.select("requested_id")
         .distinct()

@@ -37,7 +37,8 @@ def select_payments(
     ``check_date`` and ``updated_since`` test the payment, so a document then holds only the matching checks.
     The other filters test the voucher.
     """
-    payments = tables["payment_detail"].where(F.col("check_date").isNotNull())
+    payments = tables.around("payment_detail", changed_from=updated_since, dated_from=check_date, dated_to=check_date)
+    payments = payments.where(F.col("check_date").isNotNull())
     payments = changed_since(on_day(payments, "check_date", check_date), updated_since)
     vouchers = where_equal(
         tables["apinv_hdr"],

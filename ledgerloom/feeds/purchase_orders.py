@@ -14,6 +14,8 @@ from ledgerloom.operators.filters import changed_since, where_equal, within_date
 from ledgerloom.operators.joins import children_of, first_per_key, fits_broadcast, join_group_facts
 from ledgerloom.operators.nesting import nest
 from ledgerloom.operators.paging import Page, page_footer, take_page
+from ledgerloom.operators.pruning import KeyFilter, with_keys_of
+from ledgerloom.operators.skew import salted_join
 from ledgerloom.parameters import Moment, require_known
 from ledgerloom.rules import ORDER_KEY, order_amount, order_line_value, order_unit_size
 from ledgerloom.runtime import pin
@@ -33,7 +35,9 @@ def select_orders(
     history_start: Moment | None = HISTORY_START,
 ) -> DataFrame:
     """The headers that pass the filters. Only the header's own change time counts, not that of its lines."""
-    orders = where_equal(tables["po_hdr"], company_no=company, vendor_id=vendor, po_no=po_no)
+    dated = {"dated_from": order_date_from or history_start, "dated_to": order_date_to}
+    orders = tables.around("po_hdr", changed_from=updated_since, **dated)
+    orders = where_equal(orders, company_no=company, vendor_id=vendor, po_no=po_no)
     orders = within_dates(orders, "order_date", history_start)
     orders = within_dates(orders, "order_date", order_date_from, order_date_to)
     return changed_since(orders, updated_since)
@@ -42,18 +46,22 @@ def select_orders(
 def lines_with_accounts(tables: ErpTables, orders: DataFrame, *header_columns: str) -> DataFrame:
     """The lines of the orders, each with the ledger account of its item at the order's location.
 
-    The wide lines move once, by order, and need no further shuffle to be folded into documents. If the items are too
-    many to broadcast, accounts are looked up for the narrow distinct keys and travel with the headers.
+    If an item lists a location twice, the first entry counts. The wide lines move once, by order, and need no further
+    shuffle to be folded into documents. If the items are too many to broadcast, the same lookup is made for the narrow
+    distinct keys instead, and the accounts travel with the headers.
     """
     headers = orders.select(*ORDER_KEY, "location_id", *header_columns)
     items = tables["inv_mast"].select("inv_mast_uid", "locations")
+
+    def with_account(lines: DataFrame) -> DataFrame:
+        entry = F.array_position("locations.location_id", F.col("location_id")).cast("int") - 1
+        stocked = salted_join(lines, items, ["inv_mast_uid"], ORDER_KEY, "left", counted=tables["po_line"])
+        return stocked.withColumn("gl_account_no", F.get("locations.gl_account_no", entry)).drop("locations")
+
     if fits_broadcast(items):
-        at_order_location = F.array_position("locations.location_id", F.col("location_id")).cast("int") - 1
-        lines = tables["po_line"].join(headers, ORDER_KEY).join(items, "inv_mast_uid", "left")
-        return lines.withColumn("gl_account_no", F.get("locations.gl_account_no", at_order_location)).drop("locations")
+        return with_account(tables["po_line"].join(headers, ORDER_KEY))
     ordered = tables["po_line"].select(*ORDER_KEY, "inv_mast_uid").join(headers, ORDER_KEY)
-    stocked = items.select("inv_mast_uid", F.inline("locations"))
-    found = ordered.drop(*header_columns).distinct().join(stocked, ["inv_mast_uid", "location_id"])
+    found = with_account(ordered.drop(*header_columns).distinct()).where(F.col("gl_account_no").isNotNull())
     by_item = F.map_from_entries(F.collect_list(F.struct("inv_mast_uid", "gl_account_no")))
     headers = headers.join(found.groupBy(*ORDER_KEY).agg(by_item.alias("accounts")), ORDER_KEY, "left")
     account = F.try_element_at("accounts", F.col("inv_mast_uid"))
@@ -187,6 +195,7 @@ PURCHASE_ORDERS = Feed(
     order_document,
     order={"order_date": F.desc, "po_no": F.desc, "company_no": F.asc},
     children={"po_line": ORDER_KEY},
+    own_lines="po_line",
 )
 
 
@@ -196,6 +205,11 @@ def with_line_count(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return orders.join(counts, ORDER_KEY, "left").withColumn("line_count", or_zero("line_count"))
 
 
+def _with_requested_numbers(tables: ErpTables, requests: DataFrame) -> ErpTables:
+    numbers = KeyFilter(requests.select("po_no"))
+    return tables.replace(**{name: numbers.apply(tables[name], "po_no") for name in ("po_hdr", "po_line")})
+
+
 def _resolve_requests(tables: ErpTables, requests: DataFrame, updated_since: Moment | None) -> DataFrame:
     orders = select_orders(tables, updated_since=updated_since).select(*ORDER_KEY, "vendor_id", "order_date")
     # Every order answers two requests, with and without its company, which keeps the match an equi-join.
@@ -209,8 +223,10 @@ def _resolve_requests(tables: ErpTables, requests: DataFrame, updated_since: Mom
 def lookup_orders(tables: ErpTables, requests: DataFrame, updated_since: Moment | None = None) -> DataFrame:
     """Answer each distinct request of ``po_no`` and ``company_no`` with the newest matching order.
 
-    A null company means any company. Orders from before the published history stay hidden.
+    A null company means any company. Orders from before the published history stay hidden. Only orders and lines with a
+    requested number are read, as far as the files allow, and only those are ranked and counted.
     """
+    tables = _with_requested_numbers(tables, requests)
     return with_line_count(_resolve_requests(tables, requests, updated_since), tables["po_line"]).select(
         "po_no",
         "asked_company",
@@ -226,6 +242,8 @@ def lookup_order_documents(
     tables: ErpTables, requests: DataFrame, updated_since: Moment | None = None, source_id: str = SOURCE_ID
 ) -> DataFrame:
     """Like ``lookup_orders``, but answer with the full JSON ``document`` of each order found."""
+    tables = _with_requested_numbers(tables, requests)
+    tables = tables.replace(inv_mast=with_keys_of(tables["inv_mast"], tables["po_line"], ["inv_mast_uid"]))
     resolved = pin(_resolve_requests(tables, requests, updated_since))
     found = PURCHASE_ORDERS.assemble_few(tables, children_of(tables["po_hdr"], resolved, ORDER_KEY))
     documents = found.select(*ORDER_KEY, document_text(order_document(source_id)).alias("document"))
@@ -279,7 +297,8 @@ def purchase_order_search(spark: SparkSession, source: Source, **filters) -> Dat
     require_known(select_orders, filters)
     tables = open_tables(spark, source)
     orders = select_orders(tables, **filters)
-    lines = where_equal(tables["po_line"], company_no=filters.get("company"), po_no=filters.get("po_no"))
+    lines = tables.around("po_line", changed_from=filters.get("updated_since"))
+    lines = where_equal(lines, company_no=filters.get("company"), po_no=filters.get("po_no"))
     lines = children_of(lines, orders, ORDER_KEY)
     return nest(orders, lines, ORDER_KEY, "line_numbers", "line_no").select(
         *ORDER_KEY,

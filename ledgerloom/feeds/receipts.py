@@ -13,6 +13,7 @@ from ledgerloom.operators.filters import changed_since, where_equal, within_date
 from ledgerloom.operators.joins import children_of, join_group_facts, union_all
 from ledgerloom.operators.nesting import collect_in_order, first_in_order
 from ledgerloom.operators.paging import Page, label_pages
+from ledgerloom.operators.skew import salted_join
 from ledgerloom.parameters import Moment
 from ledgerloom.rules import RECEIPT_LINE_KEY, invoiced_per_receipt_line, live_receipts, recent_receipts
 from ledgerloom.sources.tables import BILLING, ErpTables, Source, open_tables
@@ -32,11 +33,13 @@ def select_receipts(
 
     Receipts name no company, so a line appears once for each company that has an order of that number.
     """
-    lines = where_equal(live_receipts(tables["receipt_line"]), receipt_number=receipt_number, po_number=po_no)
+    lines = tables.around("receipt_line", changed_from=updated_since, dated_from=history_start)
+    lines = where_equal(live_receipts(lines), receipt_number=receipt_number, po_number=po_no)
     lines = changed_since(within_dates(lines, "date_created", history_start), updated_since)
     orders = tables["po_hdr"].select(F.col("po_no").alias("po_number"), "company_no", "location_id")
     items = tables["inv_mast"].select("inv_mast_uid", "item_id", "item_desc")
-    return lines.join(orders, "po_number").join(items, "inv_mast_uid")
+    with_orders = salted_join(lines, orders, ["po_number"], RECEIPT_LINE_KEY)
+    return salted_join(with_orders, items, ["inv_mast_uid"], RECEIPT_LINE_KEY, counted=lines)
 
 
 def count_receipt_rows(tables: ErpTables) -> DataFrame:
@@ -52,23 +55,38 @@ def count_receipt_rows(tables: ErpTables) -> DataFrame:
     return children_of(items, tables["inv_mast"], ["inv_mast_uid"]).agg(total("rows").alias("total"))
 
 
+def _invoice_totals(tables: ErpTables) -> DataFrame:
+    """Receipt 0 is the number that invoice lines use for "no receipt"."""
+    totals = invoiced_per_receipt_line(tables).where(F.col("receipt_number") != 0)
+    return totals.select(*RECEIPT_LINE_KEY, F.struct("*").alias("invoiced"))
+
+
+def _vouch_complete(invoiced: Column) -> Column:
+    billed = invoiced["po_line_number"] == F.col("po_line_number")
+    settled = (invoiced["quantity_invoiced"] >= F.col("qty_received")) & (invoiced["unreconciled_count"] == 0)
+    return F.when(billed & settled, "Y").when(billed, "N").otherwise(F.col("vouch_complete"))
+
+
 def match_invoices(lines: DataFrame, tables: ErpTables) -> DataFrame:
     """Recompute ``vouch_complete`` from the invoices, as the stored flag is often stale.
 
-    A line is complete once all of it is billed and reconciled. Without invoices the stored flag stands, as it
-    does for receipt 0, the number that invoice lines use for "no receipt". Each total is sorted in just before its
-    line instead of joined to it, which leaves the lines partitioned by receipt, as documents need them.
+    A line is complete once all of it is billed and reconciled. Without invoices the stored flag stands. The join is on
+    the line, so the lines of a huge receipt spread over all tasks.
     """
-    totals = invoiced_per_receipt_line(tables).where(F.col("receipt_number") != 0)
-    merged = union_all([lines, totals.select(*RECEIPT_LINE_KEY, F.struct("*").alias("total"))])
-    is_line, invoiced = F.col("total").isNull(), F.col("invoiced")
+    matched = lines.join(_invoice_totals(tables), RECEIPT_LINE_KEY, "left")
+    return matched.withColumn("vouch_complete", _vouch_complete(F.col("invoiced"))).drop("invoiced")
+
+
+def _match_within_receipts(lines: DataFrame, tables: ErpTables) -> DataFrame:
+    """``match_invoices`` for documents, whose lines must meet in one task anyway.
+
+    Each total is sorted in just before its line instead of joined to it, which saves the wide lines a shuffle.
+    """
+    is_line = F.col("invoiced").isNull()
     in_receipt = Window.partitionBy("receipt_number").orderBy("po_line_number", is_line)
     so_far = in_receipt.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    billed = invoiced["po_line_number"] == F.col("po_line_number")
-    settled = (invoiced["quantity_invoiced"] >= F.col("qty_received")) & (invoiced["unreconciled_count"] == 0)
-    complete = F.when(billed & settled, "Y").when(billed, "N").otherwise(F.col("vouch_complete"))
-    matched = merged.withColumn("invoiced", F.last("total", ignorenulls=True).over(so_far)).where(is_line)
-    return matched.withColumn("vouch_complete", complete).drop("total", "invoiced")
+    merged = union_all([lines, _invoice_totals(tables)]).withColumn("last", F.last("invoiced", True).over(so_far))
+    return merged.where(is_line).withColumn("vouch_complete", _vouch_complete(F.col("last"))).drop("invoiced", "last")
 
 
 def assemble_receipts(tables: ErpTables, lines: DataFrame) -> DataFrame:
@@ -87,7 +105,7 @@ def assemble_receipts(tables: ErpTables, lines: DataFrame) -> DataFrame:
         vouch_complete="vouch_complete",
     )
     return (
-        match_invoices(lines, tables)
+        _match_within_receipts(lines, tables)
         .withColumn("line", line)
         .groupBy("receipt_number")
         .agg(

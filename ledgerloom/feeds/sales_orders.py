@@ -9,8 +9,10 @@ from ledgerloom.functions.codes import is_set
 from ledgerloom.functions.columns import keep_fields, record
 from ledgerloom.functions.numbers import or_zero
 from ledgerloom.operators.filters import where_equal
-from ledgerloom.operators.joins import broadcast_if_small, children_of, first_per_key, join_group_facts
+from ledgerloom.operators.joins import first_per_key
 from ledgerloom.operators.nesting import nest
+from ledgerloom.operators.pruning import KeyFilter, with_keys_of
+from ledgerloom.operators.skew import salted_join
 from ledgerloom.rules import sales_lines, sales_order_headers
 from ledgerloom.runtime import pin
 from ledgerloom.sinks.documents import document_text
@@ -76,7 +78,8 @@ def assemble_sales_orders(tables: ErpTables, headers: DataFrame) -> DataFrame:
         qty_canceled="qty_canceled",
         status=line_status(),
     )
-    lines = sales_lines(tables).join(tables["inv_mast"].select("inv_mast_uid", "item_id"), "inv_mast_uid")
+    items = tables["inv_mast"].select("inv_mast_uid", "item_id")
+    lines = salted_join(sales_lines(tables), items, ["inv_mast_uid"], ["order_no", "line_no"])
     return nest(headers, lines, ["order_no"], "lines", line, ["line_no"])
 
 
@@ -95,12 +98,23 @@ SALES_ORDERS = Feed(
 )
 
 
+def referenced_number() -> Column:
+    """The order number that a ``reference`` spells, if it is one."""
+    return F.regexp_extract("reference", r"\A *([+-]?[0-9]+) *\z", 1).try_cast("bigint")
+
+
 def resolve_references(tables: ErpTables, requests: DataFrame) -> DataFrame:
     """Resolve each distinct ``reference`` to an order: by number if it is one, else to the first with that job name.
 
-    Two equi-joins do what a join on "number or job name" could only do by comparing all pairs.
+    Two equi-joins do what a join on "number or job name" could only do by comparing all pairs. Only the orders that
+    have a requested number, or a requested name on any row, are read, as far as the files allow.
     """
-    orders = pin(sales_order_headers(tables).select("order_no", "job_name", order_status().alias("status")))
+    asked = pin(requests.select("reference").distinct().withColumn("number", referenced_number()))
+    rows = tables["oe_order_line"]
+    named = KeyFilter(asked.select("reference")).apply(rows, "job_name").select("order_no")
+    candidates = with_keys_of(rows, named.union(asked.select("number")).distinct(), ["order_no"])
+    headers = sales_order_headers(tables.replace(oe_order_line=candidates))
+    orders = pin(headers.select("order_no", "job_name", order_status().alias("status")))
 
     def match(kind: str) -> Column:
         return record(matched_by=F.lit(kind), order_no="order_no", status="status").alias(f"by_{kind}")
@@ -109,13 +123,10 @@ def resolve_references(tables: ErpTables, requests: DataFrame) -> DataFrame:
     by_name = first_per_key(orders, ["job_name"], ["order_no"]).select(
         F.col("job_name").alias("reference"), match("job_name")
     )
-    number = F.regexp_extract("reference", r"\A *([+-]?[0-9]+) *\z", 1).try_cast("bigint")
     winner = F.coalesce("by_number", "by_job_name")
     return (
-        requests.select("reference")
-        .distinct()
+        salted_join(asked, by_number, ["number"], ["reference"], "left")
         .join(by_name, "reference", "left")
-        .join(by_number, number == F.col("number"), "left")
         .select("reference", F.when(winner["order_no"] != 0, winner).alias("winner"))
         .select("reference", F.col("winner").isNotNull().alias("found"), "winner.*")
     )
@@ -124,10 +135,11 @@ def resolve_references(tables: ErpTables, requests: DataFrame) -> DataFrame:
 def lookup_sales_order_documents(tables: ErpTables, requests: DataFrame) -> DataFrame:
     """Like ``resolve_references``, but answer with the full JSON ``document`` of each order found."""
     resolved = pin(resolve_references(tables, requests))
-    numbers = broadcast_if_small(resolved.where("found").select("order_no"))
-    found = tables.replace(oe_order_line=children_of(tables["oe_order_line"], numbers, ["order_no"]))
+    rows = with_keys_of(tables["oe_order_line"], resolved.where("found"), ["order_no"])
+    found = tables.replace(oe_order_line=rows, inv_mast=with_keys_of(tables["inv_mast"], rows, ["inv_mast_uid"]))
     documents = SALES_ORDERS.build(found).select("order_no", document_text(sales_order_document()).alias("document"))
-    return join_group_facts(resolved, documents, ["order_no"], "left").select("reference", "found", "document")
+    answers = salted_join(resolved, documents, ["order_no"], ["reference"], "left")
+    return answers.select("reference", "found", "document")
 
 
 def sales_order_status_feed(spark: SparkSession, source: Source, **options) -> DataFrame:

@@ -30,7 +30,8 @@ def select_vouchers(
     history_start: Moment | None = HISTORY_START,
 ) -> DataFrame:
     """The voucher headers that pass the filters."""
-    vouchers = where_equal(tables["apinv_hdr"], voucher_no=voucher, vendor_id=vendor)
+    vouchers = tables.around("apinv_hdr", changed_from=updated_since, dated_from=history_start)
+    vouchers = where_equal(vouchers, voucher_no=voucher, vendor_id=vendor)
     return changed_since(within_dates(vouchers, "date_created", history_start), updated_since)
 
 
@@ -166,6 +167,7 @@ VOUCHERS = Feed(
     voucher_document,
     order={"voucher_no": F.asc},
     children={"apinv_line": ["voucher_no"]},
+    own_lines="apinv_line",
 )
 
 

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom import open_tables
 from ledgerloom.feeds.payables_feeds import PAYABLES_FEEDS
-from ledgerloom.feeds.receipts import RECEIPTS
-from ledgerloom.feeds.sales_orders import SALES_ORDERS
 from ledgerloom.operators import joins
 from ledgerloom.operators.ordered import sorted_slices
 from ledgerloom.orders.records import render_sets
@@ -88,15 +86,6 @@ def test_a_feed_that_is_only_written_is_not_pinned(spark, tiny_folder, tmp_path,
     assert list(tmp_path.glob("batch-00000001/*.json"))
 
 
-@pytest.mark.parametrize(("feed", "table"), [(RECEIPTS, "receipt_line"), (SALES_ORDERS, "oe_order_line")])
-def test_the_join_of_lines_to_a_hot_item_is_split(spark, rough_folder, feed, table):
-    tables = open_tables(spark, rough_folder)
-    with settings(spark, EAGER_SKEW_SPLITS):
-        lines = feed.build(tables.replace(**{table: pin(tables[table].repartition(4))}))
-        lines.collect()
-    assert re.search(r"skew=true\) \[inv_mast_uid", plan_of(lines))
-
-
 def test_a_bucketed_load_saves_the_shuffles_and_changes_no_result(spark, tiny_folder, tmp_path):
     output = f"{tmp_path}/it's loaded"
     counts = erp_extract_load(spark, tiny_folder, output=output, buckets=8)
@@ -135,17 +124,11 @@ def test_a_hot_group_is_split_when_its_facts_are_joined_back(spark):
     assert "skew=true" in plan_of(regrouped)
 
 
-@pytest.mark.parametrize(
-    ("name", "table"),
-    [("purchase_order_lines", "po_line"), ("payables_aging", "apinv_hdr"), ("invoice_amount_outliers", "apinv_hdr")],
-)
-def test_the_join_on_a_hot_item_or_vendor_is_split(spark, rough_folder, name, table):
+@pytest.mark.parametrize("name", ["payables_aging", "invoice_amount_outliers"])
+def test_the_join_on_a_hot_vendor_is_split(spark, rough_folder, name):
     tables = open_tables(spark, rough_folder)
-    # Accounts are joined by item and location, so an item is hot only if its orders go to one place.
-    busiest = tables["po_hdr"].agg(F.mode("location_id")).scalar()
-    tables = tables.replace(po_hdr=pin(tables["po_hdr"].withColumn("location_id", busiest)))
     with settings(spark, EAGER_SKEW_SPLITS):
-        result = JOBS[name](spark, tables.replace(**{table: pin(tables[table].repartition(4))}))
+        result = JOBS[name](spark, tables.replace(apinv_hdr=pin(tables["apinv_hdr"].repartition(4))))
         result.collect()
     assert "skew=true" in plan_of(result)
 
