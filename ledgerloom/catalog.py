@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-_JOB_PACKAGES = ("feeds", "orders", "plans", "reports", "models")
+_JOB_PACKAGES = ("feeds", "orders", "plans", "serving", "reports", "models")
 
 
 def _is_job(function: Callable) -> bool:

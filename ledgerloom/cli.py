@@ -18,10 +18,13 @@ from ledgerloom.operators.paging import Page
 from ledgerloom.orders.staging import StagingArea, open_staging
 from ledgerloom.parameters import ParameterError, require_complete, require_known
 from ledgerloom.plans.database_extract import pull_extracts
-from ledgerloom.plans.extract_load import loaded_tables
+from ledgerloom.plans.extract_load import LAYOUTS, loaded_tables
 from ledgerloom.plans.feed_run import payables_feed_run
 from ledgerloom.plans.order_run import carry_orders
 from ledgerloom.plans.page_files import publish_pages
+from ledgerloom.serving.collections import COLLECTIONS
+from ledgerloom.serving.requests import requested_page
+from ledgerloom.serving.store import DocumentStore
 from ledgerloom.session import build_session
 from ledgerloom.sinks.batches import BatchLog
 from ledgerloom.sinks.folders import Folder
@@ -100,6 +103,17 @@ def _lookup(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return lookup(open_tables(spark, _source(spark, arguments)), requests)
 
 
+def _answer(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Answer lookups, a changed-since request or a page from the store that document_store_build wrote."""
+    store = DocumentStore(spark, arguments.store, arguments.collection)
+    if arguments.requests:
+        return store.lookup(spark.read.csv(arguments.requests, store.collection.lookup.request_schema, escape='"'))
+    if arguments.changed_since:
+        return store.changed_since(arguments.changed_since)
+    page = requested_page(store, arguments.page, arguments.limit)
+    return (store.page_after(arguments.after, page.size) if arguments.after else store.page(page)).orderBy("position")
+
+
 def _carry_orders(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Take in order requests and export all pending orders. Repeat the command to finish a run that stopped."""
     if arguments.json_files:
@@ -137,8 +151,7 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
             inbox = Folder(spark, files) if files else arriving("orders_received")
             query = orders.start_order_intake(inbox, open_staging(spark, tables, state), every)
         case "export":
-            staging = StagingArea(spark, state)
-            sets = arriving("staged_orders").union(orders.newly_staged(staging))
+            sets, staging = arriving("staged_orders"), StagingArea(spark, state)
             query = orders.start_order_export(sets, staging, Folder(spark, arguments.output or f"{state}/files"), every)
         case "intake-monitor":
             query = inbox_monitors.start_intake_monitor(arriving("orders_received"), state, every)
@@ -189,6 +202,15 @@ def _parser() -> argparse.ArgumentParser:
 
     command("lookup", _lookup, "input", "requests").add_argument("kind", choices=_LOOKUPS)
 
+    answer = command("answer", _answer, "store")
+    answer.add_argument("collection", choices=COLLECTIONS)
+    answer.add_argument("--limit", type=int, help="documents per page")
+    asking = answer.add_mutually_exclusive_group()
+    asking.add_argument("--requests", help="a CSV file with one lookup per line")
+    asking.add_argument("--changed-since")
+    asking.add_argument("--page", help="a number, or 'last'")
+    asking.add_argument("--after", metavar="CURSOR", help="the page after the document that had this cursor")
+
     carry = command("carry-orders", _carry_orders, "inbox", "staging", "output")
     carry.add_argument("--json-files", action="store_true", help="the inbox is a folder with one request per file")
     carry.add_argument("--earlier-sets", help="Parquet table of the sets staged before the staging folder existed")
@@ -200,6 +222,7 @@ def _parser() -> argparse.ArgumentParser:
     pull.add_argument("--tables", nargs="+")
     pull.add_argument("--updated-since")
     pull.add_argument("--buckets", type=int, help="store the large tables in this many buckets of their key")
+    pull.add_argument("--layout", choices=LAYOUTS, help="store them by time for changed-since runs, or for lookups")
 
     stream = command("stream", _stream, "input", "state")
     stream.add_argument("stream", choices=_STREAMS)

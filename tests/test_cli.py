@@ -75,6 +75,17 @@ def test_looking_up_a_file_of_requests(spark, tiny_folder, tmp_path, kind, table
     assert tuples_of(spark.read.parquet(f"{tmp_path}/out").select("found")) == [(False,), (True,)]
 
 
+def test_answering_from_a_document_store(spark, tiny_folder, tmp_path):
+    ids = sorted(filter(None, {row["item_id"] for row in read_table(tiny_folder, "inv_mast")}))
+    (tmp_path / "requests.csv").write_text(f"404\n{ids[len(ids) // 2]}")
+    assert run(f"run document_store_build --input {tiny_folder} --set output={tmp_path} --set collections=items") == 0
+    for name, request in {"found": f"--requests {tmp_path}/requests.csv", "position": "--page 3 --limit 2"}.items():
+        assert run(f"answer items --store {tmp_path} {request} --result {tmp_path}/{name}") == 0
+    assert tuples_of(spark.read.parquet(f"{tmp_path}/found").select("found")) == [(False,), (True,)]
+    assert tuples_of(spark.read.parquet(f"{tmp_path}/position").select("position")) == [(5,), (6,)]
+    assert run(f"answer items --store {tmp_path} --changed-since 2024-01-01") == 2
+
+
 def test_carrying_request_files_into_a_new_staging_area(tmp_path):
     (tmp_path / "1.json").write_text(json.dumps(order()))
     assert run(
