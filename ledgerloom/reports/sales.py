@@ -4,33 +4,74 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.codes import none_set
-from ledgerloom.functions.dates import month_start
+from ledgerloom.functions.dates import days_between, month_start
 from ledgerloom.functions.numbers import as_totals, or_zero, total
 from ledgerloom.operators.joins import union_all
 from ledgerloom.operators.ordered import join_as_of
-from ledgerloom.rules import ORDER_KEY, active_order_lines, active_sales_lines, live_receipts, sales_lines
-from ledgerloom.sources.tables import Source, open_tables
+from ledgerloom.operators.queues import allocate_in_order
+from ledgerloom.rules import (
+    ORDER_KEY,
+    ORDER_LINE_KEY,
+    active_order_lines,
+    active_sales_lines,
+    live_receipts,
+    sales_lines,
+)
+from ledgerloom.sources.tables import ErpTables, Source, open_tables
 
+_PLACE = ["inv_mast_uid", "location_id"]
 
-def item_supply_and_demand(spark: SparkSession, source: Source) -> DataFrame:
-    """Open sales demand against open purchase orders for each item and location, and the shortfall."""
-    tables, place = open_tables(spark, source), ["inv_mast_uid", "location_id"]
+
+def _open_demand(tables: ErpTables) -> DataFrame:
+    """The sales lines that still wait for a ``quantity`` of a known item at a known location."""
     unshipped = or_zero("qty_ordered") - or_zero("qty_invoiced") - or_zero("qty_canceled")
-    demand = active_sales_lines(tables).where(unshipped > 0).select(*place, unshipped.alias("demand"))
+    return active_sales_lines(tables).where(unshipped > 0).withColumn("quantity", unshipped).dropna(subset=_PLACE)
+
+
+def _open_supply(tables: ErpTables) -> DataFrame:
+    """The lines of open purchase orders that will still bring a ``quantity`` of a known item to a known location."""
     undelivered = or_zero("qty_ordered") - or_zero("qty_received")
-    supply = (
-        active_order_lines(tables, "inv_mast_uid", "qty_ordered", "qty_received")
-        .where(undelivered > 0)
-        .join(tables["po_hdr"].where(none_set("delete_flag", "closed_flag")), ORDER_KEY)
-        .select(*place, undelivered.alias("supply"))
-    )
+    lines = active_order_lines(tables, "inv_mast_uid", "qty_ordered", "qty_received").where(undelivered > 0)
+    orders = tables["po_hdr"].where(none_set("delete_flag", "closed_flag"))
+    return lines.join(orders, ORDER_KEY).withColumn("quantity", undelivered).dropna(subset=_PLACE)
+
+
+def item_supply_and_demand(spark: SparkSession, source: Source) -> DataFrame:
+    """Open sales demand against open purchase orders for each item and location, and the shortfall."""
+    tables = open_tables(spark, source)
+    sides = {"demand": _open_demand(tables), "supply": _open_supply(tables)}
     return (
-        union_all([demand, supply])
-        .dropna(subset=place)
-        .groupBy(*place)
+        union_all(rows.select(*_PLACE, F.col("quantity").alias(side)) for side, rows in sides.items())
+        .groupBy(*_PLACE)
         .agg(total("demand").alias("demand"), total("supply").alias("supply"))
         .withColumn("shortfall", F.greatest(F.col("demand") - F.col("supply"), F.lit(0)))
-        .select(*place, *as_totals("demand", "supply", "shortfall"))
+        .select(*_PLACE, *as_totals("demand", "supply", "shortfall"))
+    )
+
+
+def backorder_allocation(spark: SparkSession, source: Source) -> DataFrame:
+    """Promise what is on order to the open sales lines, earliest need first, and show what is late or uncovered.
+
+    For each item and location, sales lines queue by their required date and purchase-order lines by their due date,
+    undated ones last. A row is what one purchase-order line gives one sales line; without one it is what stays open.
+    """
+    tables = open_tables(spark, source)
+
+    def queue(rows: DataFrame, side: str, time: str, *key: str) -> DataFrame:
+        return rows.select(*_PLACE, "quantity", F.struct(F.isnull(time).alias("undated"), time, *key).alias(side))
+
+    demand = queue(_open_demand(tables), "demand", "required_date", "order_no", "line_no")
+    supply = queue(_open_supply(tables), "supply", "date_due", *ORDER_LINE_KEY)
+    delay = days_between("demand.required_date", "supply.date_due")
+    return allocate_in_order(demand, supply, _PLACE).select(
+        "demand.order_no",
+        "demand.line_no",
+        "supply.po_no",
+        "supply.company_no",
+        F.col("supply.line_no").alias("po_line_no"),
+        *_PLACE,
+        *as_totals("quantity"),
+        F.when(delay < 0, 0).otherwise(delay).alias("days_late"),
     )
 
 
