@@ -1,9 +1,13 @@
-"""Logistic regression by FTRL-proximal (McMahan et al., "Ad Click Prediction", 2013) on one shard of examples."""
+"""Logistic regression by FTRL-proximal (McMahan et al., "Ad Click Prediction", 2013) on a stream of examples."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 
+# The columns that an example has, its inputs there, and its label.
+type Example = tuple[np.ndarray, np.ndarray, int]
+
 
 def sigmoid(margin: np.ndarray | float) -> np.ndarray:
     """The logistic function, in a form that cannot overflow."""
@@ -14,7 +18,8 @@ def sigmoid(margin: np.ndarray | float) -> np.ndarray:
 class Ftrl:
     """A coordinate learns at the rate ``alpha / (beta + root of its summed squared gradients)``.
 
-    Its weight stays exactly 0 until its gradients add up to more than ``l1`` for each epoch begun.
+    Its weight stays exactly 0 until its gradients add up to more than ``l1`` for each epoch begun. The learner's
+    *state* has two rows, the pull of the gradients and their squares, and its last column is the unpenalised bias.
     """
 
     alpha: float = 0.5
@@ -23,26 +28,20 @@ class Ftrl:
     l2: float = 0.1
     epochs: int = 5
 
-    def fit(
-        self, columns: np.ndarray, values: np.ndarray, bounds: np.ndarray, labels: np.ndarray, width: int
-    ) -> tuple[np.ndarray, float]:
-        """The ``width`` weights and the unpenalised bias for sparse rows, which ``bounds`` cuts out of the entries."""
-        pull, squares = np.zeros(width + 1), np.zeros(width + 1)
-        penalty = np.zeros(width + 1)
-        chance = np.random.default_rng(0)
-        for _ in range(self.epochs):
-            penalty[:width] += self.l1
-            for row in chance.permutation(len(labels)):
-                entries = slice(bounds[row], bounds[row + 1])
-                active, inputs = np.append(columns[entries], width), np.append(values[entries], 1.0)
-                before = squares[active]
-                weights = self._weights(pull[active], before, penalty[active])
-                gradient = (sigmoid((weights * inputs).sum()) - labels[row]) * inputs
-                squares[active] = after = before + gradient**2
-                pull[active] += gradient - (np.sqrt(after) - np.sqrt(before)) / self.alpha * weights
-        weights = self._weights(pull, squares, penalty)
-        return weights[:width], float(weights[width])
-
-    def _weights(self, pull: np.ndarray, squares: np.ndarray, penalty: np.ndarray) -> np.ndarray:
-        excess = np.maximum(np.abs(pull) - penalty, 0.0)
-        return -np.sign(pull) * excess / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
+    def learn(self, state: np.ndarray, epoch: int, examples: Iterable[Example]) -> np.ndarray:
+        """The state after one more epoch, counted from 1. Only one example is held at a time."""
+        pull, squares = state = state.copy()
+        for columns, values, label in examples:
+            active, inputs = np.append(columns, -1), np.append(values, 1.0)
+            before, weights = squares[active], self.weights(state[:, active], epoch)
+            gradient = (sigmoid(weights @ inputs) - label) * inputs
+            squares[active] = after = before + gradient**2
+            pull[active] += gradient - (np.sqrt(after) - np.sqrt(before)) / self.alpha * weights
+        return state
+
+    def weights(self, state: np.ndarray, epoch: int) -> np.ndarray:
+        """The weights that a state stands for during or after an epoch, with the bias last."""
+        pull, squares = state
+        excess = pull - pull.clip(-epoch * self.l1, epoch * self.l1)
+        excess[-1] = pull[-1]
+        return -excess / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)

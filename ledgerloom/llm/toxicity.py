@@ -1,7 +1,9 @@
 """Toxicity scores from FTRL-proximal logistic regression over hashed word n-grams and skip-grams.
 
-Shards of a bounded sample are trained side by side and their weights averaged. The L1 penalty leaves a few
-thousand of the 2**26 buckets with a weight, so the model is broadcast and scoring needs no shuffle.
+Learning takes three steps over a bounded sample. Spark tallies every bucket over the whole of it, which rules most of
+them out. The examples are cut down to the others. One learner then streams these short rows, so the model does not
+depend on how the work was divided. The L1 penalty leaves a few thousand of the 2**26 buckets with a weight, so the
+model is broadcast and scoring needs no shuffle.
 """
 
 import math
@@ -14,20 +16,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.corpus import spare_name, whole_text
-from ledgerloom.llm.ftrl import Ftrl, sigmoid
+from ledgerloom.llm.corpus import spare_name, whole_text, with_fields
+from ledgerloom.llm.ftrl import Example, Ftrl, sigmoid
 from ledgerloom.llm.samples import sample_keys
 from ledgerloom.llm.scratch import scratch_tables
-from ledgerloom.llm.words import (
-    AT_PUNCTUATION,
-    Words,
-    bounds_of,
-    gram_hashes,
-    in_pieces,
-    owners_of,
-    piece_ranges,
-    split_words,
-)
+from ledgerloom.llm.words import AT_PUNCTUATION, Words, gram_hashes, in_pieces, owners_of, piece_ranges, split_words
 
 THRESHOLD = 0.5
 BUCKET_BITS = 26
@@ -36,52 +29,58 @@ PAIRS = ((0, 1), (0, 2), (0, 3))
 # Longer words also count as their first letters, so that the forms of one stem share evidence.
 STEM_LETTERS = (4, 6)
 
-_BIAS_BUCKET = -1
 _PAIR_VALUE = 0.5
-_SHORT_TEXT_WORDS = 200
 _RATIO_SMOOTHING = 10.0
 _SIEVE_MASK = 2**20 - 1
-_TRAINING_PIECE_BYTES = 2**18
+_TRAINING_PIECE_BYTES = 2**19
+# A tally entry packs into 32 bits the place of its bucket in a range, the label, and the value in steps, rounded up.
+_RANGE_BITS, _VALUE_BITS, _VALUE_STEPS = 20, 11, 64
 
 
 class ToxicityModel(NamedTuple):
-    """The ascending buckets whose weight is not 0, their weights, and the bias."""
+    """The ascending buckets whose weight is not 0, their weights, the bias, and the ``shortest_text`` of the fit."""
 
     buckets: np.ndarray
     weights: np.ndarray
     bias: float
+    shortest_text: int
 
 
 def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
-    shard_bytes: int = 8 * 2**20,
+    shortest_text: int = 200,
     learner: Ftrl = Ftrl(),
 ) -> ToxicityModel:
     """Learn from the whole texts of at most ``max_examples`` documents that ``labels`` marks as ``toxic`` 0 or 1.
 
     The sample is chosen by a hash of ``doc_id``; null ids and labels teach nothing. An id that is repeated counts
     once, with its highest label and its least text. Without any example the model gives every text the score 0.
+
+    Only the words of a text matter, not its bytes, and no text is too long. A gram counts by the root of its share of
+    the words, where a text of fewer than ``shortest_text`` words is taken to have that many, so that one word cannot
+    outweigh everything. A null or empty text teaches only the bias.
     """
     labelled = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
     labelled = labelled.join(documents.select("doc_id"), "doc_id", "left_semi")
     chosen = labelled.join(sample_keys(labelled, "doc_id", max_examples), "doc_id")
-    chosen = chosen.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen = chosen.groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
     texts = documents.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     with scratch_tables(documents.sparkSession) as save:
         examples = save(texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")))
-        count, size = examples.agg(F.count("*"), F.sum(F.octet_length("text") + 1)).first()
+        count, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
         if not count:
-            return ToxicityModel(np.empty(0, np.int64), np.empty(0), -math.inf)
-        shard = F.pmod(F.hash("doc_id"), F.lit(math.ceil(size / shard_bytes)))
-        trained = examples.groupBy(shard).applyInArrow(
-            lambda table: _fit_shard(table, learner, len(table) / count), "bucket bigint, weight double"
-        )
-        # Single precision hides the order in which the shards were added.
-        averaged = trained.groupBy("bucket").agg(F.sum("weight").cast("float")).toArrow().sort_by("bucket")
-    buckets, weights = (column.to_numpy() for column in averaged.columns)
-    return ToxicityModel(buckets[1:], weights[1:], float(weights[0]))
+            return ToxicityModel(np.empty(0, np.int64), np.empty(0), -math.inf, shortest_text)
+        candidates = _candidates(examples, (toxic + 1) / (count + 2), shortest_text, learner.l1)
+        buckets, scales = (column.to_numpy() for column in save(candidates).toArrow().sort_by("bucket").columns)
+        rows = save(_training_rows(examples, buckets, scales, shortest_text))
+        state = np.zeros((2, len(buckets) + 1))
+        for epoch in range(1, learner.epochs + 1):
+            state = _run_epoch(rows, learner, state, epoch)
+    weights = learner.weights(state, learner.epochs)
+    kept = np.flatnonzero(weights[:-1])
+    return ToxicityModel(buckets[kept], weights[kept] * scales[kept], float(weights[-1]), shortest_text)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
@@ -91,8 +90,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, name: str = "scor
     @F.arrow_udf("double")
     def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         local = ToxicityModel(*shared.value)
-        sieve = np.zeros(_SIEVE_MASK + 1, bool)
-        sieve[local.buckets & _SIEVE_MASK] = True
+        sieve = _sieve(local.buckets)
         for batch in batches:
             yield in_pieces(lambda texts: _score(texts, local, sieve), batch)
 
@@ -123,8 +121,8 @@ def _grams(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield owners[positions], buckets(pairs, 1)
 
 
-def _features(texts: pa.Array, sieve: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sparse entries (text, bucket, value) in text order. A value is the root of the gram's share of its text."""
+def text_features(texts: pa.Array, shortest_text: int, sieve: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Sparse entries (text, bucket, value) in text order: all of them, or those that pass a sieve."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN\x00-\x7F]", " ")
     words = split_words(plain, AT_PUNCTUATION)
     cells = []
@@ -133,72 +131,91 @@ def _features(texts: pa.Array, sieve: np.ndarray | None = None) -> tuple[np.ndar
         cells.append(owners[wanted].astype(np.int64) << BUCKET_BITS | buckets[wanted])
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
     owners, buckets = cells >> BUCKET_BITS, cells & (2**BUCKET_BITS - 1)
-    lengths = np.maximum(np.diff(words.bounds) / _SHORT_TEXT_WORDS, 1.0)
+    lengths = np.maximum(np.diff(words.bounds) / shortest_text, 1.0)
     values = np.sqrt(counts / lengths[owners]) * np.where(buckets % 2, _PAIR_VALUE, 1.0)
     return owners.astype(np.int32), buckets.astype(np.int32), values.astype(np.float32)
 
 
-def _fit_shard(examples: pa.Table, learner: Ftrl, share: float) -> pa.Table:
-    """The non-zero weights of one shard, times its share of all examples.
+def _sieve(buckets: np.ndarray) -> np.ndarray:
+    """A quick test that every one of the buckets passes, and few others."""
+    sieve = np.zeros(_SIEVE_MASK + 1, bool)
+    sieve[buckets & _SIEVE_MASK] = True
+    return sieve
 
-    Features are scaled by how unevenly they fall on the two classes (Wang and Manning, 2012). Otherwise common words
-    explain the toxic examples away before the rare words that mark them have been learned.
-    """
-    examples = examples.sort_by("doc_id")
-    texts, labels = examples["text"].combine_chunks(), examples["toxic"].to_numpy() > 0
-    buckets, in_texts, (bounds, columns, values) = _training_rows(texts)
-
-    prior = (labels.sum() + 1) / (len(labels) + 2)
-    in_toxic = np.bincount(columns[np.repeat(labels, np.diff(bounds))], minlength=len(buckets))
-    odds = (in_toxic / prior + _RATIO_SMOOTHING) / ((in_texts - in_toxic) / (1 - prior) + _RATIO_SMOOTHING)
-    scale = np.abs(np.log(odds))
-    inputs = scale[columns]
-    inputs *= values
-    weights, bias = learner.fit(columns, inputs, bounds, labels, len(buckets))
-    kept = np.flatnonzero(weights)
-    return pa.table(
-        {
-            "bucket": np.append(buckets[kept], _BIAS_BUCKET).astype(np.int64),
-            "weight": np.append(weights[kept] * scale[kept], bias) * share,
-        }
-    )
-
-
-def _training_rows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, ...]]:
-    """The buckets that several texts have, how many have each, and sparse rows (bounds, columns, values) over them.
-
-    What a single example has cannot be told from noise. Features are many times the size of their text, so they are
-    made in small pieces, and each piece is replaced by the entries that it keeps.
-    """
-    parts = []
-    for piece in piece_ranges(texts, _TRAINING_PIECE_BYTES):
-        owners, own_buckets, values = _features(texts[piece])
-        parts.append((np.bincount(owners, minlength=piece.stop - piece.start), own_buckets, values))
-    buckets, in_texts = _repeated([own_buckets for _, own_buckets, _ in parts])
-    for number, (sizes, own_buckets, values) in enumerate(parts):
-        known, columns = _columns_of(own_buckets, buckets)
-        parts[number] = np.diff(bounds_of(known)[bounds_of(sizes)]), columns.astype(np.int32), values[known]
-    sizes, columns, values = map(np.concatenate, zip(*parts, strict=True))
-    return buckets, in_texts, (bounds_of(sizes), columns, values)
 
+def _weighted_features(texts: pa.Array, model: ToxicityModel, sieve: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The entries (text, place among the model's buckets, value times weight) that the model knows."""
+    owners, buckets, values = text_features(texts, model.shortest_text, sieve)
+    places = np.searchsorted(model.buckets, buckets)
+    known = np.append(model.buckets, -1)[places] == buckets
+    return owners[known], places[known], model.weights[places[known]] * values[known]
 
-def _repeated(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The ascending values that occur more than once, and how often. The far more numerous others get no counter."""
-    values = np.concatenate(parts)
-    values.sort()
-    repeated, repeats = np.unique(values[1:][values[1:] == values[:-1]], return_counts=True)
-    return repeated, repeats + 1
 
+def _score(texts: pa.Array, model: ToxicityModel, sieve: np.ndarray) -> pa.Array:
+    owners, _, products = _weighted_features(texts, model, sieve)
+    return pa.array(sigmoid(np.bincount(owners, products, len(texts)) + model.bias))
 
-def _columns_of(buckets: np.ndarray, known_buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which buckets are among the ascending known ones, and at which places."""
-    places = np.searchsorted(known_buckets, buckets)
-    known = np.append(known_buckets, _BIAS_BUCKET)[places] == buckets
-    return known, places[known]
 
+def _candidates(examples: DataFrame, prior: float, shortest_text: int, l1: float) -> DataFrame:
+    """The buckets that can get a weight, each with the ``scale`` of its values.
 
-def _score(texts: pa.Array, model: ToxicityModel, sieve: np.ndarray) -> pa.Array:
-    owners, buckets, values = _features(texts, sieve)
-    known, columns = _columns_of(buckets, model.buckets)
-    margins = np.bincount(owners[known], model.weights[columns] * values[known], len(texts))
-    return pa.array(sigmoid(margins + model.bias))
+    The scale is how unevenly a bucket falls on the two classes (Wang and Manning, 2012). Without it, common words
+    explain the toxic examples away before the rare words that mark them have been learned. What a single example has
+    cannot be told from noise. And a gradient is smaller than its input, so a bucket whose inputs add up to no more
+    than ``l1`` would keep the weight 0 anyway.
+    """
+
+    def entries_by_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranges = np.arange(2 ** (BUCKET_BITS - _RANGE_BITS))
+        for rows in (batch[piece] for batch in batches for piece in piece_ranges(batch["text"], _TRAINING_PIECE_BYTES)):
+            owners, buckets, values = text_features(rows["text"], shortest_text)
+            labelled = buckets.astype(np.int64) << 1 | rows["toxic"].to_numpy(zero_copy_only=False)[owners]
+            entries = np.sort(labelled << _VALUE_BITS | np.ceil(values * _VALUE_STEPS).astype(np.int64))
+            parts = np.split(entries.astype(np.uint32), np.searchsorted(entries, ranges[1:] << 32))
+            yield pa.record_batch({"range": ranges, "entries": [part.tobytes() for part in parts]})
+
+    def tally(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        holders, steps = np.zeros((2, 2**_RANGE_BITS, 2), np.int64)
+        for entries in (np.frombuffer(part.as_buffer(), np.uint32) for batch in batches for part in batch["entries"]):
+            labelled, values = np.divmod(entries.astype(np.int64), 2**_VALUE_BITS)
+            np.add.at(holders.reshape(-1), labelled, 1)
+            np.add.at(steps.reshape(-1), labelled, values)
+        places = np.flatnonzero(np.add(*holders.T) > 1)
+        clean, toxic = holders[places].T
+        scales = np.abs(np.log((toxic / prior + _RATIO_SMOOTHING) / (clean / (1 - prior) + _RATIO_SMOOTHING)))
+        able = scales * np.add(*steps[places].T) / _VALUE_STEPS > l1
+        yield pa.record_batch({"bucket": key[0].as_py() << _RANGE_BITS | places[able], "scale": scales[able]})
+
+    entries = examples.mapInArrow(entries_by_range, "range bigint, entries binary")
+    return entries.groupBy("range").applyInArrow(tally, "bucket bigint, scale double")
+
+
+def _training_rows(examples: DataFrame, buckets: np.ndarray, scales: np.ndarray, shortest_text: int) -> DataFrame:
+    shared = examples.sparkSession.sparkContext.broadcast((buckets, scales, 0.0, shortest_text))
+
+    @F.arrow_udf("columns array<int>, inputs array<float>")
+    def sparse_row(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        scaling = ToxicityModel(*shared.value)
+        sieve = _sieve(scaling.buckets)
+        for texts in (batch[piece] for batch in batches for piece in piece_ranges(batch, _TRAINING_PIECE_BYTES)):
+            owners, columns, inputs = _weighted_features(texts, scaling, sieve)
+            bounds = np.searchsorted(owners, np.arange(len(texts) + 1)).astype(np.int32)
+            lists = [pa.ListArray.from_arrays(bounds, part) for part in (np.int32(columns), np.float32(inputs))]
+            yield pa.StructArray.from_arrays(lists, ["columns", "inputs"])
+
+    return with_fields(examples, sparse_row("text")).drop("text")
+
+
+def _run_epoch(rows: DataFrame, learner: Ftrl, state: np.ndarray, epoch: int) -> np.ndarray:
+    """Each step needs the one before, so a single task streams the sample, in an order that the ids decide."""
+
+    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[Example]:
+        for batch in batches:
+            for columns, inputs, label in zip(batch["columns"], batch["inputs"], batch["toxic"], strict=True):
+                yield columns.values.to_numpy(), inputs.values.to_numpy(), label.as_py()
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch(list(learner.learn(state, epoch, examples(batches))), ["pull", "squares"])
+
+    shuffled = rows.coalesce(1).sortWithinPartitions(F.xxhash64("doc_id", F.lit(epoch)), "doc_id")
+    return np.stack(shuffled.mapInArrow(learn, "pull double, squares double").toArrow().columns)
