@@ -1,75 +1,86 @@
 """Language identification by kernel ridge regression on a blended-spectrum presence kernel.
 
-The kernel of two texts is the number of character n-grams, of all lengths up to ``LONGEST_GRAM``, that occur in
+The kernel of two texts is the number of character n-grams, of all lengths up to four, that occur in
 both, divided by the geometric mean of how many each has. The Nyström method restricts the model to the kernel
 values against a fixed number of landmark texts, and one ridge regression per language sets it against the rest.
 """
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.corpus import whole_text, with_fields
+from ledgerloom.llm.gram_presence import MOST_TEXTS, Presence, bands_of, gram_presence
 from ledgerloom.llm.samples import sample_keys_by_class
 from ledgerloom.llm.scratch import scratch_tables
-from ledgerloom.llm.words import bounds_of, in_pieces, owners_of, piece_ranges
+from ledgerloom.llm.words import in_pieces, piece_ranges
+from ledgerloom.parameters import ParameterError
 
 UNDETERMINED = "und"
-LONGEST_GRAM = 4
-GRAM_BITS = 15
 
-_SPACE = ord(" ")
-# A piece is one dense matrix with a row per text, so it holds at most 128 texts.
-_PIECES = {"piece_bytes": 2**19, "row_bytes": 2**12}
+# The texts of a piece are the columns of dense bands, so it holds at most 128 of them.
+_PIECES = {"piece_bytes": 2**17, "row_bytes": 2**10}
 
 
 class LanguageModel(NamedTuple):
-    """The languages, and the landmarks multiplied by their coefficients: one row per n-gram bucket.
+    """The languages, the n-grams of the landmarks, and for each of those the landmarks times their coefficients.
 
     The kernel is a product of presence matrices, so (texts x landmarks) x coefficients can be computed as
     texts x (landmarks x coefficients), at a cost that does not grow with the number of landmarks.
     """
 
     languages: list[str]
+    grams: np.ndarray
     weights: np.ndarray
 
 
 def fit_languages(
-    documents: DataFrame, examples_per_language: int = 2_000, landmarks: int = 512, ridge: float = 0.01
+    documents: DataFrame,
+    examples_per_language: int = 2_000,
+    landmarks: int = 512,
+    landmark_chars: int = 2**21,
+    ridge: float = 0.01,
 ) -> LanguageModel:
     """Learn ``lang`` from the whole texts of at most ``examples_per_language`` documents of each language.
 
     The sample is chosen by a hash of ``doc_id``, and the languages take turns in giving ``landmarks``; more languages
-    than landmarks are refused. Rows with a null id or language or without a letter teach nothing, and of rows that
-    agree in both the least text counts.
+    than landmarks are refused. To bound the model, a language passes over the texts that no longer fit its share of
+    ``landmark_chars``, but gives its shortest if none does. Rows with a null id or language or without a letter teach
+    nothing, and of rows that agree in both the least text counts.
     """
+    if landmarks > MOST_TEXTS:
+        raise ParameterError(f"Expected at most {MOST_TEXTS} landmarks, got {landmarks}")
     rows = documents.select("doc_id", "lang", whole_text().alias("text"))
     chosen = sample_keys_by_class(rows, "doc_id", "lang", examples_per_language, landmarks)
     sample = rows.join(chosen, ["doc_id", "lang"]).groupBy("lang", "place").agg(F.min("text").alias("text"))
     with scratch_tables(documents.sparkSession) as save:
         examples = save(sample.where(F.col("text").rlike(r"\p{L}")))
-        languages = sorted(row.lang for row in examples.select("lang").distinct().collect())
+        sizes = sorted(examples.select("place", "lang", F.length("text")).collect())
+        languages = sorted({row.lang for row in sizes})
         if not languages:
-            return LanguageModel([UNDETERMINED], np.zeros((2**GRAM_BITS, 1), np.float32))
-        packed = _landmarks(examples, landmarks)
-        products = _normal_equations(examples, packed, languages)
-    basis = _unpack(packed)
-    gram, targets = np.hsplit(products, [len(basis)])
+            return LanguageModel([UNDETERMINED], np.zeros(1, np.uint64), np.zeros((1, 1), np.float32))
+        basis = _landmarks(examples, _fitting(sizes, landmark_chars // len(languages))[:landmarks])
+        products = _normal_equations(examples, basis, languages)
+    gram, targets = np.hsplit(products, [len(products)])
     # Landmarks can be copies of each other, which would leave the system singular without the diagonal.
-    penalty = ridge * (basis @ basis.T + 0.01 * np.eye(len(basis)))
-    coefficients = np.linalg.solve(gram + penalty, targets)
-    return LanguageModel(languages, basis.T @ coefficients.astype(np.float32))
+    penalty = ridge * (basis.times(basis.grams, basis.rows) + 0.01 * np.eye(len(gram)))
+    coefficients = np.linalg.solve(gram + penalty, targets).astype(np.float32)
+    weights = [basis.rows(band) @ coefficients for band in bands_of(np.arange(len(basis.grams)))]
+    return LanguageModel(languages, basis.grams, np.concatenate(weights))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its ``score``, the winning regression's value cut to the range 0 to 1.
 
     A text that is null or has no letter gets ``und`` and 0, and so does every text if the model has learned nothing.
-    A tie goes to the language that sorts first.
+    A tie goes to the language that sorts first. A very long text counts with all its n-grams; those that no landmark
+    has lower its score, but favour no language.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tuple(model))
 
@@ -80,64 +91,36 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return with_fields(documents, language(whole_text()))
 
 
-def gram_presence(texts: pa.Array) -> np.ndarray:
-    """Which n-gram buckets each text has. Case is ignored, and a run of ASCII non-letters is one space."""
-    padded = [f" {text.lower()} " for text in texts.to_pylist()]
-    points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
-    bounds = bounds_of([len(text) for text in padded])
-    blank = (points < 128) & ((points < ord("a")) | (points > ord("z")))
-    kept = ~(blank & np.roll(blank, 1))
-    kept[bounds[:-1]] = True
-    points, owners = np.where(blank, np.uint32(_SPACE), points)[kept], owners_of(bounds)[kept]
+def _fitting(sizes: list[Row], share: int) -> list[tuple]:
+    """The place and language of the examples that fit, with the languages taking turns."""
+    turns = []
+    for language, own in groupby(sorted(sizes, key=itemgetter(1)), itemgetter(1)):
+        lengths, room, places = {place: length for place, _, length in own}, share, []
+        for place, length in lengths.items():
+            if length <= room:
+                room -= length
+                places.append(place)
+        turns += [(turn, language, place) for turn, place in enumerate(places or [min(lengths, key=lengths.get)])]
+    return [(place, language) for _, language, place in sorted(turns)]
 
-    presence = np.zeros(len(padded) << GRAM_BITS, bool)
-    row_starts = owners.astype(np.uint32) << np.uint32(GRAM_BITS)
-    grams = np.zeros(len(points), np.uint32)
-    for last in range(min(LONGEST_GRAM, len(points))):
-        count = len(points) - last
-        # The multiplier is 2**32 over the golden ratio.
-        grams = (grams[:count] + points[last:]) * np.uint32(0x9E3779B9)
-        cells = row_starts[:count] | grams >> np.uint32(32 - GRAM_BITS)
-        presence[cells[owners[:count] == owners[last:]]] = True
-    return presence.reshape(len(padded), 2**GRAM_BITS)
 
+def _landmarks(examples: DataFrame, keys: list[tuple]) -> Presence:
+    chosen = examples.sparkSession.createDataFrame(keys, examples.select("place", "lang").schema)
+    texts = examples.join(F.broadcast(chosen), chosen.columns).select("text").toArrow().sort_by("text")
+    return gram_presence(texts["text"].combine_chunks())
 
-def _lengths(presence: np.ndarray) -> np.ndarray:
-    """The Euclidean length of each row, as a column. Every text has at least the gram of one space."""
-    return np.sqrt([np.count_nonzero(row) for row in presence], dtype=np.float32)[:, None]
 
-
-def _unpack(packed: np.ndarray) -> np.ndarray:
-    presence = np.unpackbits(packed, axis=1)
-    return presence / _lengths(presence)
-
-
-def _landmarks(examples: DataFrame, count: int) -> np.ndarray:
-    """The presence rows of the landmarks, eight buckets to a byte."""
-
-    @F.arrow_udf("binary")
-    def packed_presence(texts: pa.Array) -> pa.Array:
-        return in_pieces(
-            lambda piece: pa.array([np.packbits(row).tobytes() for row in gram_presence(piece)]), texts, **_PIECES
-        )
-
-    first = examples.select("place", "lang").orderBy("place", "lang").limit(count)
-    rows = examples.join(F.broadcast(first), ["place", "lang"]).select("place", "lang", packed_presence("text"))
-    return np.stack([np.frombuffer(row[2], np.uint8) for row in sorted(rows.collect())])
-
-
-def _normal_equations(examples: DataFrame, packed: np.ndarray, languages: list[str]) -> np.ndarray:
+def _normal_equations(examples: DataFrame, basis: Presence, languages: list[str]) -> np.ndarray:
     """K'K and K'Y side by side, for the kernel K of examples against landmarks and the one-versus-rest targets Y."""
-    shared = examples.sparkSession.sparkContext.broadcast(packed)
-    shape = len(packed), len(packed) + len(languages)
+    shared = examples.sparkSession.sparkContext.broadcast(tuple(basis))
+    shape = len(basis.scales), len(basis.scales) + len(languages)
 
     def partial_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        basis, total = _unpack(shared.value), np.zeros(shape)
+        landmarks, total = Presence(*shared.value), np.zeros(shape)
         for batch in batches:
             targets = batch["lang"].to_numpy(zero_copy_only=False)[:, None] == np.array(languages, object)
             for piece in piece_ranges(batch["text"], **_PIECES):
-                presence = gram_presence(batch["text"][piece])
-                kernel = (presence.astype(np.float32) @ basis.T / _lengths(presence)).astype(np.float64)
+                kernel = gram_presence(batch["text"][piece]).times(landmarks.grams, landmarks.rows)
                 total += kernel.T @ np.hstack([kernel, targets[piece]])
         if total.any():
             yield pa.record_batch({"landmark": np.arange(shape[0]), "products": list(total)})
@@ -152,9 +135,8 @@ def _normal_equations(examples: DataFrame, packed: np.ndarray, languages: list[s
     return rows["products"].combine_chunks().flatten().to_numpy().reshape(shape)
 
 
-def _predict(texts: pa.Array, languages: list[str], weights: np.ndarray) -> pa.Array:
-    presence = gram_presence(texts)
-    values = presence.astype(np.float32) @ weights / _lengths(presence)
+def _predict(texts: pa.Array, languages: list[str], grams: np.ndarray, weights: np.ndarray) -> pa.Array:
+    values = gram_presence(texts).times(grams, lambda places: weights[places])
     has_letter = np.array([any(map(str.isalpha, text)) for text in texts.to_pylist()], bool)
     names = pa.array([*languages, UNDETERMINED]).take(np.where(has_letter, values.argmax(axis=1), len(languages)))
     scores = np.where(has_letter, values.max(axis=1).clip(0, 1), 0).astype(np.float64)

@@ -62,6 +62,13 @@ def owners_of(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
 
 
+def slots_of(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every slot of the ranges from ``starts`` up to ``ends``: the number of its range, and the slot itself."""
+    bounds = bounds_of(ends - starts)
+    owners = owners_of(bounds)
+    return owners, np.arange(bounds[-1]) + (starts - bounds[:-1])[owners]
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it."""
     starts = np.ones(len(values), bool)

@@ -1,7 +1,9 @@
 """Toxicity and language models on held-out rows and odd ones. The insults and languages here are made up."""
 
+import math
 import random
 import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +12,15 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm import queries
 from ledgerloom.llm.ftrl import Ftrl
-from ledgerloom.llm.language_id import fit_languages, gram_presence, identify_languages
+from ledgerloom.llm.gram_presence import gram_presence
+from ledgerloom.llm.language_id import fit_languages, identify_languages
 from ledgerloom.llm.samples import sample_keys
-from ledgerloom.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from ledgerloom.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity, text_features
 from ledgerloom.parameters import ParameterError
 from tests.llm.corpora import ODD_ROWS, assert_extra_columns_survive, documents_of, plan_of, prose
-from tests.sample_data import read_table
+from tests.sample_data import MANY_PARTITIONS, read_table, settings
+
+LABELLED = "doc_id bigint, text string, lang string"
 
 
 def test_held_out_toxic_documents_are_caught_and_clean_ones_left(spark, large_folder):
@@ -47,7 +52,7 @@ def test_a_pair_of_words_is_learned_across_a_gap_and_odd_rows_are_scored(spark):
     rows = [(number, text(number % 4 == 0)) for number in range(800)]
     marks = [(number, int(number % 4 == 0)) for number in range(600)] + [(0, 1), (1, None), (None, 1), (9001, 0)]
     documents = documents_of(spark, rows + ODD_ROWS)
-    model = fit_toxicity(documents, spark.createDataFrame(marks, "doc_id bigint, toxic int"), shard_bytes=30_000)
+    model = fit_toxicity(documents, spark.createDataFrame(marks, "doc_id bigint, toxic int"))
     scored = score_toxicity(documents, model).collect()
     assert len(scored) == len(rows + ODD_ROWS) and all(0 <= row.score <= 1 for row in scored)
     assert {row.doc_id for row in scored if row.score >= 0.5} == set(range(0, 800, 4))
@@ -64,8 +69,54 @@ def test_without_labels_nothing_is_toxic(spark):
 
 def test_one_ftrl_step_by_hand():
     learner = Ftrl(alpha=1, beta=1, l1=0.75, l2=0, epochs=1)
-    weights, bias = learner.fit(np.array([0, 1]), np.array([1.0, 4.0]), np.array([0, 2]), np.array([1]), 3)
-    assert weights.tolist() == pytest.approx([0, (2 - 0.75) / (1 + 2), 0]) and bias == pytest.approx(0.5 / 1.5)
+    state = learner.learn(np.zeros((2, 4)), 1, [(np.array([0, 1]), np.array([1.0, 4.0]), 1)])
+    assert learner.weights(state, 1).tolist() == pytest.approx([0, (2 - 0.75) / (1 + 2), 0, 0.5 / 1.5])
+
+
+def test_neither_partitions_nor_the_bytes_of_very_long_texts_change_the_model(spark, small_folder):
+    labels, documents = (spark.read.parquet(f"{small_folder}/{name}.parquet") for name in ("labels", "documents"))
+    padded = documents.repartition(8).withColumn("text", F.concat("text", F.repeat(F.lit(" "), 80_000)))
+    with settings(spark, MANY_PARTITIONS | {"spark.sql.shuffle.partitions": "30"}):
+        spread = fit_toxicity(padded, labels)
+    assert all(map(np.array_equal, spread, fit_toxicity(documents, labels)))
+
+
+def plain_ftrl(examples, epochs, learner):
+    """The published algorithm on dictionaries, over every feature that two examples have. Key None is the bias."""
+    prior = (sum(label for _, label in examples) + 1) / (len(examples) + 2)
+    clean, toxic = (Counter(key for row, label in examples if label == wanted for key in row) for wanted in (0, 1))
+    scales = {
+        key: abs(math.log((toxic[key] / prior + 10) / (clean[key] / (1 - prior) + 10)))
+        for key, holders in (clean + toxic).items()
+        if holders > 1
+    } | {None: 1.0}
+    z, n = defaultdict(float), defaultdict(float)
+
+    def weight(key, l1):
+        excess = max(abs(z[key]) - (0 if key is None else l1), 0)
+        return -math.copysign(excess, z[key]) / ((learner.beta + math.sqrt(n[key])) / learner.alpha + learner.l2)
+
+    for epoch, order in enumerate(epochs, 1):
+        for row, label in (examples[number] for number in order):
+            x = {key: value * scales[key] for key, value in (row | {None: 1.0}).items() if key in scales}
+            w = {key: weight(key, epoch * learner.l1) for key in x}
+            error = 1 / (1 + math.exp(-sum(w[key] * x[key] for key in x))) - label
+            for key in x:
+                before, n[key] = n[key], n[key] + (error * x[key]) ** 2
+                z[key] += error * x[key] - (math.sqrt(n[key]) - math.sqrt(before)) / learner.alpha * w[key]
+    return {key: value * scales[key] for key in scales if (value := weight(key, len(epochs) * learner.l1))}
+
+
+def test_the_model_is_that_of_a_plain_ftrl(spark):
+    chance, learner = random.Random(8), Ftrl(l1=0.2, epochs=2)
+    texts = [" ".join(prose(chance, chance.randrange(400), 900) + ["grub"] * (i % 3 == 0)) for i in range(90)]
+    documents = documents_of(spark, enumerate(texts)).withColumn("toxic", F.col("doc_id") % 3 == 0)
+    features = [text_features(pa.array([text]), 200)[1:] for text in texts]
+    examples = [(dict(zip(*map(np.ndarray.tolist, row), strict=True)), i % 3 == 0) for i, row in enumerate(features)]
+    epochs = [[row.doc_id for row in documents.orderBy(F.xxhash64("doc_id", F.lit(i))).collect()] for i in (1, 2)]
+    model = fit_toxicity(documents, documents, learner=learner)
+    learned = dict(zip(model.buckets.tolist(), model.weights, strict=True)) | {None: model.bias}
+    assert learned == pytest.approx(plain_ftrl(examples, epochs, learner), abs=1e-6) and len(learned) > 20
 
 
 def test_a_sample_is_bounded_and_does_not_depend_on_partitions(spark):
@@ -81,18 +132,58 @@ def test_held_out_languages_are_recognized(spark, small_folder):
     assert np.mean([row.lang_pred == languages[row.doc_id] for row in rows if row.held_out]) > 0.98
 
 
+def grams_of(text):
+    return {text[i : i + n] for n in range(1, 5) for i in range(len(text) - n + 1)}
+
+
+def plain_kernel(rows, columns):
+    return np.array([[len(one & other) / math.sqrt(len(one) * len(other)) for other in columns] for one in rows])
+
+
 def test_the_kernel_counts_the_n_grams_that_two_texts_share():
     texts = {"Banana, band!": " banana band ", "": " ", "42 bandé": " bandé ", "a": " a "}
-    grams = [{text[i : i + n] for n in range(1, 5) for i in range(len(text) - n + 1)} for text in texts.values()]
-    presence = gram_presence(pa.array(list(texts))).astype(int)
-    assert (presence @ presence.T).tolist() == [[len(one & other) for other in grams] for one in grams]
+    grams = list(map(grams_of, texts.values()))
+    presence = gram_presence(pa.array(list(texts)))
+    assert presence.times(presence.grams, presence.rows) == pytest.approx(plain_kernel(grams, grams))
+
+
+def test_the_scores_are_those_of_a_plain_ridge_regression_and_a_tie_goes_to_the_first_language(spark):
+    chance, alphabets = random.Random(2), {"one": "abcd", "three": "cdef", "two": "bcde"}
+    rows = [(i, "".join(chance.choices(alphabets[lang], k=30)), lang) for i, lang in enumerate([*alphabets] * 20)]
+    # Each language has room for only its one short text as a landmark.
+    landmarks = [(100 + i, letters * 2, lang) for i, (lang, letters) in enumerate(alphabets.items())]
+    examples = spark.createDataFrame(rows + landmarks, LABELLED)
+    grams = [grams_of(f" {text} ") for _, text, _ in rows + landmarks]
+    kernel = plain_kernel(grams, grams[-3:])
+    targets = np.array([[lang == other for other in alphabets] for *_, lang in rows + landmarks])
+    values = kernel @ np.linalg.solve(kernel.T @ kernel + 0.5 * (kernel[-3:] + 0.01 * np.eye(3)), kernel.T @ targets)
+    model = fit_languages(examples, landmark_chars=30, ridge=0.5)
+    found = sorted(identify_languages(examples, model).collect())
+    assert [row.lang_pred for row in found] == [[*alphabets][best] for best in values.argmax(axis=1)]
+    assert [row.score for row in found] == pytest.approx(values.max(axis=1).clip(0, 1), abs=1e-5)
+    undecided = model._replace(weights=np.zeros_like(model.weights))
+    assert {row.lang_pred for row in identify_languages(examples, undecided).collect()} == {"one"}
+
+
+def test_very_long_and_varied_texts_keep_their_language(spark):
+    chance, scripts = random.Random(5), {"latin": (0x61, 26), "cyrillic": (0x430, 32), "hangul": (0xAC00, 2_000)}
+    scripts["han"] = (0x4E00, 3_000)
+
+    def text(lang, words):
+        letters = [chr(scripts[lang][0] + offset) for offset in range(scripts[lang][1])]
+        return " ".join("".join(chance.choices(letters, k=chance.randint(2, 7))) for _ in range(words))
+
+    rows = [(i, text(lang, 100_000 if i < 4 else 60), lang) for i, lang in enumerate([*scripts] * 25)]
+    documents = spark.createDataFrame(rows, LABELLED)
+    found = identify_languages(documents, fit_languages(documents, landmark_chars=2**18))
+    assert found.where("lang_pred = lang AND score > 0").count() == len(rows)
 
 
 def test_languages_of_odd_rows(spark):
     chance = random.Random(4)
     alphabets = {"latin": "abcde ", "greek": "αβγδε ", "han": "中文字", None: "xyz"}
     rows = [(i, "".join(chance.choices(alphabets[lang], k=40)), lang) for i, lang in enumerate([*alphabets] * 30)]
-    examples = spark.createDataFrame([*rows, rows[0], (999, None, "mute")], "doc_id bigint, text string, lang string")
+    examples = spark.createDataFrame([*rows, rows[0], (999, None, "mute")], LABELLED)
     model = fit_languages(examples, examples_per_language=20, landmarks=12)
     assert model.languages == ["greek", "han", "latin"]
     asked = [*ODD_ROWS, (1, "ΒΑΔΕ ΓΑΒ"), (2, "12 + 3 €"), (3, "文字中"), (4, "1 " * 100_000 + "dead bee cab")]
