@@ -6,6 +6,7 @@ lower case. Words are compared as they are, not by a hash.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +18,15 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.columns import or_empty, record
 from ledgerloom.llm.corpus import content_digest, spare_name, whole_text, with_facts_by_digest, with_fields
 from ledgerloom.llm.scratch import scratch_tables
-from ledgerloom.llm.suffix_array import NO_WORD, maximal_matches
-from ledgerloom.llm.words import AT_PUNCTUATION, Words, in_pieces, split_words
+from ledgerloom.llm.suffix_array import NO_WORD, Matches, longest_matches
+from ledgerloom.llm.words import AT_PUNCTUATION, Words, piece_ranges, ranges_of, run_starts, slots_of, split_words
 from ledgerloom.operators.joins import union_all
 from ledgerloom.parameters import ParameterError
 from ledgerloom.runtime import pin
 
 SHARD_BYTES = 4 * 2**20
+_ITEMS_AT_ONCE = 2**19
+_LISTS = ("matches", "items")
 _MATCH = "struct<start: bigint, length: bigint, item_id: string, item_start: bigint>"
 
 
@@ -33,17 +36,20 @@ def find_contamination(
     window: int = 13,
     min_hit_percent: float = 5,
     block_bytes: int = 16 * 2**20,
+    list_items: bool = True,
 ) -> DataFrame:
     """Add what each document shares word for word with the items (``item_id``, ``text``) of a benchmark.
 
-    - ``matches``: the longest common runs (``start``, ``length``, ``item_id``, ``item_start``), in words from 0. A
-      run counts from ``window`` words, or if it is a whole item.
-    - ``n_words``; ``n_hit``, the words inside any run; ``longest_match``; ``items``, the ids sorted as text.
+    - ``matches``: the common runs that lie in no longer one (``start``, ``length``, ``item_id``, ``item_start``), in
+      words from 0. A run counts from ``window`` words, or if it is a whole item. One that many items share is listed
+      once, with the first of them.
+    - ``n_words``; ``n_hit``, the words inside any run; ``longest_match``.
+    - ``items``: the ids of all items with any run, sorted as text. Without ``list_items`` it is left empty.
     - ``contaminated``: whether there are hits and they are at least ``min_hit_percent`` of the words.
 
     Null and empty texts match nothing on either side. A repeated item counts once, and one without an id makes hits
     but is not among ``items``. The benchmark is measured and broadcast in blocks of about ``block_bytes``; each block
-    after the first costs another pass over the corpus, whose matches are joined on.
+    after the first costs another pass over the corpus, and adds its own matches to the list.
     """
     if window < 1:
         raise ParameterError(f"window must be at least 1, got {window}")
@@ -53,17 +59,17 @@ def find_contamination(
     number = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
     first, *others = (items.where(number == block).distinct() for block in range(count))
 
-    found = with_fields(documents, _search(_share(first), window))
+    found = with_fields(documents, _search(_share(first), window, list_items))
     if others:
         more = spare_name(found, "more")
-        by_digest = _matches_by_digest(documents, others, window).toDF("digest", more)
+        by_digest = _finds_by_digest(documents, others, window, list_items).toDF("digest", more)
         found = with_facts_by_digest(found, whole_text(), by_digest)
-        found = found.withColumn("matches", F.concat("matches", or_empty(more))).drop(more)
+        found = found.withColumns({name: F.concat(name, or_empty(F.col(more)[name])) for name in _LISTS}).drop(more)
     found = found.withColumn("matches", F.sort_array("matches")).withColumns(
         {
             "n_hit": _covered_words(F.col("matches")),
             "longest_match": F.coalesce(F.array_max("matches.length"), F.lit(0)),
-            "items": F.sort_array(F.array_distinct(F.array_compact("matches.item_id"))),
+            "items": F.sort_array(F.array_distinct(F.array_compact("items"))),
         }
     )
     enough = 100 * F.col("n_hit") >= min_hit_percent * F.col("n_words")
@@ -72,7 +78,8 @@ def find_contamination(
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
     """The documents that ``find_contamination``, with the given options, finds clean, with their own columns."""
-    found = find_contamination(documents.select("text", F.struct("*").alias("row")), benchmark, **options)
+    packed = documents.select("text", F.struct("*").alias("row"))
+    found = find_contamination(packed, benchmark, list_items=False, **options)
     return found.where(~F.col("contaminated")).select("row.*")
 
 
@@ -88,52 +95,84 @@ def _covered_words(matches: Column) -> Column:
 
 
 def _share(block: DataFrame) -> Broadcast:
-    items = block.toArrow()
+    items = block.toArrow().sort_by([("item_id", "ascending"), ("text", "ascending")])
     words = split_words(items["text"].combine_chunks(), AT_PUNCTUATION)
     return block.sparkSession.sparkContext.broadcast((items["item_id"].combine_chunks(), tuple(words)))
 
 
-def _search(block: Broadcast, window: int) -> Column:
-    @F.arrow_udf(f"struct<n_words: bigint, matches: array<{_MATCH}>>")
-    def search_suffix_arrays(texts: pa.Array) -> pa.Array:
+def _search(block: Broadcast, window: int, list_items: bool) -> Column:
+    @F.arrow_udf(f"struct<n_words: bigint, matches: array<{_MATCH}>, items: array<string>>")
+    def search_suffix_arrays(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         item_ids, words = block.value
-        return in_pieces(
-            lambda shard: _search_shard(shard, item_ids, Words(*words), window), texts, piece_bytes=SHARD_BYTES
-        )
+        for texts in batches:
+            for shard in piece_ranges(texts, SHARD_BYTES):
+                yield from search_shard(texts[shard], item_ids, Words(*words), window, list_items)
 
     return search_suffix_arrays(whole_text())
 
 
-def _matches_by_digest(documents: DataFrame, blocks: list[DataFrame], window: int) -> DataFrame:
-    """The matches of each distinct text in the given blocks. Executors hold only one block at a time."""
+def _finds_by_digest(documents: DataFrame, blocks: list[DataFrame], window: int, list_items: bool) -> DataFrame:
+    """The matches and items of each distinct text in the given blocks. Executors hold only one block at a time."""
     with scratch_tables(documents.sparkSession) as save:
         parts = []
         for block in map(_share, blocks):
-            found = documents.select(content_digest(whole_text()), _search(block, window)["matches"])
-            parts.append(save(found.toDF("digest", "matches").where(F.size("matches") > 0).dropDuplicates(["digest"])))
+            found = documents.select(content_digest(whole_text()), _search(block, window, list_items))
+            found = found.toDF("digest", "found").select("digest", "found.*")
+            parts.append(save(found.where(F.size("matches") > 0).dropDuplicates(["digest"])))
             block.destroy()
-        return pin(union_all(parts).groupBy("digest").agg(F.flatten(F.collect_list("matches"))))
+        lists = {name: F.flatten(F.collect_list(name)) for name in _LISTS}
+        return pin(union_all(parts).groupBy("digest").agg(record(**lists)))
 
 
-def _search_shard(texts: pa.Array, item_ids: pa.Array, items: Words, window: int) -> pa.Array:
+def search_shard(
+    texts: pa.Array, item_ids: pa.Array, items: Words, window: int, list_items: bool
+) -> Iterator[pa.Array]:
+    """The words, matches and items of each text of one shard, in pieces that list a bounded number of items."""
     words = split_words(texts, AT_PUNCTUATION)
     # A symbol of its own ends each document, so that no match runs on into the next.
     symbols = np.insert(words.codes, words.bounds[1:], len(words.vocabulary) + np.arange(len(texts)))
     in_shard = pc.index_in(items.vocabulary, value_set=words.vocabulary).fill_null(NO_WORD).to_numpy()
     probe = np.insert(in_shard[items.codes], items.bounds[1:], NO_WORD)
     item_sizes = np.diff(items.bounds)
-    found = maximal_matches(symbols, probe, np.repeat(np.minimum(item_sizes, window), item_sizes + 1))
+    found = longest_matches(symbols, probe, np.repeat(np.minimum(item_sizes, window), item_sizes + 1))
 
-    starts, probe_starts, lengths = found[np.argsort(found[:, 0])].T
+    starts, lengths, probe_starts = found.runs.T
     text, start = _locate(starts, words.bounds)
     item, item_start = _locate(probe_starts, items.bounds)
-    matches = pa.StructArray.from_arrays(
+    runs = pa.StructArray.from_arrays(
         [start, lengths, item_ids.take(item), item_start], ["start", "length", "item_id", "item_start"]
     )
-    offsets = np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32)
-    return pa.StructArray.from_arrays(
-        [np.diff(words.bounds), pa.ListArray.from_arrays(offsets, matches)], ["n_words", "matches"]
-    )
+    matches, n_words = _lists(text, len(texts), runs), np.diff(words.bounds)
+    listed = found if list_items else found._replace(windows=found.windows[:0])
+    for piece, text, item in _items_by_text(listed, words.bounds, items.bounds):
+        own_items = _lists(text - piece.start, piece.stop - piece.start, item_ids.take(item))
+        yield pa.StructArray.from_arrays([n_words[piece], matches[piece], own_items], ["n_words", *_LISTS])
+
+
+def _items_by_text(found: Matches, text_bounds: np.ndarray, item_bounds: np.ndarray) -> Iterator[tuple]:
+    """Consecutive ranges of texts, each with its pairs of text and item.
+
+    Texts and items are first tied to the distinct passages between them, so a passage that very many of both have is
+    multiplied out for only a few texts at a time.
+    """
+    ranges, passages = np.unique(found.windows[:, 1:], axis=0, return_inverse=True)
+    passages, items = _distinct_pairs(passages, _locate(found.windows[:, 0], item_bounds)[0])
+    item_lists = np.searchsorted(passages, np.arange(len(ranges) + 1))
+    passages, slots = slots_of(*ranges.T)
+    texts, passages = _distinct_pairs(_locate(found.order[slots], text_bounds)[0], passages)
+    for piece in ranges_of(np.bincount(texts, np.diff(item_lists)[passages], len(text_bounds) - 1), _ITEMS_AT_ONCE):
+        own = slice(*np.searchsorted(texts, [piece.start, piece.stop]))
+        rows, entries = slots_of(item_lists[passages[own]], item_lists[passages[own] + 1])
+        yield piece, *_distinct_pairs(texts[own][rows], items[entries])
+
+
+def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.sort(first.astype(np.int64) << 32 | second)
+    return np.divmod(pairs[run_starts(pairs)], 2**32)
+
+
+def _lists(owners: np.ndarray, count: int, entries: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(count + 1)).astype(np.int32), entries)
 
 
 def _locate(positions: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

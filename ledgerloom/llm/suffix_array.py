@@ -1,14 +1,29 @@
 """The suffix array of one shard of training words, and the search for test suffixes in it."""
 
-from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
-from ledgerloom.llm.words import bounds_of, owners_of, run_starts
+from ledgerloom.llm.words import run_starts, slots_of
 
 NO_WORD = -1
 
 
+class Matches(NamedTuple):
+    """What a shard shares with the test texts, in space that follows their sizes and not the pairs of occurrences.
+
+    Attributes:
+        runs: Rows (start, length, first start in the probe) of the common runs that lie in no longer one, by start.
+        windows: Rows (start in the probe, low, high) of runs of the least length that counts. Each occurs at
+            ``order[low:high]``, and together they lead to every test text that a place in the shard has a run of.
+        order: The suffix array.
+    """
+
+    runs: np.ndarray
+    windows: np.ndarray
+    order: np.ndarray
+
+
 def sort_suffixes(symbols: np.ndarray) -> np.ndarray:
     """The start of every suffix, in sorted order. Symbols are not negative, and the last one occurs nowhere else.
 
@@ -29,33 +44,37 @@ def sort_suffixes(symbols: np.ndarray) -> np.ndarray:
     return order
 
 
-def maximal_matches(symbols: np.ndarray, probe: np.ndarray, shortest: np.ndarray) -> np.ndarray:
-    """Rows (start in ``symbols``, start in ``probe``, length) of the common runs that extend to neither side.
+def longest_matches(symbols: np.ndarray, probe: np.ndarray, shortest: np.ndarray) -> Matches:
+    """Search the suffix array of ``symbols`` for every suffix of ``probe``.
 
     ``probe`` ends each test text with ``NO_WORD``, and a run that starts at its position i counts from the length
     ``shortest[i]``. All its suffixes are searched at once: word by word, two binary searches narrow the range of the
-    suffix array that still matches, and what drops out of the range has matched exactly that far.
+    suffix array that still matches, and what drops out of the range has matched exactly that far. Test suffixes that
+    spell the same passage have the same range, which is then visited once.
     """
     order = sort_suffixes(symbols)
     before = symbols[order - 1]
     same_before = np.cumsum(run_starts(before))
-    found = [np.empty((0, 3), np.int64)]
+    windows, (lengths, sources) = [np.empty((0, 3), np.int64)], np.zeros((2, len(order)), np.int64)
     at = np.flatnonzero(probe != NO_WORD)
     low, high, depth = np.zeros_like(at), np.full_like(at, len(order)), 0
     while len(at):
         word = probe[at + depth]
         new_low = _first_at_least(symbols[depth:], order, low, high, word)
         new_high = _first_at_least(symbols[depth:], order, new_low, high, word + 1)
-        ripe = depth >= shortest[at]
-        for origins, slots in _ranges(at[ripe], (low[ripe], new_low[ripe]), (new_high[ripe], high[ripe])):
-            leftmost = before[slots] != probe[origins - 1]
-            found.append(np.column_stack([order[slots], origins, np.full_like(slots, depth)])[leftmost])
+        windows.append(np.column_stack([at, low, high])[depth == shortest[at]])
+        ending = np.flatnonzero((depth >= shortest[at]) & (new_high - new_low < high - low))
+        ending = ending[np.unique(low[ending], return_index=True)[1]]
+        passages, slots = slots_of(low[ending], high[ending])
+        lengths[order[slots]], sources[order[slots]] = depth, at[ending[passages]]
         alive = new_low < new_high
         at, low, high, depth = at[alive], new_low[alive], new_high[alive], depth + 1
         # Where every occurrence also has the previous test word, the suffix that starts there finds them all.
         own = (same_before[low] != same_before[high - 1]) | (before[low] != probe[at - 1])
         at, low, high = at[own], low[own], high[own]
-    return np.concatenate(found)
+    starts = np.flatnonzero(lengths)
+    starts = starts[run_starts(np.maximum.accumulate(starts + lengths[starts]))]
+    return Matches(np.column_stack([starts, lengths[starts], sources[starts]]), np.concatenate(windows), order)
 
 
 def _first_at_least(
@@ -69,12 +88,3 @@ def _first_at_least(
         low[searching[below]] = middle[below] + 1
         high[searching[~below]] = middle[~below]
     return low
-
-
-def _ranges(origins: np.ndarray, *sides: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Every slot of the given ranges, each with the origin of its range."""
-    for low, high in sides:
-        bounds = bounds_of(high - low)
-        if bounds[-1]:
-            owners = owners_of(bounds)
-            yield origins[owners], np.arange(bounds[-1]) + (low - bounds[:-1])[owners]

@@ -2,12 +2,15 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from ledgerloom.llm.decontamination import drop_contaminated, find_contamination
+from ledgerloom.llm.decontamination import drop_contaminated, find_contamination, search_shard
 from ledgerloom.llm.suffix_array import sort_suffixes
+from ledgerloom.llm.words import AT_PUNCTUATION, split_words
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, assert_extra_columns_survive, documents_of, plan_of, prose
 
 ITEMS = "item_id bigint, text string"
@@ -27,6 +30,13 @@ def plain_matches(text, items, window):
                     yield shift + run.start(), len(run[0]), str(item_id), run.start()
 
 
+def outermost(matches):
+    """The sorted matches that lie in no longer one, each with its first item."""
+    firsts = {(start, start + length): (start, length, *item) for start, length, *item in reversed(matches)}
+    around = {run: sum(start <= run[0] and run[1] <= end for start, end in firsts) for run in firsts}
+    return [firsts[run] for run in sorted(firsts) if around[run] == 1]
+
+
 @pytest.mark.parametrize("alphabet", [1, 2, 50])
 def test_suffixes_are_sorted(alphabet):
     symbols = [*np.random.default_rng(alphabet).integers(alphabet, size=300), alphabet]
@@ -46,7 +56,9 @@ def test_every_longest_match_is_found_with_its_place(spark, block_bytes):
     for row in found:
         matches = sorted(plain_matches(row.text, items, 4))
         hit = {start + i for start, length, _, _ in matches for i in range(length)}
-        assert [tuple(match) for match in row.matches] == matches
+        listed = [tuple(match) for match in row.matches]
+        assert outermost(listed) == outermost(matches) and set(listed) <= set(matches)
+        assert block_bytes < 2**20 or listed == outermost(matches)
         assert (row.n_words, row.n_hit) == (len(words_of(row.text)), len(hit))
         assert row["items"] == sorted({item_id for _, _, item_id, _ in matches})
     assert_extra_columns_survive(found)
@@ -60,3 +72,19 @@ def test_a_document_goes_from_a_twentieth_of_its_words(spark):
     assert kept.columns == documents.columns
     assert plan_of(kept).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(kept)
     assert [row.doc_id for row in kept.collect()] == [doc_id for doc_id, _ in rows if doc_id not in (1, 9007)]
+
+
+def test_a_passage_that_very_many_items_and_documents_share_takes_little_memory():
+    preamble = " ".join(f"p{i}" for i in range(16))
+    items = split_words(pa.array([f"{preamble} q{i}" for i in range(5_000)]), AT_PUNCTUATION)
+    texts, item_ids = pa.array([f"{preamble} q{i} d" for i in range(2_000)]), pa.array(map(str, range(5_000)))
+    tracemalloc.start()
+    found = [
+        (row["matches"].as_py(), len(row["items"]))
+        for piece in search_shard(texts, item_ids, items, 13, list_items=True)
+        for row in piece
+    ]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [([{"start": 0, "length": 17, "item_id": str(i), "item_start": 0}], 5_000) for i in range(2_000)]
+    assert peak < 64 * 2**20
