@@ -19,7 +19,7 @@ from ledgerloom.llm.cosines import NO_PAIRS, PAIRS, as_matrix, best_pairs, neare
 from ledgerloom.llm.kmeans_tree import Tree, fit_tree
 from ledgerloom.llm.samples import sample_keys
 from ledgerloom.llm.words import bounds_of
-from ledgerloom.operators.joins import top_per_key
+from ledgerloom.operators.joins import broadcast_if_small, top_per_key, union_all
 from ledgerloom.parameters import ParameterError
 from ledgerloom.runtime import pin
 
@@ -48,18 +48,29 @@ class Calibration(NamedTuple):
     recall: float
 
 
+def find_neighbours(vectors: DataFrame, queries: DataFrame, count: int, recall: float = 0.95) -> DataFrame:
+    """Index, calibrate and ``search`` in one go. Only equally long vectors have a cosine, so each length is apart."""
+
+    def among(length: int) -> DataFrame:
+        index = build_index(_of_length(vectors, length))
+        return search(index, queries, count, calibrate(index, queries, count, recall).visits)
+
+    return union_all(map(among, _lengths(queries) or [0]))
+
+
 def build_index(
     vectors: DataFrame, sample_rows: int = 32_768, branching: int = 16, leaf_rows: int = 192
 ) -> VectorIndex:
     """Index all rows (``vec_id``, ``embedding``) in a tree that is fitted on at most ``sample_rows`` of them.
 
-    A row takes no part if its id is null, or if its vector is null, zero, holds a null or non-finite component, or
-    has another length than most. Of rows that share an id the least vector counts. Other columns are left out.
+    A row takes no part if its id is null, or if its vector is null, zero, or holds a null or non-finite component. Of
+    rows that share an id the least vector counts. Other columns are left out. An index has one length of vector, and
+    refuses more; ``find_neighbours`` builds one for each.
     """
-    lengths = vectors.where(_is_usable()).groupBy(F.size("embedding").alias("length")).count()
-    commonest = lengths.orderBy(F.desc("count"), "length").first()
-    dimensions, total = commonest or (0, 0)
-    usable = _usable(vectors, dimensions)
+    lengths = _lengths(vectors)
+    if len(lengths) > 1:
+        raise ParameterError(f"Expected vectors of one length, got {sorted(lengths)}")
+    total, usable = sum(lengths.values()), _usable(vectors)
     sample = _sample(usable, sample_rows)
     leaf_size = max(leaf_rows * len(sample) / max(total, 1), _LEAST_SAMPLE_PER_LEAF)
     tree = fit_tree(as_matrix(sample["embedding"]), branching, leaf_size)
@@ -82,7 +93,8 @@ def calibrate(
     """Widen the leaf visits until at most ``sample_queries`` queries find ``recall`` of their true neighbours."""
     if not 0 < recall <= 1 or count < 1:
         raise ParameterError(f"Expected a recall in (0, 1] and at least one neighbour, got {recall} and {count}")
-    sample = _sample(_usable(queries, index.dimensions), sample_queries).rename_columns(["query_id", "embedding"])
+    queries = _usable(_of_length(queries, index.dimensions))
+    sample = _sample(queries, sample_queries).rename_columns(["query_id", "embedding"])
     if not len(sample):
         return Calibration(1, 1.0)
 
@@ -114,12 +126,12 @@ def search(
 ) -> DataFrame:
     """The ``count`` nearest rows that each query finds in ``visits`` leaves: query_id, rank, vec_id and score.
 
-    ``queries`` has the columns and follows the rules of indexed rows, and no query finds the row with its own id. A
-    query visits more leaves if it has not yet seen enough rows. The score is the exact cosine in double precision,
-    and ties go to the smaller id. A task holds about ``shard_rows`` rows and ``block_queries`` queries.
+    ``queries`` has the columns and follows the rules of indexed rows. No query finds the row with its own id, or a row
+    of another length. A query visits more leaves if it has not yet seen enough rows. The score is the exact cosine in
+    double precision, and ties go to the smaller id. A task holds about ``shard_rows`` rows and ``block_queries``
+    visitors, so only a shard with more visitors is copied, and one with none is not sent at all.
     """
-    queries = pin(_usable(queries, index.dimensions))
-    blocks = max(math.ceil(queries.count() / block_queries), 1)
+    queries = _usable(_of_length(queries, index.dimensions))
     shared = queries.sparkSession.sparkContext.broadcast((tuple(index.tree), index.leaf_bounds))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,12 +148,14 @@ def search(
                     }
                 )
 
-    routed = queries.mapInArrow(route, _VISITS).withColumn("block", F.pmod(F.hash("query_id"), F.lit(blocks)))
+    routed = pin(queries.mapInArrow(route, _VISITS))
+    crowds = broadcast_if_small(routed.groupBy("shard").agg(F.ceil(F.count("*") / block_queries).alias("blocks")))
+    routed = routed.join(crowds, "shard").withColumn("block", F.pmod(F.hash("query_id"), "blocks"))
     bounds = F.from_json(F.lit(str(index.leaf_bounds.tolist())), "array<bigint>")
     start, end = bounds[F.col("leaf")], bounds[F.col("leaf") + 1]
     slot = start + F.pmod(F.xxhash64("vec_id", "leaf"), end - start)
     rows = index.rows.withColumn("shard", F.floor(slot / shard_rows))
-    rows = rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    rows = rows.join(crowds, "shard").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     meetings = routed.groupBy("shard", "block").cogroup(rows.groupBy("shard", "block"))
     pairs = meetings.applyInArrow(lambda visitors, shard: _search_shard(visitors, shard, count), PAIRS)
     return _ranked(pairs, count).select("query_id", F.col("place").alias("rank"), "vec_id", "score")
@@ -152,8 +166,16 @@ def _is_usable() -> Column:
     return F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda part: part != 0)
 
 
-def _usable(vectors: DataFrame, dimensions: int) -> DataFrame:
-    fitting = vectors.where(_is_usable() & (F.size("embedding") == dimensions))
+def _lengths(vectors: DataFrame) -> dict[int, int]:
+    return dict(vectors.where(_is_usable()).groupBy(F.size("embedding")).count().collect())
+
+
+def _of_length(vectors: DataFrame, length: int) -> DataFrame:
+    return vectors.where(F.size("embedding") == length)
+
+
+def _usable(vectors: DataFrame) -> DataFrame:
+    fitting = vectors.where(_is_usable())
     return fitting.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
 
 

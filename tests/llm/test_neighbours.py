@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import queries
-from ledgerloom.llm.neighbours import build_index, calibrate, search
+from ledgerloom.llm import neighbours, queries
+from ledgerloom.llm.neighbours import build_index, calibrate, find_neighbours, search
+from ledgerloom.parameters import ParameterError
 from tests.sample_data import read_table
 
 
@@ -65,8 +66,31 @@ def test_clustered_vectors_need_few_leaves_and_a_crowded_leaf_is_searched_whole(
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     rows = [(0, [1.0, 0.0]), (3, [0.0, 1e-200]), (2, [0.0, 1e200]), (1, [-1.0, 0.0]), (1, [-1.0, 0.0])]
-    rows += enumerate([None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf], [1.0, 0.0, 0.0]], 4)
+    rows += enumerate([None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]], 4)
     vectors = frame_of(spark, [*rows, (None, [1.0, 0.0])])
     found = neighbours_of(search(build_index(vectors), vectors, 5, 1))
     assert sorted(found) == [0, 1, 2, 3]
     assert [tuple(row) for row in found[0]] == [(0, 1, 2, 0.0), (0, 2, 3, 0.0), (0, 3, 1, -1.0)]
+
+
+def test_vectors_of_a_rarer_length_find_each_other(spark):
+    vectors = frame_of(spark, enumerate([[1.0, 0.0], [1.0, 1.0], [0.0, 1.0], [1.0, 0.0, 0.0], [1.0, 1.0, 1.0]]))
+    found = neighbours_of(find_neighbours(vectors, vectors, 5))
+    assert [[row.vec_id for row in rows] for rows in found.values()] == [[1, 2], [0, 2], [1, 0], [4], [3]]
+    with pytest.raises(ParameterError):
+        build_index(vectors)
+
+
+def test_many_blocks_of_queries_do_not_multiply_the_index(spark, monkeypatch):
+    chance, search_shard = np.random.default_rng(4), neighbours._search_shard
+    shipped = spark.sparkContext.accumulator(0)
+    points = chance.normal(size=(60, 16))[chance.integers(60, size=3_000)] + 0.1 * chance.normal(size=(3_000, 16))
+    rows = frame_of(spark, enumerate(points.tolist()))
+
+    def counted(visitors, shard, count):
+        shipped.add(len(shard))
+        return search_shard(visitors, shard, count)
+
+    monkeypatch.setattr(neighbours, "_search_shard", counted)
+    found = search(build_index(rows, leaf_rows=60), rows.where("vec_id % 3 = 0"), 5, 1, shard_rows=60, block_queries=50)
+    assert len(found.collect()) == 5_000 and 0 < shipped.value < 2 * len(points)
