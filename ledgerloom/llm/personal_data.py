@@ -83,6 +83,18 @@ class Recognizer:
     certain: bool = False
 
 
+# The countries whose IBAN ends with a full group of four, by its length. A short word after it looks like one more.
+_IBAN_COUNTRIES = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    32: "LC",
+}
+_FULL_GROUPS = "|".join(
+    rf"(?<=(?:{codes})..)(?:\x20[A-Z0-9]{{4}}){{{length // 4 - 1}}}" for length, codes in _IBAN_COUNTRIES.items()
+)
+
 RECOGNIZERS = (
     Recognizer(
         "email",
@@ -122,7 +134,8 @@ RECOGNIZERS = (
     Recognizer(
         "iban",
         r"[A-Z](?<![A-Za-z0-9]{2})[A-Z][0-9]{2}"
-        r"(?:[A-Z0-9]{11,30}|(?:\x20[A-Z0-9]{4}){2,7}(?:\x20[A-Z0-9]{1,3})?)(?![A-Za-z0-9])",
+        f"(?:{_FULL_GROUPS}|"
+        r"[A-Z0-9]{11,30}|(?:\x20[A-Z0-9]{4}){2,7}(?:\x20[A-Z0-9]{1,3})?)(?![A-Za-z0-9])",
         score=0.7,
         supporting="iban|account|bank|transfer|bic",
         confirm=_is_iban,

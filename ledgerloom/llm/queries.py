@@ -13,7 +13,7 @@ from ledgerloom.llm.lexical_search import rank_documents
 from ledgerloom.llm.lm_scoring import stupid_backoff_scores
 from ledgerloom.llm.mixing import plan_mix, repeating_weights
 from ledgerloom.llm.near_duplicates import near_duplicate_groups
-from ledgerloom.llm.neighbours import build_index, calibrate, search
+from ledgerloom.llm.neighbours import find_neighbours
 from ledgerloom.llm.personal_data import RECOGNIZERS, find_personal_data
 from ledgerloom.llm.scratch import scratch_tables
 from ledgerloom.llm.secret_scan import GENERIC_RULES, scan_secrets
@@ -86,14 +86,14 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, folder: str, count: int = 5, every: int = 50) -> DataFrame:
     """The nearest embeddings, among all, of each embedding whose id is divisible by ``every``."""
     vectors = read_table(spark, folder, "embeddings")
-    index, queries = build_index(vectors), vectors.where(F.col("vec_id") % every == 0)
-    return search(index, queries, count, calibrate(index, queries, count).visits)
+    return find_neighbours(vectors, vectors.where(F.col("vec_id") % every == 0), count)
 
 
 def personal_data_findings(spark: SparkSession, folder: str) -> DataFrame:
     """The personal data in every document, with counts and a digest of the kinds that are always reported."""
     found = find_personal_data(read_table(spark, folder, "documents"))
-    return _span_report(found, "personal_data", [recognizer.kind for recognizer in RECOGNIZERS if recognizer.certain])
+    certain = [recognizer.kind for recognizer in RECOGNIZERS if recognizer.certain]
+    return _span_report(found, "personal_data", certain, F.array_join("personal_data.score", ",").alias("scores"))
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,7 +133,7 @@ def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
     return rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
-def _span_report(found: DataFrame, spans: str, kinds: Sequence[str]) -> DataFrame:
+def _span_report(found: DataFrame, spans: str, kinds: Sequence[str], *more: Column) -> DataFrame:
     def of_kinds(*wanted: str) -> Column:
         return F.filter(spans, lambda span: span["kind"].isin(*wanted))
 
@@ -142,4 +142,5 @@ def _span_report(found: DataFrame, spans: str, kinds: Sequence[str]) -> DataFram
         *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds],
         F.sha2(list_spans(of_kinds(*kinds)), 256).alias("base_sha256"),
         list_spans(F.col(spans)).alias("spans"),
+        *more,
     )
