@@ -67,7 +67,7 @@ def scan_secrets(
     ``versions`` has a row for each path and revision, in any columns, with its ``text``. Pairs of a blob and a rule
     version that the ledger lacks are scanned and appended as one batch, which appears whole or not at all. The
     findings of the given rules then go back to every row with that text; a null or empty text has none. Without a
-    ``ledger`` a new one is begun in the shared folder.
+    ``ledger`` a new one is begun in the shared folder. Runs that overlap may both store a finding; it is reported once.
     """
     spark = versions.sparkSession
     rules = list(dict.fromkeys(rules))
@@ -88,7 +88,7 @@ def mask_secrets(scanned: DataFrame, mask: str = "[REDACTED]", name: str = "secr
 
 
 def _unseen_pairs(versions: DataFrame, ledger: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Each blob with the ``rules`` that it has not met. A blob has at most one ledger row per rule version."""
+    """Each blob with the ``rules`` that it has not met. A blob has one ledger row for each run that scanned it."""
     blobs = versions.select(content_digest(whole_text()).alias("digest")).distinct()
     seen = ledger.groupBy("digest").agg(F.flatten(F.collect_list("rules")).alias("seen"))
     due = F.array_except(F.lit([rule.version for rule in rules]), or_empty("seen"))
@@ -107,7 +107,7 @@ def _current_findings(ledger: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The spans of each blob that has any, leaving out what earlier versions of the rules found."""
     versions, kinds = F.lit([rule.version for rule in rules]), F.lit([rule.kind for rule in rules])
     placed = F.transform(
-        F.flatten(F.collect_list("findings")),
+        F.array_distinct(F.flatten(F.collect_list("findings"))),
         lambda found: record(start=found["start"], place=F.array_position(versions, found["rule"]), end=found["end"]),
     )
     secrets = F.transform(

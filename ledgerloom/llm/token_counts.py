@@ -53,7 +53,7 @@ def count_tokens(
     ``tokenizer`` is a SentencePiece ``.model`` or a tokenizers ``.json`` file; executors get it by broadcast. Counts
     are looked up in ``cache`` by the digests of the tokenizer's version and of the normalised text. Each distinct
     miss is encoded once and appended in a batch that appears whole or not at all. Without a ``cache`` a new one is
-    begun in the shared folder.
+    begun in the shared folder. Runs that overlap may both store a count; it is then read once.
 
     Normalising turns null into the empty text, which has 0 tokens, and mends broken UTF-8. Anything more would
     change the counts, so it is left to ``normalise``, whose result is then what is counted.
@@ -76,7 +76,7 @@ def count_tokens(
         if not misses.isEmpty():
             counted = _encode(attach_texts(misses, documents, text), make_counter, model)
             log.append(counted.select(F.lit(version).alias("tokenizer"), "*"))
-    return with_facts_by_digest(documents, text, stored())
+    return with_facts_by_digest(documents, text, stored().distinct())
 
 
 def _encode(texts: DataFrame, make_counter: Callable, model: bytes) -> DataFrame:

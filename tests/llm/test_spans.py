@@ -101,6 +101,9 @@ def test_checksums_confirm_and_context_moves_the_score(spark):
         "4111 1111 1111 1111 is the tracking code": [("card", 0.3)],
         "my Visa is 4111 1111 1111 1112": [],
         "GB82 WEST 1234 5698 7654 32": [("iban", 0.7)],
+        "BE68 5390 0754 7034 EUR": [("iban", 0.7)],
+        "AT61 1904 3002 3457 3201 BIC": [("iban", 1.0)],
+        "BE68 5390 0754 7035 EUR": [],
         "IBAN DE89370400440532013000.": [("iban", 1.0)],
         "IBAN DE88370400440532013000.": [],
         "SSN 219-09-9999": [("ssn", 0.6)],
@@ -141,3 +144,6 @@ def test_the_ledger_scans_each_blob_once_per_rule_version(spark, tmp_path):
     assert scan(["1234 xx", "x"], [pin, Rule("code", "xx")]) == ([both, []], 8)
     assert scan(["x"], [pin, code]) == ([[(0, 1, "code")]], 8)
     assert ledger.numbers() == [1, 2, 3]
+    # A run that overlapped with the first has stored the same findings.
+    ledger.append(ledger.read(LEDGER_SCHEMA, numbers=[1]))
+    assert scan(["1234 xx"], [pin, code])[0] == [both]

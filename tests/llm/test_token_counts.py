@@ -53,6 +53,9 @@ def test_only_distinct_misses_are_encoded(spark, tmp_path):
     assert stored_after(["A", "B"], PIECES, normalise=F.lower) == 3
     assert stored_after(["a"], BYTES) == 4
     assert cache.numbers() == [1, 2, 3]
+    # A run that overlapped with the first has stored the same counts.
+    cache.append(cache.read(CACHE_SCHEMA, numbers=[1]))
+    assert stored_after(["a", ""], PIECES) == 6
 
 
 def test_an_unknown_kind_of_tokenizer_is_refused(spark):
