@@ -3,6 +3,10 @@
 A shingle is *contested* if texts of two components hold it. A text can be linked to another component only if the
 threshold's share of its shingles is contested. A block of texts asks once about each of its distinct shingles, in
 one row per range of hashes, so a shingle that most texts hold is no hot key.
+
+The uncontested shingles of both texts lie in their union. So of two linked texts, the one with fewer of them would
+still pass if it had twice as many. A text that would not is *marginal*, and no two marginal texts are linked. Texts
+that fill in one template with words of their own are like that.
 """
 
 import math
@@ -25,7 +29,7 @@ _ANSWERS = "block bigint, shard bigint, contested array<boolean>"
 
 
 def linkable_across_components(texts: DataFrame, minhash: MinHash, save: Save) -> DataFrame:
-    """The ``node`` and ``component`` of the rows whose ``text`` passes the test among the given rows."""
+    """The ``node``, ``component`` and ``marginal`` of the rows whose ``text`` passes the test among the given rows."""
     blocks = texts.mapInArrow(lambda batches: _blocks(batches, minhash), _BLOCKS)
     blocks = save(blocks.withColumn("block", F.monotonically_increasing_id()))
     shards = math.ceil((blocks.agg(F.sum("total")).first()[0] or 1) / _SHINGLES_PER_SHARD)
@@ -34,7 +38,8 @@ def linkable_across_components(texts: DataFrame, minhash: MinHash, save: Save) -
     answers = questions.groupBy("shard").applyInArrow(_answers, _ANSWERS)
     by_block = blocks.groupBy("block").cogroup(answers.groupBy("block"))
     return by_block.applyInArrow(
-        lambda block, answered: _passing(block, answered, minhash.percent), "node bigint, component bigint"
+        lambda block, answered: _passing(block, answered, minhash.percent),
+        "node bigint, component bigint, marginal boolean",
     )
 
 
@@ -91,5 +96,7 @@ def _passing(block: pa.Table, answers: pa.Table, percent: int) -> pa.Table:
     nodes, components, sizes, shingles = _entries(block, "nodes", "components", "sizes", "shingles")
     (contested,) = _entries(answers.sort_by("shard"), "contested")
     owners = owners_of(bounds_of(sizes))[contested[np.unique(shingles, return_inverse=True)[1]]]
-    passes = 100 * np.bincount(owners, minlength=len(sizes)) >= percent * sizes
-    return pa.table({"node": nodes[passes], "component": components[passes]})
+    common = np.bincount(owners, minlength=len(sizes))
+    marginal = 100 * common < percent * (2 * sizes - common)
+    texts = pa.table({"node": nodes, "component": components, "marginal": marginal})
+    return texts.filter(100 * common >= percent * sizes)

@@ -6,20 +6,22 @@
 3. Neighbourhoods are cut into bounded slices. A task verifies the candidates of one slice and its hub, and returns
    at most one edge per text. Nearly all neighbourhoods are a single slice, and are then done.
 4. Where a larger one is still not connected, the texts that could have a link to another component meet slice
-   against slice. That rest is small both for a large group of near copies and for texts that only share a passage.
+   against slice. That rest is small for a large group of near copies, for texts that only share a passage, and for
+   texts that fill in one template with words of their own.
 """
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.numbers import total
 from ledgerloom.llm.components import star_components
 from ledgerloom.llm.contested_shingles import linkable_across_components
 from ledgerloom.llm.corpus import spare_name, whole_text, with_fields
 from ledgerloom.llm.minhash import MinHash
 from ledgerloom.llm.scratch import Save, scratch_tables
 from ledgerloom.llm.words import in_pieces
-from ledgerloom.operators.joins import join_group_facts
+from ledgerloom.operators.joins import broadcast_if_small, join_group_facts
 from ledgerloom.parameters import ParameterError
 from ledgerloom.runtime import pin
 
@@ -86,15 +88,18 @@ def drop_near_duplicates(documents: DataFrame, **options: int) -> DataFrame:
     That is the lowest id and, if the id is repeated, its row with the least text. The other columns, read as text,
     break a tie, so a retried task keeps the same row. Rows without an id all stay.
     """
-    dropped, place = spare_name(documents, "dropped"), spare_name(documents, "place")
-    groups = near_duplicate_groups(documents, **options)
-    surplus = groups.where(~F.col("kept")).select(F.col("doc_id").alias(dropped))
-    named = documents.where(F.col("doc_id").isNotNull())
-    named = named.withColumn(place, F.struct("*").dropFields("text").cast("string"))
-    numbered = named.withColumn(place, F.row_number().over(Window.partitionBy("doc_id").orderBy("text", place)))
+    listed, place = spare_name(documents, "listed"), spare_name(documents, "place")
+    groups = near_duplicate_groups(documents, **options).dropna(subset="doc_id")
+    ids = groups.groupBy(F.col("doc_id").alias(listed), "kept").count()
+    # Only these ids need attention. If they are few, the other texts are not shuffled.
+    special = pin(ids.where(~F.col("kept") | (F.col("count") > 1)))
+    named, is_listed = documents.where(F.col("doc_id").isNotNull()), F.col("doc_id") == F.col(listed)
+    single = named.join(broadcast_if_small(special.select(listed)), is_listed, "left_anti")
+    repeated = named.join(broadcast_if_small(special.where("kept").select(listed)), is_listed, "left_semi")
+    repeated = repeated.withColumn(place, F.struct("*").dropFields("text").cast("string"))
+    numbered = repeated.withColumn(place, F.row_number().over(Window.partitionBy("doc_id").orderBy("text", place)))
     once = numbered.where(F.col(place) == 1).drop(place)
-    kept = once.join(surplus, F.col("doc_id") == F.col(dropped), "left_anti")
-    return kept.union(documents.where(F.col("doc_id").isNull()))
+    return single.union(once).union(documents.where(F.col("doc_id").isNull()))
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
@@ -140,23 +145,26 @@ def _undecided(members: DataFrame, stars: DataFrame, texts: DataFrame, minhash:
     crowded = texts.join(members, "node", "left_semi").join(stars, "node", "left")
     labelled = crowded.select("node", F.coalesce("parent", "node").alias("component"), "text")
     able = linkable_across_components(labelled, minhash, save)
-    return members.join(able, "node").select("hub", "node", "weight", "component")
+    return members.join(able, "node").select("hub", "node", "weight", "component", "marginal")
 
 
 def _tiles(members: DataFrame, slice_weight: int) -> DataFrame:
     """Seat the members so that every two slices (``first``, ``second``) of a divided neighbourhood meet.
 
-    The heaviest component has slices of its own, numbered last, and these need not meet each other.
+    A *camp* is a set of members that have no new link among themselves: a component, or, under the label null, the
+    marginal members. The heaviest camp has slices of its own, numbered last, and these need not meet each other.
     """
-    sizes = members.groupBy("hub", "component").agg(F.sum("weight").alias("weight"), F.count("*").alias("members"))
-    main = F.max(F.struct("weight", "members", "component"))
-    others = F.sum("weight") - main["weight"], F.sum("members") - main["members"]
+    camps = F.when(F.col("marginal"), F.array("component", F.lit(None))).otherwise(F.array("component"))
+    sizes = members.withColumn("camp", F.explode(camps)).groupBy("hub", "camp")
+    sizes = sizes.agg(F.sum("weight").alias("weight"), F.count("*").alias("members"))
+    main = F.max(F.struct("weight", "members", "camp"))
+    others = [total(measure, F.col("camp").isNotNull()) - main[measure] for measure in ("weight", "members")]
     plans = sizes.groupBy("hub").agg(
-        main["component"].alias("main"),
+        main["camp"].alias("main"),
         _slices_for(main["weight"], main["members"], slice_weight).alias("main_slices"),
         _slices_for(*others, slice_weight).alias("other_slices"),
     )
-    in_main = F.col("component") == F.col("main")
+    in_main = F.coalesce(F.col("component") == F.col("main"), "marginal")
     main_slices, other_slices = F.col("main_slices"), F.col("other_slices")
     own = F.when(in_main, other_slices + _slice_among(main_slices)).otherwise(_slice_among(other_slices))
     partners = F.sequence(F.lit(0), other_slices + F.when(in_main, 0).otherwise(main_slices) - 1)

@@ -6,6 +6,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
+from ledgerloom.llm import near_duplicates
 from ledgerloom.llm.components import star_components
 from ledgerloom.llm.contested_shingles import linkable_across_components
 from ledgerloom.llm.minhash import MinHash
@@ -93,7 +94,27 @@ def test_only_shingles_that_another_component_holds_keep_a_text_in_play(spark):
     rows = [(1, 1, "a b c d x"), (2, 2, "a b y z"), (3, 2, "c d y z"), (4, 1, "a b c x w"), (5, 5, "z")]
     texts = spark.createDataFrame(rows, "node bigint, component bigint, text string")
     with scratch_tables(spark) as save:
-        assert sorted(linkable_across_components(texts, MinHash(80, 1, 160), save).collect()) == [(1, 1), (5, 5)]
+        passing = linkable_across_components(texts, MinHash(80, 1, 160), save).collect()
+    assert sorted(passing) == [(1, 1, True), (5, 5, False)]
+
+
+def test_texts_that_fill_in_one_template_do_not_all_meet(spark, monkeypatch):
+    template, seats, link_blocks = prose(random.Random(1), 200), [], near_duplicates._link_blocks
+
+    def filled(number, slots):
+        return " ".join(f"own{number}" if place in slots else word for place, word in enumerate(template))
+
+    rows = [(number, filled(number, range(20, 200, 40))) for number in range(300)]
+    rows += [(300, filled(300, range(20, 200, 40)) + " more"), (301, filled(300, range(20, 200, 40)))]
+
+    def counted(seated, *arguments):
+        seats.append(seated.count())
+        return link_blocks(seated, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_link_blocks", counted)
+    groups = near_duplicate_groups(documents_of(spark, rows), 85, slice_weight=10 * LEAST_WEIGHT)
+    assert sorted(map(tuple, groups.collect())) == all_pairs_groups(rows, 85)
+    assert seats[0] > 0 and seats[1] == 0
 
 
 def test_signatures_estimate_similarity():
