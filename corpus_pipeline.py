@@ -1,10 +1,15 @@
 """From raw documents to a training mix, in five stages.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of the corpus tables. All but
-the last return the columns of ``documents``. Null and empty texts pass the filters and are left out of the mix, and an
-empty table stays empty.
+the last return the columns of ``documents``.
+
+Every stage works on whole texts, however long. Null and empty texts pass the filters and are left out of the mix, and
+an empty table stays empty. Rows that repeat an id are judged one by one, until the second stage keeps one of them; rows
+without an id all stay there. Further columns pass through unchanged, whatever they are called.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +20,12 @@ from ledgerloom.llm.near_duplicates import drop_near_duplicates
 from ledgerloom.llm.queries import standing_mix, standing_toxicity_model
 from ledgerloom.llm.secret_scan import mask_secrets, scan_secrets
 from ledgerloom.llm.toxicity import drop_toxic
+from ledgerloom.parameters import ParameterError
 from ledgerloom.runtime import work_folder
 from ledgerloom.sinks.folders import Folder
+from ledgerloom.sources.tables import stamp_of
+
+_INPUT_NOTE = "_input"
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,19 +43,20 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
-def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret, and bring ``n_chars`` up to date where that changed the text."""
+def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str, ledger: str | None = None) -> DataFrame:
+    """Mask every secret, and bring ``n_chars``, if there is one, up to date where that changed the text."""
     spans = spare_name(docs, "secrets")
-    masked = mask_secrets(scan_secrets(docs, name=spans), name=spans)
-    n_chars = F.when(F.size(spans) > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return masked.withColumn("n_chars", n_chars).drop(spans)
+    masked = mask_secrets(scan_secrets(docs, ledger, name=spans), name=spans)
+    if "n_chars" in docs.columns:
+        masked = masked.withColumn("n_chars", F.when(F.size(spans) > 0, F.length("text")).otherwise(F.col("n_chars")))
+    return masked.drop(spans)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document as often as the standing mix asks, with ``copy`` counting from 1."""
+    """Take each document as often as the standing mix asks, counting from 1 in ``copy``, or else in ``_copy``."""
     sized = docs.select("doc_id", "source", word_count().alias("size"), F.struct("*").alias("row"))
     mixed = take_copies(standing_mix(sized))
-    return mixed.select(F.col("row").withField("copy", F.col("copy")).alias("row")).select("row.*")
+    return mixed.select("row.*", F.col("copy").alias(spare_name(docs, "copy")))
 
 
 STAGES = [
@@ -58,18 +68,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, ledger: str | None = None) -> DataFrame:
     """Apply the stages to the folder's ``documents`` and return the mix.
 
     Each stage is published as Parquet in a subfolder of ``output``, by default a new one in the shared folder, and the
-    next stage reads it from there. A run that is given the ``output`` of a stopped one skips the finished stages.
+    next stage reads it from there. A run that is given the ``output`` of a stopped one skips the finished stages, and
+    refuses if the tables have changed since. Runs that share a ``ledger`` scan each text for secrets only once.
     """
     folder = Folder(spark, output or work_folder(spark, "corpus"))
-    docs = read_table(spark, sf_dir, "documents")
+    docs, *others = (read_table(spark, sf_dir, name) for name in ("documents", "labels", "benchmark"))
+    stamp = " ".join(str(stamp_of(table)) for table in (docs, *others))
     for number, (name, stage) in enumerate(STAGES, 1):
         result = folder / f"{number}-{name}"
         if not result.exists():
+            apply = partial(stage, ledger=ledger) if stage is redact_secrets else stage
             with result.publish() as draft:
-                stage(spark, docs, sf_dir).write.parquet(draft.uri)
+                apply(spark, docs, sf_dir).write.parquet(draft.uri)
+                draft.write_note(_INPUT_NOTE, stamp)
+        elif result.read_note(_INPUT_NOTE) != stamp:
+            raise ParameterError(f"{result.uri} was made from other tables; give this run an output of its own")
         docs = spark.read.parquet(result.uri)
     return docs
