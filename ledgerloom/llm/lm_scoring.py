@@ -2,7 +2,7 @@
 
 For each n-gram length, the documents are exploded into n-grams, these are added up into a count table that is
 partitioned by hash, and the table is joined back to them. The joined counts then give a sum per document. A block of
-documents sends each n-gram once, so a very frequent one is not a hot key.
+documents sends each n-gram once, so even the most frequent one takes only one entry for each block.
 """
 
 import math

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 from itertools import groupby
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm import queries
 from ledgerloom.llm.mixing import plan_mix, take_copies
-from tests.llm.corpora import CLASHING, assert_extra_columns_survive
+from tests.llm.corpora import CLASHING, ODD_ROWS, assert_extra_columns_survive, documents_of
 from tests.sample_data import read_table
 
 SIZED = "doc_id bigint, source string, size bigint"
@@ -24,6 +25,28 @@ def assert_near_target(own):
     assert abs(taken - own[0].target) <= max(row.size or 0 for row in own) / 2 + 0.02
 
 
+def rates_by_bisection(own, base, max_copies):
+    def rates(tilt):
+        return [min(base * math.exp(min(tilt * row.size, 50)), max_copies) for row in own]
+
+    low, high = -1.0, 1.0
+    for _ in range(80):
+        middle = (low + high) / 2
+        too_few = math.sumprod(rates(middle), [row.size for row in own]) < own[0].target
+        low, high = (middle, high) if too_few else (low, middle)
+    return rates(low)
+
+
+def test_the_report_sizes_odd_texts_and_takes_nothing_of_wordless_ones(spark, tmp_path):
+    documents_of(spark, ODD_ROWS).withColumn("source", F.lit("a")).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.source_mix(spark, str(tmp_path)).collect()
+    assert Counter((row.doc_id, row.size) for row in rows) == Counter(
+        (doc_id, len((text or "").encode().split())) for doc_id, text in ODD_ROWS
+    )
+    assert all(row.taken in (0, row.size, 2 * row.size) and (row.size or not row.copies) for row in rows)
+    assert_near_target(rows)
+
+
 def test_the_report_shares_out_one_and_a_half_corpora(spark, small_folder):
     sizes = {row["doc_id"]: len(row["text"].encode().split()) for row in read_table(small_folder, "documents")}
     rows = queries.source_mix(spark, small_folder).collect()
@@ -55,6 +78,7 @@ def test_rates_are_tilted_by_size_and_rounded_the_same_way_again(spark, many_par
     assert len(planned) == len(rows) and not any(row.copies for row in planned if row.source == "out" or not row.size)
     for own in by_source(row for row in planned if row.source != "out" and row.size):
         assert sum(row.rate * row.size for row in own) == pytest.approx(own[0].target, rel=1e-5)
+        assert [row.rate for row in own] == pytest.approx(rates_by_bisection(own, 1.0, 3), rel=1e-4)
         tilts = [math.log(row.rate) / row.size for row in own if 0 < row.rate < 3]
         assert min(tilts) == pytest.approx(max(tilts), rel=1e-6) and tilts[0] != 0
         assert all(row.copies in (math.floor(row.rate), math.ceil(row.rate)) and row.copies <= 3 for row in own)

@@ -1,6 +1,7 @@
 """The standing reports against SQL and on empty tables, and the pipeline on planted cases."""
 
 import random
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerloom.llm import queries, statements
+from ledgerloom.parameters import ParameterError
 from ledgerloom.runtime import run_together
+from ledgerloom.sinks.batches import BatchLog
 from tests.comparison import assert_matches_sql
 from tests.llm.corpora import ODD_ROWS, assert_extra_columns_survive, documents_of, prose
 
@@ -63,7 +66,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     for name, table in tables.items():
         table.write.parquet(f"{tmp_path}/{name}.parquet")
 
-    mix = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").collect()
+    ledger = BatchLog(spark, f"{tmp_path}/ledger")
+    mix = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out", ledger.folder.uri).collect()
     stages = [spark.read.parquet(str(path)) for path in sorted((tmp_path / "out").iterdir())[:-1]]
     assert all(stage.dtypes == documents.dtypes for stage in stages)
     ids = [{row.doc_id for row in stage.collect()} for stage in [documents, *stages]]
@@ -73,3 +77,16 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     assert {row.doc_id for row in mix} <= ids[-1] - {9001, 9002, 9003} and {row["copy"] for row in mix} == {1, 2}
     assert_extra_columns_survive(mix)
     assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").count() == len(mix)
+
+    own_names = {name: F.lit(name) for name in ("copy", "size", "secrets", "matches", "items")}
+    clashing = stages[2].drop("n_chars").withColumns(own_names)
+    redact = partial(corpus_pipeline.redact_secrets, ledger=ledger.folder.uri)
+    for stage in (corpus_pipeline.remove_contaminated, redact, corpus_pipeline.mix_sources):
+        result = stage(spark, clashing, str(tmp_path))
+        assert [name for name in result.columns if name != "_copy"] == clashing.columns
+        assert result.select(*own_names).distinct().collect() == [tuple(own_names)]
+    assert ledger.numbers() == [1]
+
+    documents.limit(1).write.mode("append").parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(ParameterError):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
