@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import ColumnOrName
@@ -13,13 +13,15 @@ LARGEST_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_HASHED_ROW = 64
 
 
-def broadcast_if_small(keys: DataFrame) -> DataFrame:
+def broadcast_if_small(keys: DataFrame, row_bytes: Column | None = None) -> DataFrame:
     """Compute a table of keys, measure it, and mark it for broadcast if it is small. Otherwise joins shuffle it.
 
-    Adaptive execution would find out as well, but only after it has begun to shuffle the other, wide side.
+    Adaptive execution would find out as well, but only after it has begun to shuffle the other, wide side. A row is
+    measured as text, unless ``row_bytes`` says how large it is.
     """
     keys = pin(keys)
-    size = keys.agg(F.sum(F.octet_length(F.concat_ws("", *keys.columns)) + _BYTES_PER_HASHED_ROW)).first()[0]
+    row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) if row_bytes is None else row_bytes
+    size = keys.agg(F.sum(row_bytes + _BYTES_PER_HASHED_ROW)).first()[0]
     return F.broadcast(keys) if (size or 0) <= LARGEST_BROADCAST_BYTES else keys
 
 
