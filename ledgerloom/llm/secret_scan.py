@@ -16,10 +16,12 @@ from ledgerloom.functions.columns import or_empty, record
 from ledgerloom.llm.corpus import attach_texts, content_digest, whole_text, with_facts_by_digest
 from ledgerloom.llm.scratch import scratch_tables
 from ledgerloom.llm.spans import find_matches, mask_spans
+from ledgerloom.operators.joins import broadcast_if_small
 from ledgerloom.runtime import work_folder
 from ledgerloom.sinks.batches import BatchLog
 
 LEDGER_SCHEMA = "digest binary, rules array<string>, findings array<struct<rule: string, start: int, end: int>>"
+_SPAN_BYTES = 56
 
 
 @dataclass(frozen=True)
@@ -78,6 +80,8 @@ def scan_secrets(
             findings = F.concat(*[_findings(rule) for rule in rules]).alias("findings")
             log.append(attach_texts(unseen, versions, whole_text()).select("digest", "rules", findings))
     by_blob = _current_findings(log.read(LEDGER_SCHEMA), rules).toDF("digest", name)
+    # Most blobs are clean, so the findings can usually come to the texts, which are then not shuffled again.
+    by_blob = broadcast_if_small(by_blob, _SPAN_BYTES * (F.size(name) + 1))
     return with_facts_by_digest(versions, whole_text(), by_blob).withColumn(name, or_empty(name))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.secret_scan import LEDGER_SCHEMA, scan_secrets
 from ledgerloom.llm.token_counts import CACHE_SCHEMA, count_tokens, tokenizer_file
+from ledgerloom.operators import joins
 from ledgerloom.sinks.batches import BatchLog
 from tests.llm.corpora import plan_of
 from tests.sample_data import EAGER_SKEW_SPLITS, settings
@@ -34,7 +35,10 @@ def test_token_counts_reach_the_copies_in_several_tasks(spark, documents, tmp_pa
     assert BatchLog(spark, str(tmp_path)).read(CACHE_SCHEMA).count() == DISTINCT_TEXTS
 
 
-def test_secrets_reach_the_copies_in_several_tasks(spark, documents, tmp_path):
+def test_secrets_that_are_too_many_to_broadcast_reach_the_copies_in_several_tasks(
+    spark, documents, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(joins, "LARGEST_BROADCAST_BYTES", 1_000)
     rows = collect_with_a_split_join(scan_secrets(documents, str(tmp_path)))
     assert [row.secrets for row in rows] == [[(0, 19, "assign")]] * ROWS
     assert BatchLog(spark, str(tmp_path)).read(LEDGER_SCHEMA).count() == DISTINCT_TEXTS
