@@ -19,11 +19,11 @@ from ledgerloom.llm.components import star_components
 from ledgerloom.llm.contested_shingles import linkable_across_components
 from ledgerloom.llm.corpus import spare_name, whole_text, with_fields
 from ledgerloom.llm.minhash import MinHash
-from ledgerloom.llm.scratch import Save, scratch_tables
+from ledgerloom.llm.scratch import SMALL_BATCHES, Save, scratch_tables
 from ledgerloom.llm.words import in_pieces
 from ledgerloom.operators.joins import broadcast_if_small, join_group_facts
 from ledgerloom.parameters import ParameterError
-from ledgerloom.runtime import pin
+from ledgerloom.runtime import pin, session_settings
 
 # However short its text, a member weighs this many shingles, which bounds the members of a slice too.
 LEAST_WEIGHT = 1_024
@@ -50,7 +50,7 @@ def near_duplicate_groups(
 
     corpus = documents.select(F.col("doc_id").cast("bigint").alias("node"), whole_text().alias("text"))
     spark = documents.sparkSession
-    with scratch_tables(spark) as save:
+    with session_settings(spark, SMALL_BATCHES), scratch_tables(spark) as save:
         sketches = save(with_fields(corpus, sketch("text")).drop("text"))
         # Shuffles are sized for text. A table of ids with a file for each of their partitions is mostly overhead.
         id_files = max(len(sketches.inputFiles()) // _SPLITS_PER_ID_FILE, spark.sparkContext.defaultParallelism)

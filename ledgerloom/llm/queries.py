@@ -15,10 +15,10 @@ from ledgerloom.llm.mixing import plan_mix, repeating_weights
 from ledgerloom.llm.near_duplicates import near_duplicate_groups
 from ledgerloom.llm.neighbours import find_neighbours
 from ledgerloom.llm.personal_data import RECOGNIZERS, find_personal_data
-from ledgerloom.llm.scratch import scratch_tables
+from ledgerloom.llm.scratch import SMALL_BATCHES, scratch_tables
 from ledgerloom.llm.secret_scan import GENERIC_RULES, scan_secrets
 from ledgerloom.llm.spans import list_spans
-from ledgerloom.llm.token_alignment import SMALL_BATCHES, align_tokens, score_links
+from ledgerloom.llm.token_alignment import align_tokens, score_links
 from ledgerloom.llm.token_counts import count_tokens, tokenizer_file
 from ledgerloom.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
 from ledgerloom.runtime import pin, session_settings

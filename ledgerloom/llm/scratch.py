@@ -11,6 +11,11 @@ from ledgerloom.sinks.folders import Folder
 
 type Save = Callable[[DataFrame], DataFrame]
 
+# For jobs that read or write rows with lists many times the size of a text. Spark's own batches would fill the memory.
+SMALL_BATCHES = {
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 # A written table needs none of the shuffles that led to it, so their files can go at once.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 

@@ -21,11 +21,6 @@ from ledgerloom.parameters import ParameterError
 
 # A link is one number: the A id shifted left by this many bits, plus the B id.
 ID_BITS = 32
-# The lists of a row are many times the size of its text, so jobs that read or write them should take smaller batches.
-SMALL_BATCHES = {
-    "spark.sql.parquet.columnarReaderBatchSize": "256",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
-}
 
 _ALIGNMENT = (
     "a_ids array<int>, b_ids array<int>, a_cuts array<int>, b_cuts array<int>, groups string, links array<bigint>"
