@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.corpus import spare_name, whole_text, with_fields
 from ledgerloom.llm.ftrl import Example, Ftrl, sigmoid
 from ledgerloom.llm.samples import sample_keys
-from ledgerloom.llm.scratch import scratch_tables
+from ledgerloom.llm.scratch import SMALL_BATCHES, scratch_tables
 from ledgerloom.llm.words import AT_PUNCTUATION, Words, gram_hashes, in_pieces, owners_of, piece_ranges, split_words
+from ledgerloom.runtime import session_settings
 
 THRESHOLD = 0.5
 BUCKET_BITS = 26
@@ -67,7 +68,7 @@ def fit_toxicity(
     chosen = labelled.join(sample_keys(labelled, "doc_id", max_examples), "doc_id")
     chosen = chosen.groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
     texts = documents.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-    with scratch_tables(documents.sparkSession) as save:
+    with session_settings(documents.sparkSession, SMALL_BATCHES), scratch_tables(documents.sparkSession) as save:
         examples = save(texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")))
         count, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
         if not count:
@@ -157,12 +158,12 @@ def _score(texts: pa.Array, model: ToxicityModel, sieve: np.ndarray) -> pa.Array
 
 
 def _candidates(examples: DataFrame, prior: float, shortest_text: int, l1: float) -> DataFrame:
-    """The buckets that can get a weight, each with the ``scale`` of its values.
+    """The buckets that are worth learning, each with the ``scale`` of its values.
 
     The scale is how unevenly a bucket falls on the two classes (Wang and Manning, 2012). Without it, common words
     explain the toxic examples away before the rare words that mark them have been learned. What a single example has
-    cannot be told from noise. And a gradient is smaller than its input, so a bucket whose inputs add up to no more
-    than ``l1`` would keep the weight 0 anyway.
+    cannot be told from noise. Nor is a bucket kept whose gradient over the whole sample, before anything but the
+    ``prior`` is known, does not overcome ``l1``.
     """
 
     def entries_by_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,7 +184,7 @@ def _candidates(examples: DataFrame, prior: float, shortest_text: int, l1: float
         places = np.flatnonzero(np.add(*holders.T) > 1)
         clean, toxic = holders[places].T
         scales = np.abs(np.log((toxic / prior + _RATIO_SMOOTHING) / (clean / (1 - prior) + _RATIO_SMOOTHING)))
-        able = scales * np.add(*steps[places].T) / _VALUE_STEPS > l1
+        able = scales * np.abs(steps[places] @ [prior, prior - 1]) / _VALUE_STEPS > l1
         yield pa.record_batch({"bucket": key[0].as_py() << _RANGE_BITS | places[able], "scale": scales[able]})
 
     entries = examples.mapInArrow(entries_by_range, "range bigint, entries binary")

@@ -82,15 +82,19 @@ def test_neither_partitions_nor_the_bytes_of_very_long_texts_change_the_model(sp
 
 
 def plain_ftrl(examples, epochs, learner):
-    """The published algorithm on dictionaries, over every feature that two examples have. Key None is the bias."""
+    """The published algorithm on dictionaries, over the features that pass the screening. Key None is the bias."""
     prior = (sum(label for _, label in examples) + 1) / (len(examples) + 2)
     clean, toxic = (Counter(key for row, label in examples if label == wanted for key in row) for wanted in (0, 1))
     scales = {
         key: abs(math.log((toxic[key] / prior + 10) / (clean[key] / (1 - prior) + 10)))
         for key, holders in (clean + toxic).items()
         if holders > 1
-    } | {None: 1.0}
-    z, n = defaultdict(float), defaultdict(float)
+    }
+    first_gradient, z, n = defaultdict(float), defaultdict(float), defaultdict(float)
+    for row, label in examples:
+        for key, value in row.items():
+            first_gradient[key] += (prior - label) * math.ceil(64 * value) / 64
+    scales = {key: scale for key, scale in scales.items() if scale * abs(first_gradient[key]) > learner.l1} | {None: 1}
 
     def weight(key, l1):
         excess = max(abs(z[key]) - (0 if key is None else l1), 0)
