@@ -25,7 +25,7 @@ _DOCUMENT = -1
 _INT64 = np.iinfo(np.int64)
 
 # From term frequencies and length norms to what one unit of a term's weight adds to the score.
-type Gain = Callable[[np.ndarray, np.ndarray], np.ndarray]
+Gain = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 class TermVectors(NamedTuple):

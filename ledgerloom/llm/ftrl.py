@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 
 # The columns that an example has, its inputs there, and its label.
-type Example = tuple[np.ndarray, np.ndarray, int]
+Example = tuple[np.ndarray, np.ndarray, int]
 
 
 def sigmoid(margin: np.ndarray | float) -> np.ndarray:

@@ -22,6 +22,10 @@ REPORTS = [
 SECONDS_BEFORE_LOSSES = (2, 3, 5)
 
 
+def up_to_rounding(row):
+    return tuple(pytest.approx(value, rel=1e-12) if isinstance(value, float) else value for value in row)
+
+
 def test_results_survive_lost_shuffle_output(spark, tiny_folder):
     environment, finished = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
 
@@ -36,7 +40,7 @@ def test_results_survive_lost_shuffle_output(spark, tiny_folder):
     undisturbed, thread = results(), threading.Thread(target=lose_outputs)
     thread.start()
     try:
-        assert results() == [[pytest.approx(row, rel=1e-12) for row in rows] for rows in undisturbed]
+        assert results() == [list(map(up_to_rounding, rows)) for rows in undisturbed]
     finally:
         finished.set()
         thread.join()
