@@ -142,6 +142,9 @@ class _Lister(DataSourceStreamReader):
     def _arrivals(self, subfolder: str, mark: int, share: int, shares: int) -> Iterator[str]:
         store, root = open_store(self._url)
         path = f"{root}/{subfolder}".removesuffix("/")
+        # A subfolder may have been cleared away. A missing inbox is an error, or its files would be passed over.
+        if [entry.type for entry in store.get_file_info([root, path])] == [fs.FileType.Directory, fs.FileType.NotFound]:
+            return
         if not isinstance(store, fs.LocalFileSystem):
             yield from (name for name in _names(store, path, fs.FileType.File) if name.endswith(".json"))
             return

@@ -74,6 +74,11 @@ def test_only_changed_subfolders_are_listed_and_one_that_is_moved_in_is_read_who
     (tmp_path / "prepared").rename(root / "west")
     assert poller.poll() == ["west/prepared.json"]
     assert {task.value[0] for task in poller.tasks} == {"west"}
+    (root / "west").rename(tmp_path / "cleared")
+    assert list(poller.reader.read(poller.tasks[0])) == []
+    root.rename(tmp_path / "unmounted")
+    with pytest.raises(FileNotFoundError):
+        list(poller.reader.read(poller.tasks[0]))
 
 
 def test_a_store_without_arrival_times_offers_every_name(tmp_path, monkeypatch):
