@@ -1,11 +1,12 @@
 """Stupid-backoff scores (Brants et al., 2007), computed with joins instead of a model in memory.
 
-For each n-gram length, the documents are exploded into n-grams, these are added up into a count table that is
+For each n-gram length, the documents are exploded into rows of n-grams, these are added up into a count table that is
 partitioned by hash, and the table is joined back to them. The joined counts then give a sum per document. A block of
-documents sends each n-gram once, so even the most frequent one takes only one entry for each block.
+documents sends each n-gram once, so even the most frequent one takes only one row for each block.
 """
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,15 +14,13 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.corpus import whole_text
 from ledgerloom.llm.ngram_blocks import (
     BLOCKS,
-    COUNT_TABLE,
-    GRAMS,
-    JOINED_COUNTS,
-    SCORES,
-    add_counts,
+    GRAM_LISTS,
+    KNOWN_SLOTS,
+    WORD_LISTS,
+    bundle_by_block,
     encode_blocks,
-    explode_grams,
-    join_counts,
-    score_block,
+    list_grams,
+    longest_known,
 )
 from ledgerloom.llm.scratch import scratch_tables
 from ledgerloom.operators.joins import union_all
@@ -35,7 +34,8 @@ def stupid_backoff_scores(
     order: int = 3,
     backoff: float = 0.4,
     block_bytes: int = 6 * 2**20,
-    shard_words: int = 3_000_000,
+    shard_words: int = 1_000_000,
+    sweeps: int = 2,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_words``, ``n_unknown``, ``n_backoffs``, ``log10_score``, ``perplexity``.
 
@@ -46,9 +46,14 @@ def stupid_backoff_scores(
     The counts are those of all of ``model_corpus``. Without it, each row is scored by the counts of all other rows,
     since no n-gram would be unknown to a model that has seen the text itself; a repeated row counts for its twin. A
     null or empty text scores 0 and has a null perplexity. Other columns are left out.
+
+    A partition takes the n-grams of about ``shard_words`` words. Those of two or more words are counted and joined in
+    ``sweeps`` ranges of hashes, one after another, which divides the shuffle's disk space. Neither changes a score.
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ParameterError(f"Expected an order of at least 1 and a backoff in (0, 1], got {order} and {backoff}")
+    if sweeps < 1:
+        raise ParameterError(f"sweeps must be at least 1, got {sweeps}")
     spark, leave_own_out = documents.sparkSession, model_corpus is None
     with scratch_tables(spark) as save:
         scored = counted = save(_blocks(documents, block_bytes))
@@ -56,21 +61,20 @@ def stupid_backoff_scores(
             counted = save(_blocks(model_corpus.withColumn("doc_id", F.lit(None)), block_bytes))
         total_words = _words_in(counted)
         most_words = total_words if leave_own_out else max(total_words, _words_in(scored))
-        shards = max(math.ceil(most_words / shard_words), spark.sparkContext.defaultParallelism)
+        shards = max(math.ceil(most_words / sweeps / shard_words), spark.sparkContext.defaultParallelism)
 
-        parts = []
-        for length in range(1, order + 1):
-            grams = _exploded(scored, length, shards)
-            # An n-gram that occurs once is known to no other row, so the table of the rows themselves can do without.
-            table = _count_table(grams, 2) if leave_own_out else _count_table(_exploded(counted, length, shards), 1)
-            parts.append(save(_joined(grams, table, shards).withColumn("length", F.lit(length))))
+        def known_slots(length: int, sweep: int, of: int) -> DataFrame:
+            explode = partial(_exploded, length=length, sweep=sweep, sweeps=of, shards=shards)
+            joined = _own_counts(explode(scored)) if leave_own_out else _counts_in(explode(scored), explode(counted))
+            return save(joined.mapInArrow(bundle_by_block, KNOWN_SLOTS).withColumn("length", F.lit(length)))
 
+        parts = [known_slots(1, 0, 1)]
+        parts += [known_slots(length, sweep, sweeps) for length in range(2, order + 1) for sweep in range(sweeps)]
         by_block = scored.groupBy("block").cogroup(union_all(parts).groupBy("block"))
-        scores = pin(
-            by_block.applyInArrow(
-                lambda block, joined: score_block(block, joined, order, backoff, total_words, leave_own_out), SCORES
-            )
+        words = by_block.applyInArrow(
+            lambda block, known: longest_known(block, known, order, total_words, leave_own_out), WORD_LISTS
         )
+        scores = pin(_summed(words, order, backoff))
     return scores.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))
 
 
@@ -85,17 +89,40 @@ def _words_in(blocks: DataFrame) -> int:
     return blocks.agg(F.sum("n_words")).first()[0] or 0
 
 
-def _exploded(blocks: DataFrame, length: int, shards: int) -> DataFrame:
-    """The n-grams, each shard in a partition of its own. Counting and joining read the same shuffle."""
-    grams = blocks.drop("doc_ids").mapInArrow(lambda batches: explode_grams(batches, length, shards), GRAMS)
-    return grams.repartitionById(shards, "shard")
+def _exploded(blocks: DataFrame, length: int, sweep: int, sweeps: int, shards: int) -> DataFrame:
+    """A row for each ``gram`` of each block, with its ``slot`` and its ``uses`` there, partitioned by the n-gram."""
+    lists = blocks.drop("doc_ids").mapInArrow(lambda batches: list_grams(batches, length, sweep, sweeps), GRAM_LISTS)
+    entries, entry = lists.select("*", F.posexplode("grams").alias("entry", "gram")), F.col("entry")
+    slot, uses = (F.col("first_slot") + entry).alias("slot"), F.col("uses")[entry].alias("uses")
+    return entries.select("gram", "block", slot, uses).repartition(shards, "gram")
+
 
+def _counts_in(grams: DataFrame, model_grams: DataFrame) -> DataFrame:
+    """The ``count`` of each slot that the model knows. Both sides are partitioned alike, so neither moves again."""
+    table = model_grams.groupBy("gram").agg(F.sum("uses").alias("count"))
+    return grams.join(table.hint("shuffle_hash"), "gram").select("block", "slot", "count")
 
-def _count_table(grams: DataFrame, least_count: int) -> DataFrame:
-    return grams.groupBy("shard").applyInArrow(lambda shard: add_counts(shard, least_count), COUNT_TABLE)
 
+def _own_counts(grams: DataFrame) -> DataFrame:
+    """Like ``_counts_in`` with the n-grams as their own model, less those that occur once and so in no other row.
 
-def _joined(grams: DataFrame, count_table: DataFrame, shards: int) -> DataFrame:
-    """The counts go to the partitions that already hold the n-grams, so the larger side does not move again."""
-    counts = count_table.repartitionById(shards, "shard")
-    return grams.groupBy("shard").cogroup(counts.groupBy("shard")).applyInArrow(join_counts, JOINED_COUNTS)
+    Spark shares a shuffle only between readers of the same columns, which is why each side names all four.
+    """
+    table = grams.groupBy("gram").agg(F.sum("uses").alias("count"), F.expr("count(block, slot)").alias("slots"))
+    repeated = table.where(F.greatest("slots", "count") > 1)
+    joined = grams.join(repeated.hint("shuffle_hash"), "gram")
+    return joined.select("block", "slot", F.greatest("uses", "count").alias("count"))
+
+
+def _summed(word_lists: DataFrame, order: int, backoff: float) -> DataFrame:
+    words = word_lists.select("*", F.posexplode_outer("counts").alias("position", "count"))
+    position, count = F.col("position"), F.col("count")
+    context, backoffs = F.col("contexts")[position], F.least(position + 1, F.lit(order)) - F.col("matched")[position]
+    frequency = F.when(count > 0, count / context).otherwise(1 / (context + 1))
+    sums = words.groupBy("block", "row", "doc_id").agg(
+        F.count(count).alias("n_words"),
+        F.count_if(count == 0).alias("n_unknown"),
+        F.sum(backoffs).alias("n_backoffs"),
+        F.sum(F.log10(frequency) + backoffs * math.log10(backoff)).alias("log10_score"),
+    )
+    return sums.drop("block", "row").fillna(0, ["n_backoffs", "log10_score"])

@@ -1,8 +1,7 @@
-"""The steps of language-model scoring that run inside a task.
+"""Getting from texts to n-grams, and from their counts back to the words, inside a task.
 
-A *block* is a few megabytes of whole documents, and a *shard* is a range of 64-bit n-gram hashes. The n-grams that a
-block has in a shard travel as one row of packed columns, because a row for each would be several times the size of
-the text.
+A *block* is a few megabytes of whole documents. It lists each of its n-grams once, as a 64-bit hash, and the place in
+that list is the n-gram's *slot*.
 """
 
 from collections.abc import Iterable, Iterator
@@ -10,29 +9,13 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
+from ledgerloom.llm.packing import pack, unpack
 from ledgerloom.llm.words import AT_SPACES, bounds_of, gram_hashes, owners_of, piece_ranges, run_starts, split_words
 
 BLOCKS = "doc_ids array<bigint>, n_words bigint, lengths binary, vocabulary binary, codes binary"
-GRAMS = "block bigint, shard int, grams binary, counts binary"
-COUNT_TABLE = "shard int, grams binary, counts binary"
-JOINED_COUNTS = "block bigint, shard int, counts binary"
-SCORES = "doc_id bigint, n_words bigint, n_unknown bigint, n_backoffs bigint, log10_score double"
-
-
-def pack(values: np.ndarray) -> bytes:
-    """Non-negative integers, compressed byte plane by byte plane, where small and sorted values shrink most."""
-    width = max((int(values.max(initial=0)).bit_length() + 7) // 8, 1)
-    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
-    return len(values).to_bytes(4) + bytes([width]) + pa.compress(planes, "zstd", asbytes=True)
-
-
-def unpack(packed: bytes) -> np.ndarray:
-    """The values that were packed, as unsigned 64-bit integers."""
-    count, width = int.from_bytes(packed[:4]), packed[4]
-    planes = np.frombuffer(pa.decompress(packed[5:], count * width, "zstd"), np.uint8)
-    values = np.zeros((count, 8), np.uint8)
-    values[:, :width] = planes.reshape(width, count).T
-    return values.view("<u8").reshape(count)
+GRAM_LISTS = "block bigint, first_slot int, grams array<bigint>, uses array<int>"
+KNOWN_SLOTS = "block bigint, slots binary, counts binary"
+WORD_LISTS = "block bigint, row int, doc_id bigint, counts array<bigint>, contexts array<bigint>, matched array<int>"
 
 
 def _unpack_all(cells: Iterable[pa.BinaryScalar]) -> np.ndarray:
@@ -61,83 +44,76 @@ def encode_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterat
             )
 
 
-def explode_grams(batches: Iterator[pa.RecordBatch], length: int, shards: int) -> Iterator[pa.RecordBatch]:
-    """Turn blocks into ``GRAMS``: their distinct n-grams of one length, ascending, with how often each occurs."""
-    shard_starts = np.arange(shards, dtype=np.uint64) * np.uint64((2**64 - 1) // shards)
+def list_grams(batches: Iterator[pa.RecordBatch], length: int, sweep: int, sweeps: int) -> Iterator[pa.RecordBatch]:
+    """Turn blocks into ``GRAM_LISTS``: their n-grams in one of ``sweeps`` ranges of hashes, and the uses of each."""
+    range_starts = np.arange(sweeps, dtype=np.uint64) * np.uint64((2**64 - 1) // sweeps)
     for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
         hashes, bounds = _words_of(block)
-        grams, counts = np.unique(gram_hashes(hashes, owners_of(bounds), range(length))[0], return_counts=True)
-        cuts = np.append(np.searchsorted(grams, shard_starts), len(grams))
-        used = np.flatnonzero(np.diff(cuts)).astype(np.int32)
-        parts = [slice(cuts[shard], cuts[shard + 1]) for shard in used]
-        if parts:
-            yield pa.record_batch(
-                {
-                    "block": pa.repeat(block["block"][0], len(parts)),
-                    "shard": used,
-                    "grams": [pack(grams[part]) for part in parts],
-                    "counts": [pack(counts[part]) for part in parts],
-                }
-            )
+        grams, uses = np.unique(gram_hashes(hashes, owners_of(bounds), range(length))[0], return_counts=True)
+        first, end = np.append(np.searchsorted(grams, range_starts), len(grams))[sweep : sweep + 2]
+        yield pa.record_batch(
+            {
+                "block": block["block"],
+                "first_slot": pa.array([first], pa.int32()),
+                "grams": pa.ListArray.from_arrays([0, end - first], grams[first:end].view(np.int64)),
+                "uses": pa.ListArray.from_arrays([0, end - first], uses[first:end].astype(np.int32)),
+            }
+        )
+
+
+def bundle_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn a partition of rows (``block``, ``slot``, ``count``) into ``KNOWN_SLOTS``, which are far smaller to send."""
+    if not (batches := [batch for batch in batches if len(batch)]):
+        return
+    blocks, slots, counts = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
+    order = np.argsort(blocks, kind="stable")
+    bundles = np.split(order, np.flatnonzero(run_starts(blocks[order]))[1:])
+    yield pa.record_batch(
+        {
+            "block": [blocks[rows[0]] for rows in bundles],
+            "slots": [pack(slots[rows]) for rows in bundles],
+            "counts": [pack(counts[rows]) for rows in bundles],
+        }
+    )
+
 
+def longest_known(block: pa.Table, known: pa.Table, order: int, total_words: int, leave_own_out: bool) -> pa.Table:
+    """Turn a block and its ``KNOWN_SLOTS`` of every ``length`` into ``WORD_LISTS``.
 
-def add_counts(shard: pa.Table, least_count: int) -> pa.Table:
-    """Turn the ``GRAMS`` of one shard into its row of the ``COUNT_TABLE``."""
-    grams = _unpack_all(shard["grams"])
-    order = np.argsort(grams, kind="stable")
-    grams = grams[order]
-    starts = np.flatnonzero(run_starts(grams))
-    counts = np.add.reduceat(_unpack_all(shard["counts"])[order], starts)
-    kept = counts >= least_count
-    return pa.table({"shard": shard["shard"][:1], "grams": [pack(grams[starts[kept]])], "counts": [pack(counts[kept])]})
-
-
-def join_counts(asked: pa.Table, count_table: pa.Table) -> pa.Table:
-    """Left-join the ``GRAMS`` of one shard to its count table. Counts keep the order of their n-grams; a miss is 0."""
-    known = _unpack_all(count_table["grams"])
-    padded, counts = (np.append(values, np.uint64(0)) for values in (known, _unpack_all(count_table["counts"])))
-    answers = []
-    for cell in asked["grams"]:
-        grams = unpack(cell.as_py())
-        places = np.searchsorted(known, grams)
-        answers.append(pack(counts[places] * (padded[places] == grams)))
-    return asked.select(["block", "shard"]).append_column("counts", pa.array(answers, pa.binary()))
-
-
-def score_block(
-    block: pa.Table, joined: pa.Table, order: int, backoff: float, total_words: int, leave_own_out: bool
-) -> pa.Table:
-    """Turn a block and its ``JOINED_COUNTS`` of every ``length`` into ``SCORES``."""
+    For each word these give the length of the longest known n-gram that ends in it, the count of that n-gram, and the
+    count of its context. An unknown word has 0, 0 and the number of words counted.
+    """
     hashes, bounds = _words_of(block)
     owners, lengths = owners_of(bounds), np.diff(bounds)
-    context_counts = (total_words - lengths * leave_own_out)[owners]
-    frequency, matched = 1 / (context_counts + 1), np.zeros(len(hashes), np.int64)
-    joined = joined.sort_by("shard")
+    contexts = shorter = (total_words - lengths * leave_own_out)[owners]
+    counts, matched = np.zeros(len(hashes), np.int64), np.zeros(len(hashes), np.int32)
     for length in range(1, order + 1):
         grams, starts = gram_hashes(hashes, owners, range(length))
-        by_gram = np.argsort(grams, kind="stable")
-        starts, is_new = starts[by_gram], run_starts(grams[by_gram])
-        answers = joined["counts"].filter(joined["length"].to_numpy() == length)
-        found = _unpack_all(answers).astype(np.int64)[np.cumsum(is_new) - 1]
+        by_gram, is_new = _group_equal(grams)
+        starts, answers = starts[by_gram], known.filter(known["length"].to_numpy() == length)
+        by_slot, by_word = np.zeros(len(grams), np.int64), np.zeros(len(hashes), np.int64)
+        by_slot[_unpack_all(answers["slots"])] = _unpack_all(answers["counts"])
+        found = by_slot[np.cumsum(is_new) - 1]
         if leave_own_out:
             in_document = np.cumsum(is_new | run_starts(owners[starts]))
             found -= np.bincount(in_document)[in_document]
-        counts = np.zeros(len(hashes), np.int64)
-        counts[starts + length - 1] = found
-        seen = counts > 0
-        frequency[seen], matched[seen] = counts[seen] / context_counts[seen], length
-        context_counts = np.roll(counts, 1)
-    backoffs = np.minimum(np.arange(len(hashes)) - bounds[owners] + 1, order) - matched
-
-    def per_document(values: np.ndarray) -> np.ndarray:
-        return np.bincount(owners, values, len(lengths)).astype(np.float64)
-
+        by_word[starts + length - 1] = found
+        seen = by_word > 0
+        counts, contexts = np.where(seen, by_word, counts), np.where(seen, shorter, contexts)
+        matched[seen], shorter = length, np.roll(by_word, 1)
+    lists = {"counts": counts, "contexts": contexts, "matched": matched}
     return pa.table(
         {
+            "block": pa.repeat(block["block"][0], len(lengths)),
+            "row": np.arange(len(lengths), dtype=np.int32),
             "doc_id": block["doc_ids"][0].values,
-            "n_words": lengths,
-            "n_unknown": per_document(matched == 0).astype(np.int64),
-            "n_backoffs": per_document(backoffs).astype(np.int64),
-            "log10_score": per_document(np.log10(frequency) + backoffs * np.log10(backoff)),
+            **{name: pa.ListArray.from_arrays(bounds.astype(np.int32), values) for name, values in lists.items()},
         }
     )
+
+
+def _group_equal(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of the n-grams, and where in it a new one begins. Two plain sorts beat numpy's stable one."""
+    order = np.argsort(grams)
+    is_new = run_starts(grams[order])
+    return np.sort(np.cumsum(is_new) << 32 | order) & (2**32 - 1), is_new

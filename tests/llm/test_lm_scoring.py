@@ -7,8 +7,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from ledgerloom.llm import lm_scoring
 from ledgerloom.llm.lm_scoring import stupid_backoff_scores
-from ledgerloom.llm.ngram_blocks import pack, unpack
+from ledgerloom.llm.packing import pack, unpack
 from tests.llm.corpora import ODD_ROWS, documents_of, prose
 
 
@@ -58,6 +59,20 @@ def test_rows_can_be_scored_by_another_corpus(spark):
     assert tuple(row) == pytest.approx((1, 5, 1, 5, math.log10(probability), probability**-0.2))
 
 
+def test_counting_and_joining_share_one_shuffle(spark, monkeypatch):
+    own_counts, plans = lm_scoring._own_counts, []
+
+    def watched(grams):
+        joined = own_counts(grams)
+        assert joined.collect()
+        plans.append(joined._jdf.queryExecution().executedPlan().executedPlan().toString())
+        return joined
+
+    monkeypatch.setattr(lm_scoring, "_own_counts", watched)
+    stupid_backoff_scores(documents_of(spark, corpus(3)), order=2)
+    assert len(plans) == 3 and all("ShuffledHashJoin" in plan and "ReusedExchange" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("values", [[], [0], [255, 256], [2**64 - 1, 3]])
 def test_packing_is_lossless(values):
     assert unpack(pack(np.array(values, np.uint64))).tolist() == values
