@@ -1,7 +1,7 @@
 """Finding benchmark passages in training documents with suffix arrays.
 
 Each task builds suffix arrays over shards of whole documents and searches them for every suffix of every benchmark
-item, so the corpus is never shuffled. Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in
+item, so the search shuffles no text. Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in
 lower case. Words are compared as they are, not by a hash.
 """
 
@@ -15,19 +15,24 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.columns import or_empty, record
-from ledgerloom.llm.corpus import content_digest, spare_name, whole_text, with_facts_by_digest, with_fields
-from ledgerloom.llm.scratch import scratch_tables
-from ledgerloom.llm.suffix_array import NO_WORD, Matches, longest_matches
+from ledgerloom.functions.columns import record
+from ledgerloom.llm.corpus import content_digest, whole_text, with_facts_by_digest, with_fields
+from ledgerloom.llm.packing import pack, unpack
+from ledgerloom.llm.scratch import SMALL_BATCHES, scratch_tables
+from ledgerloom.llm.suffix_array import NO_WORD, Matches, longest_matches, sort_suffixes
 from ledgerloom.llm.words import AT_PUNCTUATION, Words, piece_ranges, ranges_of, run_starts, slots_of, split_words
 from ledgerloom.operators.joins import union_all
 from ledgerloom.parameters import ParameterError
-from ledgerloom.runtime import pin
+from ledgerloom.runtime import pin, session_settings
 
 SHARD_BYTES = 4 * 2**20
 _ITEMS_AT_ONCE = 2**19
 _LISTS = ("matches", "items")
 _MATCH = "struct<start: bigint, length: bigint, item_id: string, item_start: bigint>"
+_FINDS = f"n_words bigint, matches array<{_MATCH}>, items array<string>"
+_SHARDS = "digests array<binary>, vocabulary array<binary>, codes binary, bounds binary, order binary"
+# A stored shard is one row of megabytes, and Parquet by itself looks at a row group's size only every hundred rows.
+_SHARD_ROWS = SMALL_BATCHES | {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(8 * SHARD_BYTES)}
 
 
 def find_contamination(
@@ -48,8 +53,8 @@ def find_contamination(
     - ``contaminated``: whether there are hits and they are at least ``min_hit_percent`` of the words.
 
     Null and empty texts match nothing on either side. A repeated item counts once, and one without an id makes hits
-    but is not among ``items``. The benchmark is measured and broadcast in blocks of about ``block_bytes``; each block
-    after the first costs another pass over the corpus, and adds its own matches to the list.
+    but is not among ``items``. The benchmark is measured and broadcast in blocks of about ``block_bytes``, each of
+    which adds its own matches to the list. A suffix array is built once, and stored if there are several blocks.
     """
     if window < 1:
         raise ParameterError(f"window must be at least 1, got {window}")
@@ -57,14 +62,11 @@ def find_contamination(
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")) + 16)).first()[0]
     count = math.ceil((size or 1) / block_bytes)
     number = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
-    first, *others = (items.where(number == block).distinct() for block in range(count))
-
-    found = with_fields(documents, _search(_share(first), window, list_items))
-    if others:
-        more = spare_name(found, "more")
-        by_digest = _finds_by_digest(documents, others, window, list_items).toDF("digest", more)
-        found = with_facts_by_digest(found, whole_text(), by_digest)
-        found = found.withColumns({name: F.concat(name, or_empty(F.col(more)[name])) for name in _LISTS}).drop(more)
+    blocks = [items.where(number == block).distinct() for block in range(count)]
+    if count == 1:
+        found = with_fields(documents, _search(_share(blocks[0]), window, list_items))
+    else:
+        found = with_facts_by_digest(documents, whole_text(), _finds_by_digest(documents, blocks, window, list_items))
     found = found.withColumn("matches", F.sort_array("matches")).withColumns(
         {
             "n_hit": _covered_words(F.col("matches")),
@@ -101,7 +103,7 @@ def _share(block: DataFrame) -> Broadcast:
 
 
 def _search(block: Broadcast, window: int, list_items: bool) -> Column:
-    @F.arrow_udf(f"struct<n_words: bigint, matches: array<{_MATCH}>, items: array<string>>")
+    @F.arrow_udf(_FINDS)
     def search_suffix_arrays(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         item_ids, words = block.value
         for texts in batches:
@@ -112,16 +114,44 @@ def _search(block: Broadcast, window: int, list_items: bool) -> Column:
 
 
 def _finds_by_digest(documents: DataFrame, blocks: list[DataFrame], window: int, list_items: bool) -> DataFrame:
-    """The matches and items of each distinct text in the given blocks. Executors hold only one block at a time."""
-    with scratch_tables(documents.sparkSession) as save:
-        parts = []
+    """The words, matches and items of each distinct text. Executors hold only one block at a time."""
+    spark = documents.sparkSession
+    texts = documents.select(whole_text().alias("text")).withColumn("digest", content_digest("text"))
+    with session_settings(spark, _SHARD_ROWS), scratch_tables(spark) as save:
+        shards, parts = save(texts.mapInArrow(_index_shards, _SHARDS)), []
         for block in map(_share, blocks):
-            found = documents.select(content_digest(whole_text()), _search(block, window, list_items))
-            found = found.toDF("digest", "found").select("digest", "found.*")
-            parts.append(save(found.where(F.size("matches") > 0).dropDuplicates(["digest"])))
+            found = _search_stored(shards, block, window, list_items)
+            # The first part keeps every text, for its number of words.
+            kept = found.where(F.size("matches") > 0) if parts else found
+            parts.append(save(kept.dropDuplicates(["digest"])))
             block.destroy()
-        lists = {name: F.flatten(F.collect_list(name)) for name in _LISTS}
-        return pin(union_all(parts).groupBy("digest").agg(record(**lists)))
+        lists = [F.flatten(F.collect_list(name)).alias(name) for name in _LISTS]
+        return pin(union_all(parts).groupBy("digest").agg(F.max("n_words").alias("n_words"), *lists))
+
+
+def _index_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in (batch[shard] for batch in batches for shard in piece_ranges(batch["text"], SHARD_BYTES)):
+        words = split_words(rows["text"], AT_PUNCTUATION)
+        lists = {"digests": rows["digest"], "vocabulary": words.vocabulary.cast(pa.binary())}
+        numbers = {"codes": words.codes, "bounds": words.bounds, "order": sort_suffixes(_symbols(words))}
+        yield pa.record_batch(
+            {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
+            | {name: [pack(values)] for name, values in numbers.items()}
+        )
+
+
+def _search_stored(shards: DataFrame, block: Broadcast, window: int, list_items: bool) -> DataFrame:
+    def search_suffix_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        item_ids, items = block.value
+        for shard in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            codes, bounds, order = (unpack(cells[0].as_py()).view(np.int64) for cells in shard.columns[2:])
+            words = Words(codes, shard["vocabulary"].flatten().cast(pa.large_binary()), bounds)
+            digests = shard["digests"].flatten()
+            for piece in _search_sorted(words, order, item_ids, Words(*items), window, list_items):
+                yield pa.RecordBatch.from_struct_array(piece).add_column(0, "digest", digests[: len(piece)])
+                digests = digests[len(piece) :]
+
+    return shards.mapInArrow(search_suffix_arrays, f"digest binary, {_FINDS}")
 
 
 def search_shard(
@@ -129,12 +159,21 @@ def search_shard(
 ) -> Iterator[pa.Array]:
     """The words, matches and items of each text of one shard, in pieces that list a bounded number of items."""
     words = split_words(texts, AT_PUNCTUATION)
-    # A symbol of its own ends each document, so that no match runs on into the next.
-    symbols = np.insert(words.codes, words.bounds[1:], len(words.vocabulary) + np.arange(len(texts)))
+    return _search_sorted(words, sort_suffixes(_symbols(words)), item_ids, items, window, list_items)
+
+
+def _symbols(words: Words) -> np.ndarray:
+    """A symbol of its own ends each document, so that no match runs on into the next."""
+    return np.insert(words.codes, words.bounds[1:], len(words.vocabulary) + np.arange(len(words.bounds) - 1))
+
+
+def _search_sorted(
+    words: Words, order: np.ndarray, item_ids: pa.Array, items: Words, window: int, list_items: bool
+) -> Iterator[pa.Array]:
     in_shard = pc.index_in(items.vocabulary, value_set=words.vocabulary).fill_null(NO_WORD).to_numpy()
     probe = np.insert(in_shard[items.codes], items.bounds[1:], NO_WORD)
     item_sizes = np.diff(items.bounds)
-    found = longest_matches(symbols, probe, np.repeat(np.minimum(item_sizes, window), item_sizes + 1))
+    found = longest_matches(_symbols(words), order, probe, np.repeat(np.minimum(item_sizes, window), item_sizes + 1))
 
     starts, lengths, probe_starts = found.runs.T
     text, start = _locate(starts, words.bounds)
@@ -142,7 +181,7 @@ def search_shard(
     runs = pa.StructArray.from_arrays(
         [start, lengths, item_ids.take(item), item_start], ["start", "length", "item_id", "item_start"]
     )
-    matches, n_words = _lists(text, len(texts), runs), np.diff(words.bounds)
+    matches, n_words = _lists(text, len(words.bounds) - 1, runs), np.diff(words.bounds)
     listed = found if list_items else found._replace(windows=found.windows[:0])
     for piece, text, item in _items_by_text(listed, words.bounds, items.bounds):
         own_items = _lists(text - piece.start, piece.stop - piece.start, item_ids.take(item))

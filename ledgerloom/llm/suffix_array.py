@@ -44,15 +44,14 @@ def sort_suffixes(symbols: np.ndarray) -> np.ndarray:
     return order
 
 
-def longest_matches(symbols: np.ndarray, probe: np.ndarray, shortest: np.ndarray) -> Matches:
-    """Search the suffix array of ``symbols`` for every suffix of ``probe``.
+def longest_matches(symbols: np.ndarray, order: np.ndarray, probe: np.ndarray, shortest: np.ndarray) -> Matches:
+    """Search ``order``, the suffix array of ``symbols``, for every suffix of ``probe``.
 
     ``probe`` ends each test text with ``NO_WORD``, and a run that starts at its position i counts from the length
     ``shortest[i]``. All its suffixes are searched at once: word by word, two binary searches narrow the range of the
     suffix array that still matches, and what drops out of the range has matched exactly that far. Test suffixes that
     spell the same passage have the same range, which is then visited once.
     """
-    order = sort_suffixes(symbols)
     before = symbols[order - 1]
     same_before = np.cumsum(run_starts(before))
     windows, (lengths, sources) = [np.empty((0, 3), np.int64)], np.zeros((2, len(order)), np.int64)

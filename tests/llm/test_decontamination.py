@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from ledgerloom.llm import decontamination
 from ledgerloom.llm.decontamination import drop_contaminated, find_contamination, search_shard
 from ledgerloom.llm.suffix_array import sort_suffixes
 from ledgerloom.llm.words import AT_PUNCTUATION, split_words
@@ -64,6 +65,23 @@ def test_every_longest_match_is_found_with_its_place(spark, block_bytes):
     assert_extra_columns_survive(found)
 
 
+def test_each_text_is_indexed_once_however_many_blocks_the_benchmark_has(spark, monkeypatch):
+    indexed, index_shards = spark.sparkContext.accumulator(0), decontamination._index_shards
+    items = [(number, f"item {number} of many") for number in range(8)]
+    documents, benchmark = documents_of(spark, items + ODD_ROWS), spark.createDataFrame(items, ITEMS)
+
+    def counted(batches):
+        for shard in index_shards(batches):
+            indexed.add(len(shard["digests"].flatten()))
+            yield shard
+
+    monkeypatch.setattr(decontamination, "_index_shards", counted)
+    in_blocks = find_contamination(documents, benchmark, block_bytes=70).collect()
+    assert sorted(map(repr, in_blocks)) == sorted(map(repr, find_contamination(documents, benchmark).collect()))
+    assert indexed.value == len(in_blocks)
+    assert find_contamination(documents.limit(0), benchmark, block_bytes=150).isEmpty()
+
+
 def test_a_document_goes_from_a_twentieth_of_its_words(spark):
     item = " ".join(f"q{i}" for i in range(13))
     rows = [(1, item + " x" * 247), (2, item + " x" * 248), (3, item[3:]), (4, item[:20]), (5, item[20:]), *ODD_ROWS]
