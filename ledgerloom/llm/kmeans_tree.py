@@ -3,7 +3,7 @@
 import heapq
 import math
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -42,6 +42,16 @@ class Tree(NamedTuple):
                     heapq.heappush(queue, branch)
             yield node
 
+    def grafted(self, subtrees: Mapping[int, "Tree"]) -> "Tree":
+        """The tree in which each given leaf has become the root of its subtree. All nodes keep their numbers."""
+        trunk = Tree(self.centroids, self.first_child.copy(), self.end_child.copy())
+        parts, last = [trunk], len(self.centroids) - 1
+        for leaf, (centroids, first_child, end_child) in subtrees.items():
+            trunk.first_child[leaf], trunk.end_child[leaf] = last + first_child[0], last + end_child[0]
+            parts.append(Tree(centroids[1:], last + first_child[1:], last + end_child[1:]))
+            last += len(centroids) - 1
+        return Tree(*map(np.concatenate, zip(*parts, strict=True)))
+
 
 def directions(vectors: np.ndarray) -> np.ndarray:
     """The vectors at length 1; a zero vector stays as it is."""

@@ -1,12 +1,14 @@
 """Approximate nearest neighbours by cosine, in a k-means tree whose leaves are spread over the cluster.
 
-The tree is fitted on a bounded sample and broadcast, and every row is put in a leaf. Leaves are laid end to end and
-cut into *shards* of equal size, so small leaves share a task and a crowded one is split over many. A query walks the
-tree best bin first and is sent once to each shard that holds a leaf it visits.
+The top of the tree is fitted on a bounded sample and broadcast, and every row is put in a leaf. Executors then fit
+subtrees inside the leaves that turn out large. Leaves are laid end to end and cut into *shards* of equal size, so
+small leaves share a task and a crowded one is split over many. A query walks the tree best bin first and is sent once
+to each shard that holds a leaf it visits.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.corpus import uniform_draw
 from ledgerloom.llm.cosines import NO_PAIRS, PAIRS, as_matrix, best_pairs, nearest_pairs
 from ledgerloom.llm.kmeans_tree import Tree, fit_tree
 from ledgerloom.llm.samples import sample_keys
@@ -25,6 +28,10 @@ from ledgerloom.runtime import pin
 
 _ROWS_AT_ONCE = 4_096
 _LEAST_SAMPLE_PER_LEAF = 8
+# A leaf gets a subtree once it is this many times as large as it should be. Each round divides it by up to thousands.
+_OVERGROWTH = 4
+_GROWING_ROUNDS = 4
+_SUBTREES = "leaf int, centroids array<double>, first_child array<bigint>, end_child array<bigint>"
 _VISITS = "query_id bigint, embedding array<double>, shard bigint, leaves array<int>"
 
 
@@ -40,6 +47,12 @@ class VectorIndex(NamedTuple):
         """The length of the indexed vectors."""
         return self.tree.centroids.shape[1]
 
+    def rows_in(self, leaves: np.ndarray) -> DataFrame:
+        """The rows of some leaves, with their leaf's ``start`` and ``size`` from a table smaller than the tree."""
+        extents = {"leaf": leaves, "start": self.leaf_bounds[leaves], "size": np.diff(self.leaf_bounds)[leaves]}
+        table = self.rows.sparkSession.createDataFrame(pa.table(extents), "leaf int, start bigint, size bigint")
+        return self.rows.join(F.broadcast(table), "leaf")
+
 
 class Calibration(NamedTuple):
     """How many leaves a query visits, and the recall that this reached against brute force on sampled queries."""
@@ -59,9 +72,11 @@ def find_neighbours(vectors: DataFrame, queries: DataFrame, count: int, recall:
 
 
 def build_index(
-    vectors: DataFrame, sample_rows: int = 32_768, branching: int = 16, leaf_rows: int = 192
+    vectors: DataFrame, sample_rows: int = 32_768, branching: int = 16, leaf_rows: int = 192, tree_bytes: int = 2**27
 ) -> VectorIndex:
-    """Index all rows (``vec_id``, ``embedding``) in a tree that is fitted on at most ``sample_rows`` of them.
+    """Index all rows (``vec_id``, ``embedding``) in a tree whose parts are each fitted on about ``sample_rows``.
+
+    Leaves have about ``leaf_rows`` rows, or more where the vectors are equal or the tree would outgrow ``tree_bytes``.
 
     A row takes no part if its id is null, or if its vector is null, zero, or holds a null or non-finite component. Of
     rows that share an id the least vector counts. Other columns are left out. An index has one length of vector, and
@@ -71,16 +86,52 @@ def build_index(
     if len(lengths) > 1:
         raise ParameterError(f"Expected vectors of one length, got {sorted(lengths)}")
     total, usable = sum(lengths.values()), _usable(vectors)
-    sample = _sample(usable, sample_rows)
-    leaf_size = max(leaf_rows * len(sample) / max(total, 1), _LEAST_SAMPLE_PER_LEAF)
-    tree = fit_tree(as_matrix(sample["embedding"]), branching, leaf_size)
+    most_nodes = max(tree_bytes // (8 * (max(lengths, default=0) + 2)), 1)
+    # Uneven clusters and inner nodes come to about three nodes for each leaf's worth of rows.
+    leaf_rows = max(leaf_rows, math.ceil(3 * total / most_nodes))
+    index, first_new = _assigned(usable, _fitted(_sample(usable, sample_rows), total, branching, leaf_rows)), 0
+    for _ in range(_GROWING_ROUNDS):
+        large = first_new + np.flatnonzero(np.diff(index.leaf_bounds)[first_new:] > _OVERGROWTH * leaf_rows)
+        if not len(large):
+            break
+        first_new = len(index.tree.centroids)
+        sample = index.rows_in(large).where(uniform_draw("vec_id", "leaf") * F.col("size") <= sample_rows)
+        if subtrees := _subtrees(sample, branching, leaf_rows, most_nodes - first_new):
+            index = _assigned(index.rows, index.tree.grafted(subtrees))
+    return index
+
+
+def _fitted(sample: pa.Table, rows: int, branching: int, leaf_rows: int) -> Tree:
+    leaf_size = max(leaf_rows * len(sample) / max(rows, 1), _LEAST_SAMPLE_PER_LEAF)
+    return fit_tree(as_matrix(sample["embedding"]), branching, leaf_size)
+
+
+def _subtrees(sample: DataFrame, branching: int, leaf_rows: int, spare_nodes: int) -> dict[int, Tree]:
+    """A tree for each sampled leaf that can be divided; none if together they measure more than ``spare_nodes``."""
+
+    def fit(rows: pa.Table) -> pa.Table:
+        tree = _fitted(rows.sort_by("vec_id"), rows["size"][0].as_py(), branching, leaf_rows)
+        return pa.table({"leaf": rows["leaf"][:1]} | {name: [part.ravel()] for name, part in tree._asdict().items()})
+
+    new_nodes = F.size("first_child") - 1
+    fitted = pin(sample.groupBy("leaf").applyInArrow(fit, _SUBTREES).where(new_nodes > 0))
+    if (fitted.agg(F.sum(new_nodes)).first()[0] or 0) > spare_nodes:
+        return {}
+    subtrees = {}
+    for leaf, *cells in zip(*fitted.toArrow().sort_by("leaf").columns, strict=True):
+        centroids, first_child, end_child = (cell.values.to_numpy() for cell in cells)
+        subtrees[leaf.as_py()] = Tree(centroids.reshape(len(first_child), -1), first_child, end_child)
+    return subtrees
+
+
+def _assigned(vectors: DataFrame, tree: Tree) -> VectorIndex:
     shared = vectors.sparkSession.sparkContext.broadcast(tuple(tree))
 
     @F.arrow_udf("int")
     def leaf(batch: pa.Array) -> pa.Array:
         return pa.array(Tree(*shared.value).leaves_of(as_matrix(batch)))
 
-    rows = pin(usable.withColumn("leaf", leaf("embedding")))
+    rows = pin(vectors.withColumn("leaf", leaf("embedding")))
     counts = rows.groupBy("leaf").count().toArrow()
     sizes = np.zeros(len(tree.centroids), np.int64)
     sizes[counts["leaf"].to_numpy()] = counts["count"].to_numpy()
@@ -107,8 +158,7 @@ def calibrate(
     owners, leaves = truth["query_id"].to_numpy(), truth["leaf"].to_numpy()
     needed = []
     for query_id, query in zip(sample["query_id"].to_numpy(), as_matrix(sample["embedding"]), strict=True):
-        turns = {leaf: turn for turn, leaf in enumerate(index.tree.best_bins(query), 1)}
-        needed += [turns[leaf] for leaf in leaves[owners == query_id]]
+        needed += _turns_of(leaves[owners == query_id].tolist(), index.tree.best_bins(query))
     if not needed:
         return Calibration(1, 1.0)
     recall_by_visits = np.cumsum(np.bincount(needed)) / len(needed)
@@ -151,10 +201,9 @@ def search(
     routed = pin(queries.mapInArrow(route, _VISITS))
     crowds = broadcast_if_small(routed.groupBy("shard").agg(F.ceil(F.count("*") / block_queries).alias("blocks")))
     routed = routed.join(crowds, "shard").withColumn("block", F.pmod(F.hash("query_id"), "blocks"))
-    bounds = F.from_json(F.lit(str(index.leaf_bounds.tolist())), "array<bigint>")
-    start, end = bounds[F.col("leaf")], bounds[F.col("leaf") + 1]
-    slot = start + F.pmod(F.xxhash64("vec_id", "leaf"), end - start)
-    rows = index.rows.withColumn("shard", F.floor(slot / shard_rows))
+    slot = F.col("start") + F.pmod(F.xxhash64("vec_id", "leaf"), "size")
+    rows = index.rows_in(np.flatnonzero(np.diff(index.leaf_bounds)))
+    rows = rows.select(*index.rows.columns, F.floor(slot / shard_rows).alias("shard"))
     rows = rows.join(crowds, "shard").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     meetings = routed.groupBy("shard", "block").cogroup(rows.groupBy("shard", "block"))
     pairs = meetings.applyInArrow(lambda visitors, shard: _search_shard(visitors, shard, count), PAIRS)
@@ -187,6 +236,12 @@ def _ranked(pairs: DataFrame, count: int) -> DataFrame:
     return top_per_key(pairs, ["query_id"], [F.desc("score"), "vec_id"], count)
 
 
+def _turns_of(wanted: list[int], leaves: Iterator[int]) -> list[int]:
+    """At which visit, from 1, each wanted leaf comes up. The walk ends at the last of them."""
+    turns = ((leaf, turn) for turn, leaf in enumerate(leaves, 1) if leaf in wanted)
+    return list(map(dict(islice(turns, len(set(wanted)))).get, wanted))
+
+
 def _leaves_by_shard(
     leaves: Iterator[int], bounds: np.ndarray, visits: int, least_rows: int, shard_rows: int
 ) -> dict[int, list[int]]:

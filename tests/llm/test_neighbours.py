@@ -64,6 +64,18 @@ def test_clustered_vectors_need_few_leaves_and_a_crowded_leaf_is_searched_whole(
     assert [row.vec_id for row in found[60]] == [0, 3, 6, 9, 12]
 
 
+def test_leaves_stay_small_when_the_table_is_far_larger_than_the_sample(spark):
+    vectors = dict(enumerate(np.random.default_rng(2).normal(size=(12_000, 4)).tolist()))
+    rows = frame_of(spark, vectors.items())
+    index, asked = build_index(rows, sample_rows=100, branching=4, leaf_rows=20), rows.where("vec_id % 200 = 0")
+    assert index.leaf_bounds[-1] == len(vectors) and np.diff(index.leaf_bounds).max() <= 80
+    visits = calibrate(index, asked, 5).visits
+    assert visits < 20 and recall_of(neighbours_of(search(index, asked, 5, visits)), vectors) >= 0.9
+
+    confined = build_index(rows, sample_rows=100, branching=4, leaf_rows=20, tree_bytes=20_000)
+    assert confined.leaf_bounds[-1] == len(vectors) and sum(part.nbytes for part in confined.tree) <= 20_000
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     rows = [(0, [1.0, 0.0]), (3, [0.0, 1e-200]), (2, [0.0, 1e200]), (1, [-1.0, 0.0]), (1, [-1.0, 0.0])]
     rows += enumerate([None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]], 4)
