@@ -1,6 +1,7 @@
 """Order export: the bytes of the files, the ledger, and failures."""
 
 from dataclasses import replace
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -201,6 +202,31 @@ def test_a_bulk_batch_that_was_not_marked_is_not_delivered_twice(spark, tmp_path
     assert numbers_of(export.bulk_export_cycle(staging, output)) == []
 
 
+def test_overlapping_bulk_cycles_all_finish_and_deliver_each_set_once(spark, tmp_path, monkeypatch):
+    staging = staging_with(spark, tmp_path, staged_set("1"), staged_set("2"))
+    output, write, both_written = BatchLog(spark, f"{tmp_path}/out"), export._write_bulk_files, Barrier(2, timeout=120)
+
+    def write_side_by_side(rendered, batch):
+        write(rendered, batch)
+        if not output.numbers():
+            both_written.wait()
+
+    monkeypatch.setattr(export, "_write_bulk_files", write_side_by_side)
+    returned = run_together(spark, lambda _: numbers_of(export.bulk_export_cycle(staging, output)), range(2))
+    headers = "".join(path.read_text() for path in tmp_path.glob("out/**/SOH/part-*")).splitlines()
+    assert sorted(returned) == [[], ["1", "2"]] and sorted(header[:4] for header in headers) == ["0001", "0002"]
+    assert numbers_of(staging.ledger.exported()) == ["1", "2"]
+
+
+def test_an_unmarked_bulk_batch_is_still_known_after_another_cycle_has_ended(spark, tmp_path, monkeypatch):
+    staging, output = staging_with(spark, tmp_path, staged_set("1")), BatchLog(spark, f"{tmp_path}/out")
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(ExportLedger, "record", stop)
+        export.bulk_export_cycle(staging, output)
+    staging.mark(staging.ledger.entries())
+    assert numbers_of(export.bulk_export_cycle(staging, output)) == ["1"] and output.numbers() == [1]
+
+
 def test_a_layout_can_cut_a_field(spark, tmp_path):
     staging = staging_with(spark, tmp_path, staged_set("1", customer_name=" Northern Works"))
     layout = (HEADER[0], replace(HEADER[2], cut_to=5))
