@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.numbers import or_zero
 from ledgerloom.operators.forests import contract_edges
 from ledgerloom.operators.joins import join_group_facts
+from ledgerloom.operators.skew import salted_group_facts, salted_join
 from ledgerloom.runtime import pin, shared_folder
 from ledgerloom.sinks.batches import BatchLog
 from ledgerloom.sinks.folders import Folder
@@ -25,7 +26,7 @@ def shared_value_components(rows: DataFrame, node: str, shared: Sequence[str], n
     holders = rows.select(F.col(node).alias("node"), *shared)
     lowest = holders.groupBy(*shared).agg(F.min("node").alias("parent"), F.max("node").alias("highest"))
     contested = lowest.where(F.col("parent") != F.col("highest"))
-    edges = join_group_facts(holders, contested, shared).select("node", "parent")
+    edges = salted_group_facts(holders, contested, shared, ["node"]).select("node", "parent")
     return connected_components(edges).toDF(node, name)
 
 
@@ -85,7 +86,7 @@ def trace_roots(links: DataFrame) -> DataFrame:
     passes = count(1)
     while not (unfinished := paths.where(~F.col("done"))).isEmpty():
         onward = paths.toDF("root", "next_root", "next_depth", "next_done")
-        jumped = unfinished.join(onward, "root", "left").select(
+        jumped = salted_join(unfinished, onward, ["root"], ["node"], "left").select(
             "node",
             F.coalesce("next_root", "root").alias("root"),
             (F.col("depth") + or_zero("next_depth")).alias("depth"),

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import fits_broadcast, join_group_facts
-from ledgerloom.runtime import pin
 
 # Salts are dealt to tasks by a hash, so some meet. Several small ones for each task's worth of rows even that out.
 SALTS_PER_SHARE = 4
@@ -44,10 +43,26 @@ def salted_join(
     partners in ``other`` are repeated for every salt. All other rows are joined as they are. If ``rows`` is costly to
     compute, give the table that its keys come from as ``counted``. Nothing is counted if ``other`` is broadcast.
     """
-    keys = list(keys)
-    if fits_broadcast(other) or (heavy := pin(heavy_keys(rows if counted is None else counted, keys))).isEmpty():
-        return rows.join(other, keys, how)
-    heavy = F.broadcast(heavy.select(*keys, F.col("salts").alias("_salt")))
+    dealt, repeated, keys = _with_salts(rows, other, keys, spread_by, rows if counted is None else counted)
+    return dealt.join(repeated, keys, how).drop("_salt")
+
+
+def salted_group_facts(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``join_group_facts``, with each heavy group dealt over several tasks as in ``salted_join``. Null is a key too."""
+    return join_group_facts(*_with_salts(rows, facts, keys, spread_by, rows), how).drop("_salt")
+
+
+def _with_salts(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: Sequence[str], counted: DataFrame
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """The two sides of a join and its keys, with a ``_salt`` among them if any key needs one."""
+    needs = heavy_keys(counted, keys).select(*keys, F.col("salts").alias("_salt"))
+    if fits_broadcast(other) or not len(found := needs.toArrow()):
+        return rows, other, list(keys)
+    # Fewer rows than there are tasks. Unlike a checkpoint, a local table does not inflate the size estimates of a loop.
+    heavy = F.broadcast(rows.sparkSession.createDataFrame(found, needs.schema))
     salts = F.coalesce("_salt", F.lit(1))
     dealt, repeated = (
         join_group_facts(side, heavy, keys, "left").withColumn("_salt", salt)
@@ -56,4 +71,4 @@ def salted_join(
             (other, F.explode(F.sequence(F.lit(0), salts - 1))),
         ]
     )
-    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return dealt, repeated, [*keys, "_salt"]

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.numbers import as_totals, or_zero, total
 from ledgerloom.functions.text import ascii_upper, trim_to_null, words
 from ledgerloom.operators.graphs import connected_components, shared_value_components, trace_roots
-from ledgerloom.operators.joins import join_group_facts
 from ledgerloom.operators.similarity import member_pairs, similar_sets
+from ledgerloom.operators.skew import salted_group_facts
 from ledgerloom.parameters import ParameterError
 from ledgerloom.rules import CHECK_KEY, effective_payments
 from ledgerloom.runtime import pin
@@ -24,14 +24,14 @@ def settlement_groups(spark: SparkSession, source: Source) -> DataFrame:
     def with_group(rows: DataFrame) -> DataFrame:
         return rows.join(leaders, "voucher_no", "left").withColumn("group_id", F.coalesce("group_id", "voucher_no"))
 
-    vouchers = with_group(payments.select("voucher_no").distinct())
+    vouchers = pin(with_group(payments.select("voucher_no").distinct()))
     # All vouchers of a check are in one group, so any of them can stand for it.
     checks = with_group(
         payments.groupBy(*CHECK_KEY).agg(F.min("voucher_no").alias("voucher_no"), total("amount_paid").alias("paid"))
     )
     sizes = vouchers.groupBy("group_id").agg(F.count("*").alias("group_vouchers"))
     sums = checks.groupBy("group_id").agg(F.count("*").alias("group_checks"), F.sum("paid").alias("group_paid"))
-    return join_group_facts(vouchers, sizes.join(sums, "group_id"), ["group_id"]).select(
+    return salted_group_facts(vouchers, sizes.join(sums, "group_id"), ["group_id"], ["voucher_no"]).select(
         "voucher_no", "group_id", "group_vouchers", "group_checks", *as_totals("group_paid")
     )
 
@@ -50,7 +50,7 @@ def supplier_duplicate_clusters(spark: SparkSession, source: Source) -> DataFram
         .withColumn("cluster_id", F.coalesce("cluster_id", "vendor_id"))
     )
     followers = leaders.groupBy("cluster_id").count()
-    return join_group_facts(clustered, followers, ["cluster_id"], "left").select(
+    return salted_group_facts(clustered, followers, ["cluster_id"], ["vendor_id"], "left").select(
         "vendor_id", "cluster_id", (or_zero("count") + 1).alias("cluster_size")
     )
 
@@ -64,7 +64,7 @@ def voucher_reference_chains(spark: SparkSession, source: Source) -> DataFrame:
     corrections = vouchers.withColumn("invoice", trim_to_null("voucher_ref_inv_no")).dropna(subset=invoice)
     # A parent must have a lower number, which rules out cycles.
     links = pin(
-        join_group_facts(corrections, originals, invoice)
+        salted_group_facts(corrections, originals, invoice, ["voucher_no"])
         .where(F.col("parent") < F.col("voucher_no"))
         .select(F.col("voucher_no").alias("node"), "parent")
     )
@@ -77,7 +77,7 @@ def voucher_reference_chains(spark: SparkSession, source: Source) -> DataFrame:
         "invoice_amount",
     )
     families = traced.groupBy("root_voucher_no").agg(total("invoice_amount").alias("family_amount"))
-    return join_group_facts(traced, families, ["root_voucher_no"]).select(
+    return salted_group_facts(traced, families, ["root_voucher_no"], ["voucher_no"]).select(
         "voucher_no", "parent_voucher_no", "root_voucher_no", "depth", *as_totals("family_amount")
     )
 
@@ -93,7 +93,7 @@ def _similar_descriptions(tables: ErpTables, threshold: float) -> tuple[DataFram
         .select(F.col("inv_mast_uid").alias("member"), word_set.alias("words"))
     )
     sets = pin(described.groupBy("words").agg(F.min("member").alias("id"), F.count("*").alias("group_size")))
-    members = join_group_facts(described, sets, ["words"]).drop("words")
+    members = salted_group_facts(described, sets, ["words"], ["member"]).drop("words")
     return similar_sets(sets, Fraction(str(threshold))), members
 
 
@@ -116,4 +116,4 @@ def similar_item_groups(spark: SparkSession, source: Source, *, threshold: float
         F.col("member").alias("inv_mast_uid"), F.coalesce("parent", "id").alias("group_id")
     )
     sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return join_group_facts(grouped, sizes.where(F.col("group_size") > 1), ["group_id"])
+    return salted_group_facts(grouped, sizes.where(F.col("group_size") > 1), ["group_id"], ["inv_mast_uid"])

@@ -9,8 +9,8 @@ from ledgerloom.functions.columns import decode
 from ledgerloom.functions.dates import days_between, moment
 from ledgerloom.functions.numbers import TOTAL, as_totals, or_zero, product_in_cents, total, zero_to_null
 from ledgerloom.functions.text import trim
-from ledgerloom.operators.joins import join_group_facts
 from ledgerloom.operators.ordered import scan_groups
+from ledgerloom.operators.skew import salted_group_facts, salted_join
 from ledgerloom.parameters import Moment
 from ledgerloom.rules import (
     CHECK_KEY,
@@ -59,7 +59,7 @@ def payables_aging(spark: SparkSession, source: Source, *, report_date: Moment =
         "undated": overdue.isNull(),
     }
     return (
-        join_group_facts(open_vouchers(tables), terms, _SUPPLIER, "left")
+        salted_group_facts(open_vouchers(tables), terms, _SUPPLIER, ["voucher_no"], "left")
         .withColumn(
             "overdue_days", days_between("invoice_date", moment(report_date)) - or_zero("net_days").cast("bigint")
         )
@@ -114,10 +114,9 @@ def cash_discount_capture(spark: SparkSession, source: Source) -> DataFrame:
         return product_in_cents("invoice_amount", or_zero(F.array_max(tiers["discount_pct"])))
 
     in_time = F.filter("tiers", lambda tier: tier["discount_days"] >= F.col("days_to_pay"))
+    invoices = unreversed(tables["apinv_hdr"]).where(F.col("invoice_date").isNotNull() & (F.col("invoice_amount") > 0))
     return (
-        unreversed(tables["apinv_hdr"])
-        .where(F.col("invoice_date").isNotNull() & (F.col("invoice_amount") > 0))
-        .join(offers, _SUPPLIER)
+        salted_join(invoices, offers, _SUPPLIER, ["voucher_no"])
         .join(paid, "voucher_no")
         .withColumn("days_to_pay", days_between("invoice_date", "first_paid"))
         .withColumns({"offered": best_discount(F.col("tiers")), "earned": best_discount(in_time)})

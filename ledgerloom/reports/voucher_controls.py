@@ -9,9 +9,9 @@ from ledgerloom.functions.columns import record
 from ledgerloom.functions.dates import month_start
 from ledgerloom.functions.numbers import as_totals, or_zero, total
 from ledgerloom.functions.text import ascii_upper
-from ledgerloom.operators.joins import join_group_facts
 from ledgerloom.operators.nesting import collect_in_order
 from ledgerloom.operators.ordered import scan_groups
+from ledgerloom.operators.skew import salted_group_facts
 from ledgerloom.rules import is_effective_payment, recent_vouchers, unreversed
 from ledgerloom.sources.tables import ErpTables, Source, open_tables
 
@@ -123,7 +123,7 @@ def duplicate_invoices(spark: SparkSession, source: Source) -> DataFrame:
         .where(F.col("copies") > 1)
     )
     return (
-        join_group_facts(vouchers, repeated, invoice)
+        salted_group_facts(vouchers, repeated, invoice, ["voucher_no"])
         .where(F.col("voucher_no") != F.col("original_voucher_no"))
         .select(
             "voucher_no",
@@ -150,12 +150,12 @@ def invoice_amount_outliers(
     counts = scan_groups(vouchers.groupBy(*group, amount).count(), group, [amount], sums={"up_to": F.col("count")})
     sizes = counts.groupBy(*group).agg(F.sum("count").alias("group_size")).where(F.col("group_size") >= smallest_group)
     quartiles = (
-        join_group_facts(counts, sizes, group)
+        salted_group_facts(counts, sizes, group, ["invoice_amount"])
         .groupBy(*group, "group_size")
         .agg(*[F.min(F.when(F.col("up_to") * 4 >= F.col("group_size") * q, amount)).alias(f"q{q}") for q in (1, 3)])
     )
     return (
-        join_group_facts(vouchers, quartiles, group)
+        salted_group_facts(vouchers, quartiles, group, ["voucher_no"])
         .where(amount > F.col("q3") + (F.col("q3") - F.col("q1")) * fence)
         .select("voucher_no", *group, amount, "group_size", "q1", "q3")
     )

@@ -1,12 +1,23 @@
 """Heavy keys are found by their row counts and spread over tasks, with Spark's own thresholds for skew untouched."""
 
+import shutil
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom import open_tables
 from ledgerloom.feeds import purchase_orders, receipts, sales_orders
-from ledgerloom.operators.skew import heavy_keys, salted_join
-from ledgerloom.runtime import pin
+from ledgerloom.operators import graphs
+from ledgerloom.operators.joins import join_group_facts
+from ledgerloom.operators.skew import heavy_keys, salted_group_facts, salted_join
+from ledgerloom.reports import links, payables, voucher_controls
+from ledgerloom.runtime import pin, run_together
+from ledgerloom.sql_statements import statement
+from tests.comparison import assert_matches_sql
 from tests.sample_data import MANY_PARTITIONS, make_tables, settings, tuples_of
 
 TASKS = 16
@@ -43,6 +54,43 @@ def test_a_salted_join_equals_the_plain_one_and_overloads_no_task(spark, how):
     assert largest_share(plain) > 1 / 3 and largest_share(salted) < 1 / 6
 
 
+def test_salted_group_facts_reach_the_null_group_too(spark):
+    rows = skewed_rows(spark)
+    facts = rows.groupBy("key").count()
+    plain, salted = join_group_facts(rows, facts, ["key"]), salted_group_facts(rows, facts, ["key"], ["id"])
+    assert salted.columns == plain.columns and tuples_of(salted) == tuples_of(plain)
+    assert largest_share(plain) > 1 / 3 and largest_share(salted) < 1 / 6
+
+
+def crowd(path, **values):
+    """Give every third row of a stored table the same values."""
+    table = pq.read_table(path)
+    for name, value in values.items():
+        column = pc.if_else(np.arange(len(table)) % 3 == 0, pa.scalar(value, table[name].type), table[name])
+        table = table.set_column(table.column_names.index(name), name, column)
+    pq.write_table(table, path)
+
+
+def test_the_reports_spread_an_invoice_or_check_with_a_third_of_the_rows(spark, small_folder, tmp_path, monkeypatch):
+    folder, joined = shutil.copytree(small_folder, f"{tmp_path}/tables", copy_function=shutil.copyfile), []
+    invoice = {"invoice_no": "A-1", "voucher_ref_inv_no": "A-1", "invoice_amount": 5, "currency_id": 1}
+    vendor = open_tables(spark, small_folder)["vendor_master"].first()
+    crowd(f"{folder}/apinv_hdr.parquet", vendor_id=vendor.vendor_id, company_no=vendor.company_id, **invoice)
+    crowd(f"{folder}/payment_detail.parquet", check_no="1", bank_no=1, company_no="C1")
+
+    def watched(rows, facts, keys, spread_by, how="inner"):
+        joined.append(salted_group_facts(rows, facts, keys, spread_by, "left"))
+        return salted_group_facts(rows, facts, keys, spread_by, how)
+
+    for module in (graphs, links, payables, voucher_controls):
+        monkeypatch.setattr(module, "salted_group_facts", watched)
+    jobs = [links.settlement_groups, links.voucher_reference_chains, payables.payables_aging]
+    jobs += [payables.cash_discount_capture, voucher_controls.duplicate_invoices]
+    jobs += [voucher_controls.invoice_amount_outliers]
+    run_together(spark, lambda job: assert_matches_sql(job(spark, folder), statement(job.__name__), folder), jobs)
+    assert len(joined) == 8 and max(run_together(spark, largest_share, joined)) < 1 / 4
+
+
 def test_without_a_heavy_key_the_join_is_left_alone(spark):
     joined = salted_join(spark.range(1_000), spark.range(500), ["id"], ["id"])
     assert "_salt" not in joined._jdf.queryExecution().toString()
