@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 
 from ledgerloom.defaults import SOURCE_ID
 from ledgerloom.operators.joins import broadcast_if_small, children_of
+from ledgerloom.operators.key_ranges import KeyOrder, sort_columns
 from ledgerloom.operators.paging import Page, label_pages, page_summary, take_page
 from ledgerloom.operators.pruning import with_keys_of
 from ledgerloom.parameters import require_known
@@ -34,7 +35,7 @@ class Feed:
     select: Callable[..., DataFrame]
     assemble: Callable[[ErpTables, DataFrame], DataFrame]
     document: Callable[[str], Column]
-    order: Mapping[str, Callable[[str], Column]]
+    order: KeyOrder
     grouped_by: str | None = None
     children: Mapping[str, Sequence[str]] = field(default_factory=dict)
     own_lines: str | None = None
@@ -91,7 +92,7 @@ class Feed:
 
     def sort_order(self) -> list[Column]:
         """The order of the documents."""
-        return [direction(name) for name, direction in self.order.items()]
+        return sort_columns(self.order)
 
     def _write(self, assembled: DataFrame, output: str | None, source_id: str, page: Page | None) -> None:
         in_order = assembled if page is None else assembled.orderBy(*self.sort_order()).limit(page.size)
@@ -111,7 +112,7 @@ class Feed:
         return rows if self.grouped_by is None else rows.select(*self.order).distinct()
 
     def _on_page(self, rows: DataFrame, page: Page) -> DataFrame:
-        documents = take_page(self._one_per_document(rows), self.sort_order(), page)
+        documents = take_page(self._one_per_document(rows), self.order, page)
         if self.grouped_by is None:
             return documents
         return children_of(rows, broadcast_if_small(documents.select(self.grouped_by)), [self.grouped_by])

@@ -7,6 +7,7 @@ from ledgerloom.feeds.feed import Feed
 from ledgerloom.functions.text import trim
 from ledgerloom.operators.filters import where_equal
 from ledgerloom.operators.joins import first_per_key
+from ledgerloom.operators.key_ranges import KeyOrder, sort_columns
 from ledgerloom.operators.paging import Page, label_pages, page_footer, take_page
 from ledgerloom.operators.pruning import KeyFilter
 from ledgerloom.sinks.documents import publish_documents
@@ -27,8 +28,8 @@ def select_items(tables: ErpTables, *, inactive: bool | str | None = None, item_
     return where_equal(tables["inv_mast"], inactive=flag, item_id=item_id).select(*ITEM_COLUMNS)
 
 
-def _item_order(order: str) -> list[Column]:
-    return [F.desc("item_id") if order.lower() == "desc" else F.asc("item_id"), F.asc("inv_mast_uid")]
+def _item_order(order: str) -> KeyOrder:
+    return {"item_id": F.desc if order.lower() == "desc" else F.asc, "inv_mast_uid": F.asc}
 
 
 ITEMS = Feed(
@@ -106,9 +107,10 @@ def item_detail_feed(
 ) -> DataFrame:
     """Publish the full item records in id order, cut into pages of ``limit``. One id gives ten records at most."""
     items = select_items(open_tables(spark, source), inactive=inactive, item_id=item_id)
+    in_order = sort_columns(_item_order(order))
     if item_id is not None:
-        items = items.orderBy(*_item_order(order)).limit(MOST_RECORDS_PER_ID)
-    paged = label_pages(items, _item_order(order), Page.of_items(limit=limit).size)
+        items = items.orderBy(*in_order).limit(MOST_RECORDS_PER_ID)
+    paged = label_pages(items, in_order, Page.of_items(limit=limit).size)
     records = paged.select(*ITEM_COLUMNS, "position", "page", "total_pages")
     publish_documents(records, "items", output)
     return records

@@ -316,7 +316,7 @@ def purchase_order_page(
     """One page of the newest purchase orders, with the page footer on every row."""
     tables, wanted = open_tables(spark, source), Page.of_payables(page, limit)
     orders = select_orders(tables, **filters).select(*ORDER_KEY, "order_date")
-    on_page = pin(take_page(orders, PURCHASE_ORDERS.sort_order(), wanted))
+    on_page = pin(take_page(orders, PURCHASE_ORDERS.order, wanted))
     # The page size is capped, so the page's keys can go to every task and the lines need no shuffle.
     lines = children_of(tables["po_line"], F.broadcast(on_page), ORDER_KEY)
     return (

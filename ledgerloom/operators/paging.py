@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import ColumnOrName
+from ledgerloom.operators.key_ranges import KeyOrder, enclosing_range, sort_columns
 from ledgerloom.operators.ordered import number_rows
 from ledgerloom.parameters import parse_integer
 
@@ -15,7 +16,7 @@ PAYABLES_PAGE_SIZE = 500
 LARGEST_PAYABLES_PAGE = 2000
 ITEM_PAGE_SIZE = 100
 
-# A top-k sends each partition's rows up to the end of the page to one task, so deeper pages are numbered instead.
+# A top-k sends each partition's rows up to the end of the page to one task, so deeper pages go by key range.
 DEEPEST_TOP_K = 2 * LARGEST_PAYABLES_PAGE
 
 
@@ -72,13 +73,15 @@ def page_summary(rows: DataFrame, page: Page) -> DataFrame:
     )
 
 
-def take_page(rows: DataFrame, order: Sequence[ColumnOrName], page: Page) -> DataFrame:
-    """The rows of one page, each with its ``position`` in the whole order."""
+def take_page(rows: DataFrame, order: KeyOrder, page: Page) -> DataFrame:
+    """The rows of one page, each with its ``position`` in the whole order. Only rows near the page are sorted."""
     end = page.offset + page.size
     if end > DEEPEST_TOP_K:
-        return number_rows(rows, order).rows.where(F.col("position").between(page.offset + 1, end))
+        nearby = enclosing_range(rows, order, page.offset + 1, end)
+        numbered, position = number_rows(rows.where(nearby.condition), sort_columns(order)).rows, F.col("position")
+        return numbered.withColumn("position", position + nearby.skipped).where(position.between(page.offset + 1, end))
     # A top-k yields one sorted partition, in which the ids count from 0.
-    top = rows.orderBy(*order).offset(page.offset).limit(page.size)
+    top = rows.orderBy(*sort_columns(order)).offset(page.offset).limit(page.size)
     return top.withColumn("position", F.monotonically_increasing_id() + page.offset + 1)
 
 

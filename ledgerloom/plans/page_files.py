@@ -75,7 +75,7 @@ def publish_pages(
 
 def _requested_page(tables: ErpTables, feed: Feed, page: Page, source_id: str, **filters) -> DataFrame:
     """One row with a page's documents and envelope, even if the page is empty."""
-    in_order = take_page(feed.build(tables, page, **filters), feed.sort_order(), Page(1, page.size))
+    in_order = take_page(feed.build(tables, page, **filters), feed.order, Page(1, page.size))
     documents = in_order.agg(
         collect_in_order(external_id(*_LISTED_BY[feed.name]), ["position"]).alias("document_ids"),
         collect_in_order(document_text(feed.document(source_id)), ["position"]).alias("data"),
