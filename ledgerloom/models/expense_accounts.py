@@ -13,7 +13,8 @@ from ledgerloom.functions.dates import moment
 from ledgerloom.functions.numbers import total
 from ledgerloom.functions.text import words
 from ledgerloom.models.store import ModelStore
-from ledgerloom.operators.joins import first_per_key, join_group_facts
+from ledgerloom.operators.joins import first_per_key
+from ledgerloom.operators.skew import salted_group_facts
 from ledgerloom.parameters import Moment
 from ledgerloom.runtime import pin
 from ledgerloom.sources.tables import ErpTables, Source, open_tables
@@ -29,7 +30,7 @@ def expense_lines(tables: ErpTables) -> DataFrame:
     tokens = F.array_append(or_empty(words(F.lower("description"))), F.format_string("vendor %s", "vendor_id"))
     booked = tables["apinv_line"].where(F.col("purchase_account").isNotNull())
     return (
-        join_group_facts(booked, vouchers, ["voucher_no"])
+        salted_group_facts(booked, vouchers, ["voucher_no"], ["description", "purchase_account", "purchase_amount"])
         .groupBy(*vouchers.columns, "description", "purchase_account")
         .agg(F.count("*").alias("lines"))
         .withColumn("tokens", tokens)
@@ -61,21 +62,22 @@ def suggest_accounts(lines: DataFrame, store: ModelStore) -> DataFrame:
     worded = lines.withColumn("wording", F.array_join("tokens", " "))
     uses = worded.select("wording", "tokens").distinct().select("wording", F.explode("tokens").alias("token"))
     # Counted before each token fans out into its accounts, so that the many candidates need nothing but a sum.
-    known = join_group_facts(uses, evidence.select("token").distinct(), ["token"]).withColumn(
+    known = salted_group_facts(uses, evidence.select("token").distinct(), ["token"], ["wording"]).withColumn(
         "known_tokens", F.count("*").over(Window.partitionBy("wording"))
     )
     candidates = (
-        join_group_facts(known, evidence, ["token"])
+        salted_group_facts(known, evidence, ["token"], ["wording"])
         .groupBy("wording", "known_tokens", "account")
         .agg(F.sum("evidence").alias("evidence"))
     )
     surprise = F.round(F.col("known_tokens") * F.col("token_cost") - F.col("prior") - F.col("evidence"), 9)
-    scored = join_group_facts(candidates, accounts, ["account"]).select(
+    scored = salted_group_facts(candidates, accounts, ["account"], ["wording"]).select(
         "wording", surprise.alias("surprise"), F.col("account").alias("suggested_account")
     )
     best = first_per_key(scored, ["wording"], ["surprise", "suggested_account"]).drop("surprise")
     commonest = accounts.orderBy(F.desc("prior"), "account").first().account
-    return join_group_facts(worded, best, ["wording"], "left").drop("wording").fillna({"suggested_account": commonest})
+    suggested = salted_group_facts(worded, best, ["wording"], lines.columns, "left")
+    return suggested.drop("wording").fillna({"suggested_account": commonest})
 
 
 def expense_account_model(

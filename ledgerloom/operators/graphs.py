@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.numbers import or_zero
 from ledgerloom.operators.forests import contract_edges
-from ledgerloom.operators.joins import join_group_facts
 from ledgerloom.operators.skew import salted_group_facts, salted_join
 from ledgerloom.runtime import pin, shared_folder
 from ledgerloom.sinks.batches import BatchLog
@@ -42,7 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     forest = _end_pass(_contract(edges), next(passes))
     while not _is_settled(forest):
         lowest = forest.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("grandparent"))
-        lifted = join_group_facts(forest, lowest, ["parent"], "left").select(
+        lifted = salted_join(forest, lowest, ["parent"], ["node"], "left").select(
             "node", F.coalesce("grandparent", "parent").alias("parent")
         )
         forest = _end_pass(_contract(lifted), next(passes))

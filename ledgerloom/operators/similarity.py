@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import record
-from ledgerloom.operators.joins import broadcast_if_small, join_group_facts
+from ledgerloom.operators.joins import broadcast_if_small
 from ledgerloom.operators.nesting import collect_in_order
+from ledgerloom.operators.skew import salted_group_facts
 from ledgerloom.runtime import pin
 
 # The words per key, by the most words that a set may lack. This holds a set to about 230 keys; larger sets use
@@ -75,7 +76,7 @@ def _join_in_blocks(smaller: DataFrame, larger: DataFrame) -> DataFrame:
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
     uses = sets.select("id", F.explode("words").alias("word"))
-    counted = join_group_facts(uses, uses.groupBy("word").count(), ["word"])
+    counted = salted_group_facts(uses, uses.groupBy("word").count(), ["word"], ["id"])
     return (
         counted.groupBy("id")
         .agg(collect_in_order("word", ["count"]).alias("words"))

@@ -8,8 +8,9 @@ from ledgerloom.functions.columns import entry_count, or_empty, record
 from ledgerloom.functions.dates import ZERO_DATES, month_day_year
 from ledgerloom.functions.numbers import is_numeric, or_zero
 from ledgerloom.functions.text import trim, trim_to_null
-from ledgerloom.operators.joins import join_group_facts, union_all
+from ledgerloom.operators.joins import union_all
 from ledgerloom.operators.nesting import collect_in_order, first_in_order
+from ledgerloom.operators.skew import salted_group_facts
 from ledgerloom.orders.layouts import HEADER, LINE, Field, Kind, Layout
 from ledgerloom.orders.payloads import PARSING_SETTINGS, value_text, with_sent_orders
 from ledgerloom.orders.staging import is_flagged_exported, open_staging
@@ -103,7 +104,8 @@ def staged_order_precheck(spark: SparkSession, source: Source, *, staging: str |
     items = tables["inv_mast"].where(F.col("item_id") != "").groupBy("item_id")
     items = items.agg(F.bool_or(none_set("inactive", "delete_flag")).alias("in_use"))
     lines = pending.select("import_set_no", F.inline(F.arrays_zip("order_lines.line_no", "order_lines.item_id")))
-    named = join_group_facts(lines.withColumn("item_id", trim("item_id")), items, ["item_id"], "left")
+    lines = lines.withColumn("item_id", trim("item_id"))
+    named = salted_group_facts(lines, items, ["item_id"], ["import_set_no", "line_no"], "left")
     in_use = F.col("in_use")
     findings = named.where(~in_use.eqNullSafe(True)).groupBy("import_set_no").agg(
         collect_in_order("line_no", where=in_use.isNull()).alias("unknown_lines"),

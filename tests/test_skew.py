@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 
 from ledgerloom import open_tables
 from ledgerloom.feeds import purchase_orders, receipts, sales_orders
-from ledgerloom.operators import graphs
+from ledgerloom.models import expense_accounts
+from ledgerloom.operators import graphs, similarity
 from ledgerloom.operators.joins import join_group_facts
 from ledgerloom.operators.skew import heavy_keys, salted_group_facts, salted_join
+from ledgerloom.orders import audits
 from ledgerloom.reports import links, payables, voucher_controls
 from ledgerloom.runtime import pin, run_together
 from ledgerloom.sql_statements import statement
 from tests.comparison import assert_matches_sql
 from tests.sample_data import MANY_PARTITIONS, make_tables, settings, tuples_of
+from tests.sample_orders import staged_set
 
 TASKS = 16
 
@@ -91,6 +94,48 @@ def test_the_reports_spread_an_invoice_or_check_with_a_third_of_the_rows(spark,
     assert len(joined) == 8 and max(run_together(spark, largest_share, joined)) < 1 / 4
 
 
+def watch(monkeypatch, module, join):
+    """The results of a module's calls to a join, as they are made."""
+    joined = []
+    monkeypatch.setattr(module, join.__name__, lambda *arguments: joined.append(join(*arguments)) or joined[-1])
+    return joined
+
+
+def test_the_precheck_spreads_an_item_with_a_third_of_the_lines(spark, monkeypatch):
+    sets = [staged_set(str(n), order_lines=[{"line_no": 1, "item_id": f"I{n % 3 and n}"}]) for n in range(600)]
+    items = [{"inv_mast_uid": n, "item_id": f"I{n}", "inactive": "N" if n else "Y"} for n in range(600)]
+    joined = watch(monkeypatch, audits, salted_group_facts)
+    audits.staged_order_precheck(spark, make_tables(spark, staged_orders=sets, inv_mast=items))
+    assert tuples_of(joined[0].groupBy("in_use").count()) == [(False, 200), (True, 400)]
+    assert largest_share(joined[0]) < 1 / 6
+
+
+def test_a_word_in_every_description_is_ranked_in_several_tasks(spark, monkeypatch):
+    sets = spark.range(2_000).selectExpr("id", "array('bolt', string(id)) AS words")
+    joined = watch(monkeypatch, similarity, salted_group_facts)
+    assert similarity._rarest_first(sets).where("words = array(string(id), 'bolt')").count() == 2_000
+    assert largest_share(joined[0]) < 1 / 6
+
+
+def test_a_large_component_is_lifted_in_several_tasks(spark, monkeypatch):
+    star = spark.range(2, 3_000).selectExpr("id AS node", "1L AS parent")
+    edges = star.union(spark.createDataFrame([(2_999, 0)], star.schema)).repartition(TASKS)
+    joined = watch(monkeypatch, graphs, salted_join)
+    assert tuples_of(graphs.connected_components(edges).groupBy("parent").count()) == [(0, 2_999)]
+    assert joined and all(largest_share(rows) < 1 / 4 for rows in joined)
+
+
+def test_suggested_accounts_are_the_same_with_and_without_salts(spark, tiny_folder, monkeypatch):
+    def unsalted(rows, facts, keys, spread_by, how="inner"):
+        return join_group_facts(rows, facts, keys, how)
+
+    joined = watch(monkeypatch, expense_accounts, salted_group_facts)
+    salted = tuples_of(expense_accounts.expense_account_model(spark, tiny_folder))
+    assert any("_salt" in rows._jdf.queryExecution().analyzed().toString() for rows in joined)
+    monkeypatch.setattr(expense_accounts, "salted_group_facts", unsalted)
+    assert tuples_of(expense_accounts.expense_account_model(spark, tiny_folder)) == salted
+
+
 def test_without_a_heavy_key_the_join_is_left_alone(spark):
     joined = salted_join(spark.range(1_000), spark.range(500), ["id"], ["id"])
     assert "_salt" not in joined._jdf.queryExecution().toString()
