@@ -1,10 +1,12 @@
 """Getting from texts to n-grams, and from their counts back to the words, inside a task.
 
 A *block* is a few megabytes of whole documents. It lists each of its n-grams once, as a 64-bit hash, and the place in
-that list is the n-gram's *slot*.
+that list is the n-gram's *slot*. An n-gram can be known only if both of the shorter ones inside it are, so from
+``PRUNED_FROM`` words on a block that is being scored lists no others.
 """
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +16,21 @@ from ledgerloom.llm.words import AT_SPACES, bounds_of, gram_hashes, owners_of, p
 
 BLOCKS = "doc_ids array<bigint>, n_words bigint, lengths binary, vocabulary binary, codes binary"
 GRAM_LISTS = "block bigint, first_slot int, grams array<bigint>, uses array<int>"
-KNOWN_SLOTS = "block bigint, slots binary, counts binary"
+KNOWN_SLOTS = "block bigint, n_slots bigint, slots binary, counts binary"
 WORD_LISTS = "block bigint, row int, doc_id bigint, counts array<bigint>, contexts array<bigint>, matched array<int>"
 
+# Nearly every word is known, so looking at the words first would spare few bigrams.
+PRUNED_FROM = 3
+
+
+class _Occurrences(NamedTuple):
+    """A block's listed n-grams of one length, slot by slot, and for each word whether a known one starts there."""
+
+    starts: np.ndarray
+    opens_slot: np.ndarray
+    counts: np.ndarray
+    known_at: np.ndarray
+
 
 def _unpack_all(cells: Iterable[pa.BinaryScalar]) -> np.ndarray:
     return np.concatenate([np.empty(0, np.uint64), *(unpack(cell.as_py()) for cell in cells)])
@@ -46,19 +60,56 @@ def encode_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterat
 
 def list_grams(batches: Iterator[pa.RecordBatch], length: int, sweep: int, sweeps: int) -> Iterator[pa.RecordBatch]:
     """Turn blocks into ``GRAM_LISTS``: their n-grams in one of ``sweeps`` ranges of hashes, and the uses of each."""
-    range_starts = np.arange(sweeps, dtype=np.uint64) * np.uint64((2**64 - 1) // sweeps)
     for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
         hashes, bounds = _words_of(block)
-        grams, uses = np.unique(gram_hashes(hashes, owners_of(bounds), range(length))[0], return_counts=True)
-        first, end = np.append(np.searchsorted(grams, range_starts), len(grams))[sweep : sweep + 2]
-        yield pa.record_batch(
-            {
-                "block": block["block"],
-                "first_slot": pa.array([first], pa.int32()),
-                "grams": pa.ListArray.from_arrays([0, end - first], grams[first:end].view(np.int64)),
-                "uses": pa.ListArray.from_arrays([0, end - first], uses[first:end].astype(np.int32)),
-            }
-        )
+        yield _gram_list(block["block"][0], gram_hashes(hashes, owners_of(bounds), range(length))[0], sweep, sweeps)
+
+
+def list_possible_grams(block: pa.Table, known: pa.Table, length: int, sweep: int, sweeps: int) -> pa.Table:
+    """Like ``list_grams`` for one block, less the n-grams that the ``KNOWN_SLOTS`` of shorter lengths rule out."""
+    hashes, bounds = _words_of(block)
+    owners = owners_of(bounds)
+    *_, shorter = _occurrences(hashes, owners, known, range(PRUNED_FROM - 1, length))
+    grams, _ = _possible_grams(hashes, owners, length, shorter.known_at)
+    return pa.table(_gram_list(block["block"][0], grams, sweep, sweeps))
+
+
+def _gram_list(block: pa.Int64Scalar, grams: np.ndarray, sweep: int, sweeps: int) -> pa.RecordBatch:
+    grams, uses = np.unique(grams, return_counts=True)
+    range_starts = np.arange(sweeps, dtype=np.uint64) * np.uint64((2**64 - 1) // sweeps)
+    first, end = np.append(np.searchsorted(grams, range_starts), len(grams))[sweep : sweep + 2]
+    return pa.record_batch(
+        {
+            "block": pa.repeat(block, 1),
+            "first_slot": pa.array([first], pa.int32()),
+            "grams": pa.ListArray.from_arrays([0, end - first], grams[first:end].view(np.int64)),
+            "uses": pa.ListArray.from_arrays([0, end - first], uses[first:end].astype(np.int32)),
+        }
+    )
+
+
+def _possible_grams(
+    hashes: np.ndarray, owners: np.ndarray, length: int, shorter_known_at: np.ndarray | None
+) -> tuple[np.ndarray, np.ndarray]:
+    grams, starts = gram_hashes(hashes, owners, range(length))
+    if length < PRUNED_FROM:
+        return grams, starts
+    possible = np.flatnonzero(shorter_known_at[starts] & shorter_known_at[starts + 1])
+    return grams[possible], starts[possible]
+
+
+def _occurrences(hashes: np.ndarray, owners: np.ndarray, known: pa.Table, lengths: range) -> Iterator[_Occurrences]:
+    """Hand the counts of a block's ``KNOWN_SLOTS`` to the places where their n-grams occur, length by length."""
+    known_at = None
+    for length in lengths:
+        grams, starts = _possible_grams(hashes, owners, length, known_at)
+        by_gram, opens_slot = _group_equal(grams)
+        starts, answers = starts[by_gram], known.filter(known["length"].to_numpy() == length)
+        by_slot, known_at = np.zeros(len(grams), np.int64), np.zeros(len(hashes), bool)
+        by_slot[_unpack_all(answers["slots"])] = _unpack_all(answers["counts"])
+        counts = by_slot[np.cumsum(opens_slot) - 1]
+        known_at[starts] = counts > 0
+        yield _Occurrences(starts, opens_slot, counts, known_at)
 
 
 def bundle_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,6 +122,7 @@ def bundle_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield pa.record_batch(
         {
             "block": [blocks[rows[0]] for rows in bundles],
+            "n_slots": [len(rows) for rows in bundles],
             "slots": [pack(slots[rows]) for rows in bundles],
             "counts": [pack(counts[rows]) for rows in bundles],
         }
@@ -87,16 +139,12 @@ def longest_known(block: pa.Table, known: pa.Table, order: int, total_words: int
     owners, lengths = owners_of(bounds), np.diff(bounds)
     contexts = shorter = (total_words - lengths * leave_own_out)[owners]
     counts, matched = np.zeros(len(hashes), np.int64), np.zeros(len(hashes), np.int32)
-    for length in range(1, order + 1):
-        grams, starts = gram_hashes(hashes, owners, range(length))
-        by_gram, is_new = _group_equal(grams)
-        starts, answers = starts[by_gram], known.filter(known["length"].to_numpy() == length)
-        by_slot, by_word = np.zeros(len(grams), np.int64), np.zeros(len(hashes), np.int64)
-        by_slot[_unpack_all(answers["slots"])] = _unpack_all(answers["counts"])
-        found = by_slot[np.cumsum(is_new) - 1]
+    by_length = _occurrences(hashes, owners, known, range(1, order + 1))
+    for length, (starts, opens_slot, found, _) in enumerate(by_length, 1):
         if leave_own_out:
-            in_document = np.cumsum(is_new | run_starts(owners[starts]))
+            in_document = np.cumsum(opens_slot | run_starts(owners[starts]))
             found -= np.bincount(in_document)[in_document]
+        by_word = np.zeros(len(hashes), np.int64)
         by_word[starts + length - 1] = found
         seen = by_word > 0
         counts, contexts = np.where(seen, by_word, counts), np.where(seen, shorter, contexts)

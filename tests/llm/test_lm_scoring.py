@@ -59,6 +59,25 @@ def test_rows_can_be_scored_by_another_corpus(spark):
     assert tuple(row) == pytest.approx((1, 5, 1, 5, math.log10(probability), probability**-0.2))
 
 
+def test_an_n_gram_with_an_unknown_part_is_not_sent_and_no_score_changes(spark, monkeypatch):
+    chance, own_counts, sent = random.Random(5), lm_scoring._own_counts, []
+    texts = [" ".join(f"w{chance.randrange(150)}" for _ in range(30)) for _ in range(100)]
+    texts += [f"{texts[0][:60]} {texts[1][60:]}", "only here " * 4, texts[2]]
+
+    def watched(grams):
+        sent.append(grams.groupBy().sum("uses").first()[0])
+        return own_counts(grams)
+
+    monkeypatch.setattr(lm_scoring, "_own_counts", watched)
+    scored = stupid_backoff_scores(documents_of(spark, list(enumerate(texts))), block_bytes=900, sweeps=1).collect()
+    counts = gram_counts(texts, 3)
+    trigrams = {gram: uses for gram, uses in counts.items() if len(gram) == 3}
+    possible = sum(uses for gram, uses in trigrams.items() if min(counts[gram[:-1]], counts[gram[1:]]) > 1)
+    assert sent[2] == possible < sum(trigrams.values()) / 5
+    expected = {number: plain_score(text, counts, gram_counts([text], 3), 3) for number, text in enumerate(texts)}
+    assert {row.doc_id: row.log10_score for row in scored} == pytest.approx(expected)
+
+
 def test_counting_and_joining_share_one_shuffle(spark, monkeypatch):
     own_counts, plans = lm_scoring._own_counts, []
 
