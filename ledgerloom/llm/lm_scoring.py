@@ -7,6 +7,7 @@ in turn, so that an n-gram with an unknown part is never sent (Berberich and Bed
 """
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +17,14 @@ from ledgerloom.llm.ngram_blocks import (
     BLOCKS,
     GRAM_LISTS,
     KNOWN_SLOTS,
+    MARKED_BLOCKS,
     PRUNED_FROM,
     WORD_LISTS,
     bundle_by_block,
     encode_blocks,
     list_grams,
-    list_possible_grams,
     longest_known,
+    mark_known,
 )
 from ledgerloom.llm.scratch import scratch_tables
 from ledgerloom.operators.joins import union_all
@@ -50,7 +52,7 @@ def stupid_backoff_scores(
     null or empty text scores 0 and has a null perplexity. Other columns are left out.
 
     A partition takes the n-grams of about ``shard_words`` words. Those of two or more words are counted and joined in
-    up to ``sweeps`` ranges of hashes in turn, which divides the shuffle's disk space. Neither changes a score.
+    ``sweeps`` ranges of hashes, one after another, which divides the shuffle's disk space. Neither changes a score.
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ParameterError(f"Expected an order of at least 1 and a backoff in (0, 1], got {order} and {backoff}")
@@ -61,25 +63,20 @@ def stupid_backoff_scores(
         scored = counted = save(_blocks(documents, block_bytes))
         if model_corpus is not None:
             counted = save(_blocks(model_corpus.withColumn("doc_id", F.lit(None)), block_bytes))
-        total_words = _total(counted, "n_words")
-        most_words = total_words if leave_own_out else max(total_words, _total(scored, "n_words"))
+        total_words = _words_in(counted)
+        most_words = total_words if leave_own_out else max(total_words, _words_in(scored))
         shards = max(math.ceil(most_words / sweeps / shard_words), spark.sparkContext.defaultParallelism)
 
-        known: dict[int, DataFrame] = {}
-
-        def known_slots(length: int, sweep: int, of: int) -> DataFrame:
-            grams = _exploded(_gram_lists(scored, length, sweep, of, known), shards)
-            if leave_own_out:
-                joined = _own_counts(grams)
-            else:
-                joined = _counts_in(grams, _exploded(_gram_lists(counted, length, sweep, of), shards))
+        def known_slots(blocks: DataFrame, length: int, sweep: int, of: int) -> DataFrame:
+            explode = partial(_exploded, length=length, sweep=sweep, sweeps=of, shards=shards)
+            joined = _own_counts(explode(blocks)) if leave_own_out else _counts_in(explode(blocks), explode(counted))
             return save(joined.mapInArrow(bundle_by_block, KNOWN_SLOTS).withColumn("length", F.lit(length)))
 
-        for length in range(1, order + 1):
-            needed = 1 if length == 1 else sweeps
-            if leave_own_out and length >= PRUNED_FROM:
-                needed = max(math.ceil(sweeps * _total(known[length - 1], "n_slots") / max(total_words, 1)), 1)
-            known[length] = union_all([known_slots(length, sweep, needed) for sweep in range(needed)])
+        known = {1: known_slots(scored, 1, 0, 1)}
+        for length in range(2, order + 1):
+            with scratch_tables(spark) as save_briefly:
+                blocks = scored if length < PRUNED_FROM else save_briefly(_marked(scored, known, length - 1))
+                known[length] = union_all([known_slots(blocks, length, sweep, sweeps) for sweep in range(sweeps)])
         by_block = scored.groupBy("block").cogroup(union_all(known.values()).groupBy("block"))
         words = by_block.applyInArrow(
             lambda block, known: longest_known(block, known, order, total_words, leave_own_out), WORD_LISTS
@@ -95,24 +92,20 @@ def _blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
-def _total(rows: DataFrame, column: str) -> int:
-    return rows.agg(F.sum(column)).first()[0] or 0
+def _words_in(blocks: DataFrame) -> int:
+    return blocks.agg(F.sum("n_words")).first()[0] or 0
 
 
-def _gram_lists(
-    blocks: DataFrame, length: int, sweep: int, sweeps: int, known: dict[int, DataFrame] | None = None
-) -> DataFrame:
-    """The n-grams of each block in one sweep, less those that its ``known`` slots of shorter lengths rule out."""
-    blocks = blocks.drop("doc_ids")
-    if known is None or length < PRUNED_FROM:
-        return blocks.mapInArrow(lambda batches: list_grams(batches, length, sweep, sweeps), GRAM_LISTS)
-    shorter = union_all(known[words] for words in range(PRUNED_FROM - 1, length))
-    by_block = blocks.groupBy("block").cogroup(shorter.groupBy("block"))
-    return by_block.applyInArrow(lambda one, slots: list_possible_grams(one, slots, length, sweep, sweeps), GRAM_LISTS)
+def _marked(blocks: DataFrame, known: dict[int, DataFrame], length: int) -> DataFrame:
+    """The blocks, marked where a known n-gram of one length starts. ``known`` has their known slots by length."""
+    slots = union_all(known[words] for words in range(PRUNED_FROM - 1, length + 1))
+    by_block = blocks.drop("doc_ids").groupBy("block").cogroup(slots.groupBy("block"))
+    return by_block.applyInArrow(lambda block, found: mark_known(block, found, length), MARKED_BLOCKS)
 
 
-def _exploded(lists: DataFrame, shards: int) -> DataFrame:
+def _exploded(blocks: DataFrame, length: int, sweep: int, sweeps: int, shards: int) -> DataFrame:
     """A row for each ``gram`` of each block, with its ``slot`` and its ``uses`` there, partitioned by the n-gram."""
+    lists = blocks.drop("doc_ids").mapInArrow(lambda batches: list_grams(batches, length, sweep, sweeps), GRAM_LISTS)
     entries, entry = lists.select("*", F.posexplode("grams").alias("entry", "gram")), F.col("entry")
     slot, uses = (F.col("first_slot") + entry).alias("slot"), F.col("uses")[entry].alias("uses")
     return entries.select("gram", "block", slot, uses).repartition(shards, "gram")

@@ -15,8 +15,9 @@ from ledgerloom.llm.packing import pack, unpack
 from ledgerloom.llm.words import AT_SPACES, bounds_of, gram_hashes, owners_of, piece_ranges, run_starts, split_words
 
 BLOCKS = "doc_ids array<bigint>, n_words bigint, lengths binary, vocabulary binary, codes binary"
+MARKED_BLOCKS = "block bigint, lengths binary, vocabulary binary, codes binary, known_at binary"
 GRAM_LISTS = "block bigint, first_slot int, grams array<bigint>, uses array<int>"
-KNOWN_SLOTS = "block bigint, n_slots bigint, slots binary, counts binary"
+KNOWN_SLOTS = "block bigint, slots binary, counts binary"
 WORD_LISTS = "block bigint, row int, doc_id bigint, counts array<bigint>, contexts array<bigint>, matched array<int>"
 
 # Nearly every word is known, so looking at the words first would spare few bigrams.
@@ -58,41 +59,41 @@ def encode_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterat
             )
 
 
-def list_grams(batches: Iterator[pa.RecordBatch], length: int, sweep: int, sweeps: int) -> Iterator[pa.RecordBatch]:
-    """Turn blocks into ``GRAM_LISTS``: their n-grams in one of ``sweeps`` ranges of hashes, and the uses of each."""
-    for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-        hashes, bounds = _words_of(block)
-        yield _gram_list(block["block"][0], gram_hashes(hashes, owners_of(bounds), range(length))[0], sweep, sweeps)
-
-
-def list_possible_grams(block: pa.Table, known: pa.Table, length: int, sweep: int, sweeps: int) -> pa.Table:
-    """Like ``list_grams`` for one block, less the n-grams that the ``KNOWN_SLOTS`` of shorter lengths rule out."""
+def mark_known(block: pa.Table, known: pa.Table, length: int) -> pa.Table:
+    """Turn a block and its ``KNOWN_SLOTS`` into ``MARKED_BLOCKS``, with the starts of known n-grams of one length."""
     hashes, bounds = _words_of(block)
-    owners = owners_of(bounds)
-    *_, shorter = _occurrences(hashes, owners, known, range(PRUNED_FROM - 1, length))
-    grams, _ = _possible_grams(hashes, owners, length, shorter.known_at)
-    return pa.table(_gram_list(block["block"][0], grams, sweep, sweeps))
+    *_, longest = _occurrences(hashes, owners_of(bounds), known, range(PRUNED_FROM - 1, length + 1))
+    marks = pa.array([np.packbits(longest.known_at).tobytes()])
+    return block.select(["block", "lengths", "vocabulary", "codes"]).append_column("known_at", marks)
+
 
+def list_grams(batches: Iterator[pa.RecordBatch], length: int, sweep: int, sweeps: int) -> Iterator[pa.RecordBatch]:
+    """Turn blocks into ``GRAM_LISTS``: their n-grams in one of ``sweeps`` ranges of hashes, and the uses of each.
 
-def _gram_list(block: pa.Int64Scalar, grams: np.ndarray, sweep: int, sweeps: int) -> pa.RecordBatch:
-    grams, uses = np.unique(grams, return_counts=True)
+    A block that is marked for the length before leaves out what its marks rule out.
+    """
     range_starts = np.arange(sweeps, dtype=np.uint64) * np.uint64((2**64 - 1) // sweeps)
-    first, end = np.append(np.searchsorted(grams, range_starts), len(grams))[sweep : sweep + 2]
-    return pa.record_batch(
-        {
-            "block": pa.repeat(block, 1),
-            "first_slot": pa.array([first], pa.int32()),
-            "grams": pa.ListArray.from_arrays([0, end - first], grams[first:end].view(np.int64)),
-            "uses": pa.ListArray.from_arrays([0, end - first], uses[first:end].astype(np.int32)),
-        }
-    )
+    for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+        (hashes, bounds), known_at = _words_of(block), None
+        if "known_at" in block.column_names:
+            known_at = np.unpackbits(np.frombuffer(block["known_at"][0].as_py(), np.uint8)).view(bool)
+        grams, uses = np.unique(_possible_grams(hashes, owners_of(bounds), length, known_at)[0], return_counts=True)
+        first, end = np.append(np.searchsorted(grams, range_starts), len(grams))[sweep : sweep + 2]
+        yield pa.record_batch(
+            {
+                "block": block["block"],
+                "first_slot": pa.array([first], pa.int32()),
+                "grams": pa.ListArray.from_arrays([0, end - first], grams[first:end].view(np.int64)),
+                "uses": pa.ListArray.from_arrays([0, end - first], uses[first:end].astype(np.int32)),
+            }
+        )
 
 
 def _possible_grams(
     hashes: np.ndarray, owners: np.ndarray, length: int, shorter_known_at: np.ndarray | None
 ) -> tuple[np.ndarray, np.ndarray]:
     grams, starts = gram_hashes(hashes, owners, range(length))
-    if length < PRUNED_FROM:
+    if length < PRUNED_FROM or shorter_known_at is None:
         return grams, starts
     possible = np.flatnonzero(shorter_known_at[starts] & shorter_known_at[starts + 1])
     return grams[possible], starts[possible]
@@ -122,7 +123,6 @@ def bundle_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield pa.record_batch(
         {
             "block": [blocks[rows[0]] for rows in bundles],
-            "n_slots": [len(rows) for rows in bundles],
             "slots": [pack(slots[rows]) for rows in bundles],
             "counts": [pack(counts[rows]) for rows in bundles],
         }
