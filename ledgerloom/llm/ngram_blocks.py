@@ -161,7 +161,13 @@ def longest_known(block: pa.Table, known: pa.Table, order: int, total_words: int
 
 
 def _group_equal(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The stable order of the n-grams, and where in it a new one begins. Two plain sorts beat numpy's stable one."""
-    order = np.argsort(grams)
-    is_new = run_starts(grams[order])
-    return np.sort(np.cumsum(is_new) << 32 | order) & (2**32 - 1), is_new
+    """The stable order of the n-grams, and where in it a new one begins.
+
+    Sorting values is much faster than sorting positions. So the positions ride in the low bits of the hashes, and a
+    stable sort then only has to mend the few places where those bits would have decided.
+    """
+    low_bits = np.uint64(2 ** len(grams).bit_length() - 1)
+    nearly = (np.sort(grams & ~low_bits | np.arange(len(grams), dtype=np.uint64)) & low_bits).view(np.int64)
+    values = grams[nearly]
+    mended = np.argsort(values, kind="stable")
+    return nearly[mended], run_starts(values[mended])

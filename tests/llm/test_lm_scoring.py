@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from ledgerloom.llm import lm_scoring
+from ledgerloom.llm import lm_scoring, ngram_blocks
 from ledgerloom.llm.lm_scoring import stupid_backoff_scores
 from ledgerloom.llm.packing import pack, unpack
 from tests.llm.corpora import ODD_ROWS, documents_of, prose
@@ -92,6 +92,14 @@ def test_counting_and_joining_share_one_shuffle(spark, monkeypatch):
     assert len(plans) == 3 and all("ShuffledHashJoin" in plan and "ReusedExchange" in plan for plan in plans)
 
 
+@pytest.mark.parametrize("size", [0, 1, 4_096])
+def test_hashes_that_differ_only_in_their_low_bits_are_kept_apart(size):
+    high, low = np.random.default_rng(1).integers(0, 40, (2, size), np.uint64)
+    grams = high << np.uint64(58) | low
+    order, is_new = ngram_blocks._group_equal(grams)
+    assert order.tolist() == np.argsort(grams, kind="stable").tolist() and is_new.sum() == len(set(grams))
+
+
 @pytest.mark.parametrize("values", [[], [0], [255, 256], [2**64 - 1, 3]])
 def test_packing_is_lossless(values):
     assert unpack(pack(np.array(values, np.uint64))).tolist() == values
