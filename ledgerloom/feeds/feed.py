@@ -6,7 +6,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 
 from ledgerloom.defaults import SOURCE_ID
-from ledgerloom.operators.joins import broadcast_if_small, children_of
 from ledgerloom.operators.key_ranges import KeyOrder, sort_columns
 from ledgerloom.operators.paging import Page, label_pages, page_summary, take_page
 from ledgerloom.operators.pruning import with_keys_of
@@ -29,6 +28,7 @@ class Feed:
         grouped_by: The key of a document, if one document is made of several selected rows.
         children: The large tables that ``assemble`` reads, with the keys that tie them to the selected rows.
         own_lines: The one of them, if any, that a load by time stores under the change time of the selected rows.
+        item_lines: The one of them, if any, whose items ``assemble`` looks up in the item master.
     """
 
     name: str
@@ -39,20 +39,21 @@ class Feed:
     grouped_by: str | None = None
     children: Mapping[str, Sequence[str]] = field(default_factory=dict)
     own_lines: str | None = None
+    item_lines: str | None = None
 
     def build(self, tables: ErpTables, page: Page | None = None, **filters) -> DataFrame:
         """The assembled rows that pass the filters: all of them, or one page. A page holds whole documents."""
         rows, tables = self._selected(tables, filters), self._without_old_lines(tables, filters)
         if page is not None:
-            return self.assemble_few(tables, pin(self._on_page(rows, page)))
+            on_page = pin(self._on_page(rows, page))
+            return self.assemble(self._without_other_items(self._without_other_children(tables, on_page)), on_page)
         if any(value is not None for value in filters.values()):
             return self.assemble_few(tables, rows)
         return self.assemble(tables, rows)
 
     def assemble_few(self, tables: ErpTables, rows: DataFrame) -> DataFrame:
         """Assemble a small selection, dropping the children of other documents before any work is done on them."""
-        narrowed = {name: with_keys_of(tables[name], rows, keys) for name, keys in self.children.items()}
-        return self.assemble(tables.replace(**narrowed), rows)
+        return self.assemble(self._without_other_children(tables, rows), rows)
 
     def build_pages(self, tables: ErpTables, size: int, **filters) -> DataFrame:
         """All assembled rows, each with its position, page and page envelope."""
@@ -108,6 +109,15 @@ class Feed:
         lines = tables.around(self.own_lines, changed_from=filters.get("updated_since"))
         return tables.replace(**{self.own_lines: lines})
 
+    def _without_other_children(self, tables: ErpTables, rows: DataFrame) -> ErpTables:
+        return tables.replace(**{name: with_keys_of(tables[name], rows, keys) for name, keys in self.children.items()})
+
+    def _without_other_items(self, tables: ErpTables) -> ErpTables:
+        """Otherwise every page would broadcast or shuffle the whole item master."""
+        if self.item_lines is None:
+            return tables
+        return tables.replace(inv_mast=with_keys_of(tables["inv_mast"], tables[self.item_lines], ["inv_mast_uid"]))
+
     def _one_per_document(self, rows: DataFrame) -> DataFrame:
         return rows if self.grouped_by is None else rows.select(*self.order).distinct()
 
@@ -115,4 +125,4 @@ class Feed:
         documents = take_page(self._one_per_document(rows), self.order, page)
         if self.grouped_by is None:
             return documents
-        return children_of(rows, broadcast_if_small(documents.select(self.grouped_by)), [self.grouped_by])
+        return with_keys_of(rows, documents, [self.grouped_by])

@@ -48,7 +48,8 @@ def select_payments(
         invoice_no=invoice_no,
         po_no=po_no,
     ).withColumnRenamed("company_no", "voucher_company")
-    return payments.join(vouchers.select(*_VOUCHER_COLUMNS), "voucher_no")
+    # Where only keys are read, Spark's estimate of either side is so low that it would broadcast millions of rows.
+    return payments.join(vouchers.select(*_VOUCHER_COLUMNS).hint("merge"), "voucher_no")
 
 
 def assemble_payments(tables: ErpTables, rows: DataFrame) -> DataFrame:

@@ -196,6 +196,7 @@ PURCHASE_ORDERS = Feed(
     order={"order_date": F.desc, "po_no": F.desc, "company_no": F.asc},
     children={"po_line": ORDER_KEY},
     own_lines="po_line",
+    item_lines="po_line",
 )
 
 

@@ -95,6 +95,7 @@ SALES_ORDERS = Feed(
     sales_order_document,
     order={"order_no": F.asc},
     children={"oe_order_line": ["order_no"]},
+    item_lines="oe_order_line",
 )
 
 

@@ -1,7 +1,6 @@
 """Feeds as page files, for consumers that fetch one page at a time. A file holds documents and their envelope."""
 
 from collections.abc import Sequence
-from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,11 +101,12 @@ def payables_feed_page(
     every chosen feed must know. A page beyond the end is written too, without documents.
     """
     tables, pages = open_tables(spark, source), dict.fromkeys(Page.of_payables(*request) for request in requests)
-    answers = run_together(
-        spark,
-        lambda asked: pin(_requested_page(tables, *asked, source_id, **filters)),
-        product(payables_feeds(feeds), pages),
-    )
+
+    def answer(feed: Feed) -> DataFrame:
+        # One page after the other, so the driver holds the plans and broadcasts of one request per feed.
+        return union_all(pin(_requested_page(tables, feed, page, source_id, **filters)) for page in pages)
+
+    answers = run_together(spark, answer, payables_feeds(feeds))
     name = F.format_string("%s-page-%d-size-%d.json", "feed", "page", "page_size")
     written = _publish_files(union_all(answers), name, BatchLog(spark, output or work_folder(spark, "feed-pages")))
     return written.select("feed", "page", "page_size", "document_ids", "total", "total_pages", "last_page")

@@ -138,3 +138,29 @@ def test_keys_are_broadcast_only_while_they_are_small(spark, monkeypatch, keys,
     monkeypatch.setattr(joins, "LARGEST_BROADCAST_BYTES", 1000)
     children = joins.children_of(spark.range(500), joins.broadcast_if_small(spark.range(keys)), ["id"])
     assert (children.count(), "BroadcastHashJoin" in plan_of(children)) == (keys, broadcast)
+
+
+def broadcast_rows(node) -> list[int]:
+    """How many rows each broadcast of a finished plan held."""
+    kind = node.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return broadcast_rows(node.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return broadcast_rows(node.plan())
+    own = [node.metrics().apply("numOutputRows").value()] if kind == "BroadcastExchangeExec" else []
+    below = [nodes.apply(index) for nodes in (node.children(), node.subqueries()) for index in range(nodes.size())]
+    return own + [count for child in below for count in broadcast_rows(child)]
+
+
+@pytest.mark.parametrize("feed", ["purchase_orders", "payments"])
+def test_a_page_broadcasts_neither_all_items_nor_all_payments(spark, small_folder, tmp_path, monkeypatch, feed):
+    frame_type, executions = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(
+        frame_type, "checkpoint", lambda rows: executions.append(rows._jdf.queryExecution()) or checkpoint(rows)
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        page = JOBS["payables_feed_page"](spark, small_folder, feeds=[feed], requests=[(2, 3)], output=str(tmp_path))
+    largest = max((count for run in executions for count in broadcast_rows(run.executedPlan())), default=0)
+    assert len(page.first().document_ids) == 3
+    assert largest <= open_tables(spark, small_folder).setup("contact").count()
