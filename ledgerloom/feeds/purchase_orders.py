@@ -120,7 +120,8 @@ def with_requester(orders: DataFrame, tables: ErpTables) -> DataFrame:
 
 def assemble_orders(tables: ErpTables, orders: DataFrame) -> DataFrame:
     """Add ``requester``, ``lines``, ``amount`` and ``comments`` to purchase-order headers."""
-    lines = lines_with_accounts(tables, orders)
+    # With broadcast headers, each task would fold all the lines of its input files, however large those are.
+    lines = lines_with_accounts(tables, orders.hint("merge"))
     nested = nest(with_requester(orders, tables), lines, ORDER_KEY, "lines", record(**_line_fields()))
     return nested.withColumns({"amount": order_amount("lines"), "comments": _comments()}).drop("notes")
 

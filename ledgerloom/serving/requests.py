@@ -11,13 +11,14 @@ from ledgerloom.operators.joins import union_all
 from ledgerloom.operators.ordered import number_rows
 from ledgerloom.operators.paging import Page
 from ledgerloom.parameters import Moment, choose, require_text
-from ledgerloom.runtime import pin, run_together, work_folder
+from ledgerloom.runtime import run_together, work_folder
 from ledgerloom.serving.collections import COLLECTIONS
 from ledgerloom.serving.store import DocumentStore, store_documents
 from ledgerloom.sinks.batches import BatchLog
 from ledgerloom.sinks.documents import document_text
 from ledgerloom.sinks.folders import Folder
 from ledgerloom.sources.tables import Source, open_tables
+from ledgerloom.task_sizes import document_tasks, pin_documents
 
 LAST_PAGE = "last"
 
@@ -67,7 +68,7 @@ def publish_answers(answers: Mapping[str, DataFrame], output: str | None = None)
     A row is a ``request`` and one of its documents, whose ``position`` counts from 1 in feed order. A request
     without any has one row at position 0, so that its sender can tell an empty answer from a lost one.
     """
-    rows = pin(union_all(answer.select(F.lit(kind).alias("kind"), "*") for kind, answer in answers.items()))
+    rows = pin_documents(union_all(answer.select(F.lit(kind).alias("kind"), "*") for kind, answer in answers.items()))
     with BatchLog(rows.sparkSession, output or work_folder(rows.sparkSession, "answers")).publish() as batch:
         rows.select("kind", _answer_line()).write.partitionBy("kind").text(batch.uri)
     return rows.drop("document")
@@ -80,7 +81,8 @@ def _answer_line() -> Column:
 
 
 def _listed(request: str, documents: DataFrame) -> DataFrame:
-    numbered, total = number_rows(documents, ["position"])
+    with document_tasks(documents):
+        numbered, total = number_rows(documents, ["position"])
     if not total:
         numbered = union_all([numbered, documents.sparkSession.range(1).toDF("position")])
     return numbered.select(F.lit(request).alias("request"), "position", *_SHOWN)

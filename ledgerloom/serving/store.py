@@ -36,6 +36,7 @@ from ledgerloom.sinks.batches import BatchLog, read_parquet
 from ledgerloom.sinks.documents import document_text
 from ledgerloom.sinks.folders import Folder
 from ledgerloom.sources.tables import ErpTables
+from ledgerloom.task_sizes import document_tasks
 
 DOCUMENTS_PER_GROUP = 100
 KEYS_PER_GROUP = 1_000
@@ -56,12 +57,14 @@ def store_documents(
     keeps both the parts and their number moderate.
     """
     collection = COLLECTIONS[name]
-    total = collection.feed.envelope(tables, Page(1, 1)).first().total
-    part_rows = part_rows or LARGEST_PAYABLES_PAGE * (1 + math.isqrt(total) // 1_000)
+    envelope = collection.feed.envelope(tables, Page(1, 1))
+    with document_tasks(envelope):
+        total = envelope.first().total
+        part_rows = part_rows or LARGEST_PAYABLES_PAGE * (1 + math.isqrt(total) // 1_000)
+        rows = _stored_rows(collection, collection.feed.build_pages(tables, part_rows), source_id)
     parts = max(math.ceil(total / part_rows), 1)
-    rows = _stored_rows(collection, collection.feed.build_pages(tables, part_rows), source_id)
     schema = rows.drop("part").schema
-    with BatchLog(folder.spark, (folder / name).uri).publish() as version:
+    with document_tasks(rows), BatchLog(folder.spark, (folder / name).uri).publish() as version:
         options = bloom_filters("position", rows_per_group=DOCUMENTS_PER_GROUP) | _PLAIN_TEXT
         order = [pages_needed(F.col("position"), LARGEST_PAYABLES_PAGE), "changed_at", "position"]
         _write_folders(rows, version / "documents", "part", parts, order, options)

@@ -47,6 +47,14 @@ def many_partitions(spark):
         yield
 
 
+@pytest.fixture
+def small_document_tasks(spark, monkeypatch):
+    """Scale the tasks that hold documents down to the sample tables."""
+    monkeypatch.setattr("ledgerloom.task_sizes.COMPRESSED_TASK_BYTES", 16 * 2**10)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}):
+        yield
+
+
 @pytest.fixture(params=["small", "rough"])
 def folder(request) -> str:
     """The sample tables as they are, and then roughened and spread over many partitions."""

@@ -12,7 +12,7 @@ from ledgerloom.operators.paging import LARGEST_PAYABLES_PAGE, Page
 from ledgerloom.runtime import pin, run_together
 from ledgerloom.serving import requests
 from ledgerloom.serving.collections import COLLECTIONS
-from ledgerloom.serving.store import DOCUMENTS_PER_GROUP, DocumentStore, store_documents
+from ledgerloom.serving.store import DOCUMENTS_PER_GROUP, DocumentStore, _write_folders, store_documents
 from ledgerloom.sinks.documents import document_text
 from ledgerloom.sinks.folders import Folder
 from tests.reading import scanned_rows
@@ -132,3 +132,20 @@ def test_answers_are_written_with_whole_documents_and_their_nulls(spark, tmp_pat
     found, missed = map(json.loads, sorted(lines))
     assert found["document"] == json.loads(texts_of(store.page(Page(1, 1)))[0]) and found["document"]["dueDate"] is None
     assert missed == {"request": "4", "position": 0, "document": None}
+
+
+def test_a_larger_store_is_rendered_by_more_tasks_not_larger_ones(
+    spark, tiny_folder, small_folder, tmp_path, monkeypatch, small_document_tasks
+):
+    fullest = []
+
+    def watched(rows, target, by, *layout):
+        if by == "part":
+            fullest.append(pin(rows).groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        _write_folders(rows, target, by, *layout)
+
+    monkeypatch.setattr("ledgerloom.serving.store._write_folders", watched)
+    few, many = (
+        stored(spark, open_tables(spark, folder), "purchase_orders", tmp_path) for folder in (tiny_folder, small_folder)
+    )
+    assert many.total > 9 * few.total and fullest[1] < 3 * fullest[0]
