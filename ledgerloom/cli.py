@@ -27,6 +27,7 @@ from ledgerloom.serving.requests import requested_page
 from ledgerloom.serving.store import DocumentStore
 from ledgerloom.session import build_session
 from ledgerloom.sinks.batches import BatchLog
+from ledgerloom.sinks.documents import COMPRESSIONS
 from ledgerloom.sinks.folders import Folder
 from ledgerloom.sources.database import Database
 from ledgerloom.sources.schemas import SCHEMAS
@@ -79,7 +80,12 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 def _publish_payables(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Publish the payables feeds. Repeat the command to finish a run that stopped."""
     return payables_feed_run(
-        spark, _source(spark, arguments), output=arguments.output, feeds=arguments.feeds, source_id=arguments.source_id
+        spark,
+        _source(spark, arguments),
+        output=arguments.output,
+        feeds=arguments.feeds,
+        source_id=arguments.source_id,
+        compression=arguments.compression,
     )
 
 
@@ -190,6 +196,7 @@ def _parser() -> argparse.ArgumentParser:
     all_feeds = command("publish-payables", _publish_payables, "input", "output")
     all_feeds.add_argument("--feeds", nargs="+", choices=PAYABLES_FEEDS)
     all_feeds.add_argument("--source-id", default=SOURCE_ID)
+    all_feeds.add_argument("--compression", choices=COMPRESSIONS, default="gzip")
 
     one_feed = command("publish-feed", _publish_feed, "input", "output")
     one_feed.add_argument("feed", choices=_FEEDS)

@@ -9,9 +9,9 @@ from ledgerloom.defaults import SOURCE_ID
 from ledgerloom.feeds.feed import Feed
 from ledgerloom.feeds.payables_feeds import payables_feeds
 from ledgerloom.operators.joins import union_all
-from ledgerloom.parameters import require_text
+from ledgerloom.parameters import choose, require_text
 from ledgerloom.runtime import run_together, work_folder
-from ledgerloom.sinks.documents import write_documents
+from ledgerloom.sinks.documents import COMPRESSIONS, write_documents
 from ledgerloom.sinks.folders import Folder
 from ledgerloom.sources.tables import Source, open_tables
 
@@ -23,18 +23,23 @@ def payables_feed_run(
     output: str | None = None,
     feeds: Sequence[str] | None = None,
     source_id: str = SOURCE_ID,
+    compression: str = "gzip",
 ) -> DataFrame:
     """Write each payables feed to ``output/<feed>`` and report how many documents the folders hold.
 
     A feed's folder appears only when it is complete. Starting again with the same ``output`` therefore writes just
     the feeds that are still missing; a new publication takes a new ``output``.
+
+    As plain text the documents are over ten times as large as the tables, so the JSON Lines files are gzipped unless
+    ``compression`` is ``none``.
     """
     chosen, source_id = payables_feeds(feeds), require_text(source_id, "source id")
+    (compression,) = choose([compression], COMPRESSIONS, "compression")
     tables, run = open_tables(spark, source), Folder(spark, output or work_folder(spark, "payables"))
 
     def write(feed: Feed) -> None:
         with (run / feed.name).publish() as folder:
-            write_documents(feed.documents(feed.build(tables), source_id), folder.uri)
+            write_documents(feed.documents(feed.build(tables), source_id), folder.uri, compression)
 
     run_together(spark, write, [feed for feed in chosen if not (run / feed.name).exists()])
     return union_all(

@@ -6,8 +6,13 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import ISO_PATTERN
 from ledgerloom.runtime import work_folder
 from ledgerloom.sinks.batches import BatchLog
+from ledgerloom.task_sizes import document_tasks
+
+COMPRESSIONS = ("gzip", "none")
 
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": ISO_PATTERN}
+# Field names make up most of a document, so the fastest level already removes nearly all that can be removed.
+_FAST_GZIP = {"zlib.compress.level": "BEST_SPEED"}
 
 
 def document_text(document: Column) -> Column:
@@ -15,9 +20,11 @@ def document_text(document: Column) -> Column:
     return F.to_json(document, _JSON_OPTIONS)
 
 
-def write_documents(documents: DataFrame, path: str) -> None:
-    """Write one JSON object per row into a new folder."""
-    documents.write.options(**_JSON_OPTIONS).json(path)
+def write_documents(documents: DataFrame, path: str, compression: str | None = None) -> None:
+    """Write one JSON object per row into a new folder. Without a ``compression``, the session's settings decide."""
+    options = _JSON_OPTIONS | (_FAST_GZIP if compression == "gzip" else {})
+    with document_tasks(documents):
+        documents.write.options(**options).json(path, compression=compression)
 
 
 def publish_documents(documents: DataFrame, name: str, output: str | None = None) -> None:

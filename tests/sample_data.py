@@ -1,5 +1,6 @@
 """Building test input: tables from a few hand-written rows, and deliberately roughened copies of the samples."""
 
+import gzip
 import json
 import random
 from collections.abc import Callable, Iterator
@@ -145,6 +146,12 @@ def read_json_lines(folder: Path) -> list[dict]:
     return [json.loads(line) for path in sorted(folder.glob("*.json")) for line in path.read_bytes().splitlines()]
 
 
+def read_gzipped_json_lines(folder: Path) -> list[dict]:
+    """The documents in the gzipped JSON files of a folder, in file order."""
+    texts = (gzip.decompress(path.read_bytes()) for path in sorted(folder.glob("*.json.gz")))
+    return [json.loads(line) for text in texts for line in text.splitlines()]
+
+
 def _roughened(value, chance: random.Random):
     draw = chance.random()
     if value is None or draw < 0.04:

@@ -6,7 +6,7 @@ import pytest
 
 from ledgerloom.catalog import jobs
 from ledgerloom.cli import main
-from tests.sample_data import read_json_lines, read_table, settings, tuples_of
+from tests.sample_data import read_gzipped_json_lines, read_json_lines, read_table, settings, tuples_of
 from tests.sample_orders import order
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -51,7 +51,7 @@ def test_a_bad_parameter_gives_a_message_and_status_2(tiny_folder, capsys, comma
 
 def test_publishing_feeds(tiny_folder, tmp_path):
     assert run(f"publish-payables --input {tiny_folder} --output {tmp_path} --feeds suppliers --source-id WEST") == 0
-    assert {document["erpSourceId"] for document in read_json_lines(tmp_path / "suppliers")} == {"WEST"}
+    assert {document["erpSourceId"] for document in read_gzipped_json_lines(tmp_path / "suppliers")} == {"WEST"}
     places = f"--input {tiny_folder} --output {tmp_path}/orders"
     one_feed = f"publish-feed purchase_orders {places} --filter company=C1 --limit 4"
     assert run(one_feed) == run(f"{one_feed} --page-files") == 0
@@ -112,3 +112,12 @@ def test_a_stateful_stream_catches_up_and_stops(spark, tiny_folder, tmp_path, st
     with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         assert run(f"stream {stream} --input {tiny_folder} --state {tmp_path} --once") == 0
     assert len(list(tmp_path.glob("*/batch-00000001"))) == 1
+
+
+def test_a_full_publication_is_gzipped_unless_plain_text_is_asked_for(tiny_folder, tmp_path):
+    publish = f"publish-payables --input {tiny_folder} --feeds purchase_orders --output {tmp_path}"
+    assert run(f"{publish}/packed") == run(f"{publish}/plain --compression none") == 0
+    packed, plain = (tmp_path / name / "purchase_orders" for name in ("packed", "plain"))
+    assert sorted(map(json.dumps, read_gzipped_json_lines(packed))) == sorted(map(json.dumps, read_json_lines(plain)))
+    sizes = [sum(path.stat().st_size for path in folder.glob("part-*")) for folder in (packed, plain)]
+    assert 0 < 5 * sizes[0] < sizes[1]

@@ -32,14 +32,16 @@ def test_a_restarted_feed_run_writes_only_what_is_missing(spark, tiny_folder, tm
         patch.setitem(PAYABLES_FEEDS, "vouchers", replace(PAYABLES_FEEDS["vouchers"], assemble=fail))
         payables_feed_run(spark, tiny_folder, output=str(tmp_path))
     assert {path.name for path in tmp_path.iterdir()} == set(PAYABLES_FEEDS) - {"vouchers"}
-    finished = set(tmp_path.glob("*/*.json"))
+    finished = set(tmp_path.glob("*/*.json.gz"))
     assert_matches_sql(
         payables_feed_run(spark, tiny_folder, output=str(tmp_path)), statement("payables_feed_run"), tiny_folder
     )
-    assert {path.parent.name for path in set(tmp_path.glob("*/*.json")) ^ finished} == {"vouchers"}
+    assert {path.parent.name for path in set(tmp_path.glob("*/*.json.gz")) ^ finished} == {"vouchers"}
 
 
-@pytest.mark.parametrize("options", [{"feeds": ["suppliers", "invoices"]}, {"feeds": []}, {"source_id": " "}])
+@pytest.mark.parametrize(
+    "options", [{"feeds": ["suppliers", "invoices"]}, {"feeds": []}, {"source_id": " "}, {"compression": "rar"}]
+)
 def test_a_feed_run_refuses_malformed_parameters_before_writing(spark, tiny_folder, tmp_path, options):
     with pytest.raises(ParameterError):
         payables_feed_run(spark, tiny_folder, output=str(tmp_path), **options)
