@@ -13,6 +13,7 @@ from ledgerloom.parameters import require_known
 from ledgerloom.runtime import pin
 from ledgerloom.sinks.documents import publish_documents
 from ledgerloom.sources.tables import ErpTables
+from ledgerloom.task_sizes import pin_documents
 
 
 @dataclass(frozen=True)
@@ -87,7 +88,7 @@ class Feed:
         **filters,
     ) -> DataFrame:
         """Like ``write``, but keep the assembled rows that were written, and return them."""
-        assembled = pin(self.build(tables, page, **filters))
+        assembled = pin_documents(self.build(tables, page, **filters))
         self._write(assembled, output, source_id, page)
         return assembled
 

@@ -13,10 +13,11 @@ from ledgerloom.functions.dates import moment
 from ledgerloom.functions.text import external_id
 from ledgerloom.operators.joins import union_all
 from ledgerloom.parameters import Moment, choose, parse_moment, require_text
-from ledgerloom.runtime import pin, run_together, work_folder
+from ledgerloom.runtime import run_together, work_folder
 from ledgerloom.sinks.batches import BatchLog
 from ledgerloom.sinks.documents import write_documents
 from ledgerloom.sources.tables import ErpTables, Source, open_tables
+from ledgerloom.task_sizes import pin_documents
 
 # The transactional feeds, and the columns that make up the id of a document.
 DOCUMENT_IDS = {
@@ -44,7 +45,7 @@ def publish_changes(
     writes nothing. The mark is inclusive, so that a change in the same instant is repeated rather than lost.
     """
     mark = stored_mark(batches, initial_mark)
-    changed = pin(feed.build(tables, updated_since=mark))
+    changed = pin_documents(feed.build(tables, updated_since=mark))
     documents, latest_change = changed.agg(F.count("*"), F.max("date_last_modified")).first()
     next_mark = latest_change or mark or datetime.min
     if documents:

@@ -19,6 +19,7 @@ from ledgerloom.sinks.batches import BatchLog
 from ledgerloom.sinks.documents import document_text
 from ledgerloom.sinks.named_files import named_file, require_written, write_bundles
 from ledgerloom.sources.tables import ErpTables, Source, open_tables
+from ledgerloom.task_sizes import document_tasks
 
 # The file that names the batch with the current pages.
 CURRENT_POINTER = "current.txt"
@@ -69,7 +70,8 @@ def publish_pages(
             collect_in_order(document_text(feed.document(source_id)), ["position"]).alias("data"),
         )
     )
-    return _publish_files(pages, F.format_string("page-%06d.json", "page"), output)
+    with document_tasks(pages):
+        return _publish_files(pages, F.format_string("page-%06d.json", "page"), output)
 
 
 def _requested_page(tables: ErpTables, feed: Feed, page: Page, source_id: str, **filters) -> DataFrame:

@@ -16,6 +16,7 @@ from ledgerloom.runtime import pin, work_folder
 from ledgerloom.sinks.batches import BatchLog
 from ledgerloom.sinks.documents import write_documents
 from ledgerloom.sources.tables import Source, open_tables
+from ledgerloom.task_sizes import pin_documents
 
 
 def receipt_feed_delta(
@@ -28,7 +29,7 @@ def receipt_feed_delta(
     that an extract of the changes ``since`` a time, by default the last change published before, would not show it.
     """
     batches = BatchLog(spark, output or work_folder(spark, "receipt-delta"))
-    new = pin(RECEIPTS.documents(RECEIPTS.build(open_tables(spark, source))))
+    new = pin_documents(RECEIPTS.documents(RECEIPTS.build(open_tables(spark, source))))
     old = batches.read(new.schema, "publication", batches.numbers()[-1:])
     sides = [rows.select("receipt_number", F.struct("*").alias(name)) for name, rows in (("old", old), ("new", new))]
     differing = pin(sides[0].join(sides[1], "receipt_number", "full").where(~F.col("old").eqNullSafe(F.col("new"))))
