@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.joins import union_all
 from ledgerloom.operators.skew import heavy_keys
 from ledgerloom.parameters import ParameterError, parse_integer
+from ledgerloom.runtime import pin, run_together
 from ledgerloom.sources.tables import Source, open_tables
 
 # The columns on which the large tables are joined or grouped.
@@ -28,8 +29,11 @@ def heavy_join_keys(spark: SparkSession, source: Source, *, tasks: int = 200) ->
     tables, tasks = open_tables(spark, source), parse_integer(tasks, "tasks")
     if tasks < 1:
         raise ParameterError(f"tasks must be at least 1, got {tasks}")
-    return union_all(
-        heavy_keys(tables[table], [key], tasks).select(
+
+    def heavy_values(table: str, key: str) -> DataFrame:
+        # Only the few heavy keys are stacked. Spark may run a union of unfinished counts in one set of tasks, each of
+        # which then builds the hash tables of all the columns.
+        return pin(heavy_keys(tables[table], [key], tasks)).select(
             F.lit(table).alias("table_name"),
             F.lit(key).alias("column_name"),
             F.col(key).alias("value"),
@@ -37,6 +41,6 @@ def heavy_join_keys(spark: SparkSession, source: Source, *, tasks: int = 200) ->
             (F.col("row_count") / F.col("table_rows")).alias("share"),
             "salts",
         )
-        for table, keys in JOIN_KEYS.items()
-        for key in keys
-    )
+
+    columns = [(table, key) for table, keys in JOIN_KEYS.items() for key in keys]
+    return union_all(run_together(spark, lambda column: heavy_values(*column), columns))

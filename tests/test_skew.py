@@ -16,7 +16,7 @@ from ledgerloom.operators import graphs, similarity
 from ledgerloom.operators.joins import join_group_facts
 from ledgerloom.operators.skew import heavy_keys, salted_group_facts, salted_join
 from ledgerloom.orders import audits
-from ledgerloom.reports import links, payables, voucher_controls
+from ledgerloom.reports import key_skew, links, payables, voucher_controls
 from ledgerloom.runtime import pin, run_together
 from ledgerloom.sql_statements import statement
 from tests.comparison import assert_matches_sql
@@ -194,3 +194,9 @@ def test_an_account_is_the_same_whether_or_not_the_items_are_broadcast(spark, br
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold}):
         lines = purchase_orders.purchase_order_lines(spark, tables).select("external_system_id", "gl_account_no")
         assert [account for _, account in tuples_of(lines)] == ["first", "first", None, None, None, None]
+
+
+def test_the_counts_of_different_join_keys_share_no_task(spark, tiny_folder):
+    report = key_skew.heavy_join_keys(spark, tiny_folder)
+    assert "Aggregate" not in report._jdf.queryExecution().executedPlan().toString()
+    assert_matches_sql(report, statement("heavy_join_keys"), tiny_folder)
