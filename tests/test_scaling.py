@@ -13,6 +13,7 @@ from ledgerloom.orders.records import render_sets
 from ledgerloom.orders.validation import check_requests
 from ledgerloom.plans.extract_load import erp_extract_load, loaded_tables
 from ledgerloom.runtime import pin, run_together
+from ledgerloom.serving import store
 from ledgerloom.sql_statements import statement
 from tests.comparison import assert_matches_sql
 from tests.sample_data import EAGER_SKEW_SPLITS, settings, stated_jobs
@@ -164,3 +165,19 @@ def test_a_page_broadcasts_neither_all_items_nor_all_payments(spark, small_folde
     largest = max((count for run in executions for count in broadcast_rows(run.executedPlan())), default=0)
     assert len(page.first().document_ids) == 3
     assert largest <= open_tables(spark, small_folder).setup("contact").count()
+
+
+def test_stores_with_lines_get_more_tasks_than_the_session_has_partitions(
+    spark, small_folder, monkeypatch, small_document_tasks
+):
+    write, tasks = store._write_folders, []
+
+    def watched(rows, target, by, *layout):
+        if by == "part":
+            tasks.append(rows.rdd.getNumPartitions())
+        write(rows, target, by, *layout)
+
+    monkeypatch.setattr(store, "_write_folders", watched)
+    names = ["vouchers", "payments", "receipts", "sales_orders"]
+    JOBS["document_store_build"](spark, small_folder, collections=names)
+    assert len(tasks) == len(names) and min(tasks) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
