@@ -11,7 +11,7 @@ from ledgerloom.functions.dates import iso_timestamp, moment
 from ledgerloom.functions.numbers import or_zero, round_money
 from ledgerloom.functions.text import clean_text, empty_to_null, external_id, id_text, join_non_blank, trim
 from ledgerloom.operators.filters import changed_since, where_equal, within_dates
-from ledgerloom.operators.joins import children_of, first_per_key, fits_broadcast, join_group_facts
+from ledgerloom.operators.joins import children_of, first_per_key, fits_broadcast, is_small, join_group_facts
 from ledgerloom.operators.nesting import nest
 from ledgerloom.operators.paging import Page, page_footer, take_page
 from ledgerloom.operators.pruning import KeyFilter, with_keys_of
@@ -22,6 +22,9 @@ from ledgerloom.runtime import pin
 from ledgerloom.sinks.documents import document_text
 from ledgerloom.sources.tables import ErpTables, Source, open_tables
 
+# About what one entry of an item's locations takes in memory.
+_LOCATION_BYTES = 64
+
 
 def select_orders(
     tables: ErpTables,
@@ -52,13 +55,17 @@ def lines_with_accounts(tables: ErpTables, orders: DataFrame, *header_columns: s
     """
     headers = orders.select(*ORDER_KEY, "location_id", *header_columns)
     items = tables["inv_mast"].select("inv_mast_uid", "locations")
+    # Spark goes by compressed bytes and takes each list for one entry, so it would broadcast hundreds of megabytes.
+    few = fits_broadcast(items) and is_small(items, entry_count("locations") * _LOCATION_BYTES)
 
     def with_account(lines: DataFrame) -> DataFrame:
         entry = F.array_position("locations.location_id", F.col("location_id")).cast("int") - 1
-        stocked = salted_join(lines, items, ["inv_mast_uid"], ORDER_KEY, "left", counted=tables["po_line"])
+        stocked = salted_join(
+            lines, items, ["inv_mast_uid"], ORDER_KEY, "left", counted=tables["po_line"], shuffled=not few
+        )
         return stocked.withColumn("gl_account_no", F.get("locations.gl_account_no", entry)).drop("locations")
 
-    if fits_broadcast(items):
+    if few:
         return with_account(tables["po_line"].join(headers, ORDER_KEY))
     ordered = tables["po_line"].select(*ORDER_KEY, "inv_mast_uid").join(headers, ORDER_KEY)
     found = with_account(ordered.drop(*header_columns).distinct()).where(F.col("gl_account_no").isNotNull())

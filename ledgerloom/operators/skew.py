@@ -36,15 +36,17 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
     counted: DataFrame | None = None,
+    shuffled: bool = False,
 ) -> DataFrame:
     """The inner or left join of ``rows`` and ``other`` on ``keys``, with each heavy key of ``rows`` in several tasks.
 
     Such a key's rows get a salt from their ``spread_by`` columns, so a retried task deals them out alike, and its
     partners in ``other`` are repeated for every salt. All other rows are joined as they are. If ``rows`` is costly to
     compute, give the table that its keys come from as ``counted``. Nothing is counted if ``other`` is broadcast.
+    ``shuffled`` rules that out, for an ``other`` that is larger than Spark takes it to be.
     """
-    dealt, repeated, keys = _with_salts(rows, other, keys, spread_by, rows if counted is None else counted)
-    return dealt.join(repeated, keys, how).drop("_salt")
+    dealt, repeated, keys = _with_salts(rows, other, keys, spread_by, rows if counted is None else counted, shuffled)
+    return dealt.join(repeated.hint("merge") if shuffled else repeated, keys, how).drop("_salt")
 
 
 def salted_group_facts(
@@ -55,11 +57,16 @@ def salted_group_facts(
 
 
 def _with_salts(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: Sequence[str], counted: DataFrame
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    counted: DataFrame,
+    shuffled: bool = False,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """The two sides of a join and its keys, with a ``_salt`` among them if any key needs one."""
     needs = heavy_keys(counted, keys).select(*keys, F.col("salts").alias("_salt"))
-    if fits_broadcast(other) or not len(found := needs.toArrow()):
+    if (not shuffled and fits_broadcast(other)) or not len(found := needs.toArrow()):
         return rows, other, list(keys)
     # Fewer rows than there are tasks. Unlike a checkpoint, a local table does not inflate the size estimates of a loop.
     heavy = F.broadcast(rows.sparkSession.createDataFrame(found, needs.schema))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom import open_tables
 from ledgerloom.feeds.payables_feeds import PAYABLES_FEEDS
+from ledgerloom.feeds.purchase_orders import assemble_orders
 from ledgerloom.operators import joins
 from ledgerloom.operators.ordered import sorted_slices
 from ledgerloom.orders.records import render_sets
@@ -16,7 +17,7 @@ from ledgerloom.runtime import pin, run_together
 from ledgerloom.serving import store
 from ledgerloom.sql_statements import statement
 from tests.comparison import assert_matches_sql
-from tests.sample_data import EAGER_SKEW_SPLITS, settings, stated_jobs
+from tests.sample_data import EAGER_SKEW_SPLITS, make_tables, settings, stated_jobs
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -167,6 +168,28 @@ def test_a_page_broadcasts_neither_all_items_nor_all_payments(spark, small_folde
     assert largest <= open_tables(spark, small_folder).setup("contact").count()
 
 
+@pytest.mark.parametrize(("locations", "broadcast"), [(1, True), (40, False)])
+def test_items_with_long_lists_of_locations_are_not_broadcast_however_well_they_compress(
+    spark, tmp_path, monkeypatch, locations, broadcast
+):
+    monkeypatch.setattr(joins, "LARGEST_BROADCAST_BYTES", 100_000)
+    stocked = [{"location_id": place, "gl_account_no": f"A{place}"} for place in range(1, locations + 1)]
+    orders = [{"po_no": number, "company_no": "C1"} for number in range(60)]
+    tables = make_tables(
+        spark,
+        inv_mast=[{"inv_mast_uid": uid, "locations": stocked} for uid in range(300)],
+        po_hdr=[order | {"location_id": locations} for order in orders],
+        po_line=[order | {"line_no": n, "inv_mast_uid": uid} for order in orders for n, uid in enumerate([7, 404])],
+    )
+    tables["inv_mast"].coalesce(1).write.parquet(f"{tmp_path}/items")
+    tables = tables.replace(inv_mast=spark.read.parquet(f"{tmp_path}/items"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        accounts = assemble_orders(tables, tables["po_hdr"]).select("lines.account")
+        assert [row.account for row in accounts.collect()] == [[f"A{locations}", None]] * 60
+    assert (max(broadcast_rows(accounts._jdf.queryExecution().executedPlan()), default=0) >= 300) == broadcast
+    assert ("_salt" in plan_of(accounts)) != broadcast
+
+
 def test_stores_with_lines_get_more_tasks_than_the_session_has_partitions(
     spark, small_folder, monkeypatch, small_document_tasks
 ):
